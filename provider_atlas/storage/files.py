@@ -1,0 +1,82 @@
+"""The few file operations that publishing needs, on any file system Spark can reach."""
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named as `DataFrame.inputFiles` names it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        location = self._hadoop_path(str(path))
+        self._system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._system.makeQualified(location).toString()
+
+    def _entry(self, name: str):
+        return self._hadoop_path(self.path_of(name))
+
+    def path_of(self, name: str) -> str:
+        """The full path of an entry."""
+        return f"{self.path.rstrip('/')}/{name}"
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name exists here."""
+        return self._system.exists(self._entry(name))
+
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._system.mkdirs(self._entry(name))
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob pattern."""
+        found = self._system.globStatus(self._entry(pattern)) or []
+        return sorted(status.getPath().getName() for status in found)
+
+    def read_json(self, name: str) -> dict:
+        """Read a small JSON file."""
+        stream = self._system.open(self._entry(name))
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def write_json(self, name: str, content: dict) -> None:
+        """Create a small JSON file that appears whole or not at all. It must not exist yet."""
+        pending = f"_pending-{uuid.uuid4().hex}"
+        stream = self._system.create(self._entry(pending), False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        self.move(pending, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry. Nothing is ever overwritten."""
+        if self.has(new_name):
+            raise FileExistsError(self.path_of(new_name))
+        target = self._entry(new_name)
+        self._system.mkdirs(target.getParent())
+        if not self._system.rename(self._entry(name), target):
+            raise OSError(f"Could not move {self.path_of(name)} to {self.path_of(new_name)}")
+
+    @contextmanager
+    def draft(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a fresh name, and remove it again if the block fails."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield name
+        except Exception:
+            self._system.delete(self._entry(name), True)
+            raise

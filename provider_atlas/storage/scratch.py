@@ -1,0 +1,69 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import atexit
+import shutil
+import tempfile
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder below `spark.checkpoint.dir`.
+
+    Only a local session may leave the setting out. It gets a temporary folder that is removed
+    when the process ends.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get(SETTING, None)
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="provider-atlas-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def new_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def save(rows: DataFrame) -> DataFrame:
+    """Cut lineage with a Parquet table.
+
+    Unlike a checkpoint, it can be read column by column, and Spark plans with its true size
+    instead of an estimate that compounds with every pass of a loop.
+    """
+    path = new_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def measured(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, *measures: Column
+) -> tuple[DataFrame, list[int]]:
+    """Store rows by `checkpoint` or `save`, and take counts or sums over them in the same pass."""
+    observation = Observation()
+    named = [measure.alias(f"measure_{index}") for index, measure in enumerate(measures)]
+    stored = store(rows.observe(observation, *named))
+    values = observation.get
+    return stored, [values[f"measure_{index}"] or 0 for index in range(len(measures))]
+
+
+def counted(store: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[DataFrame, int]:
+    """Store rows by `checkpoint` or `save`, and count them in the same pass."""
+    stored, (count,) = measured(store, rows, F.count("*"))
+    return stored, count

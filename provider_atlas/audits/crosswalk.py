@@ -5,12 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.cleaning.geography import ZIP, best_counties, by_ratio
 from provider_atlas.functions.measures import provider_count, sum_if
 from provider_atlas.functions.parsing import parse_ratio
 from provider_atlas.operators.ordering import first_per_key
 from provider_atlas.schemas import RATIO_COLUMNS
-from provider_atlas.storage import scratch
 
 SUM_TOLERANCE = Decimal("0.001")
 
@@ -68,14 +68,42 @@ def strategy_impact(providers: DataFrame, candidates: DataFrame) -> DataFrame:
         .selectExpr(
             "provider_count",
             "county_by_population IS DISTINCT FROM county_by_ratio AS moves",
-            "stack(2, county_by_population, false, county_by_ratio, true) AS (county_fips, by_ratio)",
+            "stack(2, county_by_population, false, county_by_ratio, true)"
+            " AS (county_fips, under_ratio)",
         )
         .dropna(subset="county_fips")
     )
-    under_ratio, moves = F.col("by_ratio"), F.col("moves")
+    under_ratio, moves = F.col("under_ratio"), F.col("moves")
     return placements.groupBy("county_fips").agg(
         sum_if(~under_ratio, "provider_count").alias("by_population"),
         sum_if(under_ratio, "provider_count").alias("by_ratio"),
         sum_if(under_ratio & moves, "provider_count").alias("gained"),
         sum_if(~under_ratio & moves, "provider_count").alias("lost"),
     )
+
+
+def reassigned_zips(providers: DataFrame, current: DataFrame, proposed: DataFrame) -> DataFrame:
+    """The ZIPs whose county differs between two assignments, with the providers that would move.
+
+    `change` is `added` or `dropped` for a ZIP that only one of them has, else `reassigned`.
+    """
+    before = current.selectExpr("zip", "county_fips", "true AS in_current")
+    after = proposed.selectExpr("zip", "county_fips AS new_county_fips", "true AS in_proposed")
+    change = F.expr(
+        """CASE WHEN in_current IS NULL THEN 'added'
+                WHEN in_proposed IS NULL THEN 'dropped' ELSE 'reassigned' END"""
+    )
+    return (
+        before.join(after, "zip", "full")
+        .where("county_fips IS DISTINCT FROM new_county_fips")
+        .select("zip", change.alias("change"), "county_fips", "new_county_fips")
+        .join(providers_per_zip(providers), "zip", "left")
+        .fillna({"provider_count": 0})
+    )
+
+
+def latest_populations(county_population: DataFrame) -> DataFrame:
+    """Of each county's appended census rows, the last loaded that has a population."""
+    known = county_population.where(F.col("population") >= 0)
+    newest = [F.desc("created_at"), F.desc("population")]
+    return first_per_key(known, ["state_fips", "county_fips"], newest)

@@ -1,10 +1,14 @@
-"""Whether the weekly update files arrived, on time and in good order."""
+"""Whether the files arrived, on time and in good order."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
+from provider_atlas.cleaning.staging import refusal_reason
 from provider_atlas.cleaning.validation import is_accepted
-from provider_atlas.storage import scratch
 
 GRACE_DAYS = 7
 
@@ -29,3 +33,18 @@ def weekly_file_audit(updates: DataFrame) -> DataFrame:
     span = files.agg(F.min("file_date").alias("first"), F.max("file_date").alias("last"))
     weeks = span.selectExpr("explode(sequence(first, last, INTERVAL 7 DAYS)) AS file_date")
     return weeks.join(files, "file_date", "full").fillna(False).fillna(0)
+
+
+def load_preflight(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """How many rows of each source a load would refuse for each reason; null for the accepted."""
+    verdicts = [
+        rows.select(F.lit(name).alias("source"), refusal_reason(name).alias("reason"))
+        for name, rows in sources.items()
+    ]
+    share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("source"))
+    return (
+        reduce(DataFrame.union, verdicts)
+        .groupBy("source", "reason")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("share_of_source", share)
+    )

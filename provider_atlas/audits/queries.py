@@ -88,3 +88,27 @@ def county_strategy_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every weekly update file has arrived, and how late and how clean each was."""
     return deliveries.weekly_file_audit(Registry.at(spark, data_dir).provider_updates)
+
+
+def load_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the loads would quarantine, by source and reason, without writing anything."""
+    registry = Registry.at(spark, data_dir)
+    # The lookups are delivered as CSV, in which empty text is null.
+    lookups = ["taxonomy_codes", "zip_county", "county_names"]
+    as_delivered = {name: registry.read(name).replace("", None) for name in lookups}
+    return deliveries.load_preflight({"providers": registry.providers, **as_delivered})
+
+
+def crosswalk_release_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ZIPs and providers that the next crosswalk release would move, before it is loaded."""
+    registry = Registry.at(spark, data_dir)
+    proposed = registry.replacing(zip_county=registry.zip_county_next).best_counties
+    return crosswalk.reassigned_zips(registry.standardized(), registry.best_counties, proposed)
+
+
+def stale_population_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ZIPs that keep their county only because of a population from an older census load."""
+    registry = Registry.at(spark, data_dir)
+    latest = crosswalk.latest_populations(registry.county_population)
+    proposed = registry.replacing(county_population=latest).best_counties
+    return crosswalk.reassigned_zips(registry.standardized(), registry.best_counties, proposed)

@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.cleaning.scoring import SCORES, with_quality
 from provider_atlas.cleaning.standardize import nulls_as_empty
 from provider_atlas.functions.measures import provider_count
 from provider_atlas.functions.slots import PRIMARY_MARK, count_slots, primary_code, used_codes
 from provider_atlas.operators.lookup import Lookup
+from provider_atlas.operators.projection import with_columns_once
 
 AGE_QUANTILES = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
 QUANTILE_ACCURACY = 2_000
@@ -44,16 +46,15 @@ def empty_text_score_shift(scored: DataFrame) -> DataFrame:
         {"code": F.col("primary_taxonomy_code"), "score": F.col("data_quality_score")}
     )
     emptied = nulls_as_empty(as_stored).withColumn("primary_taxonomy_code", primary_code())
-    return (
-        with_quality(emptied)
-        .where("score != data_quality_score OR coalesce(code, '') != primary_taxonomy_code")
-        .selectExpr(
-            "npi",
-            "code AS primary_taxonomy_code",
-            "primary_taxonomy_code AS code_if_empty",
-            "score AS data_quality_score",
-            "data_quality_score AS score_if_empty",
-        )
+    readings = F.struct(
+        F.col("code").alias("primary_taxonomy_code"),
+        F.col("primary_taxonomy_code").alias("code_if_empty"),
+        F.col("score").alias("data_quality_score"),
+        F.col("data_quality_score").alias("score_if_empty"),
+    )
+    both = with_columns_once(with_quality(emptied), {"readings": readings})
+    return both.select("npi", "readings.*").where(
+        "data_quality_score != score_if_empty OR nvl(primary_taxonomy_code, '') != code_if_empty"
     )
 
 
@@ -91,7 +92,7 @@ def stratified_sample(clean: DataFrame, per_stratum: int) -> DataFrame:
     passes on only its own smallest, so a huge stratum does not reach one task.
     """
     stratum = F.struct("state_name", "data_quality_score").alias("stratum")
-    members = clean.select("npi", "entity_name", stratum)
+    members = scratch.checkpoint(clean.select("npi", "entity_name", stratum))
     sizes = members.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
     draw = F.row_number().over(Window.partitionBy("stratum").orderBy(F.sha2("npi", 256)))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))

@@ -6,9 +6,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.changes.deactivations import notices_by_provider
 from provider_atlas.changes.versions import VERSION, version_per_file
-from provider_atlas.storage import scratch
 
 
 def active_providers_per_county(

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.changes.versions import newest_first, version_per_file, version_steps
 from provider_atlas.functions.text import null_if_empty
 from provider_atlas.operators.lookup import having_keys_of
 from provider_atlas.operators.ordering import first_per_key
 from provider_atlas.schemas import CLEAN_WIDTHS, EXPORT_COLUMNS
-from provider_atlas.storage import scratch
 
 TRACKED_COLUMNS = [
     "entity_name",

@@ -6,14 +6,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from provider_atlas import schemas
+from provider_atlas import schemas, scratch
 from provider_atlas.changes.versions import VERSION, is_newer_than, newest_updates
 from provider_atlas.cleaning import validation
 from provider_atlas.cleaning.registry import Registry
 from provider_atlas.functions.audit import run_timestamp
 from provider_atlas.operators.lookup import having_keys_of
 from provider_atlas.plans.loads import RowCounts
-from provider_atlas.storage import scratch
 from provider_atlas.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from provider_atlas import scratch
 from provider_atlas.changes import active_supply, deactivations, history, merge, versions
 from provider_atlas.cleaning.registry import Registry
 from provider_atlas.plans.rebuild import store_clean
 from provider_atlas.schemas import AUDIT_COLUMNS, CLEAN_COLUMNS, STATUS_COLUMNS, VERSION_COLUMNS
-from provider_atlas.storage import scratch
 from provider_atlas.storage.csv_export import publish_csv
 from provider_atlas.storage.warehouse import Warehouse
 

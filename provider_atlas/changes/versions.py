@@ -6,10 +6,10 @@ Update lines are ordered by file date, then by line number. When they arrived do
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.cleaning.validation import is_accepted
 from provider_atlas.operators.lookup import having_keys_of
 from provider_atlas.operators.ordering import first_per_key, quantile_cuts, with_previous
-from provider_atlas.storage import scratch
 
 VERSION = ["file_date", "update_id"]
 

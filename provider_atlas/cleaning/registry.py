@@ -49,6 +49,10 @@ class Registry:
         """The registry in the five staging tables of a warehouse."""
         return cls(lambda name: warehouse.declared(f"staged_{name}").read())
 
+    def replacing(self, **tables: DataFrame) -> "Registry":
+        """This registry with other rows for the named tables, to see what they would change."""
+        return Registry(lambda name: tables[name] if name in tables else self.read(name))
+
     @cached_property
     def counties(self) -> DataFrame:
         """One row per listed county, with its names and population."""

@@ -15,7 +15,8 @@ WITH parsed AS (
     FROM data_rows
 ), named AS (
     SELECT *,
-           [TRY_CAST(regexp_extract(cell, '^[+-]?[0-9]+$') AS INTEGER) FOR cell IN cells] AS numbers,
+           [TRY_CAST(regexp_extract(cell, '^[+-]?[0-9]+$') AS INTEGER) FOR cell IN cells]
+               AS numbers,
            cells[list_position(header, 'NAME')] AS area_name,
            cells[list_position(header, 'state')] AS state_fips,
            cells[list_position(header, 'county')] AS county_fips

@@ -29,7 +29,7 @@ SELECT *,
                 list_position([code IS NOT NULL FOR code IN codes[1:3]], true)) AS primary_slot,
        codes[primary_slot] AS primary_taxonomy_code,
        provider_postal_code_clean AS zip,
-       nullif(upper(trim(regexp_replace(provider_location_address_1, '[^A-Za-z0-9]+', ' ', 'g'))), '')
-           AS address_key,
+       regexp_extract_all(provider_location_address_1, '[A-Za-z0-9]+') AS address_words,
+       nullif(upper(array_to_string(address_words, ' ')), '') AS address_key,
        zip || '/' || address_key AS site
 FROM cut

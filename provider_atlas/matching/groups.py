@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.cleaning.geography import ZIP
 from provider_atlas.functions.identity import is_individual, is_organization, npi_of_number
 from provider_atlas.functions.places import has_site, phone_key, site_key
@@ -12,7 +13,6 @@ from provider_atlas.functions.text import is_filled, match_key
 from provider_atlas.operators.components import linked_groups
 from provider_atlas.operators.lookup import Lookup
 from provider_atlas.operators.similarity import similar_pairs, with_edit_keys
-from provider_atlas.storage import scratch
 
 
 def linked_providers(keyed: DataFrame) -> DataFrame:
@@ -49,9 +49,14 @@ def duplicate_individuals(providers: DataFrame) -> DataFrame:
         )
     )
     block = ["site", "first_name"]
-    shared_blocks = people.groupBy(block).count().where("count > 1").select(block)
-    suspects = Lookup.of(shared_blocks, *block).attach(people, "semi")
-    keyed = with_edit_keys(suspects, "last_name").withColumn("key", F.struct(*block, "edit_key"))
+    shared_blocks = (
+        people.groupBy(block)
+        .agg(F.min(F.col("npi").cast("bigint")).alias("block_id"), F.count("*").alias("people"))
+        .where("people > 1")
+    )
+    suspects = Lookup.of(shared_blocks.drop("people"), *block).attach(people, "inner")
+    key = F.concat_ws(" ", "block_id", "edit_key")
+    keyed = with_edit_keys(suspects, "last_name").withColumn("key", key)
     return linked_providers(keyed)
 
 

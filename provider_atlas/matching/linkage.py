@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.changes.versions import VERSION, newest_first
 from provider_atlas.cleaning.geography import ZIP
 from provider_atlas.functions.identity import is_individual
@@ -19,7 +20,6 @@ from provider_atlas.operators.lookup import Lookup
 from provider_atlas.operators.ordering import first_per_key
 from provider_atlas.operators.partitioning import shuffle_partitions
 from provider_atlas.sources.literals import small_frame
-from provider_atlas.storage import scratch
 
 NAME_END_LETTERS = 4
 # Words for the legal form, which say nothing about which organization is meant.
@@ -38,7 +38,8 @@ def describe(versions: DataFrame) -> DataFrame:
         return F.upper(F.trim(F.regexp_replace(column, r"[^\p{L}\p{N}]+", " ")))
 
     legal_form = rf"( ({'|'.join(LEGAL_FORMS)}))+\z"
-    business = F.split(F.regexp_replace(words("provider_organization_name"), legal_form, ""), " ", 2)
+    trade_name = F.regexp_replace(words("provider_organization_name"), legal_form, "")
+    business = F.split(trade_name, " ", 2)
     person = F.array(words("provider_last_name"), words("provider_first_name"))
     main_name = null_if_empty(F.get("names", 0))
     return scratch.checkpoint(

@@ -24,10 +24,10 @@ COMPARISONS = {
     },
     "other_name": {"different": ((), 0.1), "same": (("other_name",), 0.9)},
     "place": {
-        "different": ((), 0.1),
-        "same_site": (("site",), 0.15),
-        "same_phone": (("phone",), 0.15),
-        "same": (("site", "phone"), 0.6),
+        "different": ((), 0.01),
+        "same_site": (("site",), 0.2),
+        "same_phone": (("phone",), 0.2),
+        "same": (("site", "phone"), 0.59),
     },
     "specialty": {"different": ((), 0.25), "same": (("specialty",), 0.75)},
 }
@@ -49,19 +49,23 @@ def count_patterns(records: DataFrame, kind: str) -> dict[str, np.ndarray]:
 
     A null agrees with nothing. Only one number per kind and pattern is collected.
     """
-    hashed = records.selectExpr(
-        kind, *[f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in ATTRIBUTES]
-    )
-
-    def signature(pattern: frozenset) -> str:
-        missing = " OR ".join(["false", *(f"{name} IS NULL" for name in sorted(pattern))])
-        return f"if({missing}, NULL, xxhash64({', '.join(['0', *sorted(pattern)])}))"
 
-    signatures = ", ".join(map(signature, PATTERNS))
+    def level_hash(attributes: tuple[str, ...]) -> str:
+        missing = " OR ".join(["false", *(f"{name} IS NULL" for name in attributes)])
+        return f"if({missing}, NULL, xxhash64({', '.join(['0', *attributes])}))"
+
+    hashes = [f"array({', '.join(level_hash(names) for names, _ in each)})" for each in _LEVELS]
+    rows = records.selectExpr(kind, "0", "0L", *hashes)
+    rows = rows.toDF(kind, "pattern", "signature", *COMPARISONS)
+    for comparison, levels in COMPARISONS.items():
+        numbered = {
+            "pattern": F.expr(f"pattern * {len(levels)} + pos"),
+            "signature": F.xxhash64("signature", "col"),
+        }
+        rows = rows.select("*", F.posexplode(comparison)).where("col IS NOT NULL")
+        rows = rows.withColumns(numbered).drop(comparison, "pos", "col")
     totals = (
-        hashed.selectExpr(kind, f"posexplode(array({signatures})) AS (pattern, signature)")
-        .dropna(subset="signature")
-        .groupBy(kind, "pattern", "signature")
+        rows.groupBy(kind, "pattern", "signature")
         .count()
         .where("count > 1")
         .groupBy(kind, "pattern")
@@ -86,9 +90,9 @@ def _level_shares(pairs: np.ndarray, prior_pairs: float) -> list[np.ndarray]:
     return [tally / tally.sum() for tally in tallies]
 
 
-def _expected(pairs: np.ndarray, prior_pairs: float) -> np.ndarray:
-    """How the pairs would spread over the patterns if the comparisons were independent."""
-    shares = _level_shares(pairs, prior_pairs)
+def _expected(pairs: np.ndarray) -> np.ndarray:
+    """How matching pairs would spread over the patterns if the comparisons were independent."""
+    shares = _level_shares(pairs, PRIOR_PAIRS)
     return pairs.sum() * np.prod([share[chosen] for share, chosen in zip(shares, _CHOICES.T)], 0)
 
 
@@ -103,17 +107,24 @@ class MatchModel:
     def fit(cls, pairs: np.ndarray) -> "MatchModel":
         """Fit by expectation maximization, starting from the pairs that agree on name and place.
 
-        Different providers of one specialty share sites and words of their names more often than
-        others do, so they are a class of their own and are not taken for matches.
+        Among different providers, names and specialty may go together in any way, as they do in
+        a chain of clinics; only the place is taken to be independent of the names. Records that
+        share neither site nor phone are therefore namesakes and never a match.
         """
-        same_specialty = np.array(["specialty" in pattern for pattern in PATTERNS])
-        seeds = [{"main_name", "other_name", place} for place in ("site", "phone")]
-        probability = np.array([float(any(seed <= p for seed in seeds)) for p in PATTERNS])
+        chosen = dict(zip(COMPARISONS, _CHOICES.T))
+
+        def alike(values: np.ndarray, *comparisons: str) -> np.ndarray:
+            same = [np.equal.outer(chosen[name], chosen[name]) for name in comparisons]
+            return np.all(same, axis=0) @ values
+
+        near = chosen["place"] > 0
+        probability = near * [float({"main_name", "other_name"} <= each) for each in PATTERNS]
         for _ in range(EM_STEPS):
-            others = pairs * (1 - probability)
-            matches = _expected(pairs * probability, PRIOR_PAIRS)
-            chance = _expected(others * same_specialty, 1) + _expected(others * ~same_specialty, 1)
-            probability = matches / np.maximum(matches + chance, np.finfo(float).tiny)
+            matches = _expected(pairs * probability) * near
+            others = pairs * (1 - probability) + 1 / len(PATTERNS)
+            place_share = alike(others, "place", "specialty") / alike(others, "specialty")
+            chance = alike(others, "main_name", "other_name", "specialty") * place_share
+            probability = matches / (matches + chance)
         return cls(pairs, probability)
 
     def weights(self) -> list[tuple[str, str, float, float, float]]:

@@ -1,7 +1,8 @@
 -- uses: standard_rows
 WITH names AS (
     SELECT DISTINCT zip,
-           upper(trim(regexp_replace(provider_organization_name, '[^A-Za-z0-9]+', ' ', 'g'))) AS name
+           upper(trim(regexp_replace(provider_organization_name, '[^A-Za-z0-9]+', ' ', 'g')))
+               AS name
     FROM standard_rows WHERE entity_type_code = 2
 ), grams AS (
     SELECT *, list_distinct([name[i:i + 2] FOR i IN range(1, length(name) - 1)]) AS grams

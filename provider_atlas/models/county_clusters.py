@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.operators.lookup import Lookup
 from provider_atlas.operators.ordering import with_row_position
 from provider_atlas.reports.specialty_mix import grouping_counts
-from provider_atlas.storage import scratch
 
 MIN_PROVIDERS = 10
 MAX_STEPS = 100

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provider_atlas.storage import scratch
+from provider_atlas import scratch
 
 PREDICTORS = ["population", "median_income", "median_home_value"]
 _NO_VARIANCE = 1e-20

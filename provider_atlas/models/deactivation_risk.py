@@ -8,10 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.changes.deactivations import notices_by_provider
 from provider_atlas.models.holdout import Evaluation, data_split
 from provider_atlas.operators.lookup import Lookup
-from provider_atlas.storage import scratch
 
 INPUT_COLUMNS = ["entity_type", "taxonomy_grouping", "enumeration_date", "last_update_date"]
 MIDDLE_YEAR = 2015

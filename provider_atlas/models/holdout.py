@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from provider_atlas.storage.files import Folder
+from provider_atlas.files import Folder
 
 log = logging.getLogger(__name__)
 

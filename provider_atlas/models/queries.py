@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from provider_atlas import scratch
 from provider_atlas.cleaning.registry import Registry
 from provider_atlas.models import county_clusters, county_supply, specialty_grouping
 from provider_atlas.models import deactivation_risk as risk
@@ -11,7 +12,6 @@ from provider_atlas.models.holdout import SavedModel
 from provider_atlas.models.unusual_records import unusual_records
 from provider_atlas.reports import supply
 from provider_atlas.sources.literals import small_frame
-from provider_atlas.storage import scratch
 from provider_atlas.storage.csv_export import publish_csv
 
 log = logging.getLogger(__name__)

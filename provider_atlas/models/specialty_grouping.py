@@ -7,11 +7,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.functions.identity import credential_key
 from provider_atlas.functions.text import match_key
 from provider_atlas.models.holdout import Evaluation, data_split
 from provider_atlas.operators.lookup import Lookup
-from provider_atlas.storage import scratch
 
 LABEL = "taxonomy_grouping"
 VOCABULARY_SIZE = 20_000

@@ -7,12 +7,12 @@ it. A typical value scores 0, and so does any value in a context with too few re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.cleaning.geography import ZIP
 from provider_atlas.cleaning.specialties import slots_as_rows
 from provider_atlas.functions.identity import credential_key
 from provider_atlas.functions.text import is_filled, match_key
 from provider_atlas.operators.lookup import Lookup
-from provider_atlas.storage import scratch
 
 ASPECTS = ["credential", "specialties", "location", "updates"]
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.operators.lookup import Lookup, total_bytes
-from provider_atlas.storage import scratch
 
 
 def follow_chains(links: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.operators.kernels import label_pieces
 from provider_atlas.operators.lookup import Lookup
-from provider_atlas.storage import scratch
 
 MAX_EDGES_PER_TASK = 1_000_000
 MIN_EDGES_PER_TASK = 25_000

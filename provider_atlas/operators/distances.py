@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.operators.kernels import search_from_sources
 from provider_atlas.operators.lookup import Lookup
-from provider_atlas.storage import scratch
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """The fewest `steps` from each `node` to a source of each `kind`, and the smallest such `source`.
+    """The fewest `steps` from each `node` to each `kind`, and the smallest `source` there.
 
     Nodes are one step apart if `memberships` (`node`, `hub`) puts them in the same hub. Searches
     pass through the hubs, so their members are never paired. `sources` holds distinct (`node`,

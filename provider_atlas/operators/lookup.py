@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from provider_atlas import scratch
 from provider_atlas.functions.text import quoted
-from provider_atlas.storage import scratch
 
 HOT_KEYS = 10_000
 HOT_ROWS_BYTES = 64 * 1024 * 1024
@@ -64,12 +64,15 @@ class Lookup:
         """
         if how not in ("left", "inner", "semi", "anti"):
             raise ValueError(f"A lookup cannot be attached by a {how} join")
-        if self.is_small:
-            return facts.join(F.broadcast(self.rows), self.keys, how)
-        if unique or facts.isStreaming:
-            return facts.join(self.rows, self.keys, how)
+        if self.is_small or unique or facts.isStreaming:
+            return self._join(facts, how, broadcast_limit(self.rows.sparkSession))
         return self._attach_hot_and_cold(facts, how)
 
+    def _join(self, facts: DataFrame, how: str, max_broadcast_bytes: int) -> DataFrame:
+        # Both ways are spelt out, because Spark's own estimate of the size can be far too low.
+        strategy = "broadcast" if self.size_in_bytes <= max_broadcast_bytes else "merge"
+        return facts.join(self.rows.hint(strategy), self.keys, how)
+
     def _attach_hot_and_cold(self, facts: DataFrame, how: str) -> DataFrame:
         # Keys are routed by their hash, which has a fixed size and exists for null keys too.
         route = F.xxhash64(*self.keys)
@@ -79,9 +82,8 @@ class Lookup:
         is_hot = route == F.col("_hot_key")
 
         hot = Lookup.of(self.rows.join(hot_keys, is_hot, "semi"), *self.keys)
-        hot_rows = F.broadcast(hot.rows) if hot.size_in_bytes <= HOT_ROWS_BYTES else hot.rows
-        in_place = facts.join(hot_keys, is_hot, "semi").join(hot_rows, self.keys, how)
-        shuffled = facts.join(hot_keys, is_hot, "anti").join(self.rows, self.keys, how)
+        in_place = hot._join(facts.join(hot_keys, is_hot, "semi"), how, HOT_ROWS_BYTES)
+        shuffled = self._join(facts.join(hot_keys, is_hot, "anti"), how, max_broadcast_bytes=0)
         return in_place.unionByName(shuffled)
 
 

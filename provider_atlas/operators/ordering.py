@@ -8,8 +8,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.operators.partitioning import shuffle_partitions
-from provider_atlas.storage import scratch
 
 Order = Sequence[Column | str]
 

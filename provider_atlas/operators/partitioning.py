@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from provider_atlas.storage.files import file_size
+from provider_atlas.files import file_size
 
 MIN_BYTES_PER_TASK = 512 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024

@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.functions.text import character_grams
 from provider_atlas.operators.lookup import Lookup
 from provider_atlas.operators.ordering import with_row_position
-from provider_atlas.storage import scratch
 
 GRAM_SIZE = 3
 MAX_BUCKET = 500
@@ -17,15 +17,15 @@ MAX_DEPTH = 4
 
 
 def with_edit_keys(rows: DataFrame, text: str) -> DataFrame:
-    """Repeat each row once per `edit_key`: the text before and after one gap or one character.
+    """Repeat each row once per `edit_key`: a position, and the text with or without what is there.
 
     Two texts share a key exactly if they are equal or differ by one inserted, deleted or replaced
     character, so no comparison is needed afterwards.
     """
     cuts = rows.withColumn("_cut", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-    before = F.expr(f"left({text}, int(_cut DIV 2))").alias("before")
-    after = F.expr(f"substr({text}, int((_cut + 1) DIV 2) + 1)").alias("after")
-    return cuts.withColumn("edit_key", F.struct(before, after)).drop("_cut")
+    before, after = f"left({text}, int(_cut DIV 2))", f"substr({text}, int((_cut + 1) DIV 2) + 1)"
+    key = F.expr(f"concat(string(_cut DIV 2), ' ', {before}, {after})")
+    return cuts.withColumn("edit_key", key).drop("_cut")
 
 
 def similar_pairs(

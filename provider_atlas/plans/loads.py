@@ -11,22 +11,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provider_atlas import schemas
+from provider_atlas import scratch
 from provider_atlas.cleaning.registry import Registry
+from provider_atlas.cleaning.staging import LAYOUTS, split_for_staging, with_exact_ratios
 from provider_atlas.cleaning.standardize import nulls_as_empty
 from provider_atlas.functions.audit import audit_stamps
-from provider_atlas.functions.parsing import parse_ratio
-from provider_atlas.operators.constraints import (
-    first_broken_rule,
-    key_violations,
-    layout_rules,
-    require_none,
-    split_by_reason,
-)
+from provider_atlas.operators.constraints import key_violations, require_none, split_by_reason
 from provider_atlas.operators.ordering import with_row_position
 from provider_atlas.operators.partitioning import spread
+from provider_atlas.schemas import headers_of
 from provider_atlas.sources import census, delivered
-from provider_atlas.storage import scratch
 from provider_atlas.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,12 +35,6 @@ class RowCounts:
     capped: bool = False
 
 
-def split_providers(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The registry columns of the records that fit the staging table, and of those that do not."""
-    reason = first_broken_rule(layout_rules(schemas.REGISTRY_FILE))
-    return split_by_reason(records.select(schemas.REGISTRY_COLUMNS), reason)
-
-
 def load_providers(
     warehouse: Warehouse,
     path: str,
@@ -54,22 +42,29 @@ def load_providers(
     max_rows: int | None = None,
     empty_for_null: bool = False,
 ) -> RowCounts:
-    """Replace the staged providers by the full registry file, a Parquet file or folder.
+    """Replace the staged providers by the full registry file.
 
+    It is Parquet, or CSV with one record per line if its name ends in `.csv`.
     `max_rows` makes it a repeatable trial load of the smallest identifiers. `empty_for_null`
     stores missing text as empty text, for consumers that are used to that.
     """
-    headers = schemas.headers_of(schemas.REGISTRY_FILE)
-    records = delivered.read_parquet(warehouse.spark, path, headers)
+    headers = headers_of(LAYOUTS["providers"])
+    if path.endswith(".csv"):
+        records = delivered.read_csv(warehouse.spark, path, headers, line_breaks=False)
+        records = scratch.save(records)
+    else:
+        records = delivered.read_parquet(warehouse.spark, path, headers)
     if records.isEmpty():
         return RowCounts()
     require_none(key_violations(records, "npi"), "The registry file has null or repeated npis")
-    accepted, refused = split_providers(nulls_as_empty(records) if empty_for_null else records)
+    if empty_for_null:
+        records = nulls_as_empty(records)
+    accepted, refused = split_for_staging("providers", records)
     cutoff = None if max_rows is None else _first_npi_beyond(accepted, max_rows)
     if cutoff is not None:
         log.warning("The cap of %d rows cut the provider load short", max_rows)
         accepted = accepted.where(F.col("npi") < cutoff)
-    counts = _stage(warehouse, "staged_providers", spread(accepted, "npi"), refused, run_time)
+    counts = _stage(warehouse, "providers", spread(accepted, "npi"), refused, run_time)
     return replace(counts, capped=cutoff is not None)
 
 
@@ -82,39 +77,32 @@ def _first_npi_beyond(records: DataFrame, max_rows: int) -> str | None:
 
 
 def load_taxonomy(warehouse: Warehouse, path: str, run_time: datetime | None = None) -> RowCounts:
-    """Replace the staged specialty code list by a CSV file."""
-    codes = delivered.read_csv(warehouse.spark, path, schemas.headers_of(schemas.TAXONOMY_FILE))
-    if codes.isEmpty():
-        return RowCounts()
-    repeated = key_violations(codes.dropna(subset="code"), "code")
-    require_none(repeated, "The specialty list has repeated codes")
-    reason = first_broken_rule(layout_rules(schemas.TAXONOMY_FILE))
-    return _stage(warehouse, "staged_taxonomy_codes", *split_by_reason(codes, reason), run_time)
+    """Replace the staged specialty code list by a CSV file. A repeated code fails the load."""
+    return _load_lookup(warehouse, "taxonomy_codes", path, run_time, key="code")
 
 
 def load_crosswalk(warehouse: Warehouse, path: str, run_time: datetime | None = None) -> RowCounts:
     """Replace the staged ZIP-to-county crosswalk by a CSV file, with exact decimal ratios."""
-    pairs = delivered.read_csv(warehouse.spark, path, schemas.headers_of(schemas.CROSSWALK_FILE))
-    if pairs.isEmpty():
-        return RowCounts()
-    ratios = {name: parse_ratio(name) for name in schemas.RATIO_COLUMNS}
-    unreadable = {
-        f"{name}_unreadable": F.isnotnull(name) & ratio.isNull() for name, ratio in ratios.items()
-    }
-    reason = first_broken_rule(layout_rules(schemas.CROSSWALK_FILE) | unreadable)
-    accepted, refused = split_by_reason(pairs, reason)
-    return _stage(warehouse, "staged_zip_county", accepted.withColumns(ratios), refused, run_time)
+    return _load_lookup(warehouse, "zip_county", path, run_time)
 
 
 def load_county_names(
     warehouse: Warehouse, path: str, run_time: datetime | None = None
 ) -> RowCounts:
     """Replace the staged county and state names by a CSV file."""
-    names = delivered.read_csv(warehouse.spark, path, schemas.headers_of(schemas.COUNTY_NAMES_FILE))
-    if names.isEmpty():
+    return _load_lookup(warehouse, "county_names", path, run_time)
+
+
+def _load_lookup(
+    warehouse: Warehouse, source: str, path: str, run_time: datetime | None, key: str | None = None
+) -> RowCounts:
+    rows = delivered.read_csv(warehouse.spark, path, headers_of(LAYOUTS[source]))
+    rows, count = scratch.counted(scratch.checkpoint, rows)
+    if not count:
         return RowCounts()
-    reason = first_broken_rule(layout_rules(schemas.COUNTY_NAMES_FILE))
-    return _stage(warehouse, "staged_county_names", *split_by_reason(names, reason), run_time)
+    if key:
+        require_none(key_violations(rows.dropna(subset=key), key), f"{source} has a repeated {key}")
+    return _stage(warehouse, source, *split_for_staging(source, rows), run_time)
 
 
 def load_census(
@@ -125,7 +113,8 @@ def load_census(
     Unusable responses and dropped rows are set aside. Every call appends, except that calls
     with the same `run_id` append only once between them.
     """
-    parsed = scratch.checkpoint(census.parse_responses(census.read_responses(warehouse.spark, path)))
+    responses = census.read_responses(warehouse.spark, path)
+    parsed = scratch.checkpoint(census.parse_responses(responses))
     rows = scratch.checkpoint(census.data_rows(parsed))
     kept, dropped = split_by_reason(rows, F.col("reason"))
     skipped = warehouse.quarantine("census_responses").replace(census.skipped_responses(parsed))
@@ -139,21 +128,21 @@ def load_census(
 
 def adopt_tables(warehouse: Warehouse, registry: Registry) -> None:
     """Fill the five staging tables with tables that were staged elsewhere, refusing no row."""
-    ratios = {name: parse_ratio(name) for name in schemas.RATIO_COLUMNS}
     warehouse.providers.replace(spread(registry.providers, "npi"))
     warehouse.taxonomy_codes.replace(registry.taxonomy_codes)
-    warehouse.zip_county.replace(registry.zip_county.withColumns(ratios))
+    warehouse.zip_county.replace(with_exact_ratios(registry.zip_county))
     warehouse.county_names.replace(registry.county_names)
     warehouse.county_population.replace(registry.county_population)
 
 
 def _stage(
     warehouse: Warehouse,
-    name: str,
+    source: str,
     accepted: DataFrame,
     refused: DataFrame,
     run_time: datetime | None,
 ) -> RowCounts:
+    name = f"staged_{source}"
     rejected = warehouse.quarantine(name).replace(refused)
     written = warehouse.declared(name).replace(accepted.withColumns(audit_stamps(run_time)))
     log.info("Loaded %d rows into %s and quarantined %d", written, name, rejected)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provider_atlas import schemas
+from provider_atlas import schemas, scratch
 from provider_atlas.cleaning.registry import Registry
+from provider_atlas.cleaning.staging import split_for_staging
 from provider_atlas.functions.audit import audit_stamps
 from provider_atlas.operators.ordering import with_row_position
 from provider_atlas.plans import directory, exports, loads, rebuild, sql_surface
-from provider_atlas.storage import scratch
 from provider_atlas.storage.database import Database, embedded_database, leading_digit_predicates
 from provider_atlas.storage.table import count_rows
 from provider_atlas.storage.warehouse import DECLARED_TABLES, Warehouse
@@ -122,7 +122,7 @@ def database_load(
     if database is None:
         with embedded_database(spark) as embedded:
             return scratch.checkpoint(database_load(spark, data_dir, embedded, table))
-    staged, _ = loads.split_providers(Registry.at(spark, data_dir).providers)
+    staged, _ = split_for_staging("providers", Registry.at(spark, data_dir).providers)
     database.replace(staged, table)
     database.replace(staged, table)
     return database.read(spark, table, leading_digit_predicates('CAST("npi" AS VARCHAR(10))'))

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.cleaning.geography import ZIP
 from provider_atlas.functions.identity import is_individual, is_organization
 from provider_atlas.functions.measures import provider_count
 from provider_atlas.functions.places import address_key, has_site, site_key
 from provider_atlas.functions.text import null_if_empty
 from provider_atlas.operators.lookup import Lookup
-from provider_atlas.storage import scratch
 
 SKETCH_BITS = 14
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.cleaning.geography import ZIP
 from provider_atlas.functions.measures import provider_count
 from provider_atlas.functions.slots import used_codes
 from provider_atlas.functions.text import is_filled
 from provider_atlas.operators.lookup import Lookup
 from provider_atlas.schemas import SPECIALTY_NAMES
-from provider_atlas.storage import scratch
 
 
 def grouping_counts(clean: DataFrame) -> DataFrame:
@@ -18,6 +18,13 @@ def grouping_counts(clean: DataFrame) -> DataFrame:
     return scratch.checkpoint(clean.dropna(subset=keys).groupBy(keys).agg(provider_count()))
 
 
+def _code_counts(providers: DataFrame, place: str, *names: str) -> DataFrame:
+    """Providers per place and main specialty. The costly code is tested after counting."""
+    groups = providers.dropna(subset=place).groupBy(place, "primary_taxonomy_code", *names)
+    counts = scratch.checkpoint(groups.agg(provider_count()))
+    return counts.where(is_filled("primary_taxonomy_code"))
+
+
 def specialty_rollup(clean: DataFrame) -> DataFrame:
     """Providers and counties served at each level of the specialty tree, with each share."""
     grouping, classification, specialization = SPECIALTY_NAMES
@@ -45,11 +52,7 @@ def specialty_rollup(clean: DataFrame) -> DataFrame:
 def top_specialties(clean: DataFrame, top: int) -> DataFrame:
     """Each county's `top` commonest main specialties, with their share of the county."""
     specialty = ["primary_taxonomy_code", "taxonomy_classification"]
-    counts = scratch.checkpoint(
-        clean.where(F.isnotnull("county_fips") & is_filled("primary_taxonomy_code"))
-        .groupBy("county_fips", *specialty)
-        .agg(provider_count())
-    )
+    counts = _code_counts(clean, "county_fips", "taxonomy_classification")
     totals = counts.groupBy("county_fips").agg(F.sum("provider_count").alias("county_total"))
     order = Window.partitionBy("county_fips").orderBy(F.desc("provider_count"), specialty[0])
     share = (F.col("provider_count") / F.col("county_total")).alias("county_share")
@@ -130,11 +133,7 @@ def hot_spots(providers: DataFrame, min_share: float) -> DataFrame:
 
     ZIPs times codes is a bounded number of groups, so the counts can be exact.
     """
-    counts = scratch.checkpoint(
-        providers.where(F.isnotnull(ZIP) & is_filled("primary_taxonomy_code"))
-        .groupBy(F.col(ZIP).alias("zip"), "primary_taxonomy_code")
-        .agg(F.count("*").alias("count_estimate"))
-    )
+    counts = _code_counts(providers, ZIP).toDF("zip", "primary_taxonomy_code", "count_estimate")
     total = counts.agg(F.sum("count_estimate")).scalar()
     share = F.col("count_estimate") / F.col("total_providers")
     return counts.withColumn("total_providers", total).where(share >= min_share)

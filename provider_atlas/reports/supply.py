@@ -7,13 +7,13 @@ whose number depends on the counties and not on the providers.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.cleaning.geography import ZIP
 from provider_atlas.functions.identity import is_individual, is_organization
 from provider_atlas.functions.measures import per_10k, provider_count, sum_if
 from provider_atlas.functions.parsing import parse_ratio
 from provider_atlas.functions.text import null_if_empty
 from provider_atlas.operators.ordering import with_tile
-from provider_atlas.storage import scratch
 
 INCOME_GROUPS = 5
 

@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Fixed when the application starts: no web page, no call-site capture for every column
+# expression, and checkpoints that are released once nothing refers to them.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -14,14 +22,16 @@ DEFAULTS = {
 
 
 def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
-    """Start or join a session. `settings`, and those of `spark-submit`, win over the defaults."""
-    builder = SparkSession.builder.appName("provider-atlas").config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    """The running session, or a new one. `settings` and `spark-submit` win over the `DEFAULTS`."""
+    if running := SparkSession.getActiveSession():
+        return running
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("provider-atlas").config(map=chosen).getOrCreate()
     context = spark.sparkContext
     defaults = dict(DEFAULTS)
     if context.master.startswith("local"):
         defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
     for name, value in defaults.items():
-        if not context.getConf().contains(name) and name not in (settings or {}):
+        if not context.getConf().contains(name):
             spark.conf.set(name, value)
     return spark

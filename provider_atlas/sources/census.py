@@ -1,13 +1,12 @@
 """Census responses: JSON arrays of arrays whose first array is the header."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provider_atlas.functions.parsing import parse_int
 from provider_atlas.functions.text import strip_whitespace
 from provider_atlas.operators.constraints import first_broken_rule
+from provider_atlas.operators.projection import with_columns_once
 
 # The headers every response must have, and the columns they fill.
 REQUIRED_HEADERS = {
@@ -49,9 +48,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             "missing_header": (F.size("matrix") == 0) | (F.size(absent) > 0),
         }
     )
-    # Inlining keeps Spark from copying the parse into every filter on its result.
     return (
-        responses.select("*", F.inline_outer(F.array(parsed)))
+        with_columns_once(responses, {"_parsed": parsed})
+        .select(*responses.columns, "_parsed.*")
         .withColumn("reason", reason)
         .drop("_complete")
     )
@@ -79,9 +78,8 @@ def data_rows(parsed: DataFrame) -> DataFrame:
         F.get("matrix", 0).alias("header"),
         F.slice("matrix", 2, F.size("matrix")).alias("cells"),
     )
-    values = rows.withColumn("cells", F.explode("cells")).withColumns(
-        {name: cell(header) for header, name in REQUIRED_HEADERS.items()}
-    )
+    required = {name: cell(header) for header, name in REQUIRED_HEADERS.items()}
+    values = with_columns_once(rows.withColumn("cells", F.explode("cells")), required)
     together = F.concat(*REQUIRED_HEADERS.values())
     reason = first_broken_rule(
         {

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from provider_atlas.functions.text import matches
 from provider_atlas.operators.constraints import first_broken_rule
+from provider_atlas.operators.projection import with_columns_once
 from provider_atlas.schemas import PROVIDERS
 
 _FIELD = r'"((?:[^"]++|"")*+)"'
@@ -18,17 +19,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     nulls. The fields are cut by a pattern because Spark's CSV parser would repair such lines.
     """
     well_formed = matches("line_text", f"{_FIELD}(?:,{_FIELD}){{{len(PROVIDERS) - 1}}}")
-    fields = F.when(well_formed, F.regexp_extract_all("line_text", F.lit(_FIELD)))
+    fields = F.transform(
+        F.regexp_extract_all("line_text", F.lit(_FIELD)),
+        lambda field: F.when(field != "", F.replace(field, F.lit('""'), F.lit('"'))),
+    )
     reason = first_broken_rule(
         {"null_line": F.isnull("line_text"), "malformed_line": F.isnull("_fields")}
     )
-    values = [
-        F.expr(f"""nullif(replace(_fields[{index}], '""', '"'), '') AS {name}""")
-        for index, name in enumerate(PROVIDERS.names)
-    ]
-    # Exploding a single element keeps Spark from copying the split into later filters.
-    return (
-        lines.where(F.isnull("line_text") | ~F.col("line_text").rlike(_HEADER_LINE))
-        .withColumn("_fields", F.explode_outer(F.array(fields)))
-        .select(*lines.columns, reason.alias("reason"), *values)
-    )
+    values = [F.expr(f"_fields[{index}] AS {name}") for index, name in enumerate(PROVIDERS.names)]
+    records = lines.where(F.isnull("line_text") | ~F.col("line_text").rlike(_HEADER_LINE))
+    split = with_columns_once(records, {"_fields": F.when(well_formed, fields)})
+    return split.select(*lines.columns, reason.alias("reason"), *values)

@@ -47,14 +47,16 @@ class CatalogTable(Table):
     def declare(self) -> None:
         """Create the table if it is absent. Stored rows stay, even if the catalog forgot them."""
         version = self.current()
-        location = self.folder.path_of(version.folders[0] if version.number else INITIAL_FOLDER)
+        name = version.folders[0] if version.number else INITIAL_FOLDER
+        if not version.number:
+            self.folder.make(name)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name}"
             f" ({', '.join(map(_column_ddl, self.schema))}) USING parquet"
-            f" COMMENT {sql_text(self.comment)} LOCATION {sql_text(location)}"
+            f" COMMENT {sql_text(self.comment)} LOCATION {sql_text(self.folder.path_of(name))}"
         )
         if version.number:
-            self._point_catalog_at(version.folders[0])
+            self._point_catalog_at(name)
         else:
             self.create(self.schema)
 

@@ -8,10 +8,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
+from provider_atlas.files import Folder
 from provider_atlas.operators.lookup import Lookup
 from provider_atlas.sources.literals import small_frame
-from provider_atlas.storage import scratch
-from provider_atlas.storage.files import Folder
 
 log = logging.getLogger(__name__)
 

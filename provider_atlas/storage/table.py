@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from provider_atlas import scratch
+from provider_atlas.files import Folder
 from provider_atlas.operators.lookup import having_keys_of, overlay
-from provider_atlas.storage import scratch
-from provider_atlas.storage.files import Folder
 
 MAX_PATCH_SHARE = 0.25
 INITIAL_FOLDER = "data-initial"

@@ -1,14 +1,14 @@
 """The warehouse: one folder, and one catalog database, holding everything the jobs store."""
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
-from provider_atlas import schemas
+from provider_atlas import schemas, scratch
+from provider_atlas.files import Folder
 from provider_atlas.functions.text import quoted
-from provider_atlas.storage import scratch
 from provider_atlas.storage.catalog import CatalogTable, sql_text
-from provider_atlas.storage.files import Folder
 from provider_atlas.storage.table import Table
 
 DEFAULT_DATABASE = "provider_atlas"
@@ -63,8 +63,8 @@ class Warehouse:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.folder.path)}"
         )
-        location = Folder(self.spark, self.spark.catalog.getDatabase(database).locationUri).path
-        if location != self.folder.path:
+        location = unquote(self.spark.catalog.getDatabase(database).locationUri)
+        if Folder(self.spark, location).path != self.folder.path:
             raise ValueError(f"Database {database} belongs to the warehouse at {location}")
         for name in names or DECLARED_TABLES:
             path, definition = self.folder.path_of(name), DECLARED_TABLES[name]

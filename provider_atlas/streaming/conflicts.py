@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.changes.deactivations import valid_notices
 from provider_atlas.cleaning.validation import is_accepted
 from provider_atlas.operators.lookup import Lookup
 from provider_atlas.schemas import DEACTIVATIONS, PROVIDER_UPDATES
-from provider_atlas.storage import scratch
 from provider_atlas.storage.warehouse import Warehouse
 from provider_atlas.streaming.feed import Feed, run_stream
 
@@ -70,7 +70,8 @@ class DeactivationConflicts:
     def follow(self, updates: Feed, notices: Feed, every: str | None = None) -> None:
         """Process the files of both feeds that are new since the last run."""
         spark = self.warehouse.spark
-        events = as_events(updates.read(spark, PROVIDER_UPDATES), notices.read(spark, DEACTIVATIONS))
+        lines = updates.read(spark, PROVIDER_UPDATES)
+        events = as_events(lines, notices.read(spark, DEACTIVATIONS))
         self.history.create(events.schema)
         self.alerts.create(events.select(ALERT_COLUMNS).schema)
         run_stream(self.warehouse, self.name, events, self.match, every)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.changes.versions import VERSION, is_newer_than, newest_updates
 from provider_atlas.cleaning.registry import Registry
 from provider_atlas.functions.measures import provider_count
 from provider_atlas.operators.lookup import having_keys_of
 from provider_atlas.schemas import PROVIDER_UPDATES
-from provider_atlas.storage import scratch
 from provider_atlas.storage.warehouse import Warehouse
 from provider_atlas.streaming.feed import Feed, run_stream
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.cleaning import validation
 from provider_atlas.cleaning.registry import Registry
 from provider_atlas.schemas import PROVIDER_UPDATES
-from provider_atlas.storage import scratch
 from provider_atlas.storage.warehouse import Warehouse
 from provider_atlas.streaming.feed import Feed, run_stream
 

@@ -39,6 +39,6 @@ class UpdateIntake:
         """Every line taken in so far, with where it went and why."""
         lines = self.quarantine.read().unionByName(self.intake.read(), allowMissingColumns=True)
         destination = F.when(F.isnull("reason"), "intake").otherwise("quarantine")
-        return lines.select(
-            "update_id", "file_date", "received_at", "npi", destination.alias("destination"), "reason"
+        return lines.withColumn("destination", destination).select(
+            "update_id", "file_date", "received_at", "npi", "destination", "reason"
         )

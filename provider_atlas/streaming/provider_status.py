@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
 from provider_atlas.changes.deactivations import notices_by_provider, set_aside
 from provider_atlas.cleaning.registry import Registry
 from provider_atlas.operators.lookup import having_keys_of
 from provider_atlas.schemas import DEACTIVATIONS
-from provider_atlas.storage import scratch
 from provider_atlas.storage.warehouse import Warehouse
 from provider_atlas.streaming.feed import Feed, run_stream
 

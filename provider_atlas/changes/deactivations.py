@@ -1,17 +1,19 @@
 """Notices that an identifier was withdrawn. They mark providers and never delete them."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
+from provider_atlas.functions.audit import run_timestamp
 from provider_atlas.functions.identity import is_npi
 from provider_atlas.functions.parsing import parse_us_date
 from provider_atlas.operators.chains import follow_chains
 from provider_atlas.operators.constraints import first_broken_rule, split_by_reason
 from provider_atlas.operators.lookup import Lookup, having_keys_of
 from provider_atlas.operators.ordering import first_per_key
-from provider_atlas.plans.loads import RowCounts
 from provider_atlas.schemas import DEACTIVATIONS
 from provider_atlas.storage.warehouse import Warehouse
 
@@ -52,8 +54,20 @@ def notices_by_provider(notices: DataFrame) -> DataFrame:
     )
 
 
-def set_aside(warehouse: Warehouse, notices: DataFrame, unknown: DataFrame) -> int:
-    """Quarantine the invalid notices and those for the `unknown` identifiers, each once."""
+def match_notices(warehouse: Warehouse, notices: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `stored` providers that have a valid notice, with the columns of `notices_by_provider`.
+
+    Invalid notices and those for other identifiers are set aside in the quarantine, each once.
+    """
+    notified = scratch.checkpoint(notices_by_provider(notices))
+    held = having_keys_of(stored, notified, "npi").withColumn("_held", F.lit(True))
+    matched = scratch.checkpoint(notified.join(held, "npi", "left"))
+    count = _set_aside(warehouse, notices, unknown=matched.where(F.isnull("_held")))
+    log.info("Set %d notices aside", count)
+    return matched.where("_held").drop("_held")
+
+
+def _set_aside(warehouse: Warehouse, notices: DataFrame, unknown: DataFrame) -> int:
     valid, invalid = split_by_reason(notices, _fault())
     strangers = Lookup.of(unknown.select(F.col("npi").alias("trimmed_npi")), "trimmed_npi")
     unmatched = strangers.attach(valid.withColumn("trimmed_npi", F.trim("npi")), "semi")
@@ -65,21 +79,26 @@ def set_aside(warehouse: Warehouse, notices: DataFrame, unknown: DataFrame) -> i
     return quarantine.append_unseen(refused.withColumn("notice_digest", F.sha2(content, 256)))
 
 
-def mark_deactivated(warehouse: Warehouse, notices: DataFrame) -> RowCounts:
+def mark_deactivated(
+    warehouse: Warehouse, notices: DataFrame, run_time: datetime | None = None
+) -> int:
     """Store each provider's latest notified date in the clean table, keeping every row.
 
-    Earlier marks count too, so notices can be applied in any order and more than once.
+    Earlier marks count too, so notices can be applied in any order and more than once. Returns
+    the number of providers whose mark changed.
     """
-    stored = warehouse.clean.read()
-    notified = Lookup.of(notices_by_provider(notices).select("npi", "latest_date"), "npi")
-    known = having_keys_of(stored.select("npi"), notified.rows, "npi")
-    rejected = set_aside(warehouse, notices, notified.rows.join(known, "npi", "anti"))
-
+    matched = match_notices(warehouse, notices, warehouse.clean.read())
     date = F.greatest("deactivation_date", "latest_date")
-    marks = {"deactivation_date": date, "is_active": date.isNull()}
-    written = warehouse.clean.replace(notified.attach(stored, unique=True).withColumns(marks))
-    log.info("Stored the status of %d providers and set %d notices aside", written, rejected)
-    return RowCounts(written, rejected)
+    changes = (
+        matched.where(~date.eqNullSafe(F.col("deactivation_date")))
+        .withColumns({"deactivation_date": date, "is_active": F.lit(False)})
+        .withColumn("updated_at", run_timestamp(run_time))
+    )
+    marked = changes.count()
+    if marked:
+        warehouse.clean.upsert(changes)
+    log.info("Marked %d providers as deactivated", marked)
+    return marked
 
 
 def resolve_replacements(notices: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from provider_atlas.cleaning.scoring import with_quality
 from provider_atlas.cleaning.specialties import specialty_lookup
 from provider_atlas.cleaning.standardize import standardize
 from provider_atlas.operators.lookup import Lookup
+from provider_atlas.operators.partitioning import spread
+from provider_atlas.schemas import CLEAN_COLUMNS
 from provider_atlas.sources.tables import read_table
 from provider_atlas.storage.warehouse import Warehouse
 
@@ -95,3 +97,7 @@ class Registry:
     def clean(self, records: DataFrame | None = None) -> DataFrame:
         """`scored`, with the specialty names: every column of the clean table."""
         return self.specialty_lookup.attach(self.scored(records))
+
+    def clean_table(self) -> DataFrame:
+        """The full file in exactly the clean columns, for jobs that store or sort whole rows."""
+        return self.clean(spread(self.providers, "npi")).select(CLEAN_COLUMNS)

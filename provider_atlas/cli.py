@@ -39,7 +39,7 @@ STREAMS = {
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse, options.database)
+    return Warehouse(build_session(), options.warehouse, options.database, options.buckets)
 
 
 def _summary(documented: object) -> str:
@@ -97,7 +97,7 @@ def _deactivate(options: argparse.Namespace) -> dict:
     """Mark the providers named in Parquet deactivation notices."""
     warehouse = _warehouse(options)
     notices = warehouse.spark.read.parquet(options.path).select(schemas.DEACTIVATIONS.names)
-    return asdict(deactivations.mark_deactivated(warehouse, notices))
+    return {"providers_marked": deactivations.mark_deactivated(warehouse, notices)}
 
 
 def _build_directory(options: argparse.Namespace) -> dict:
@@ -119,6 +119,13 @@ def _truncate(options: argparse.Namespace) -> None:
     _warehouse(options).declared(options.table).truncate()
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Fold the small folders that a stream has added to a table into one."""
+    warehouse = _warehouse(options)
+    find = warehouse.declared if options.table in DECLARED_TABLES else warehouse.table
+    find(options.table).compact()
+
+
 def _superseded(options: argparse.Namespace) -> list[str]:
     """List the folders that a warehouse table no longer uses."""
     return _warehouse(options).table(options.table).superseded_paths()
@@ -165,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         if warehouse:
             command.add_argument("warehouse", help="root folder of the warehouse")
             command.add_argument("--database", default=DEFAULT_DATABASE, help="its catalog name")
+            command.add_argument("--buckets", type=int, help="for a clean table that is created")
         return command
 
     command = add("refresh", _refresh)
@@ -203,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--batch-size", type=int, default=BATCH_SIZE)
 
     add("truncate", _truncate).add_argument("table", choices=DECLARED_TABLES)
+    add("compact", _compact).add_argument("table")
     add("superseded", _superseded).add_argument("table")
 
     command = add("sql", _sql)

@@ -43,6 +43,11 @@ class Folder:
         found = self._system.globStatus(self._entry(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        found = self._system.globStatus(self._entry(pattern))
+        return found[-1].getPath().getName() if found else None
+
     def read_json(self, name: str) -> dict:
         """Read a small JSON file."""
         stream = self._system.open(self._entry(name))

@@ -43,9 +43,12 @@ def fold_ascii_case(text: Column | str) -> Column:
     return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
 
 
-def match_key(text: Column | str) -> Column:
-    """The ASCII letters and digits of a text as upper-case words, one space apart."""
-    return F.upper(F.trim(F.regexp_replace(text, "[^A-Za-z0-9]+", " ")))
+def match_key(text: Column | str, letters: str = "A-Za-z0-9") -> Column:
+    """The runs of `letters` in a text as upper-case words, one space apart."""
+    words = F.array_join(F.regexp_extract_all(text, F.lit(f"([{letters}]+)")), " ")
+    # Most registry values are in this form already, and testing for it costs far less.
+    already = matches(text, "[A-Z0-9]++(?: [A-Z0-9]++)*+")
+    return F.when(already, as_column(text)).otherwise(F.upper(words))
 
 
 def character_grams(text: Column | str, size: int) -> Column:

@@ -13,7 +13,7 @@ from provider_atlas.changes.versions import VERSION, newest_first
 from provider_atlas.cleaning.geography import ZIP
 from provider_atlas.functions.identity import is_individual
 from provider_atlas.functions.places import has_site, phone_key, site_key
-from provider_atlas.functions.text import null_if_empty
+from provider_atlas.functions.text import match_key, null_if_empty
 from provider_atlas.matching.groups import linked_providers
 from provider_atlas.matching.match_model import MatchModel, count_patterns
 from provider_atlas.operators.lookup import Lookup
@@ -35,7 +35,7 @@ def describe(versions: DataFrame) -> DataFrame:
     """
 
     def words(column: str) -> Column:
-        return F.upper(F.trim(F.regexp_replace(column, r"[^\p{L}\p{N}]+", " ")))
+        return match_key(column, letters=r"\p{L}\p{N}")
 
     legal_form = rf"( ({'|'.join(LEGAL_FORMS)}))+\z"
     trade_name = F.regexp_replace(words("provider_organization_name"), legal_form, "")

@@ -30,7 +30,8 @@ def total_bytes(schema: T.StructType) -> Column:
         for column in schema
         if isinstance(column.dataType, variable)
     ]
-    return F.sum(F.expr(" + ".join([f"{_BYTES_PER_FIELD * len(schema)}L", *lengths])))
+    row_bytes = " + ".join([f"{_BYTES_PER_FIELD * len(schema)}L", *lengths])
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
 
 
 @dataclass(frozen=True)

@@ -31,14 +31,14 @@ def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_quoted_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish the clean providers as fully quoted CSV and return the text of each record."""
     path = path or scratch.new_path(spark, "export")
-    exports.export_providers(Registry.at(spark, data_dir).clean(), path, quote_all=True)
+    exports.export_providers(Registry.at(spark, data_dir).clean_table(), path, quote_all=True)
     return exports.exported_records(spark, path)
 
 
 def export_minimal_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish the clean providers as CSV quoted only where needed, and return each record."""
     path = path or scratch.new_path(spark, "export")
-    exports.export_providers(Registry.at(spark, data_dir).clean(), path, quote_all=False)
+    exports.export_providers(Registry.at(spark, data_dir).clean_table(), path, quote_all=False)
     return exports.exported_records(spark, path)
 
 
@@ -52,7 +52,8 @@ def export_page(
 
 def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider report, numbered by state, county and name, with the quality flags."""
-    sql_surface.register_in_session(spark, "provider_report", Registry.at(spark, data_dir).clean())
+    clean = Registry.at(spark, data_dir).clean_table()
+    sql_surface.register_in_session(spark, "provider_report", clean)
     order = [F.asc_nulls_last(column) for column in sql_surface.REPORT_ORDER]
     return with_row_position(spark.table("provider_report"), order)
 
@@ -74,7 +75,7 @@ def provider_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_directory_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean providers laid out for lookups, and return the columns one looks up by."""
     warehouse = Warehouse.temporary(spark)
-    clean = Registry.at(spark, data_dir).clean().select(schemas.CLEAN_COLUMNS)
+    clean = Registry.at(spark, data_dir).clean_table()
     directory.write_directory(warehouse, clean.withColumns(audit_stamps()))
     return directory.find_providers(warehouse).select(
         "npi",

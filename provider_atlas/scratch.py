@@ -54,13 +54,13 @@ def save(rows: DataFrame) -> DataFrame:
 
 def measured(
     store: Callable[[DataFrame], DataFrame], rows: DataFrame, *measures: Column
-) -> tuple[DataFrame, list[int]]:
-    """Store rows by `checkpoint` or `save`, and take counts or sums over them in the same pass."""
+) -> tuple[DataFrame, list]:
+    """Store rows by `checkpoint` or `save`, and take aggregates over them in the same pass."""
     observation = Observation()
     named = [measure.alias(f"measure_{index}") for index, measure in enumerate(measures)]
     stored = store(rows.observe(observation, *named))
     values = observation.get
-    return stored, [values[f"measure_{index}"] or 0 for index in range(len(measures))]
+    return stored, [values[f"measure_{index}"] for index in range(len(measures))]
 
 
 def counted(store: Callable[[DataFrame], DataFrame], rows: DataFrame) -> tuple[DataFrame, int]:

@@ -1,6 +1,9 @@
 """Tables that are also declared in Spark's catalog, so that SQL can use them by name."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,41 +26,46 @@ def _column_ddl(column: T.StructField) -> str:
     return " ".join(parts)
 
 
+@dataclass(frozen=True)
+class Definition:
+    """How a table is declared. With `buckets`, its rows are bucketed by the key."""
+
+    schema: T.StructType
+    comment: str
+    key: Sequence[str] = ()
+    buckets: int | None = None
+
+
 class CatalogTable(Table):
     """A table with a fixed schema, whose catalog entry points at its current folder.
 
     Written rows are matched to the schema by name, and omitted columns get their defaults.
     SQL readers see patched rows once they are folded in.
+
+    A bucketed table shuffles rows once, as they come in. Upserts and other joins on the key then
+    shuffle only the other side. The number of buckets is fixed when the table is created.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        sql_name: str,
-        schema: T.StructType,
-        comment: str,
-        key: Sequence[str] = (),
+        self, spark: SparkSession, path: str, database: str, name: str, definition: Definition
     ):
-        super().__init__(spark, path, key)
-        self.sql_name = sql_name
-        self.schema = schema
-        self.comment = comment
+        super().__init__(spark, path, definition.key)
+        self._database = quoted(database)
+        self._comment = definition.comment
+        self.sql_name = f"{self._database}.{quoted(name)}"
+        self.schema = definition.schema
+        stored = self.current()
+        self.buckets = stored.buckets if stored.number else definition.buckets
 
     def declare(self) -> None:
         """Create the table if it is absent. Stored rows stay, even if the catalog forgot them."""
         version = self.current()
-        name = version.folders[0] if version.number else INITIAL_FOLDER
-        if not version.number:
-            self.folder.make(name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.sql_name}"
-            f" ({', '.join(map(_column_ddl, self.schema))}) USING parquet"
-            f" COMMENT {sql_text(self.comment)} LOCATION {sql_text(self.folder.path_of(name))}"
-        )
         if version.number:
-            self._point_catalog_at(name)
+            self._create_entry(self.sql_name, version.folders[0])
+            self._point_catalog_at(version.folders[0])
         else:
+            self.folder.make(INITIAL_FOLDER)
+            self._create_entry(self.sql_name, INITIAL_FOLDER)
             self.create(self.schema)
 
     def truncate(self) -> None:
@@ -68,8 +76,7 @@ class CatalogTable(Table):
         """Give Spark's cost-based optimizer fresh statistics of every column."""
         self.spark.sql(f"ANALYZE TABLE {self.sql_name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Bring rows into the table's shape. A missing column without a default is an error."""
+    def _arrange(self, rows: DataFrame) -> DataFrame:
         given = set(rows.columns)
 
         def value_sql(column: T.StructField) -> str:
@@ -77,32 +84,50 @@ class CatalogTable(Table):
             value = name if column.name in given else column.metadata.get("default", name)
             return f"CAST({value} AS {column.dataType.simpleString()}) AS {name}"
 
-        return rows.selectExpr(*map(value_sql, self.schema))
+        conformed = rows.selectExpr(*map(value_sql, self.schema))
+        return conformed.repartition(self.buckets, *self.key) if self.buckets else conformed
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> int:
-        return super().replace(self.conform(rows), tag)
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        if not self.buckets:
+            return super()._scan(version, folders)
+        with self._entry_for(folders[0]) as entry:
+            return self.spark.table(entry)
 
-    def upsert(self, changes: DataFrame) -> int:
-        return super().upsert(self.conform(changes))
+    def _write_files(self, rows: DataFrame, name: str) -> None:
+        if not self.buckets:
+            super()._write_files(rows, name)
+            return
+        with self._entry_for(name) as entry:
+            rows.write.insertInto(entry)
 
-    def patch(self, changes: DataFrame) -> None:
-        super().patch(self.conform(changes))
-
-    def _append(self, rows: DataFrame, tag: str | None) -> int:
+    def _append(self, before: Version, rows: DataFrame, tag: str | None) -> int:
         # A catalog entry has one location, so old and new rows are written there together.
-        before, old = self.current(), self.read()
-        combined = old.unionByName(self.conform(rows))
-        name, count = self._write(combined)
-        added = count - old.count()
-        self._publish(
-            before, combined.schema, folders=[name], folder_rows=count, rows_written=added, tag=tag
-        )
-        return added
+        old = self._read(before)
+        return self._rewrite(before, old.unionByName(rows), tag, old.count())
 
     def _publish(self, before: Version, schema: T.StructType, **contents) -> None:
         super()._publish(before, schema, **contents)
         self._point_catalog_at(contents["folders"][0])
 
+    def _create_entry(self, sql_name: str, name: str) -> None:
+        key = ", ".join(map(quoted, self.key))
+        bucketing = f"CLUSTERED BY ({key}) INTO {self.buckets} BUCKETS" if self.buckets else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {sql_name} ({', '.join(map(_column_ddl, self.schema))})"
+            f" USING parquet {bucketing} COMMENT {sql_text(self._comment)}"
+            f" LOCATION {sql_text(self.folder.path_of(name))}"
+        )
+
     def _point_catalog_at(self, name: str) -> None:
         location = sql_text(self.folder.path_of(name))
         self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {location}")
+
+    @contextmanager
+    def _entry_for(self, name: str) -> Iterator[str]:
+        """A passing external table over one folder: Spark knows buckets only through a catalog."""
+        entry = f"{self._database}.folder_{uuid.uuid4().hex}"
+        self._create_entry(entry, name)
+        try:
+            yield entry
+        finally:
+            self.spark.sql(f"DROP TABLE {entry}")

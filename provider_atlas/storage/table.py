@@ -23,7 +23,7 @@ INITIAL_FOLDER = "data-initial"
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after a write."""
+    """What a table consists of after a write, and all that a reader needs to know about it."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
@@ -31,11 +31,15 @@ class Version:
     patch: str | None = None
     rows_written: int = 0
     tag: str | None = None
+    key: list[str] = field(default_factory=list)
+    buckets: int | None = None
     schema: dict | None = None
 
 
 class Table:
-    """A table at `path`. Writes by key need its `key`; `options` go to the Parquet writer."""
+    """A table at `path`. Its `key` is remembered once written; `options` go to the writer."""
+
+    buckets: int | None = None
 
     def __init__(
         self,
@@ -46,27 +50,21 @@ class Table:
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
-        self.key = list(key)
         self.folder = Folder(spark, path)
         self._versions = Folder(spark, self.folder.path_of("_versions"))
+        self.key = list(key) or self.current().key
         self._partition_by = list(partition_by)
         self._options = dict(options or {})
 
     def current(self) -> Version:
         """The newest version, or version 0 of a table that was never written."""
-        names = self._versions.names("*.json")
-        return Version(**self._versions.read_json(names[-1])) if names else Version()
+        name = self._versions.last_name("*.json")
+        return Version(**self._versions.read_json(name)) if name else Version()
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
         return self.current().number > 0
 
-    def create(self, schema: T.StructType) -> None:
-        """Start the table empty, unless it exists."""
-        if not self.exists():
-            self.folder.make(INITIAL_FOLDER)
-            self._publish(Version(), schema, folders=[INITIAL_FOLDER])
-
     def tagged(self, tag: str) -> Version | None:
         """The version that was written under this tag, if any."""
         names = reversed(self._versions.names("*.json"))
@@ -75,41 +73,44 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        version = self.current()
-        if not version.number:
-            raise FileNotFoundError(f"No table has been written at {self.folder.path}")
-        rows = self._scan(version, version.folders)
-        if version.patch:
-            return overlay(rows, self._scan(version, [version.patch]), *self.key)
-        return rows
+        return self._read(self.current())
+
+    def create(self, schema: T.StructType) -> None:
+        """Start the table empty, unless it exists."""
+        if not self.exists():
+            self.folder.make(INITIAL_FOLDER)
+            self._publish(Version(), schema, folders=[INITIAL_FOLDER])
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> int:
         """Make `rows` the whole contents, and return their number."""
-        before = self.current()
-        name, count = self._write(rows)
-        self._publish(
-            before, rows.schema, folders=[name], folder_rows=count, rows_written=count, tag=tag
-        )
-        return count
+        return self._rewrite(self.current(), self._arrange(rows), tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> int:
         """Add rows and return their number. A second append under one tag adds nothing."""
         if tag and (done := self.tagged(tag)):
             return done.rows_written
-        return self._append(rows, tag)
+        return self._append(self.current(), self._arrange(rows), tag)
 
     def append_unseen(self, rows: DataFrame) -> int:
-        """Append one copy of each row whose key is new. Doing it again adds nothing."""
-        rows = rows.distinct()
-        if self.current().folder_rows:
-            rows = scratch.checkpoint(rows)
-            held = having_keys_of(self.read().select(self.key), rows, *self.key)
-            rows = rows.join(held, self.key, "anti").select(rows.columns)
-        return self.append(rows)
-
-    def upsert(self, changes: DataFrame) -> int:
-        """Insert or replace rows by key, rewriting the table. Returns its new number of rows."""
-        return self.replace(overlay(self.read(), changes, *self.key))
+        """Append one copy of each row whose key is new. Doing it again adds nothing.
+
+        Only stored keys within the range of the new ones are read, which for serial numbers
+        skips nearly all of the table.
+        """
+        if not self.current().folder_rows:
+            return self.append(rows.distinct())
+        leading = F.col(self.key[0])
+        rows, (low, high) = scratch.measured(
+            scratch.checkpoint, rows.distinct(), F.min(leading), F.max(leading)
+        )
+        in_range = self.read().where(leading.between(low, high)).select(self.key)
+        unseen = rows.join(having_keys_of(in_range, rows, *self.key), self.key, "anti")
+        return self.append(unseen.select(rows.columns))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert or replace rows by key, writing a new copy of the table."""
+        before = self.current()
+        self._rewrite(before, overlay(self._read(before), self._arrange(changes), *self.key))
 
     def patch(self, changes: DataFrame) -> None:
         """Upsert without rewriting the table, for changes that come often and are small.
@@ -118,39 +119,52 @@ class Table:
         holds more than `MAX_PATCH_SHARE` of the table.
         """
         before = self.current()
-        changes = changes.select(T.StructType.fromJson(before.schema).names)
+        changes = self._arrange(changes).select(T.StructType.fromJson(before.schema).names)
         if before.patch:
             changes = overlay(self._scan(before, [before.patch]), changes, *self.key)
         name, count = self._write(changes)
-        self._publish(
-            before,
-            changes.schema,
-            folders=before.folders,
-            folder_rows=before.folder_rows,
-            patch=name,
-            rows_written=count,
-        )
+        bulk = {"folders": before.folders, "folder_rows": before.folder_rows}
+        self._publish(before, changes.schema, **bulk, patch=name, rows_written=count)
         if count > MAX_PATCH_SHARE * before.folder_rows:
             self.compact()
 
     def compact(self) -> None:
         """Fold appended folders and the patch into one folder. The rows stay the same."""
-        version = self.current()
-        if version.patch or len(version.folders) > 1:
-            self.replace(self.read())
+        before = self.current()
+        if before.patch or len(before.folders) > 1:
+            self._rewrite(before, self._read(before))
 
     def superseded_paths(self) -> list[str]:
-        """Folders that the table no longer uses, for the storage's retention job to expire."""
+        """Folders that the table does not use. While no job writes it, they can be expired."""
         version = self.current()
         unused = set(self.folder.names("data-*")) - {*version.folders, version.patch}
         return [self.folder.path_of(name) for name in sorted(unused)]
 
+    def _read(self, version: Version) -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"No table has been written at {self.folder.path}")
+        rows = self._scan(version, version.folders)
+        if version.patch:
+            return overlay(rows, self._scan(version, [version.patch]), *version.key)
+        return rows
+
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = T.StructType.fromJson(version.schema)
         return self.spark.read.schema(schema).parquet(*map(self.folder.path_of, folders))
 
-    def _append(self, rows: DataFrame, tag: str | None) -> int:
-        before = self.current()
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring incoming rows into the form in which the table stores them."""
+        return rows
+
+    def _rewrite(
+        self, before: Version, rows: DataFrame, tag: str | None = None, old_rows: int = 0
+    ) -> int:
+        name, count = self._write(rows)
+        contents = {"folders": [name], "folder_rows": count, "rows_written": count - old_rows}
+        self._publish(before, rows.schema, **contents, tag=tag)
+        return count - old_rows
+
+    def _append(self, before: Version, rows: DataFrame, tag: str | None) -> int:
         name, count = self._write(rows)
         self._publish(
             before,
@@ -165,13 +179,18 @@ class Table:
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.options(**self._options)
         with self.folder.draft("data") as name:
-            writer.parquet(self.folder.path_of(name), "append", self._partition_by or None)
+            self._write_files(rows.observe(written, F.count("*").alias("rows")), name)
         return name, written.get["rows"]
 
+    def _write_files(self, rows: DataFrame, name: str) -> None:
+        writer = rows.write.options(**self._options)
+        writer.parquet(self.folder.path_of(name), "append", self._partition_by or None)
+
     def _publish(self, before: Version, schema: T.StructType, **contents) -> None:
-        version = Version(before.number + 1, schema=schema.toNullable().jsonValue(), **contents)
+        layout = {"key": self.key, "buckets": self.buckets}
+        described = schema.toNullable().jsonValue()
+        version = Version(before.number + 1, **contents, **layout, schema=described)
         self._versions.write_json(f"{version.number:010d}.json", asdict(version))
 
 

@@ -1,6 +1,7 @@
 """The warehouse: one folder, and one catalog database, holding everything the jobs store."""
 
 import uuid
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -8,19 +9,18 @@ from pyspark.sql import SparkSession
 from provider_atlas import schemas, scratch
 from provider_atlas.files import Folder
 from provider_atlas.functions.text import quoted
-from provider_atlas.storage.catalog import CatalogTable, sql_text
+from provider_atlas.storage.catalog import CatalogTable, Definition, sql_text
 from provider_atlas.storage.table import Table
 
 DEFAULT_DATABASE = "provider_atlas"
 
-# Schema, comment and key of each declared table.
 DECLARED_TABLES = {
-    "staged_providers": (schemas.STAGED_PROVIDERS, "Registry records as delivered", ["npi"]),
-    "staged_taxonomy_codes": (schemas.STAGED_TAXONOMY_CODES, "Specialty code list", ["code"]),
-    "staged_zip_county": (schemas.STAGED_ZIP_COUNTY, "Counties that each ZIP touches", []),
-    "staged_county_names": (schemas.COUNTY_NAMES, "County, state and metro area names", []),
-    "staged_county_population": (schemas.STAGED_COUNTY_POPULATION, "All census loads", []),
-    "providers_clean": (schemas.PROVIDERS_CLEAN, "Valid providers, enriched and scored", ["npi"]),
+    "staged_providers": Definition(schemas.STAGED_PROVIDERS, "Records as delivered", ["npi"]),
+    "staged_taxonomy_codes": Definition(schemas.STAGED_TAXONOMY_CODES, "Specialties", ["code"]),
+    "staged_zip_county": Definition(schemas.STAGED_ZIP_COUNTY, "Counties that each ZIP touches"),
+    "staged_county_names": Definition(schemas.COUNTY_NAMES, "County, state and metro area names"),
+    "staged_county_population": Definition(schemas.STAGED_COUNTY_POPULATION, "All census loads"),
+    "providers_clean": Definition(schemas.PROVIDERS_CLEAN, "Valid providers, scored", ["npi"]),
 }
 
 
@@ -32,6 +32,7 @@ class Warehouse:
     """The tables, quarantines, exports and run records below `root`.
 
     The database and each declared table are created, if absent, when they are first used.
+    If the clean table is created with `buckets`, merges into it do not shuffle it.
     """
 
     providers = _declared("staged_providers")
@@ -41,10 +42,18 @@ class Warehouse:
     county_population = _declared("staged_county_population")
     clean = _declared("providers_clean")
 
-    def __init__(self, spark: SparkSession, root: str, database: str = DEFAULT_DATABASE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        database: str = DEFAULT_DATABASE,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.database = database
+        clean = replace(DECLARED_TABLES["providers_clean"], buckets=buckets)
+        self._definitions = DECLARED_TABLES | {"providers_clean": clean}
         self._tables: dict[str, CatalogTable] = {}
 
     @classmethod
@@ -67,8 +76,8 @@ class Warehouse:
         if Folder(self.spark, location).path != self.folder.path:
             raise ValueError(f"Database {database} belongs to the warehouse at {location}")
         for name in names or DECLARED_TABLES:
-            path, definition = self.folder.path_of(name), DECLARED_TABLES[name]
-            table = CatalogTable(self.spark, path, self.sql_name(name), *definition)
+            path, definition = self.folder.path_of(name), self._definitions[name]
+            table = CatalogTable(self.spark, path, self.database, name, definition)
             table.declare()
             self._tables[name] = table
 

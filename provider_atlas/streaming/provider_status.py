@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provider_atlas import scratch
-from provider_atlas.changes.deactivations import notices_by_provider, set_aside
+from provider_atlas.changes.deactivations import match_notices
 from provider_atlas.cleaning.registry import Registry
-from provider_atlas.operators.lookup import having_keys_of
 from provider_atlas.schemas import DEACTIVATIONS
 from provider_atlas.storage.warehouse import Warehouse
 from provider_atlas.streaming.feed import Feed, run_stream
@@ -42,12 +40,8 @@ class ProviderStatus:
 
     def apply(self, notices: DataFrame) -> None:
         """Apply one batch, and set its invalid and unmatched notices aside."""
-        notified = notices_by_provider(notices)
-        held = having_keys_of(self.status.read(), notified, "npi")
-        matched = scratch.checkpoint(notified.join(held, "npi", "left"))
-        set_aside(self.warehouse, notices, unknown=matched.where(F.isnull("is_active")))
         self.status.patch(
-            matched.dropna(subset="is_active").select(
+            match_notices(self.warehouse, notices, self.status.read()).select(
                 "npi",
                 F.lit(False).alias("is_active"),
                 F.greatest("deactivation_date", "latest_date").alias("deactivation_date"),

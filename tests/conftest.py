@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": 3,

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from provider_atlas import scratch
 from provider_atlas.files import Folder
@@ -43,6 +44,20 @@ def test_a_failed_write_leaves_nothing_behind(table, pairs, write):
     assert table.superseded_paths() == []
 
 
+def test_a_retried_task_neither_doubles_rows_nor_counts(spark, table, setting):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+
+    def fail_halfway_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            yield batch
+
+    rows = spark.range(50, numPartitions=2).mapInArrow(fail_halfway_once, "id bigint")
+    assert table.replace(rows) == 50
+    assert_rows(table.read(), [(number,) for number in range(50)])
+
+
 def test_an_append_happens_once_per_tag(table, pairs):
     counts = [table.append(pairs((1, "a")), tag) for tag in ("first", "second", "first")]
     assert counts == [1, 1, 1]
@@ -65,7 +80,7 @@ def test_patches_leave_the_bulk_in_place_until_they_grow(table, pairs):
         assert table.current().folders == bulk
         table.patch(pairs(*changes.items()))
         expected |= changes
-        assert_rows(table.read(), expected.items())
+        assert_rows(Table(table.spark, table.folder.path).read(), expected.items())
     assert table.current().patch is None
 
 

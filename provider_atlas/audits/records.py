@@ -61,13 +61,12 @@ def empty_text_score_shift(scored: DataFrame) -> DataFrame:
 def slot_issues(providers: DataFrame, taxonomy_codes: DataFrame) -> DataFrame:
     """One row per provider and kind of fault in its specialty slots, with the slots affected."""
     is_marked = f"{{switch}} = '{PRIMARY_MARK}'"
-    slots = providers.select(
-        "npi",
-        used_codes().alias("codes"),
-        count_slots(is_marked).alias("marked"),
-        count_slots(is_marked + " AND coalesce({code}, '') = ''").alias("marked_empty"),
-    )
-    within_record = slots.selectExpr(
+    counts = {
+        "codes": used_codes(),
+        "marked": count_slots(is_marked),
+        "marked_empty": count_slots(is_marked + " AND coalesce({code}, '') = ''"),
+    }
+    within_record = with_columns_once(providers, counts).selectExpr(
         "npi",
         """stack(4,
             'no_primary', if(marked = 0, size(codes), 0),
@@ -75,14 +74,14 @@ def slot_issues(providers: DataFrame, taxonomy_codes: DataFrame) -> DataFrame:
             'primary_without_code', marked_empty,
             'repeated_code', size(codes) - size(array_distinct(codes))
         ) AS (issue, slot_count)""",
-    ).where(F.col("slot_count") > 0)
+    )
     unlisted = (
         Lookup.of(taxonomy_codes.select("code"), "code")
-        .attach(slots.select("npi", F.explode("codes").alias("code")), "anti")
+        .attach(providers.select("npi", F.explode(used_codes()).alias("code")), "anti")
         .groupBy("npi")
         .agg(F.lit("unlisted_code").alias("issue"), F.count("*").cast("int").alias("slot_count"))
     )
-    return within_record.unionByName(unlisted)
+    return within_record.where(F.col("slot_count") > 0).unionByName(unlisted)
 
 
 def stratified_sample(clean: DataFrame, per_stratum: int) -> DataFrame:

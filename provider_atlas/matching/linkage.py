@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from provider_atlas import scratch
 from provider_atlas.changes.versions import VERSION, newest_first
 from provider_atlas.cleaning.geography import ZIP
-from provider_atlas.functions.identity import is_individual
+from provider_atlas.functions.identity import TABLE_LABELS, is_individual
 from provider_atlas.functions.places import has_site, phone_key, site_key
 from provider_atlas.functions.text import match_key, null_if_empty
 from provider_atlas.matching.groups import linked_providers
@@ -22,6 +23,10 @@ from provider_atlas.operators.partitioning import shuffle_partitions
 from provider_atlas.sources.literals import small_frame
 
 NAME_END_LETTERS = 4
+# Sharing a site or phone with thousands says far less than sharing it with a few, so such
+# records get their own model. A stratum is an entity type, and whether the place is crowded.
+CROWD = 1_000
+STRATA = list(product(TABLE_LABELS.values(), [False, True]))
 # Words for the legal form, which say nothing about which organization is meant.
 LEGAL_FORMS = ["CO", "CORP", "INC", "LLC", "LLP", "LTD", "PA", "PC", "PLLC"]
 _MERGED = ["name", "address", "phone", "specialty"]
@@ -42,11 +47,11 @@ def describe(versions: DataFrame) -> DataFrame:
     business = F.split(trade_name, " ", 2)
     person = F.array(words("provider_last_name"), words("provider_first_name"))
     main_name = null_if_empty(F.get("names", 0))
-    return scratch.checkpoint(
+    described = scratch.checkpoint(
         versions.withColumn("names", F.when(is_individual(), person).otherwise(business)).select(
             "npi",
             *VERSION,
-            "entity_type",
+            "entity_type_code",
             "last_update_date",
             F.when(main_name.isNotNull(), F.col("entity_name")).alias("name"),
             F.when(has_site(), F.struct("provider_location_address_1", ZIP)).alias("address"),
@@ -59,6 +64,20 @@ def describe(versions: DataFrame) -> DataFrame:
             null_if_empty("primary_taxonomy_code").alias("specialty"),
         )
     )
+    return _with_stratum(described)
+
+
+def _with_stratum(described: DataFrame) -> DataFrame:
+    crowds = scratch.checkpoint(
+        described.select(F.explode(F.array("site", "phone")).alias("place"))
+        .groupBy("place")
+        .count()
+        .where(F.col("count") > CROWD)
+    )
+    for place in ("site", "phone"):
+        described = Lookup.of(crowds.toDF(place, f"{place}_crowd"), place).attach(described)
+    crowded = F.coalesce("site_crowd", "phone_crowd").isNotNull().cast("int")
+    return described.withColumn("stratum", 2 * (F.col("entity_type_code") - 1) + crowded)
 
 
 def current_records(described: DataFrame) -> DataFrame:
@@ -67,27 +86,27 @@ def current_records(described: DataFrame) -> DataFrame:
     return scratch.checkpoint(newest.repartition(shuffle_partitions(newest.sparkSession), "npi"))
 
 
-def learn(current: DataFrame) -> dict[str, MatchModel]:
-    """One match model for each entity type."""
-    counts = count_patterns(current, "entity_type")
-    return {entity_type: MatchModel.fit(pairs) for entity_type, pairs in sorted(counts.items())}
+def learn(current: DataFrame) -> dict[int, MatchModel]:
+    """One match model for each stratum that has a pair of records."""
+    counts = count_patterns(current, len(STRATA))
+    return {stratum: MatchModel.fit(pairs) for stratum, pairs in enumerate(counts) if pairs.any()}
 
 
-def weight_table(spark: SparkSession, models: Mapping[str, MatchModel]) -> DataFrame:
+def weight_table(spark: SparkSession, models: Mapping[int, MatchModel]) -> DataFrame:
     """What each level of agreement says for or against a match, in bits."""
     return small_frame(
         spark,
-        [(kind, *weight) for kind, model in models.items() for weight in model.weights()],
-        "entity_type string, comparison string, agreement string,"
+        [(*STRATA[stratum], *weight) for stratum in models for weight in models[stratum].weights()],
+        "entity_type string, crowded_place boolean, comparison string, agreement string,"
         " share_of_matches double, share_of_others double, match_weight double",
     )
 
 
-def link(described: DataFrame, models: Mapping[str, MatchModel], threshold: float) -> DataFrame:
+def link(described: DataFrame, models: Mapping[int, MatchModel], threshold: float) -> DataFrame:
     """Group the identifiers of which any two versions match with at least this probability."""
     keys = [
-        F.when(F.col("entity_type") == kind, F.concat(F.lit(f"{kind} {number}"), *_parts(rule)))
-        for kind, model in models.items()
+        F.when(F.col("stratum") == stratum, F.concat(F.lit(f"{stratum} {number}"), *_parts(rule)))
+        for stratum, model in models.items()
         for number, rule in enumerate(model.rules(threshold))
     ]
     key = F.explode(F.array(keys).cast("array<string>"))

@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas.operators.tally import repeated_hashes
+
 # Each comparison's levels of agreement: the attributes that agree at the level, and the share of
 # true matches assumed to be at that level before any data is seen.
 COMPARISONS = {
@@ -44,10 +46,10 @@ ATTRIBUTES = sorted(frozenset().union(*PATTERNS))
 _IS_WITHIN = np.array([[narrow <= wide for wide in PATTERNS] for narrow in PATTERNS])
 
 
-def count_patterns(records: DataFrame, kind: str) -> dict[str, np.ndarray]:
-    """For each value of the column `kind`, how many pairs of its records have each pattern.
+def count_patterns(records: DataFrame, strata: int) -> np.ndarray:
+    """Per `stratum`, a number below `strata`, how many pairs of its records have each pattern.
 
-    A null agrees with nothing. Only one number per kind and pattern is collected.
+    A null agrees with nothing. Only one number per stratum and pattern is collected.
     """
 
     def level_hash(attributes: tuple[str, ...]) -> str:
@@ -55,30 +57,27 @@ def count_patterns(records: DataFrame, kind: str) -> dict[str, np.ndarray]:
         return f"if({missing}, NULL, xxhash64({', '.join(['0', *attributes])}))"
 
     hashes = [f"array({', '.join(level_hash(names) for names, _ in each)})" for each in _LEVELS]
-    rows = records.selectExpr(kind, "0", "0L", *hashes)
-    rows = rows.toDF(kind, "pattern", "signature", *COMPARISONS)
+    rows = records.selectExpr("stratum", "0L", *hashes).toDF("cell", "signature", *COMPARISONS)
     for comparison, levels in COMPARISONS.items():
         numbered = {
-            "pattern": F.expr(f"pattern * {len(levels)} + pos"),
+            "cell": F.expr(f"cell * {len(levels)} + pos"),
             "signature": F.xxhash64("signature", "col"),
         }
         rows = rows.select("*", F.posexplode(comparison)).where("col IS NOT NULL")
         rows = rows.withColumns(numbered).drop(comparison, "pos", "col")
+
+    # The lowest bits of a hash carry its cell: the stratum and the pattern.
+    at_least = np.zeros((strata, len(PATTERNS)))
+    bits = at_least.size.bit_length()
+    signatures = rows.selectExpr(f"shiftleft(signature, {bits}) | cell")
     totals = (
-        rows.groupBy(kind, "pattern", "signature")
-        .count()
-        .where("count > 1")
-        .groupBy(kind, "pattern")
-        .agg(F.expr("sum(CAST(count AS DECIMAL(19)) * (count - 1))"))
-        .collect()
+        repeated_hashes(signatures, records.count() * len(PATTERNS))
+        .groupBy(F.pmod("hash", F.lit(1 << bits)))
+        .agg(F.expr("sum(count / 2 * (count - 1))"))
     )
-    counts = {value: [0] * len(PATTERNS) for value, _, _ in totals}
-    for value, pattern, ordered_pairs in totals:
-        counts[value][pattern] = int(ordered_pairs) // 2
-    for pairs in counts.values():
-        for index in sorted(range(len(PATTERNS)), key=lambda index: -len(PATTERNS[index])):
-            pairs[index] -= sum(n for n, wide in zip(pairs, PATTERNS) if PATTERNS[index] < wide)
-    return {value: np.array(pairs, dtype=float) for value, pairs in counts.items()}
+    for cell, pairs in totals.collect():
+        at_least.flat[cell] = pairs
+    return np.linalg.solve(_IS_WITHIN, at_least.T).T.clip(min=0)
 
 
 def _level_shares(pairs: np.ndarray, prior_pairs: float) -> list[np.ndarray]:

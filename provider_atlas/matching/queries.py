@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from provider_atlas.cleaning.registry import Registry
 from provider_atlas.matching import groups, linkage
+from provider_atlas.operators.partitioning import spread
 
 
 def practice_networks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +30,8 @@ def similar_organization_names(
 
 def _described_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry.at(spark, data_dir)
-    records = registry.provider_updates.unionByName(registry.providers, allowMissingColumns=True)
+    providers = spread(registry.providers, "npi")
+    records = registry.provider_updates.unionByName(providers, allowMissingColumns=True)
     return linkage.describe(registry.standardized(records))
 
 

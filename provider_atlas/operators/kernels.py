@@ -1,17 +1,44 @@
-"""The two array routines that the graph operators run inside tasks.
+"""The few array routines that operators run inside tasks.
 
 They are sent along with the tasks, so executors do not need this package installed.
 """
 
 import sys
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BATCHES_PER_TALLY = 400
+
+
+def tally_by_slice(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Count a task's hashes, a few million at a time, into one row per slice of their range."""
+    for chunk in batched(batches, BATCHES_PER_TALLY):
+        values = np.concatenate([batch.column(0).to_numpy() for batch in chunk])
+        hashes, counts = np.unique(values, return_counts=True)
+        slices = hashes // width
+        starts = np.flatnonzero(np.diff(slices, prepend=slices[:1] - 1))
+        packed = {
+            name: [part.tobytes() for part in np.split(column, starts[1:])]
+            for name, column in [("hashes", hashes), ("counts", counts.astype("int32"))]
+        }
+        yield pa.record_batch({"slice": slices[starts], **packed})
+
+
+def merge_tallies(tallies: pa.Table) -> pa.Table:
+    """Add up the tallies of one slice, and keep the hashes that occur more than once."""
+    values = np.frombuffer(b"".join(tallies["hashes"].to_pylist()), "int64")
+    counts = np.frombuffer(b"".join(tallies["counts"].to_pylist()), "int32")
+    hashes, position = np.unique(values, return_inverse=True)
+    totals = np.bincount(position, counts).astype("int64")
+    return pa.table({"hash": hashes[totals > 1], "count": totals[totals > 1]})
+
 
 def label_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Name every node of one task's edges after the lowest-ranked node it is connected to there."""

@@ -1,0 +1,27 @@
+"""Count very many hashes, most of which occur only once."""
+
+from functools import partial
+from math import ceil
+
+from pyspark.sql import DataFrame
+
+from provider_atlas.operators.kernels import merge_tallies, tally_by_slice
+from provider_atlas.operators.partitioning import shuffle_partitions
+
+HASHES_PER_SLICE = 1_000_000
+
+
+def repeated_hashes(hashes: DataFrame, at_most: int) -> DataFrame:
+    """Each `hash` that occurs more than once in a bigint column of `at_most` rows, and its `count`.
+
+    The result is that of grouping and counting. But a hash table of mostly unique keys is slow,
+    and so is shuffling them row by row. Here tasks sort and count what they hold, and exchange
+    it as one array per slice of the hash range. A common hash takes one place in an array.
+    """
+    slices = max(ceil(at_most / HASHES_PER_SLICE), shuffle_partitions(hashes.sparkSession))
+    tally = partial(tally_by_slice, width=2**64 // max(slices, 4))
+    return (
+        hashes.mapInArrow(tally, "slice bigint, hashes binary, counts binary")
+        .groupBy("slice")
+        .applyInArrow(merge_tallies, "hash bigint, count bigint")
+    )

@@ -8,7 +8,7 @@ from provider_atlas.operators.constraints import first_broken_rule
 from provider_atlas.operators.projection import with_columns_once
 from provider_atlas.schemas import PROVIDERS
 
-_FIELD = r'"((?:[^"]++|"")*+)"'
+_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _HEADER_LINE = r'\A("NPI"|NPI)(,|\z)'
 
 
@@ -16,17 +16,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 50 provider columns, as text, to every line that is not a header.
 
     Empty fields are null. A line that is not exactly 50 quoted fields gets a `reason` and only
-    nulls. The fields are cut by a pattern because Spark's CSV parser would repair such lines.
+    nulls. A pattern decides this, because Spark's CSV parser would quietly repair such lines.
     """
     well_formed = matches("line_text", f"{_FIELD}(?:,{_FIELD}){{{len(PROVIDERS) - 1}}}")
-    fields = F.transform(
-        F.regexp_extract_all("line_text", F.lit(_FIELD)),
-        lambda field: F.when(field != "", F.replace(field, F.lit('""'), F.lit('"'))),
-    )
+    as_text = ", ".join(f"{name} string" for name in PROVIDERS.names)
+    fields = F.from_csv("line_text", as_text, {"escape": '"'})
     reason = first_broken_rule(
         {"null_line": F.isnull("line_text"), "malformed_line": F.isnull("_fields")}
     )
-    values = [F.expr(f"_fields[{index}] AS {name}") for index, name in enumerate(PROVIDERS.names)]
     records = lines.where(F.isnull("line_text") | ~F.col("line_text").rlike(_HEADER_LINE))
     split = with_columns_once(records, {"_fields": F.when(well_formed, fields)})
-    return split.select(*lines.columns, reason.alias("reason"), *values)
+    return split.select(*lines.columns, reason.alias("reason"), "_fields.*")

@@ -16,19 +16,21 @@ from pyspark.sql import types as T
 from provider_atlas import scratch
 from provider_atlas.files import Folder
 from provider_atlas.operators.lookup import having_keys_of, overlay
+from provider_atlas.operators.ordering import first_per_key
 
+MAX_PATCHES = 16
 MAX_PATCH_SHARE = 0.25
 INITIAL_FOLDER = "data-initial"
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after a write, and all that a reader needs to know about it."""
+    """What a table consists of after a write. `patches` are folders with their numbers of rows."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     folder_rows: int = 0
-    patch: str | None = None
+    patches: dict[str, int] = field(default_factory=dict)
     rows_written: int = 0
     tag: str | None = None
     key: list[str] = field(default_factory=list)
@@ -113,40 +115,48 @@ class Table:
         self._rewrite(before, overlay(self._read(before), self._arrange(changes), *self.key))
 
     def patch(self, changes: DataFrame) -> None:
-        """Upsert without rewriting the table, for changes that come often and are small.
+        """Upsert by writing only the changes, for those that come often and are small.
 
-        Changed rows gather in one folder that `read` lays over the rest. It is folded in once it
-        holds more than `MAX_PATCH_SHARE` of the table.
+        `read` lays the patches over the rest. They are merged into one after `MAX_PATCHES`, and
+        folded into the table once they hold more than `MAX_PATCH_SHARE` of it.
         """
         before = self.current()
         changes = self._arrange(changes).select(T.StructType.fromJson(before.schema).names)
-        if before.patch:
-            changes = overlay(self._scan(before, [before.patch]), changes, *self.key)
+        patches = before.patches
+        if len(patches) >= MAX_PATCHES:
+            changes, patches = overlay(self._patched_rows(before), changes, *self.key), {}
         name, count = self._write(changes)
+        patches = patches | {name: count}
         bulk = {"folders": before.folders, "folder_rows": before.folder_rows}
-        self._publish(before, changes.schema, **bulk, patch=name, rows_written=count)
-        if count > MAX_PATCH_SHARE * before.folder_rows:
+        self._publish(before, changes.schema, **bulk, patches=patches, rows_written=count)
+        if sum(patches.values()) > MAX_PATCH_SHARE * before.folder_rows:
             self.compact()
 
     def compact(self) -> None:
         """Fold appended folders and the patch into one folder. The rows stay the same."""
         before = self.current()
-        if before.patch or len(before.folders) > 1:
+        if before.patches or len(before.folders) > 1:
             self._rewrite(before, self._read(before))
 
     def superseded_paths(self) -> list[str]:
         """Folders that the table does not use. While no job writes it, they can be expired."""
         version = self.current()
-        unused = set(self.folder.names("data-*")) - {*version.folders, version.patch}
+        unused = set(self.folder.names("data-*")) - {*version.folders, *version.patches}
         return [self.folder.path_of(name) for name in sorted(unused)]
 
     def _read(self, version: Version) -> DataFrame:
         if not version.number:
             raise FileNotFoundError(f"No table has been written at {self.folder.path}")
         rows = self._scan(version, version.folders)
-        if version.patch:
-            return overlay(rows, self._scan(version, [version.patch]), *version.key)
-        return rows
+        return overlay(rows, self._patched_rows(version), *version.key) if version.patches else rows
+
+    def _patched_rows(self, version: Version) -> DataFrame:
+        scans = [self._scan(version, [name]) for name in version.patches]
+        if len(scans) == 1:
+            return scans[0]
+        numbered = [rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(scans)]
+        newest = first_per_key(reduce(DataFrame.union, numbered), version.key, [F.desc("_patch")])
+        return newest.drop("_patch")
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         schema = T.StructType.fromJson(version.schema)
@@ -171,7 +181,7 @@ class Table:
             rows.schema,
             folders=[*before.folders, name] if count or not before.folders else before.folders,
             folder_rows=before.folder_rows + count,
-            patch=before.patch,
+            patches=before.patches,
             rows_written=count,
             tag=tag,
         )

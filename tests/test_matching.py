@@ -61,12 +61,13 @@ def test_pattern_counts_equal_a_comparison_of_all_pairs(spark):
     for first, second in combinations(records, 2):
         agreed = {name for name, value in first.items() if value and value == second[name]}
         expected[match_model.PATTERNS.index(agreed)] += 1
-    columns = ", ".join(f"{name} string" for name in ["kind", *match_model.ATTRIBUTES])
-    rows = small_frame(spark, [("all", *record.values()) for record in records], columns)
-    assert match_model.count_patterns(rows, "kind")["all"].tolist() == expected.tolist()
+    columns = ", ".join(f"{name} string" for name in match_model.ATTRIBUTES)
+    rows = small_frame(spark, [record.values() for record in records], columns)
+    counts = match_model.count_patterns(rows.selectExpr("*", "1 AS stratum"), strata=2)
+    assert counts.tolist() == [[0] * len(expected), expected.tolist()]
 
 
-def test_linkage_finds_planted_duplicates_but_no_colleagues_or_chains(spark, tmp_path):
+def test_linkage_finds_planted_duplicates_but_no_colleagues_chains_or_crowds(spark, tmp_path):
     """All names and phone numbers are random, made up for the test."""
     rng = random.Random(2)
 
@@ -92,6 +93,10 @@ def test_linkage_finds_planted_duplicates_but_no_colleagues_or_chains(spark, tmp
         provider(7_000 + number, type="2", org=f"CHAIN{number % 3} PHARMACY", **place(200 + number))
         for number in range(90)
     ]
+    records += [
+        provider(8_000 + number, first=rng.choice(first_names), last=word(), **place(500))
+        for number in range(1_200)
+    ]
     remarried = people[0] | {"last": "NEWNAME", "last_update_date": samples.week(0)} | place(999)
     data_dir = samples.write_tables(
         tmp_path, providers=records, provider_updates=[update(1, 0, 0, **remarried)]
@@ -107,6 +112,6 @@ def test_linkage_finds_planted_duplicates_but_no_colleagues_or_chains(spark, tmp
     assert merged.entity_name.endswith("NEWNAME")
     assert (merged.record_count, merged.provider_location_address_1) == (2, "999 MAIN ST")
 
-    weights = QUERIES["linkage_match_weights"](spark, data_dir).where("entity_type = 'Individual'")
-    for row in weights.collect():
+    weights = QUERIES["linkage_match_weights"](spark, data_dir)
+    for row in weights.where("entity_type = 'Individual' AND NOT crowded_place").collect():
         assert (row.match_weight < 0) == (row.agreement == "different")

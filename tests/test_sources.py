@@ -1,7 +1,9 @@
 import json
+import random
 
 import pytest
 
+from provider_atlas.schemas import PROVIDERS
 from provider_atlas.sources import census, delivered
 from provider_atlas.sources.csv_lines import parse_lines
 from tests import samples
@@ -85,3 +87,15 @@ def test_only_lines_of_fifty_quoted_fields_are_parsed(spark):
             (5, "null_line", None, None),
         ],
     )
+
+
+def test_any_text_survives_as_a_quoted_field(spark):
+    rng = random.Random(1)
+    records = [
+        ["".join(rng.choices('""",,\\ \t\r\n#a🌿', k=rng.randrange(6))) for _ in PROVIDERS]
+        for _ in range(300)
+    ]
+    texts = [",".join('"' + field.replace('"', '""') + '"' for field in row) for row in records]
+    lines = samples.frame(spark, "provider_csv_lines", [{"line_text": text} for text in texts])
+    expected = [[field or None for field in row] for row in records]
+    assert_rows(parse_lines(lines).select(PROVIDERS.names), expected)

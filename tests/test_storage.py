@@ -1,5 +1,6 @@
 """Tables, the catalog, CSV exports and database loads, above all when a write fails."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark import TaskContext
 
 from provider_atlas import scratch
 from provider_atlas.files import Folder
+from provider_atlas.sources.delivered import read_csv
 from provider_atlas.sources.literals import small_frame
 from provider_atlas.storage import csv_export
 from provider_atlas.storage.database import embedded_database, leading_digit_predicates
@@ -72,16 +74,18 @@ def test_only_unseen_keys_are_appended(table, pairs):
     assert_rows(table.read(), [(1, "a"), (2, "b")])
 
 
-def test_patches_leave_the_bulk_in_place_until_they_grow(table, pairs):
+def test_patches_leave_the_bulk_in_place_until_they_grow(table, pairs, monkeypatch):
+    monkeypatch.setattr("provider_atlas.storage.table.MAX_PATCHES", 2)
     expected = dict.fromkeys(range(20), "old")
     table.replace(pairs(*expected.items()))
     bulk = table.current().folders
-    for changes in ({1: None, 50: "new"}, {1: "again", 2: "b"}, dict.fromkeys(range(5, 9), "c")):
+    steps = [{1: None, 50: "new"}, {1: "again", 2: "b"}, {2: "c"}, dict.fromkeys(range(5, 9), "d")]
+    for changes, patches in zip(steps, [1, 2, 1, 0]):
         assert table.current().folders == bulk
         table.patch(pairs(*changes.items()))
         expected |= changes
         assert_rows(Table(table.spark, table.folder.path).read(), expected.items())
-    assert table.current().patch is None
+        assert len(table.current().patches) == patches
 
 
 def test_of_two_racing_writers_the_second_fails(spark, table, pairs, monkeypatch):
@@ -144,6 +148,21 @@ def test_csv_files_hold_the_exact_text_in_name_order(spark, tmp_path, pairs, quo
     assert_rows(csv_export.read_records(spark, str(path)), enumerate(records, 1))
 
 
+@pytest.mark.parametrize("quote_all", [True, False])
+def test_any_text_survives_an_export(spark, tmp_path, quote_all):
+    rng = random.Random(1)
+    rows = [
+        ["".join(rng.choices('""",,\\ \t\r\n#a🌿', k=rng.randrange(1, 6))) for _ in "abc"]
+        for _ in range(3_000)
+    ]
+    path = str(tmp_path / "export")
+    frame = small_frame(spark, rows, "a string, b string, c string").selectExpr("'1' AS id", "*")
+    csv_export.publish_csv(frame, path, quote_all)
+    records = [[",".join(_field(value, quote_all) for value in ["1", *row])] for row in rows]
+    assert_rows(csv_export.read_records(spark, path).select("csv_record"), records)
+    assert_rows(read_csv(spark, path).drop("id"), rows)
+
+
 def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path, pairs, monkeypatch):
     path = str(tmp_path / "export")
     csv_export.publish_csv(pairs((1, "first")), path)

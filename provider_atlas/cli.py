@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from provider_atlas.plans import directory, exports, loads, rebuild, sql_surface
 from provider_atlas.plans.refresh import Refresh, Sources
 from provider_atlas.queries import QUERIES
 from provider_atlas.session import build_session
+from provider_atlas.sources import feeds
 from provider_atlas.storage import csv_export
 from provider_atlas.storage.database import BATCH_SIZE, Database
 from provider_atlas.storage.warehouse import DECLARED_TABLES, DEFAULT_DATABASE, Warehouse
@@ -85,18 +87,24 @@ def _export(options: argparse.Namespace) -> dict:
 
 
 def _merge_updates(options: argparse.Namespace) -> dict:
-    """Merge Parquet update files into the clean table."""
+    """Merge update lines in Parquet, or one weekly CSV file, into the clean table."""
     warehouse = _warehouse(options)
-    lines = warehouse.spark.read.parquet(options.path).select(schemas.PROVIDER_UPDATES.names)
+    if options.csv_file_date:
+        lines = feeds.read_update_file(warehouse.spark, options.path, options.csv_file_date)
+    else:
+        lines = warehouse.spark.read.parquet(options.path).select(schemas.PROVIDER_UPDATES.names)
     if options.latest_files:
         lines = versions.latest_files(lines, options.latest_files)
     return asdict(merge.merge_updates(warehouse, lines))
 
 
 def _deactivate(options: argparse.Namespace) -> dict:
-    """Mark the providers named in Parquet deactivation notices."""
+    """Mark the providers named in deactivation notices, in Parquet or in a `.csv` list."""
     warehouse = _warehouse(options)
-    notices = warehouse.spark.read.parquet(options.path).select(schemas.DEACTIVATIONS.names)
+    if options.path.endswith(".csv"):
+        notices = feeds.read_notice_list(warehouse.spark, options.path)
+    else:
+        notices = warehouse.spark.read.parquet(options.path).select(schemas.DEACTIVATIONS.names)
     return {"providers_marked": deactivations.mark_deactivated(warehouse, notices)}
 
 
@@ -141,8 +149,9 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _follow(options: argparse.Namespace) -> None:
-    feeds = [Feed(getattr(options, feed), options.files_per_batch) for feed in STREAMS[options.job]]
-    options.job(_warehouse(options)).follow(*feeds, every=options.every)
+    paths = [getattr(options, name) for name in STREAMS[options.job]]
+    followed = [Feed(path, options.files_per_batch) for path in paths]
+    options.job(_warehouse(options)).follow(*followed, every=options.every)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -199,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("merge-updates", _merge_updates)
     command.add_argument("path")
     command.add_argument("--latest-files", type=int, metavar="N", help="only the N newest files")
+    command.add_argument("--csv-file-date", type=date.fromisoformat, metavar="YYYY-MM-DD")
 
     add("deactivate", _deactivate).add_argument("path")
     add("build-directory", _build_directory)
@@ -218,10 +228,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("statement")
     _add_output_options(command)
 
-    for job, feeds in STREAMS.items():
+    for job, followed in STREAMS.items():
         command = add(f"follow-{job.name.replace('_', '-')}", _follow, inspect.getmodule(job))
         command.set_defaults(job=job)
-        for feed in feeds:
+        for feed in followed:
             command.add_argument(feed, help=f"folder in which the {feed} arrive")
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
         command.add_argument("--every", help="keep watching, at an interval like '10 minutes'")

@@ -5,13 +5,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
-
-
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The bytes of a file, named as `DataFrame.inputFiles` names it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(spark._jvm.java.net.URI(uri))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).getLen()
+from pyspark.sql import DataFrame, SparkSession
+
+
+def sizes_of_few_files(rows: DataFrame, fewer_than: float) -> list[int] | None:
+    """The bytes of each file that `rows` are read from. None, at once, if there are too many."""
+    spark, uris = rows.sparkSession, rows._jdf.inputFiles()
+    if len(uris) >= fewer_than:
+        return None
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    paths = [hadoop_path(spark._jvm.java.net.URI(uri)) for uri in uris]
+    settings = spark._jsc.hadoopConfiguration()
+    return [path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths]
 
 
 class Folder:

@@ -23,6 +23,7 @@ from provider_atlas.operators.partitioning import shuffle_partitions
 from provider_atlas.sources.literals import small_frame
 
 NAME_END_LETTERS = 4
+MAX_NAMES = 10
 # Sharing a site or phone with thousands says far less than sharing it with a few, so such
 # records get their own model. A stratum is an entity type, and whether the place is crowded.
 CROWD = 1_000
@@ -102,6 +103,22 @@ def weight_table(spark: SparkSession, models: Mapping[int, MatchModel]) -> DataF
     )
 
 
+def credible_versions(described: DataFrame, current: DataFrame) -> DataFrame:
+    """The versions that are evidence of who an identifier's provider is.
+
+    An identifier that has carried more than `MAX_NAMES` names was used as a placeholder. Its past
+    would chain strangers together, so only its current record speaks for it.
+    """
+    placeholders = (
+        described.dropna(subset="update_id")
+        .groupBy("npi")
+        .agg(F.count_distinct("main_name").alias("names"))
+        .where(F.col("names") > MAX_NAMES)
+    )
+    listed = Lookup.of(placeholders.select("npi"), "npi")
+    return listed.attach(described, "anti").unionByName(listed.attach(current, "semi", unique=True))
+
+
 def link(described: DataFrame, models: Mapping[int, MatchModel], threshold: float) -> DataFrame:
     """Group the identifiers of which any two versions match with at least this probability."""
     keys = [

@@ -41,7 +41,8 @@ def probabilistic_record_linkage(
     """Each identifier with the real provider behind it, found with learned match weights."""
     described = _described_versions(spark, data_dir)
     current = linkage.current_records(described)
-    linked = linkage.link(described, linkage.learn(current), threshold)
+    evidence = linkage.credible_versions(described, current)
+    linked = linkage.link(evidence, linkage.learn(current), threshold)
     return linkage.merge_records(current, linked)
 
 

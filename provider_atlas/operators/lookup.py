@@ -11,6 +11,7 @@ from provider_atlas import scratch
 from provider_atlas.functions.text import quoted
 
 HOT_KEYS = 10_000
+MIN_HOT_ROWS = 10_000
 HOT_ROWS_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 8
 
@@ -39,8 +40,9 @@ class Lookup:
     """The side of a join that has one row, or a few, per key: computed once and measured.
 
     Within the session's broadcast limit it is broadcast, and the large side is not shuffled at
-    all. Beyond it, the `HOT_KEYS` commonest keys of the large side are joined where their rows
-    lie and only the rest is shuffled, so no shuffled key holds over 1/`HOT_KEYS` of the rows.
+    all. Beyond it, the large side's hot keys, of which there can be at most `HOT_KEYS`, are
+    joined where their rows lie and only the rest is shuffled. A shuffled key has fewer than
+    `MIN_HOT_ROWS` rows, or less than 1/`HOT_KEYS` of all.
     """
 
     rows: DataFrame
@@ -77,9 +79,13 @@ class Lookup:
     def _attach_hot_and_cold(self, facts: DataFrame, how: str) -> DataFrame:
         # Keys are routed by their hash, which has a fixed size and exists for null keys too.
         route = F.xxhash64(*self.keys)
-        counts = facts.groupBy(route.alias("_hot_key")).count().where(F.col("count") > 1)
-        commonest = counts.orderBy(F.desc("count"), "_hot_key").limit(HOT_KEYS)
-        hot_keys = F.broadcast(scratch.checkpoint(commonest.select("_hot_key")))
+        counts = facts.groupBy(route.alias("_hot_key")).count()
+        common, (total,) = scratch.measured(
+            scratch.checkpoint, counts.where(F.col("count") >= MIN_HOT_ROWS), F.sum("count")
+        )
+        if not total:
+            return self._join(facts, how, max_broadcast_bytes=0)
+        hot_keys = F.broadcast(common.where(F.col("count") * HOT_KEYS >= total).select("_hot_key"))
         is_hot = route == F.col("_hot_key")
 
         hot = Lookup.of(self.rows.join(hot_keys, is_hot, "semi"), *self.keys)

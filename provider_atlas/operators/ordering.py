@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from provider_atlas import scratch
 from provider_atlas.operators.partitioning import shuffle_partitions
 
+MAX_SLICES = 1_000
+
 Order = Sequence[Column | str]
 
 
@@ -50,7 +52,7 @@ def with_tile(rows: DataFrame, order: Order, tiles: int, name: str) -> DataFrame
 
 def quantile_cuts(rows: DataFrame, column: str) -> list[float]:
     """Values that cut a numeric column into about one equal slice per shuffle partition."""
-    slices = max(shuffle_partitions(rows.sparkSession), 2)
+    slices = min(max(shuffle_partitions(rows.sparkSession), 2), MAX_SLICES)
     shares = [index / slices for index in range(1, slices)]
     return sorted(set(rows.approxQuantile(column, shares, 0.25 / slices)))
 

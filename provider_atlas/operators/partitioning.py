@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from provider_atlas.files import file_size
+from provider_atlas.files import sizes_of_few_files
 
 MIN_BYTES_PER_TASK = 512 * 1024
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -20,10 +20,9 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     An input with enough files or bytes to occupy half of them is returned as it is, unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if 2 * len(files) >= cores:
+    sizes = sizes_of_few_files(rows, fewer_than=cores / 2)
+    if not sizes:
         return rows
-    size = sum(file_size(rows.sparkSession, file) for file in files)
-    busy = max(len(files), size // ROW_GROUP_BYTES)
-    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    busy = max(len(sizes), sum(sizes) // ROW_GROUP_BYTES)
+    tasks = min(cores, sum(sizes) // MIN_BYTES_PER_TASK)
     return rows.repartition(tasks, key) if tasks > 2 * busy else rows

@@ -48,8 +48,9 @@ def several_partitions(setting):
 
 
 @pytest.fixture
-def no_broadcasts(setting):
-    """Make every lookup count as too large to broadcast."""
+def no_broadcasts(setting, monkeypatch):
+    """Make every lookup count as too large to broadcast, and a key with three rows as hot."""
+    monkeypatch.setattr("provider_atlas.operators.lookup.MIN_HOT_ROWS", 3)
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 

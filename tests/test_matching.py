@@ -98,9 +98,9 @@ def test_linkage_finds_planted_duplicates_but_no_colleagues_chains_or_crowds(spa
         for number in range(1_200)
     ]
     remarried = people[0] | {"last": "NEWNAME", "last_update_date": samples.week(0)} | place(999)
-    data_dir = samples.write_tables(
-        tmp_path, providers=records, provider_updates=[update(1, 0, 0, **remarried)]
-    )
+    misfiled = [update(line, 0, 899, **people[line]) for line in range(880, 900)]
+    lines = [update(1, 0, 0, **remarried), *misfiled]
+    data_dir = samples.write_tables(tmp_path, providers=records, provider_updates=lines)
 
     result = QUERIES["probabilistic_record_linkage"](spark, data_dir)
     linked = {row.npi: row for row in result.collect()}

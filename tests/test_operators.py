@@ -26,8 +26,8 @@ pytestmark = pytest.mark.usefixtures("several_partitions")
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_large_lookup_joins_like_a_plain_join(spark, monkeypatch, how):
-    monkeypatch.setattr(lookup, "HOT_KEYS", 3)
-    keys = ["hot"] * 40 + [None] * 20 + ["unlisted"] * 10 + ["a", "a", "b", "c"]
+    monkeypatch.setattr(lookup, "HOT_KEYS", 8)
+    keys = ["hot"] * 40 + [None] * 20 + ["unlisted"] * 10 + ["a", "a", "a", "b", "c"]
     facts = small_frame(spark, enumerate(keys), "id int, key string")
     listed = [("hot", 1), ("hot", 2), ("a", 3), ("b", 4), (None, 5), ("unused", 6)]
     values = small_frame(spark, listed, "key string, value int")

@@ -1,10 +1,11 @@
 import json
 import random
+from datetime import date, datetime
 
 import pytest
 
-from provider_atlas.schemas import PROVIDERS
-from provider_atlas.sources import census, delivered
+from provider_atlas.schemas import PROVIDER_UPDATES, PROVIDERS
+from provider_atlas.sources import census, delivered, feeds
 from provider_atlas.sources.csv_lines import parse_lines
 from tests import samples
 from tests.support import assert_rows
@@ -99,3 +100,24 @@ def test_any_text_survives_as_a_quoted_field(spark):
     lines = samples.frame(spark, "provider_csv_lines", [{"line_text": text} for text in texts])
     expected = [[field or None for field in row] for row in records]
     assert_rows(parse_lines(lines).select(PROVIDERS.names), expected)
+
+
+@pytest.mark.usefixtures("several_partitions")
+def test_a_weekly_file_is_numbered_in_line_order(spark, tmp_path):
+    records = [samples.provider(9 - line, city=city) for line, city in enumerate(samples.AWKWARD)]
+    path = samples.deliver(tmp_path / "weekly.csv", "providers", records)
+    lines = feeds.read_update_file(spark, path, date(2025, 4, 20))
+    assert lines.columns == PROVIDER_UPDATES.names
+    assert_rows(
+        lines.select("update_id", "npi", "provider_city"),
+        [
+            (20250420_0000000001 + line, record["npi"], record["provider_city"] or None)
+            for line, record in enumerate(records)
+        ],
+    )
+
+
+def test_a_deactivation_list_becomes_notices(spark, tmp_path):
+    (tmp_path / "list.csv").write_text("Deactivation Date,NPI\n05/01/2025,0000000001\n")
+    notices = feeds.read_notice_list(spark, str(tmp_path / "list.csv"), datetime(2025, 5, 2))
+    assert_rows(notices, [("0000000001", "05/01/2025", None, datetime(2025, 5, 2))])

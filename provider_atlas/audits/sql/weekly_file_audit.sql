@@ -1,4 +1,4 @@
--- uses: judged_records
+-- uses: validated_records
 WITH dates AS (
     SELECT unnest(generate_series(min(file_date), max(file_date), INTERVAL 7 DAY))::DATE AS day
     FROM provider_updates
@@ -9,5 +9,5 @@ SELECT day AS file_date, count(update_id) > 0 AS delivered,
        count(update_id) AS update_count, count(reason) AS rejected_count,
        count(*) FILTER (received_at::DATE - day > 7) AS late_count,
        min(received_at) AS first_received, max(received_at) AS last_received
-FROM dates LEFT JOIN judged_records ON file_date = day
+FROM dates LEFT JOIN validated_records ON file_date = day
 GROUP BY day

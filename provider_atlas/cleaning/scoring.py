@@ -13,7 +13,7 @@ SCORES = range(0, 101, POINTS_PER_CHECK)
 def with_quality(located: DataFrame) -> DataFrame:
     """Add the four flags and the score to standardized rows that have their county.
 
-    The flags judge the shape of a value, not whether a lookup lists it. A name and each true
+    The flags test the shape of a value, not whether a lookup lists it. A name and each true
     flag earn the same points.
     """
 

@@ -1,4 +1,4 @@
--- uses: judged_records
+-- uses: validated_records
 -- Every accepted version of every provider, standardized. The full file has a null update_id.
 WITH cut AS (
     SELECT npi,
@@ -14,7 +14,7 @@ WITH cut AS (
            left(trim(provider_postal_code, ' '), 10) AS provider_postal_code,
            file_date, update_id, received_at, provider_phone, enumeration_date, last_update_date,
            codes, switches
-    FROM judged_records
+    FROM validated_records
     WHERE reason IS NULL
 )
 SELECT *,

@@ -1,5 +1,5 @@
--- uses: judged_records
+-- uses: validated_records
 SELECT npi, reason IS NULL AS accepted, reason,
        CASE WHEN reason IS NULL THEN TRY_CAST(entity_type_code AS INTEGER) END AS entity_type_code
-FROM judged_records
+FROM validated_records
 WHERE update_id IS NULL

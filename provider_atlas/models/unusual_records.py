@@ -1,7 +1,7 @@
 """Records whose values are each well formed, but rare in combination.
 
 A value's surprise is how many times, in bits, the commonest value in the same context outnumbers
-it. A typical value scores 0, and so does any value in a context with too few records to judge.
+it. A typical value scores 0, and no value can score much in a context with few records.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +24,7 @@ def _observation(aspect: str, context: list, value: Column) -> Column:
 
 
 def _observations(clean: DataFrame, updates: DataFrame, taxonomy_codes: DataFrame) -> DataFrame:
-    """Per provider, the (aspect, context, value) triples that are judged."""
+    """Per provider, the (aspect, context, value) triples that are scored."""
     secondary = (
         slots_as_rows(clean, taxonomy_codes)
         .where("NOT is_primary")
@@ -67,8 +67,8 @@ def unusual_records(clean: DataFrame, updates: DataFrame, taxonomy_codes: DataFr
         "npi", "data_quality_score", F.inline("observations")
     )
     setting = ["aspect", "context"]
-    judged = observed.where(F.isnotnull("context") & is_filled("value"))
-    counts = scratch.checkpoint(judged.groupBy(*setting, "value").count())
+    stated = observed.where(F.isnotnull("context") & is_filled("value"))
+    counts = scratch.checkpoint(stated.groupBy(*setting, "value").count())
     usual = Lookup.of(counts.groupBy(setting).agg(F.max("count").alias("usual")), *setting)
     bits = F.log2((F.col("usual") + 1) / (F.col("count") + 1)).alias("bits")
     surprises = usual.attach(counts).where("count < usual").select(*setting, "value", bits)

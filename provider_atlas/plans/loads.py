@@ -42,18 +42,13 @@ def load_providers(
     max_rows: int | None = None,
     empty_for_null: bool = False,
 ) -> RowCounts:
-    """Replace the staged providers by the full registry file.
+    """Replace the staged providers by the full registry file: Parquet, unless it is named `.csv`.
 
-    It is Parquet, or CSV with one record per line if its name ends in `.csv`.
     `max_rows` makes it a repeatable trial load of the smallest identifiers. `empty_for_null`
     stores missing text as empty text, for consumers that are used to that.
     """
-    headers = headers_of(LAYOUTS["providers"])
-    if path.endswith(".csv"):
-        records = delivered.read_csv(warehouse.spark, path, headers, line_breaks=False)
-        records = scratch.save(records)
-    else:
-        records = delivered.read_parquet(warehouse.spark, path, headers)
+    read = delivered.read_large_csv if path.endswith(".csv") else delivered.read_parquet
+    records = read(warehouse.spark, path, headers_of(LAYOUTS["providers"]))
     if records.isEmpty():
         return RowCounts()
     require_none(key_violations(records, "npi"), "The registry file has null or repeated npis")

@@ -1,10 +1,12 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import atexit
+import posixpath
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +21,14 @@ def shared_folder(spark: SparkSession) -> str:
     when the process ends.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
-            folder = tempfile.mkdtemp(prefix="provider-atlas-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    named, in_use = spark.conf.get(SETTING, None), context.getCheckpointDir() or ""
+    if named and not posixpath.dirname(in_use).endswith(posixpath.normpath(urlparse(named).path)):
+        context.setCheckpointDir(named)
+    elif not in_use:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {SETTING} to a folder that every executor can reach")
+        folder = tempfile.mkdtemp(prefix="provider-atlas-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

@@ -4,13 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Fixed when the application starts: no web page, no call-site capture for every column
-# expression, and checkpoints that are released once nothing refers to them.
+# Settings that are fixed when the application starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Release checkpoints once nothing refers to them, which long-lived streams need.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed row counts arrive as events, which a large stage must not crowd out.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
 }
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 DEFAULTS = {

@@ -22,6 +22,7 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Landed responses, one per file anywhere below `path`: `payload_id`, `fetched_at`, `body`.
 
     The id is the number in a name like `17.json` or in a folder like `payload_id=17`, else null.
+    Spark passes over files of zero bytes.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     number = r"(?<=/payload_id=)[0-9]+(?=/)|[0-9]+(?=\.json\z)"

@@ -14,7 +14,7 @@ from provider_atlas.streaming.feed import Feed, run_stream
 def quality_by_window(lines: DataFrame, registry: Registry) -> DataFrame:
     """Lines, rejects, lines without a county and mean score in sliding seven-day windows.
 
-    Lines are judged first, so only a few narrow columns are shuffled to remove the repeats. The
+    Lines are scored first, so only a few narrow columns are shuffled to remove the repeats. The
     size of a batch bounds how many copies of one line a task has to pass over.
     """
     arrival = ["update_id", "received_at"]

@@ -8,16 +8,16 @@ from itertools import product
 import pytest
 
 from provider_atlas.queries import QUERIES
-from tests import brute_force, samples
-from tests.support import assert_rows, specified
+from tests import brute_force
+from tests.support import assert_rows, run_sql, specified
 
 
 def test_steps_to_specialty(spark, odd_dir):
-    tables = samples.odd_tables()
-    counties = {row["fipscounty"] for row in tables["county_names"]} - {None}
+    names = run_sql(odd_dir, "FROM county_names").to_pylist()
+    counties = {row["fipscounty"] for row in names} - {None}
     borders = [
         (row["county"], row["zip"])
-        for row in tables["zip_county"]
+        for row in run_sql(odd_dir, "FROM zip_county").to_pylist()
         if row["county"] in counties and row["zip"] is not None
     ]
     offers = {

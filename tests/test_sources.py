@@ -20,10 +20,13 @@ def test_csv_columns_are_picked_and_renamed_by_header(spark, tmp_path):
     assert delivered.read_csv(spark, str(file)).columns == ["b.x", "skip", "a`"]
 
 
-def test_a_ragged_csv_file_fails(spark, tmp_path):
+@pytest.mark.parametrize("read", [delivered.read_csv, delivered.read_large_csv])
+def test_records_may_span_lines_but_not_be_ragged(spark, tmp_path, read):
+    (tmp_path / "spanning.csv").write_text('a,b\n1,"two\nlines"\n')
+    assert_rows(read(spark, str(tmp_path / "spanning.csv"), {"a": "a"}), [("1",)])
     (tmp_path / "ragged.csv").write_text("a,b\n1,2\n1,2,3\n")
     with pytest.raises(Exception, match="ragged.csv"):
-        delivered.read_csv(spark, str(tmp_path / "ragged.csv")).collect()
+        read(spark, str(tmp_path / "ragged.csv"), {"a": "a"}).collect()
 
 
 def test_numbers_in_a_parquet_file_become_text(spark, tmp_path):

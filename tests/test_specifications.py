@@ -1,5 +1,8 @@
 """Every query that SQL can state returns what its SQL file says."""
 
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import pytest
 
 from provider_atlas.queries import QUERIES
@@ -10,9 +13,22 @@ SPECIFICATIONS = Specifications()
 SPECIFIED = [name for name in QUERIES if name in SPECIFICATIONS]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The selected comparisons on odd rows. Tiny jobs mostly wait, so they run side by side."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, SPECIFICATIONS.sql(name))
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = [item.callspec.params["name"] for item in selected]
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, SPECIFICATIONS.sql(name))
+def test_query_matches_its_sql_on_odd_rows(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", ["providers_per_county", "export_quoted_csv", "census_measures"])
@@ -39,3 +55,8 @@ def test_times_do_not_depend_on_the_session_time_zone(spark, setting, odd_dir):
     setting("spark.sql.session.timeZone", "Pacific/Auckland")
     name = "weekly_file_audit"
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, SPECIFICATIONS.sql(name))
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []

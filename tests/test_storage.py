@@ -210,16 +210,29 @@ def test_a_database_table_keeps_its_definition_and_rolls_back(spark, pairs):
         assert stored().isEmpty()
 
 
-def _session_on(master, checkpoint_dir):
-    chosen = [None]
+def _session_on(master, named, in_use=None):
+    chosen = [in_use]
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append
+        master=master,
+        getCheckpointDir=lambda: chosen[-1],
+        setCheckpointDir=lambda folder: chosen.append(f"{folder}/new"),
     )
-    return SimpleNamespace(sparkContext=context, conf={scratch.SETTING: checkpoint_dir})
+    return SimpleNamespace(sparkContext=context, conf={scratch.SETTING: named})
 
 
-def test_a_cluster_has_to_name_its_shared_folder():
-    assert scratch.shared_folder(_session_on("yarn", "hdfs:///shared")) == "hdfs:///shared"
+@pytest.mark.parametrize(
+    ("in_use", "expected"),
+    [
+        (None, "hdfs:///shared/new"),
+        ("file:/elsewhere/old", "hdfs:///shared/new"),
+        ("hdfs://cluster/shared/old", "hdfs://cluster/shared/old"),
+    ],
+)
+def test_the_shared_folder_is_the_one_the_session_names(in_use, expected):
+    assert scratch.shared_folder(_session_on("yarn", "hdfs:///shared", in_use)) == expected
+
+
+def test_only_a_local_session_may_name_no_shared_folder():
     assert scratch.shared_folder(_session_on("local[2]", None))
     with pytest.raises(RuntimeError, match=scratch.SETTING):
         scratch.shared_folder(_session_on("yarn", None))

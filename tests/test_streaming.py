@@ -78,7 +78,7 @@ def test_intake_stores_each_line_once(warehouse, odd_dir, updates, follow_with_a
                 "quarantine" if line["reason"] else "intake",
                 line["reason"],
             )
-            for line in _update_lines(odd_dir, "judged_records")
+            for line in _update_lines(odd_dir, "validated_records")
         ],
     )
 
@@ -121,7 +121,7 @@ def test_feed_quality_counts_late_lines(warehouse, odd_dir, registry, updates, f
     follow_with_a_stop(job, job.windows, "upsert", updates)
     cleaned = {line["update_id"]: line for line in _update_lines(odd_dir, "clean_versions")}
     windows = defaultdict(list)
-    for line in _update_lines(odd_dir, "judged_records"):
+    for line in _update_lines(odd_dir, "validated_records"):
         for days in range(7):
             windows[line["received_at"].date() - timedelta(days)].append(line["update_id"])
     expected = []

@@ -11,21 +11,34 @@ from provider_atlas.changes.deactivations import notices_by_provider
 from provider_atlas.changes.versions import VERSION, version_per_file
 
 
+def _first_and_newest(
+    providers: DataFrame, updates: DataFrame, notices: DataFrame, columns: list[str]
+) -> DataFrame:
+    """Per provider, `columns` of its `first` and `newest` version, `is_new` and `is_active`."""
+    versions = updates.select("npi", *VERSION, *columns).unionByName(
+        providers.select("npi", *columns), allowMissingColumns=True
+    )
+    version = F.struct(*VERSION, *columns)
+    return (
+        versions.groupBy("npi")
+        .agg(
+            F.min(version).alias("first"),
+            F.max(version).alias("newest"),
+            F.every(F.isnotnull("file_date")).alias("is_new"),
+        )
+        .join(notices_by_provider(notices), "npi", "left")
+        .withColumn("is_active", F.isnull("latest_date"))
+    )
+
+
 def active_providers_per_county(
     providers: DataFrame, updates: DataFrame, notices: DataFrame
 ) -> DataFrame:
     """Active, deactivated and newly registered providers by county, type and specialty grouping."""
     group = ["county_fips", "entity_type", "taxonomy_grouping"]
-    versions = updates.select("npi", *VERSION, *group).unionByName(
-        providers.select("npi", *group), allowMissingColumns=True
-    )
-    current = versions.groupBy("npi").agg(
-        F.max(F.struct(*VERSION, *group)).alias("newest"),
-        F.every(F.isnotnull("file_date")).alias("is_new"),
-    )
-    is_active = F.isnull("latest_date")
+    is_active = F.col("is_active")
     return (
-        current.join(notices_by_provider(notices), "npi", "left")
+        _first_and_newest(providers, updates, notices, group)
         .groupBy([F.col("newest")[name].alias(name) for name in group])
         .agg(
             F.count_if(is_active).alias("active_count"),
@@ -35,6 +48,30 @@ def active_providers_per_county(
     )
 
 
+def county_turnover(providers: DataFrame, updates: DataFrame, notices: DataFrame) -> DataFrame:
+    """A balance per county, from its providers in the full file to its active ones now.
+
+    Opening count plus registered plus moved in, less moved out and deactivated, is the closing
+    count. A deactivation is booked where the provider was last. Those without a county form a row.
+    """
+    ends = _first_and_newest(providers, updates, notices, ["county_fips"]).selectExpr(
+        "is_new",
+        "is_active",
+        "NOT is_new AND first.county_fips IS DISTINCT FROM newest.county_fips AS moved",
+        "stack(2, first.county_fips, false, newest.county_fips, true) AS (county_fips, at_close)",
+    )
+    entries = {
+        "opening_count": "NOT at_close AND NOT is_new",
+        "registered": "at_close AND is_new",
+        "moved_in": "at_close AND moved",
+        "moved_out": "NOT at_close AND moved",
+        "deactivated": "at_close AND NOT is_active",
+        "closing_count": "at_close AND is_active",
+    }
+    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in entries.items()]
+    return ends.groupBy("county_fips").agg(*counts)
+
+
 def active_stays(providers: DataFrame, updates: DataFrame, notices: DataFrame) -> DataFrame:
     """The periods for which each version of a provider was active in a county.
 

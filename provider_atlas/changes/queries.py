@@ -99,3 +99,11 @@ def weekly_county_supply(spark: SparkSession, data_dir: str) -> DataFrame:
         registry.scored(), registry.scored(registry.provider_updates), registry.deactivations
     )
     return active_supply.supply_on_dates(stays, registry.provider_updates.select("file_date"))
+
+
+def county_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each county's supply changed since the full file: registrations, moves, deactivations."""
+    registry = Registry.at(spark, data_dir)
+    return active_supply.county_turnover(
+        registry.scored(), registry.scored(registry.provider_updates), registry.deactivations
+    )

@@ -70,10 +70,10 @@ def describe(versions: DataFrame) -> DataFrame:
 
 def _with_stratum(described: DataFrame) -> DataFrame:
     crowds = scratch.checkpoint(
-        described.select(F.explode(F.array("site", "phone")).alias("place"))
+        described.select("npi", F.explode(F.array("site", "phone")).alias("place"))
         .groupBy("place")
-        .count()
-        .where(F.col("count") > CROWD)
+        .agg(F.count_distinct("npi").alias("providers"))
+        .where(F.col("providers") > CROWD)
     )
     for place in ("site", "phone"):
         described = Lookup.of(crowds.toDF(place, f"{place}_crowd"), place).attach(described)

@@ -15,8 +15,10 @@ from provider_atlas.sources.literals import small_frame
 
 log = logging.getLogger(__name__)
 
-RECORDS_PER_FILE = 100_000
+RECORDS_PER_FILE = 50_000
 REPLACED_FOLDER = "_replaced"
+# Spark pads task numbers to five digits and a task's file numbers to three.
+_FIRST_UNSORTABLE_NAMES = "{part-100000-*,*-c1000.csv}"
 _RECORD = r'\G((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
@@ -46,6 +48,8 @@ def publish_csv(
     )
     with parent.draft("_pending") as draft:
         writer.csv(parent.path_of(draft), mode="append")
+        if parent.last_name(f"{draft}/{_FIRST_UNSORTABLE_NAMES}"):
+            raise ValueError("The export has too many files for their names to keep the row order")
         _swap_in(parent, draft, name)
     log.info("Exported %d records to %s", written.get["records"], path)
     return written.get["records"]

@@ -43,22 +43,23 @@ class CountyCounts:
     def apply(self, lines: DataFrame) -> None:
         """Count one batch.
 
-        The counts are written first, tagged with the placements they started from. If the job
-        stops between the two writes, the replay finds the same moves and that tag.
+        The counts are written first, tagged with one of the lines they count; a line can cause a
+        move only once. If the job stops between the two writes, the replay finds that tag.
         """
         placed = self.registry.scored(newest_updates(lines)).select("npi", *GROUP, *VERSION)
         placed = scratch.checkpoint(placed)
         held = having_keys_of(self.placements.read(), placed, "npi")
         before = held.select("npi", F.struct(*GROUP, *VERSION).alias("before"))
-        moves, moved = scratch.counted(
+        moves, (first_line,) = scratch.measured(
             scratch.checkpoint,
             placed.join(before, "npi", "left").where(
                 is_newer_than("before.file_date", "before.update_id")
             ),
+            F.min("update_id"),
         )
-        if not moved:
+        if first_line is None:
             return
-        tag = f"placements-{self.placements.current().number}"
+        tag = f"with-update-{first_line}"
         if self.counts.current().tag != tag:
             self.counts.replace(_counts_after(self.counts.read(), moves), tag)
         self.placements.patch(moves.drop("before"))

@@ -1,10 +1,13 @@
 """Tables, the catalog, CSV exports and database loads, above all when a write fails."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import DataFrameWriter
 
 from provider_atlas import scratch
 from provider_atlas.files import Folder
@@ -163,6 +166,16 @@ def test_any_text_survives_an_export(spark, tmp_path, quote_all):
     assert_rows(read_csv(spark, path).drop("id"), rows)
 
 
+def test_an_export_whose_file_names_would_not_sort_is_refused(spark, tmp_path, monkeypatch):
+    def write_thousandth_file(_, path, **options):
+        Path(urlparse(path).path, "part-00000-job-c1000.csv").touch()
+
+    monkeypatch.setattr(DataFrameWriter, "csv", write_thousandth_file)
+    with pytest.raises(ValueError, match="row order"):
+        csv_export.publish_csv(spark.range(1), str(tmp_path / "export"))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path, pairs, monkeypatch):
     path = str(tmp_path / "export")
     csv_export.publish_csv(pairs((1, "first")), path)

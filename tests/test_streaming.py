@@ -8,10 +8,10 @@ import pytest
 
 from provider_atlas.cleaning.registry import Registry
 from provider_atlas.plans.rebuild import store_clean
-from provider_atlas.schemas import CLEAN_COLUMNS, VERSION_COLUMNS
+from provider_atlas.schemas import CLEAN_COLUMNS, DEACTIVATIONS, VERSION_COLUMNS
 from provider_atlas.streaming.conflicts import DeactivationConflicts
 from provider_atlas.streaming.county_counts import CountyCounts
-from provider_atlas.streaming.feed import Feed
+from provider_atlas.streaming.feed import Feed, run_stream
 from provider_atlas.streaming.feed_quality import FeedQuality
 from provider_atlas.streaming.intake import UpdateIntake
 from provider_atlas.streaming.provider_status import ProviderStatus
@@ -147,3 +147,22 @@ def test_conflicts_span_batches(warehouse, odd_dir, updates, notices, follow_wit
     }
     assert len(expected) > 20
     assert_rows(job.alerts.read(), expected)
+
+
+def test_a_watching_job_picks_up_files_that_arrive_later(spark, warehouse, tmp_path):
+    def arrive(number):
+        notices = [samples.notice(number, "05/01/2025")]
+        samples.write_parquet(tmp_path / f"day {number}/list.parquet", "deactivations", notices)
+
+    def handle(batch):
+        seen.extend(row.npi for row in batch.collect())
+        if len(seen) == 2:
+            raise OSError("stopped for the test")
+        arrive(2)
+
+    seen = []
+    arrive(1)
+    notices = Feed(str(tmp_path)).read(spark, DEACTIVATIONS)
+    with pytest.raises(Exception, match="stopped for the test"):
+        run_stream(warehouse, "watching", notices, handle, every="1 second")
+    assert seen == [samples.npi(1), samples.npi(2)]

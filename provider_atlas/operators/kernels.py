@@ -14,12 +14,20 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BATCHES_PER_TALLY = 400
+BATCHES_PER_CHUNK = 400
+
+
+def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Remove the exact copies among a task's narrow rows, a few million at a time."""
+    for chunk in batched(batches, BATCHES_PER_CHUNK):
+        rows = pa.Table.from_batches(chunk)
+        distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+        yield from distinct.to_batches()
 
 
 def tally_by_slice(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Count a task's hashes, a few million at a time, into one row per slice of their range."""
-    for chunk in batched(batches, BATCHES_PER_TALLY):
+    for chunk in batched(batches, BATCHES_PER_CHUNK):
         values = np.concatenate([batch.column(0).to_numpy() for batch in chunk])
         hashes, counts = np.unique(values, return_counts=True)
         slices = hashes // width

@@ -1,7 +1,8 @@
 """What the queries return, stated plainly in DuckDB SQL. The tests hold the Spark jobs to it.
 
 Each package keeps one statement per file in its `sql` folder. A statement can select from others
-that it names in a first line like `-- uses: zip_best_county, clean_rows`.
+that it names in a first line like `-- uses: zip_best_county, clean_rows`. DuckDB sorts nulls last
+in both directions unless told otherwise, and the statements rely on that.
 """
 
 from pathlib import Path

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from provider_atlas import scratch
 from provider_atlas.cleaning import validation
 from provider_atlas.cleaning.registry import Registry
+from provider_atlas.operators.kernels import drop_copies
 from provider_atlas.schemas import PROVIDER_UPDATES
 from provider_atlas.storage.warehouse import Warehouse
 from provider_atlas.streaming.feed import Feed, run_stream
@@ -14,13 +15,15 @@ from provider_atlas.streaming.feed import Feed, run_stream
 def quality_by_window(lines: DataFrame, registry: Registry) -> DataFrame:
     """Lines, rejects, lines without a county and mean score in sliding seven-day windows.
 
-    Lines are scored first, so only a few narrow columns are shuffled to remove the repeats. The
-    size of a batch bounds how many copies of one line a task has to pass over.
+    Lines are scored first, so only a few narrow columns are shuffled to remove the repeats.
+    Spark does not combine rows before that shuffle in a stream, so each task drops its own
+    copies first, and a line that is delivered endlessly cannot swamp one task.
     """
     arrival = ["update_id", "received_at"]
     valid = registry.scored(lines).select(*arrival, "has_county_info", "data_quality_score")
+    scores = valid.unionByName(validation.rejected(lines).select(arrival), allowMissingColumns=True)
     return (
-        valid.unionByName(validation.rejected(lines).select(arrival), allowMissingColumns=True)
+        scores.mapInArrow(drop_copies, scores.schema)
         .dropDuplicates(["update_id"])
         .groupBy(F.window("received_at", "7 days", "1 day"))
         .agg(

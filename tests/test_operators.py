@@ -16,6 +16,7 @@ from provider_atlas.operators.components import connected_components
 from provider_atlas.operators.distances import nearest_sources
 from provider_atlas.operators.lookup import Lookup
 from provider_atlas.operators.similarity import similar_pairs, with_edit_keys
+from provider_atlas.operators.tally import repeated_hashes
 from provider_atlas.sources.literals import small_frame
 from tests import brute_force
 from tests.support import assert_rows, plan_of
@@ -91,6 +92,13 @@ def test_only_an_input_of_few_row_groups_is_spread(spark, tmp_path, monkeypatch)
     assert partitioning.spread(several, "id") is several
 
 
+def test_repeated_hashes_are_counted_exactly(spark):
+    extremes = small_frame(spark, [(-(2**63),), (2**63 - 1,), (0,)] * 2, "hash bigint")
+    hashes = spark.range(9_000).selectExpr("xxhash64(if(id % 3 = 0, 0, id % 7000))").union(extremes)
+    expected = hashes.toDF("hash").groupBy("hash").count().where("count > 1").collect()
+    assert_rows(repeated_hashes(hashes, at_most=10_000_000), expected)
+
+
 def test_chains_end_merge_and_loop(spark):
     links = {node: node + 1 for node in range(40)}
     links |= {node: 20 for node in range(100, 130)}

@@ -5,8 +5,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from provider_atlas.llm import jaccard_join, line_dedup, packing, substring_dedup
+from provider_atlas import scratch
+from provider_atlas.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    licenses,
+    line_dedup,
+    lm_scoring,
+    packing,
+    quality,
+    substring_dedup,
+    warc,
+)
 from provider_atlas.llm.tables import read_table
+from provider_atlas.operators.partitioning import spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -24,12 +37,60 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, and whether it is fit for training."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels"))
+    judged = spread(docs, "doc_id").select("doc_id", quality.verdict(model).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, word for word or with other values, and which."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = (
+        decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))
+        .groupBy("doc_id")
+        .agg(
+            F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+            F.sum("matched_tokens").alias("matched_tokens"),
+            F.count_if("reparameterised").alias("n_reparameterised"),
+        )
+    )
+    return docs.select("doc_id").dropna().distinct().join(leaks, "doc_id", "left").selectExpr(
+        "doc_id",
+        "matched_tokens IS NOT NULL AS contaminated",
+        "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(matched_tokens, 0) AS matched_tokens",
+        "coalesce(n_reparameterised, 0) AS n_reparameterised",
+    )
+
+
 def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of lines that an earlier place already has."""
     docs = read_table(spark, data_dir, "documents")
     return line_dedup.remove_repeated_chunks(docs.select("doc_id", "text"))
 
 
+def license_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence family that each document declares, if any."""
+    docs = read_table(spark, data_dir, "documents")
+    return licenses.document_licenses(docs, licenses.find_notices(docs))
+
+
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document reads like those that are labelled good and not toxic."""
+    target = read_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
+    return lm_scoring.cross_entropy_difference(read_table(spark, data_dir, "documents"), target)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = spread(read_table(spark, data_dir, "pages"), "page_id")
+    texts = pages.select("page_id", "url", html_extraction.main_text().alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and with how many documents it is linked."""
     return jaccard_join.jaccard_classes(read_table(spark, data_dir, "documents"))
@@ -45,3 +106,18 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page as it is read back from new WARC archives, with its place in their index."""
+    folder = scratch.new_path(spark, "crawl")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    return warc.read_records(spark, folder).select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "position",
+        "capture_number",
+    )

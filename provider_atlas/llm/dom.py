@@ -214,6 +214,14 @@ def features(nodes: Nodes) -> np.ndarray:
     next_chars[has_next] = chars[nodes.end[has_next]]
     previous_chars[nodes.end[has_next]] = chars[has_next]
 
+    has_title = nodes.below & BIT["title"] > 0
+    in_furniture = within(nodes, (nodes.roles & FURNITURE > 0) & ~has_title)
+    # The likeliest holders of the article: most text in direct children, or nearest above a title.
+    direct = np.bincount(parent, (chars - linked) * (is_child & (blocks == 1) & ~in_furniture), len(index))
+    most_direct = np.maximum.reduceat(direct, np.flatnonzero(~is_child))[nodes.page]
+    titled = has_title & (blocks > 1)
+    titled &= np.bincount(parent, titled & is_child, len(index)) == 0
+
     landmarks = [BIT["title"], BIT["article"], BIT["content"]]
     grandparent = parent[parent]
     columns = [
@@ -237,9 +245,13 @@ def features(nodes: Nodes) -> np.ndarray:
         *(nodes.roles & bits > 0 for bits in [FURNITURE, *BIT.values()]),
         *((nodes.roles | nodes.above) & bits > 0 for bits in [FURNITURE, *BIT.values()]),
         *(nodes.below[kin] & bit > 0 for bit in landmarks for kin in (index, parent, root)),
-        nodes.below[grandparent] & BIT["title"] > 0,
-        nodes.below & BIT["form"] > 0,
-        within(nodes, (nodes.roles & FURNITURE > 0) & (nodes.below & BIT["title"] == 0)),
+        has_title[grandparent],
+        in_furniture,
+        within(nodes, (nodes.below & BIT["form"] > 0) & (blocks < 6) & ~has_title),
+        *(
+            within(nodes, holder) & ~in_furniture
+            for holder in (direct == most_direct, titled, titled & (page_share > 0.2))
+        ),
     ]
     return np.array(columns, dtype="float32").T
 

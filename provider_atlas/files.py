@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 def sizes_of_few_files(rows: DataFrame, fewer_than: float) -> list[int] | None:
     """The bytes of each file that `rows` are read from. None, at once, if there are too many."""
-    spark, uris = rows.sparkSession, rows._jdf.inputFiles()
+    uris = rows._jdf.inputFiles()
     if len(uris) >= fewer_than:
         return None
+    return [status.getLen() for status in _statuses(rows.sparkSession, uris)]
+
+
+def empty_files(rows: DataFrame) -> list[tuple[str, int]]:
+    """The files of zero bytes that a scan passes over: their paths, and their times in ms."""
+    statuses = _statuses(rows.sparkSession, rows.inputFiles())
+    empty = [status for status in statuses if not status.getLen()]
+    return [(status.getPath().toString(), status.getModificationTime()) for status in empty]
+
+
+def _statuses(spark: SparkSession, uris: Iterable[str]) -> list:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    paths = [hadoop_path(spark._jvm.java.net.URI(uri)) for uri in uris]
+    java_uri = getattr(spark._jvm, "java.net.URI")
+    paths = [hadoop_path(java_uri(uri)) for uri in uris]
     settings = spark._jsc.hadoopConfiguration()
-    return [path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths]
+    return [path.getFileSystem(settings).getFileStatus(path) for path in paths]
 
 
 class Folder:

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from provider_atlas.files import empty_files
 from provider_atlas.functions.parsing import parse_int
 from provider_atlas.functions.text import strip_whitespace
 from provider_atlas.operators.constraints import first_broken_rule
 from provider_atlas.operators.projection import with_columns_once
+from provider_atlas.sources.literals import small_frame
 
 # The headers every response must have, and the columns they fill.
 REQUIRED_HEADERS = {
@@ -16,34 +18,48 @@ REQUIRED_HEADERS = {
     "county": "county_fips",
 }
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# All strings and other text up to the next JSON number, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+)
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
     """Landed responses, one per file anywhere below `path`: `payload_id`, `fetched_at`, `body`.
 
     The id is the number in a name like `17.json` or in a folder like `payload_id=17`, else null.
-    Spark passes over files of zero bytes.
+    A file of zero bytes has an empty body.
     """
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    empty = small_frame(spark, empty_files(files), "path string, time bigint")
     number = r"(?<=/payload_id=)[0-9]+(?=/)|[0-9]+(?=\.json\z)"
-    return files.select(
-        F.regexp_substr("_metadata.file_path", F.lit(number)).try_cast("long").alias("payload_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("value").alias("body"),
+    return (
+        files.select("_metadata.file_path", "_metadata.file_modification_time", "value")
+        .union(empty.select("path", F.timestamp_millis("time"), F.lit("")))
+        .select(
+            F.regexp_substr("file_path", F.lit(number)).try_cast("long").alias("payload_id"),
+            F.col("file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+            F.col("value").alias("body"),
+        )
     )
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add each body's `matrix`, and a `reason` if the body has to be skipped."""
-    # The parser stops at the end of the first value. It reaches the closing field of this
-    # envelope only if nothing follows that value.
-    envelope = F.concat(F.lit('{"matrix":'), "body", F.lit(',"_complete":true}'))
+    # Numbers are quoted first, or the parser would write them anew and turn 1.50 into 1.5.
+    body = F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"')
+    # The parser stops at the end of the first value. Only a body that is exactly one value fits
+    # both into an object, before a closing field, and into an array as its one element.
+    envelope = F.concat(F.lit('{"matrix":'), body, F.lit(',"_complete":true}'))
     parsed = F.from_json(envelope, "matrix array<array<string>>, _complete boolean", _STRICT_JSON)
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))).eqNullSafe(2)
     absent = F.array_except(F.lit(list(REQUIRED_HEADERS)), F.get("matrix", 0))
     reason = first_broken_rule(
         {
             "empty_body": F.isnull("body") | ~F.col("body").rlike(r"\S"),
             "not_a_json_matrix": F.isnull("_complete")
+            | ~is_one_value
             | F.isnull("matrix")
             | F.exists("matrix", lambda row: row.isNull()),
             "missing_header": (F.size("matrix") == 0) | (F.size(absent) > 0),

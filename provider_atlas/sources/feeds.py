@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from provider_atlas import schemas
 from provider_atlas.functions.audit import run_timestamp
-from provider_atlas.operators.ordering import with_row_position
 from provider_atlas.sources import delivered
 
 LINES_PER_FILE_DATE = 10**10
@@ -23,11 +22,9 @@ def read_update_file(
     An `update_id` is the file date's digits followed by the line's number, so reading a file
     again gives the same ids and a later line wins over an earlier one.
     """
-    records = delivered.read_csv(spark, path, schemas.headers_of(schemas.REGISTRY_FILE))
-    origin = {"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()}
-    numbered = with_row_position(records.withColumns(origin), list(origin))
+    numbered = delivered.read_numbered_csv(spark, path, schemas.headers_of(schemas.REGISTRY_FILE))
     stamps = {
-        "update_id": F.col("row_position") + int(f"{file_date:%Y%m%d}") * LINES_PER_FILE_DATE,
+        "update_id": F.col("line_number") + int(f"{file_date:%Y%m%d}") * LINES_PER_FILE_DATE,
         "file_date": F.lit(file_date),
         "received_at": run_timestamp(received_at),
     }

@@ -20,6 +20,15 @@ def test_csv_columns_are_picked_and_renamed_by_header(spark, tmp_path):
     assert delivered.read_csv(spark, str(file)).columns == ["b.x", "skip", "a`"]
 
 
+@pytest.mark.parametrize("ending", ["\r\n", "\n"])
+def test_line_breaks_within_quotes_are_kept_byte_for_byte(spark, tmp_path, ending):
+    values = ["x\r\ny", "x\ny", "x\ry"]
+    lines = ["a,b", *(f'"{value}",last' for value in values), ""]
+    (tmp_path / "file.csv").write_bytes(ending.join(lines).encode())
+    rows = delivered.read_csv(spark, str(tmp_path / "file.csv"), {"a": "a", "b": "b"})
+    assert_rows(rows, [(value, "last") for value in values])
+
+
 @pytest.mark.parametrize("read", [delivered.read_csv, delivered.read_large_csv])
 def test_records_may_span_lines_but_not_be_ragged(spark, tmp_path, read):
     (tmp_path / "spanning.csv").write_text('a,b\n1,"two\nlines"\n')
@@ -48,6 +57,9 @@ def test_unusable_census_responses_get_a_reason(spark):
         None: "empty_body",
         "\n": "empty_body",
         f"[{header}] trailing": "not_a_json_matrix",
+        f'[{header}],"x":1': "not_a_json_matrix",
+        f'[{header}],"_complete":true}}': "not_a_json_matrix",
+        f"[{header}, [01]]": "not_a_json_matrix",
         f"[{header}, null]": "not_a_json_matrix",
         f"[{header}, 5]": "not_a_json_matrix",
         f"[{header}]".replace('"', "'"): "not_a_json_matrix",
@@ -77,6 +89,12 @@ def test_census_rows_are_stripped_or_dropped(spark):
     )
 
 
+def test_json_numbers_count_as_they_are_written(spark):
+    body = f'[{json.dumps(samples.CENSUS_HEADER)}, [1.50, 7, 1, 1E2], ["2 \\" 3", -0, 4, 5]]'
+    rows = census.data_rows(_parsed(spark, [body])).select(*census.REQUIRED_HEADERS.values())
+    assert_rows(rows, [("1.50", 7, "1", "1E2"), ('2 " 3', 0, "4", "5")])
+
+
 def test_only_lines_of_fifty_quoted_fields_are_parsed(spark):
     good = '"1","a ""b"", c\\"' + ',""' * 47 + f',"{"x" * 100_000}"'
     # Deliberately corrupted lines, made up for the test.
@@ -106,7 +124,8 @@ def test_any_text_survives_as_a_quoted_field(spark):
 
 
 @pytest.mark.usefixtures("several_partitions")
-def test_a_weekly_file_is_numbered_in_line_order(spark, tmp_path):
+def test_a_weekly_file_is_numbered_in_line_order(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "200")
     records = [samples.provider(9 - line, city=city) for line, city in enumerate(samples.AWKWARD)]
     path = samples.deliver(tmp_path / "weekly.csv", "providers", records)
     lines = feeds.read_update_file(spark, path, date(2025, 4, 20))
@@ -115,7 +134,7 @@ def test_a_weekly_file_is_numbered_in_line_order(spark, tmp_path):
         lines.select("update_id", "npi", "provider_city"),
         [
             (20250420_0000000001 + line, record["npi"], record["provider_city"] or None)
-            for line, record in enumerate(records)
+            for line, record in zip([0, 1, 2, 3, 4, 5, 6, 8, 10, 11], records, strict=True)
         ],
     )
 

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from provider_atlas.functions.identity import is_npi
 from provider_atlas.functions.parsing import parse_us_date
 from provider_atlas.operators.chains import follow_chains
 from provider_atlas.operators.constraints import first_broken_rule, split_by_reason
-from provider_atlas.operators.lookup import Lookup, having_keys_of
+from provider_atlas.operators.lookup import Lookup
 from provider_atlas.operators.ordering import first_per_key
 from provider_atlas.schemas import DEACTIVATIONS
+from provider_atlas.storage.catalog import KeyedTable
 from provider_atlas.storage.warehouse import Warehouse
+from provider_atlas.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -54,17 +57,24 @@ def notices_by_provider(notices: DataFrame) -> DataFrame:
     )
 
 
-def match_notices(warehouse: Warehouse, notices: DataFrame, stored: DataFrame) -> DataFrame:
-    """The `stored` providers that have a valid notice, with the columns of `notices_by_provider`.
+def match_notices(warehouse: Warehouse, notices: DataFrame, table: KeyedTable) -> DataFrame:
+    """The rows of `table` that have a valid notice, with the columns of `notices_by_provider`.
 
-    Invalid notices and those for other identifiers are set aside in the quarantine, each once.
+    Valid notices are kept for later merges and rebuilds. Invalid ones, and those for identifiers
+    that the table lacks, are set aside in the quarantine, each once.
     """
     notified = scratch.checkpoint(notices_by_provider(notices))
-    held = having_keys_of(stored, notified, "npi").withColumn("_held", F.lit(True))
-    matched = scratch.checkpoint(notified.join(held, "npi", "left"))
-    count = _set_aside(warehouse, notices, unknown=matched.where(F.isnull("_held")))
-    log.info("Set %d notices aside", count)
-    return matched.where("_held").drop("_held")
+
+    def match() -> DataFrame:
+        held = table.matching(notified).withColumn("_held", F.lit(True))
+        matched = scratch.checkpoint(notified.join(held, "npi", "left"))
+        count = _set_aside(warehouse, notices, unknown=matched.where(F.isnull("_held")))
+        log.info("Set %d notices aside", count)
+        return matched.where("_held").drop("_held")
+
+    journal = warehouse.journal("accepted_notices")
+    keep = partial(journal.append_unseen, notified.drop("earliest_date"))
+    return side_by_side(warehouse.spark, match, keep)[0]
 
 
 def _set_aside(warehouse: Warehouse, notices: DataFrame, unknown: DataFrame) -> int:
@@ -75,7 +85,7 @@ def _set_aside(warehouse: Warehouse, notices: DataFrame, unknown: DataFrame) ->
         unmatched.drop("trimmed_npi").withColumn("reason", F.lit("unknown_npi"))
     )
     content = F.to_json(F.array([F.col(name).cast("string") for name in DEACTIVATIONS.names]))
-    quarantine = warehouse.quarantine("deactivations", key=["notice_digest"])
+    quarantine = warehouse.journal("quarantine/deactivations")
     return quarantine.append_unseen(refused.withColumn("notice_digest", F.sha2(content, 256)))
 
 
@@ -87,7 +97,7 @@ def mark_deactivated(
     Earlier marks count too, so notices can be applied in any order and more than once. Returns
     the number of providers whose mark changed.
     """
-    matched = match_notices(warehouse, notices, warehouse.clean.read())
+    matched = match_notices(warehouse, notices, warehouse.clean)
     date = F.greatest("deactivation_date", "latest_date")
     changes = (
         matched.where(~date.eqNullSafe(F.col("deactivation_date")))

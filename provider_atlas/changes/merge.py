@@ -7,70 +7,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provider_atlas import schemas, scratch
+from provider_atlas.changes import kept
 from provider_atlas.changes.versions import VERSION, is_newer_than, newest_updates
 from provider_atlas.cleaning import validation
 from provider_atlas.cleaning.registry import Registry
 from provider_atlas.functions.audit import run_timestamp
-from provider_atlas.operators.lookup import having_keys_of
 from provider_atlas.plans.loads import RowCounts
 from provider_atlas.storage.warehouse import Warehouse
+from provider_atlas.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
 
-def newer_rows(
-    stored: DataFrame, updates: DataFrame, registry: Registry, run_time: datetime | None = None
-) -> DataFrame:
-    """The clean-table rows that raw update lines add, or replace with a newer version.
-
-    A replaced row takes every value of the update, nulls included. It keeps its creation time
-    and its deactivation mark.
-    """
-    cleaned = registry.clean(newest_updates(updates))
-    incoming = scratch.checkpoint(cleaned.select(*schemas.CLEAN_COLUMNS, *VERSION))
-    kept = stored.select("npi", "created_at", *schemas.STATUS_COLUMNS, *schemas.VERSION_COLUMNS)
-    now = run_timestamp(run_time)
-    return (
-        incoming.join(having_keys_of(kept, incoming, "npi"), "npi", "left")
-        .where(is_newer_than(*schemas.VERSION_COLUMNS))
-        .withColumns(
-            {
-                "source_file_date": F.col("file_date"),
-                "source_update_id": F.col("update_id"),
-                "created_at": F.coalesce("created_at", now),
-                "updated_at": now,
-                "is_active": F.isnull("deactivation_date"),
-            }
-        )
-        .select(stored.columns)
-    )
-
-
 def merge_updates(
     warehouse: Warehouse,
     updates: DataFrame,
     registry: Registry | None = None,
     run_time: datetime | None = None,
-    as_patch: bool = False,
 ) -> RowCounts:
     """Bring the clean table up to date with update lines, and quarantine the invalid ones.
 
     Every stored row carries its version, so files may come in any order, and merging one again
-    changes nothing. The lookups are the staged ones unless a `registry` is given. `as_patch`
-    writes only the changed rows instead of a new copy of the table.
+    changes nothing. The lookups are the staged ones unless a `registry` is given. The newest
+    accepted lines are kept, before the table changes, so that a rebuild applies them again.
     """
     registry = registry or Registry.staged_in(warehouse)
-    quarantine = warehouse.quarantine("provider_updates", key=["update_id"])
-    rejected = quarantine.append_unseen(validation.rejected(updates))
-    newer = newer_rows(warehouse.clean.read(), updates, registry, run_time)
-    changes, written = scratch.counted(scratch.checkpoint, newer)
+    lines = scratch.checkpoint(newest_updates(updates.select(kept.RECORD_COLUMNS)))
+    refused = validation.rejected(updates)
+    (changes, written), rejected, _ = side_by_side(
+        warehouse.spark,
+        lambda: _newer_rows(warehouse, registry.clean(lines), run_time),
+        lambda: warehouse.journal("quarantine/provider_updates").append_unseen(refused),
+        lambda: warehouse.journal("accepted_updates").append_unseen(lines),
+    )
     if written:
-        store = warehouse.clean.patch if as_patch else warehouse.clean.upsert
-        store(changes)
+        warehouse.clean.upsert(changes)
     log.info("Merged %d providers into the clean table and quarantined %d lines", written, rejected)
     return RowCounts(written, rejected)
 
 
+def _newer_rows(
+    warehouse: Warehouse, cleaned: DataFrame, run_time: datetime | None
+) -> tuple[DataFrame, int]:
+    """The clean-table rows that cleaned lines add or replace with a newer version, and how many.
+
+    A replaced row takes every value of the update, nulls included, and keeps its creation time.
+    Every row bears the mark of its notices, also of those that came before the provider did.
+    """
+    incoming = scratch.checkpoint(cleaned.select(*schemas.CLEAN_COLUMNS, *VERSION))
+    held = warehouse.clean.matching(incoming, "npi", "created_at", *schemas.VERSION_COLUMNS)
+    now = run_timestamp(run_time)
+    newer = (
+        incoming.join(held, "npi", "left")
+        .where(is_newer_than(*schemas.VERSION_COLUMNS))
+        .withColumns(
+            {
+                "source_file_date": F.col("file_date"),
+                "source_update_id": F.col("update_id"),
+                "created_at": F.coalesce("created_at", now),
+                "updated_at": now,
+            }
+        )
+    )
+    return scratch.counted(scratch.checkpoint, kept.with_kept_marks(warehouse, newer, incoming))
+
+
 def merge_outcome(run_time: datetime) -> Column:
     """What the merge that ran at `run_time` did to a row: inserted, updated or kept."""
     now = run_timestamp(run_time)

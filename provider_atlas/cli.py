@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from provider_atlas import schemas
 from provider_atlas.changes import deactivations, merge, versions
-from provider_atlas.plans import directory, exports, loads, rebuild, sql_surface
+from provider_atlas.plans import directory, exports, loads, rebuild, relational, sql_surface
 from provider_atlas.plans.refresh import Refresh, Sources
 from provider_atlas.queries import QUERIES
 from provider_atlas.session import build_session
@@ -60,14 +60,14 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> dict:
     """Load any of the five sources, rebuild the clean table and publish the export."""
     sources = Sources(**{source.name: getattr(options, source.name) for source in fields(Sources)})
-    refresh = Refresh(_warehouse(options), sources, options.run_id)
+    refresh = Refresh(_warehouse(options), sources, options.run_id, options.file_date)
     steps = refresh.run(options.export, options.export_name, options.strict)
     return {"run_id": refresh.run_id, "steps": [asdict(step) for step in steps]}
 
 
 def _load_providers(options: argparse.Namespace) -> dict:
     """Stage the full registry file alone, optionally as a capped trial."""
-    settings = {"max_rows": options.max_rows, "empty_for_null": options.empty_for_null}
+    settings = {name: vars(options)[name] for name in ("max_rows", "empty_for_null", "file_date")}
     return asdict(loads.load_providers(_warehouse(options), options.path, **settings))
 
 
@@ -79,11 +79,13 @@ def _rebuild(options: argparse.Namespace) -> dict:
 def _export(options: argparse.Namespace) -> dict:
     """Publish the clean providers as CSV."""
     warehouse = _warehouse(options)
-    path = options.path or warehouse.export_path(options.name)
-    records = exports.export_providers(
-        warehouse.clean.read(), path, not options.minimal_quotes, options.records_per_file
-    )
-    return {"path": path, "rows_written": records}
+    rows = exports.in_export_order(warehouse.clean.read())
+    dialect = dict(quote_all=not options.minimal_quotes, records_per_file=options.records_per_file)
+    if options.path:
+        written = csv_export.publish_csv(rows, options.path, **dialect)
+        return {"rows_written": written, "path": options.path}
+    export = warehouse.export(options.name, **dialect)
+    return {"rows_written": export.replace(rows), "path": export.path}
 
 
 def _merge_updates(options: argparse.Namespace) -> dict:
@@ -115,11 +117,14 @@ def _build_directory(options: argparse.Namespace) -> dict:
 
 
 def _to_database(options: argparse.Namespace) -> dict:
-    """Replace the contents of a relational table by those of a warehouse table."""
+    """Publish warehouse tables to a relational database, with their keys and widths."""
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    database = Database(options.url, properties, options.connections)
-    rows = _warehouse(options).declared(options.table).read()
-    return {"rows_written": database.replace(rows, options.table, options.batch_size)}
+    database = Database(options.url, properties, options.connections, text_type=options.text_type)
+    warehouse = _warehouse(options)
+    return {
+        name: asdict(relational.publish_table(warehouse, name, database, options.batch_size))
+        for name in (DECLARED_TABLES if options.table == "all" else [options.table])
+    }
 
 
 def _truncate(options: argparse.Namespace) -> None:
@@ -127,13 +132,6 @@ def _truncate(options: argparse.Namespace) -> None:
     _warehouse(options).declared(options.table).truncate()
 
 
-def _compact(options: argparse.Namespace) -> None:
-    """Fold the small folders that a stream has added to a table into one."""
-    warehouse = _warehouse(options)
-    find = warehouse.declared if options.table in DECLARED_TABLES else warehouse.table
-    find(options.table).compact()
-
-
 def _superseded(options: argparse.Namespace) -> list[str]:
     """List the folders that a warehouse table no longer uses."""
     return _warehouse(options).table(options.table).superseded_paths()
@@ -144,8 +142,9 @@ def _sql(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     warehouse.declare()
     sql_surface.register_in_warehouse(warehouse)
-    warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
-    _deliver(warehouse.spark.sql(options.statement), options)
+    if directory.is_built(warehouse):
+        directory.register_directory(warehouse)
+    _deliver(sql_surface.query_warehouse(warehouse, options.statement), options)
 
 
 def _follow(options: argparse.Namespace) -> None:
@@ -170,6 +169,11 @@ def _add_output_options(command: argparse.ArgumentParser) -> None:
     output.add_argument("--parquet", metavar="PATH", help="write the result to a new folder")
 
 
+def _add_file_date(command: argparse.ArgumentParser) -> None:
+    about = "day of the registry file, which then supersedes the weekly updates up to it"
+    command.add_argument("--file-date", type=date.fromisoformat, metavar="YYYY-MM-DD", help=about)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="provider_atlas", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -181,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
         if warehouse:
             command.add_argument("warehouse", help="root folder of the warehouse")
             command.add_argument("--database", default=DEFAULT_DATABASE, help="its catalog name")
-            command.add_argument("--buckets", type=int, help="for a clean table that is created")
+            command.add_argument("--buckets", type=int, help="partitions of a new clean table")
         return command
 
     command = add("refresh", _refresh)
@@ -189,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(f"--{source.name.replace('_', '-')}", metavar="PATH")
     command.add_argument("--export", action=argparse.BooleanOptionalAction, default=True)
     command.add_argument("--export-name", default=exports.DEFAULT_EXPORT)
+    _add_file_date(command)
     command.add_argument("--run-id", help="give the id of a stopped run to resume it")
     command.add_argument("--strict", action="store_true", help="fail on signs of a broken file")
 
@@ -196,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("path")
     command.add_argument("--max-rows", type=int, help="keep only the smallest identifiers")
     command.add_argument("--empty-for-null", action="store_true")
+    _add_file_date(command)
 
     add("rebuild", _rebuild).add_argument("--strict", action="store_true")
 
@@ -214,14 +220,14 @@ def _parser() -> argparse.ArgumentParser:
     add("build-directory", _build_directory)
 
     command = add("to-database", _to_database)
-    command.add_argument("table", choices=DECLARED_TABLES)
+    command.add_argument("table", choices=[*DECLARED_TABLES, "all"])
     command.add_argument("url", help="JDBC URL")
+    command.add_argument("--text-type", default=Database.text_type, help="for unlimited text")
     command.add_argument("--properties", type=Path, help="JSON file of connection properties")
     command.add_argument("--connections", type=int, default=Database.connections)
     command.add_argument("--batch-size", type=int, default=BATCH_SIZE)
 
     add("truncate", _truncate).add_argument("table", choices=DECLARED_TABLES)
-    add("compact", _compact).add_argument("table")
     add("superseded", _superseded).add_argument("table")
 
     command = add("sql", _sql)

@@ -13,6 +13,7 @@ from provider_atlas.functions.text import quoted
 HOT_KEYS = 10_000
 MIN_HOT_ROWS = 10_000
 HOT_ROWS_BYTES = 64 * 1024 * 1024
+SALTS = 64
 _BYTES_PER_FIELD = 8
 
 
@@ -42,7 +43,8 @@ class Lookup:
     Within the session's broadcast limit it is broadcast, and the large side is not shuffled at
     all. Beyond it, the large side's hot keys, of which there can be at most `HOT_KEYS`, are
     joined where their rows lie and only the rest is shuffled. A shuffled key has fewer than
-    `MIN_HOT_ROWS` rows, or less than 1/`HOT_KEYS` of all.
+    `MIN_HOT_ROWS` rows, or less than 1/`HOT_KEYS` of all. If even the hot keys' lookup rows are too
+    large to broadcast, those keys are salted.
     """
 
     rows: DataFrame
@@ -67,7 +69,7 @@ class Lookup:
         """
         if how not in ("left", "inner", "semi", "anti"):
             raise ValueError(f"A lookup cannot be attached by a {how} join")
-        if self.is_small or unique or facts.isStreaming:
+        if self.is_small or unique:
             return self._join(facts, how, broadcast_limit(self.rows.sparkSession))
         return self._attach_hot_and_cold(facts, how)
 
@@ -76,6 +78,12 @@ class Lookup:
         strategy = "broadcast" if self.size_in_bytes <= max_broadcast_bytes else "merge"
         return facts.join(self.rows.hint(strategy), self.keys, how)
 
+    def _join_salted(self, facts: DataFrame, how: str) -> DataFrame:
+        """Deal each key's facts over `SALTS` tasks, each with a copy of the key's lookup rows."""
+        copies = self.rows.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
+        dealt = facts.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
+        return dealt.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
     def _attach_hot_and_cold(self, facts: DataFrame, how: str) -> DataFrame:
         # Keys are routed by their hash, which has a fixed size and exists for null keys too.
         route = F.xxhash64(*self.keys)
@@ -89,7 +97,11 @@ class Lookup:
         is_hot = route == F.col("_hot_key")
 
         hot = Lookup.of(self.rows.join(hot_keys, is_hot, "semi"), *self.keys)
-        in_place = hot._join(facts.join(hot_keys, is_hot, "semi"), how, HOT_ROWS_BYTES)
+        hot_facts = facts.join(hot_keys, is_hot, "semi")
+        if hot.size_in_bytes <= HOT_ROWS_BYTES:
+            in_place = hot._join(hot_facts, how, HOT_ROWS_BYTES)
+        else:
+            in_place = hot._join_salted(hot_facts, how)
         shuffled = self._join(facts.join(hot_keys, is_hot, "anti"), how, max_broadcast_bytes=0)
         return in_place.unionByName(shuffled)
 

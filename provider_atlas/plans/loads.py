@@ -5,8 +5,10 @@ fails the load. A failed load, or a source without rows, leaves the table as it
 """
 
 import logging
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,12 @@ from provider_atlas.operators.partitioning import spread
 from provider_atlas.schemas import headers_of
 from provider_atlas.sources import census, delivered
 from provider_atlas.storage.warehouse import Warehouse
+from provider_atlas.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
+CENSUS_QUARANTINES = ["census_responses", "staged_county_population"]
+
 
 @dataclass(frozen=True)
 class RowCounts:
@@ -41,17 +46,19 @@ def load_providers(
     run_time: datetime | None = None,
     max_rows: int | None = None,
     empty_for_null: bool = False,
+    file_date: date | None = None,
 ) -> RowCounts:
     """Replace the staged providers by the full registry file: Parquet, unless it is named `.csv`.
 
     `max_rows` makes it a repeatable trial load of the smallest identifiers. `empty_for_null`
-    stores missing text as empty text, for consumers that are used to that.
+    stores missing text as empty text, for consumers that are used to that. With its `file_date`,
+    the file supersedes the weekly updates up to that day in every later rebuild.
     """
     read = delivered.read_large_csv if path.endswith(".csv") else delivered.read_parquet
     records = read(warehouse.spark, path, headers_of(LAYOUTS["providers"]))
     if records.isEmpty():
         return RowCounts()
-    require_none(key_violations(records, "npi"), "The registry file has null or repeated npis")
+    broken_keys = key_violations(records, "npi")
     if empty_for_null:
         records = nulls_as_empty(records)
     accepted, refused = split_for_staging("providers", records)
@@ -59,7 +66,15 @@ def load_providers(
     if cutoff is not None:
         log.warning("The cap of %d rows cut the provider load short", max_rows)
         accepted = accepted.where(F.col("npi") < cutoff)
-    counts = _stage(warehouse, "providers", spread(accepted, "npi"), refused, run_time)
+    counts = _stage(
+        warehouse,
+        "providers",
+        spread(accepted, "npi"),
+        refused,
+        run_time,
+        lambda: require_none(broken_keys, "The registry file has null or repeated npis"),
+        tag=file_date and file_date.isoformat(),
+    )
     return replace(counts, capped=cutoff is not None)
 
 
@@ -105,18 +120,21 @@ def load_census(
 ) -> RowCounts:
     """Append the rows of landed census responses to the population table.
 
-    Unusable responses and dropped rows are set aside. Every call appends, except that calls
-    with the same `run_id` append only once between them.
+    Unusable responses and dropped rows are set aside under the `run_id`, beside those of earlier
+    runs. Every call appends, except that calls with the same `run_id` do so only once between them.
     """
+    run_id = run_id or uuid.uuid4().hex
     responses = census.read_responses(warehouse.spark, path)
     parsed = scratch.checkpoint(census.parse_responses(responses))
-    rows = scratch.checkpoint(census.data_rows(parsed))
-    kept, dropped = split_by_reason(rows, F.col("reason"))
-    skipped = warehouse.quarantine("census_responses").replace(census.skipped_responses(parsed))
-    rejected = warehouse.quarantine("staged_county_population").replace(
-        dropped.select("payload_id", "header", "cells", "reason")
+    kept, dropped = split_by_reason(scratch.checkpoint(census.data_rows(parsed)), F.col("reason"))
+    bodies, rows = (warehouse.quarantine(f"{name}/{run_id}") for name in CENSUS_QUARANTINES)
+    unusable, faulty = side_by_side(
+        warehouse.spark,
+        lambda: bodies.draft(census.skipped_responses(parsed)),
+        lambda: rows.draft(dropped.select("payload_id", "header", "cells", "reason")),
     )
     written = warehouse.county_population.append(kept.withColumns(audit_stamps(run_time)), run_id)
+    skipped, rejected = bodies.publish(unusable), rows.publish(faulty)
     log.info("Appended %d census rows, dropped %d, skipped %d bodies", written, rejected, skipped)
     return RowCounts(written, rejected)
 
@@ -136,9 +154,18 @@ def _stage(
     accepted: DataFrame,
     refused: DataFrame,
     run_time: datetime | None,
+    *checks: Callable[[], None],
+    tag: str | None = None,
 ) -> RowCounts:
+    """Write the table and its quarantine, and publish both unless a write or a check fails."""
     name = f"staged_{source}"
-    rejected = warehouse.quarantine(name).replace(refused)
-    written = warehouse.declared(name).replace(accepted.withColumns(audit_stamps(run_time)))
+    table, quarantine = warehouse.declared(name), warehouse.quarantine(name)
+    staged, set_aside, *_ = side_by_side(
+        warehouse.spark,
+        lambda: table.draft(accepted.withColumns(audit_stamps(run_time)), tag),
+        lambda: quarantine.draft(refused),
+        *checks,
+    )
+    written, rejected = table.publish(staged), quarantine.publish(set_aside)
     log.info("Loaded %d rows into %s and quarantined %d", written, name, rejected)
     return RowCounts(written, rejected)

@@ -9,7 +9,8 @@ from provider_atlas.cleaning.staging import split_for_staging
 from provider_atlas.functions.audit import audit_stamps
 from provider_atlas.operators.ordering import with_row_position
 from provider_atlas.plans import directory, exports, loads, rebuild, sql_surface
-from provider_atlas.storage.database import Database, embedded_database, leading_digit_predicates
+from provider_atlas.storage.csv_export import publish_csv
+from provider_atlas.storage.database import Database, embedded_database
 from provider_atlas.storage.table import count_rows
 from provider_atlas.storage.warehouse import DECLARED_TABLES, Warehouse
 
@@ -31,14 +32,15 @@ def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_quoted_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish the clean providers as fully quoted CSV and return the text of each record."""
     path = path or scratch.new_path(spark, "export")
-    exports.export_providers(Registry.at(spark, data_dir).clean_table(), path, quote_all=True)
+    rows = exports.in_export_order(Registry.at(spark, data_dir).clean_table())
+    publish_csv(rows, path, quote_all=True)
     return exports.exported_records(spark, path)
 
 
 def export_minimal_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Publish the clean providers as CSV quoted only where needed, and return each record."""
     path = path or scratch.new_path(spark, "export")
-    exports.export_providers(Registry.at(spark, data_dir).clean_table(), path, quote_all=False)
+    publish_csv(exports.in_export_order(Registry.at(spark, data_dir).clean_table()), path)
     return exports.exported_records(spark, path)
 
 
@@ -46,8 +48,11 @@ def export_page(
     spark: SparkSession, data_dir: str, size: int = 50_000, offset: int = 500
 ) -> DataFrame:
     """One page of the export in identifier order, with each row's place in the whole order."""
-    sql_surface.register_in_session(spark, "export_page", Registry.at(spark, data_dir).clean())
-    return spark.sql(f"SELECT * FROM export_page({int(size)}, {int(offset)}) ORDER BY row_position")
+    warehouse = Warehouse.temporary(spark)
+    rebuild.store_clean(warehouse, Registry.at(spark, data_dir))
+    warehouse.clean.register_pages()
+    page = f"SELECT * FROM export_page({int(size)}, {int(offset)}) ORDER BY row_position"
+    return sql_surface.query_warehouse(warehouse, page)
 
 
 def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +131,5 @@ def database_load(
     staged, _ = split_for_staging("providers", Registry.at(spark, data_dir).providers)
     database.replace(staged, table)
     database.replace(staged, table)
-    return database.read(spark, table, leading_digit_predicates('CAST("npi" AS VARCHAR(10))'))
+    cuts = database.even_cuts(staged, "npi")
+    return database.read(spark, table, 'CAST("npi" AS VARCHAR(10))', cuts)

@@ -117,6 +117,28 @@ CLEAN_WIDTHS = {
     "provider_postal_code": 10,
 }
 
+# What a relational copy of the census and clean tables enforces.
+CENSUS_RULES = [SourceColumn("state_fips", "state", 2), SourceColumn("county_fips", "county", 3)]
+CLEAN_RULES = [
+    SourceColumn(name, name, width, required=name in ("npi", "entity_type_code", "entity_type"))
+    for name, width in {
+        "npi": 10,
+        "entity_type_code": None,
+        "entity_type": 20,
+        "entity_name": 200,
+        **CLEAN_WIDTHS,
+        "provider_postal_code_clean": 5,
+        "primary_taxonomy_code": 20,
+        "primary_taxonomy_switch": 1,
+        "taxonomy_grouping": 100,
+        "taxonomy_classification": 100,
+        "taxonomy_specialization": 100,
+        "county_fips": 5,
+        "county_name": 100,
+        "state_name": 50,
+    }.items()
+]
+
 STREET_COLUMNS = [
     "provider_location_address_1",
     "provider_location_address_2",
@@ -246,3 +268,16 @@ PROVIDERS_CLEAN = T.StructType(
         field("deactivation_date", T.DateType(), "Latest notified date", default="NULL"),
     ]
 )
+PROVIDER_STATUS = T.StructType(
+    [
+        *(PROVIDERS_CLEAN[name] for name in ["npi", *STATUS_COLUMNS]),
+        field("first_notice_at", TIME, "When its first notice arrived", default="NULL"),
+    ]
+)
+COUNTY_PLACEMENTS = T.StructType(
+    [
+        *(PROVIDERS_CLEAN[name] for name in ["npi", "county_fips", "entity_type"]),
+        field("file_date", T.DateType(), "Update file of the counted version", default="NULL"),
+        field("update_id", T.LongType(), "Update line of the counted version", default="NULL"),
+    ]
+)

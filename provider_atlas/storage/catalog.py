@@ -1,20 +1,25 @@
 """Tables that are also declared in Spark's catalog, so that SQL can use them by name."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from provider_atlas import scratch
 from provider_atlas.functions.text import quoted
-from provider_atlas.storage.table import INITIAL_FOLDER, Table, Version
+from provider_atlas.operators.lookup import Lookup
+from provider_atlas.storage.table import Table, Version
+
+BUCKET = "key_bucket"
 
 
 def sql_text(value: str) -> str:
     """An SQL string literal, for the clauses that take no parameters."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def _column_ddl(column: T.StructField) -> str:
@@ -28,55 +33,71 @@ def _column_ddl(column: T.StructField) -> str:
 
 @dataclass(frozen=True)
 class Definition:
-    """How a table is declared. With `buckets`, its rows are bucketed by the key."""
+    """How a table is declared."""
 
     schema: T.StructType
     comment: str
-    key: Sequence[str] = ()
-    buckets: int | None = None
+    key: str | None = None
 
 
 class CatalogTable(Table):
-    """A table with a fixed schema, whose catalog entry points at its current folder.
+    """A table with a fixed schema, whose catalog entry shows its current version.
 
     Written rows are matched to the schema by name, and omitted columns get their defaults.
-    SQL readers see patched rows once they are folded in.
-
-    A bucketed table shuffles rows once, as they come in. Upserts and other joins on the key then
-    shuffle only the other side. The number of buckets is fixed when the table is created.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, database: str, name: str, definition: Definition
     ):
-        super().__init__(spark, path, definition.key)
+        super().__init__(spark, path)
         self._database = quoted(database)
-        self._comment = definition.comment
+        self._definition = definition
         self.sql_name = f"{self._database}.{quoted(name)}"
         self.schema = definition.schema
-        stored = self.current()
-        self.buckets = stored.buckets if stored.number else definition.buckets
 
     def declare(self) -> None:
         """Create the table if it is absent. Stored rows stay, even if the catalog forgot them."""
-        version = self.current()
-        if version.number:
-            self._create_entry(self.sql_name, version.folders[0])
-            self._point_catalog_at(version.folders[0])
-        else:
-            self.folder.make(INITIAL_FOLDER)
-            self._create_entry(self.sql_name, INITIAL_FOLDER)
+        if not self.exists():
             self.create(self.schema)
+        elif self._number_in_catalog() != str(self.current().number):
+            with self._entry_for(self.current()) as entry:
+                self._install(entry)
+
+    def draft(self, rows: DataFrame, tag: str | None = None) -> Version:
+        return super().draft(self._arrange(rows), tag)
+
+    def publish(self, version: Version) -> int:
+        with self.publishing(version):
+            return version.rows_written
+
+    @contextmanager
+    def publishing(self, version: Version) -> Iterator[str]:
+        """The SQL name of a draft, which becomes the table, for SQL too, if the block succeeds."""
+        with self._entry_for(version) as entry:
+            yield entry
+            super().publish(version)
+            self._install(entry)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> int:
+        """Add rows and return their number. A second append under one tag adds nothing.
+
+        The old rows are written again with the new, so this is for lookup tables.
+        """
+        before = self.current()
+        if tag in before.appends:
+            return before.appends[tag]
+        old = self.read(before)
+        version = self.draft(old.unionByName(self._arrange(rows)))
+        added = version.rows_written - old.count()
+        self.publish(replace(version, appends=before.appends | ({tag: added} if tag else {})))
+        return added
 
     def truncate(self) -> None:
         """Empty the table and keep its definition."""
         self.replace(self.read().limit(0))
 
-    def analyze(self) -> None:
-        """Give Spark's cost-based optimizer fresh statistics of every column."""
-        self.spark.sql(f"ANALYZE TABLE {self.sql_name} COMPUTE STATISTICS FOR ALL COLUMNS")
-
     def _arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring incoming rows into the form in which the table stores them."""
         given = set(rows.columns)
 
         def value_sql(column: T.StructField) -> str:
@@ -84,50 +105,121 @@ class CatalogTable(Table):
             value = name if column.name in given else column.metadata.get("default", name)
             return f"CAST({value} AS {column.dataType.simpleString()}) AS {name}"
 
-        conformed = rows.selectExpr(*map(value_sql, self.schema))
-        return conformed.repartition(self.buckets, *self.key) if self.buckets else conformed
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        if not self.buckets:
-            return super()._scan(version, folders)
-        with self._entry_for(folders[0]) as entry:
-            return self.spark.table(entry)
+        return rows.selectExpr(*map(value_sql, self.schema))
 
-    def _write_files(self, rows: DataFrame, name: str) -> None:
-        if not self.buckets:
-            super()._write_files(rows, name)
-            return
-        with self._entry_for(name) as entry:
-            rows.write.insertInto(entry)
-
-    def _append(self, before: Version, rows: DataFrame, tag: str | None) -> int:
-        # A catalog entry has one location, so old and new rows are written there together.
-        old = self._read(before)
-        return self._rewrite(before, old.unionByName(rows), tag, old.count())
-
-    def _publish(self, before: Version, schema: T.StructType, **contents) -> None:
-        super()._publish(before, schema, **contents)
-        self._point_catalog_at(contents["folders"][0])
-
-    def _create_entry(self, sql_name: str, name: str) -> None:
-        key = ", ".join(map(quoted, self.key))
-        bucketing = f"CLUSTERED BY ({key}) INTO {self.buckets} BUCKETS" if self.buckets else ""
+    def _create_entry(self, entry: str, version: Version, layout: str = "") -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {sql_name} ({', '.join(map(_column_ddl, self.schema))})"
-            f" USING parquet {bucketing} COMMENT {sql_text(self._comment)}"
-            f" LOCATION {sql_text(self.folder.path_of(name))}"
+            f"CREATE TABLE {entry} ({', '.join(map(_column_ddl, self.schema))})"
+            f" USING parquet {layout} COMMENT {sql_text(self._definition.comment)}"
+            f" LOCATION {sql_text(self.folder.path_of(version.folders[0]))}"
+            f" TBLPROPERTIES (table_version = {version.number})"
         )
 
-    def _point_catalog_at(self, name: str) -> None:
-        location = sql_text(self.folder.path_of(name))
-        self.spark.sql(f"ALTER TABLE {self.sql_name} SET LOCATION {location}")
-
     @contextmanager
-    def _entry_for(self, name: str) -> Iterator[str]:
-        """A passing external table over one folder: Spark knows buckets only through a catalog."""
-        entry = f"{self._database}.folder_{uuid.uuid4().hex}"
-        self._create_entry(entry, name)
+    def _entry_for(self, version: Version) -> Iterator[str]:
+        """A passing external table over a version. Dropping it leaves the files alone."""
+        entry = f"{self._database}.version_{uuid.uuid4().hex}"
         try:
+            self._create_entry(entry, version)
             yield entry
         finally:
-            self.spark.sql(f"DROP TABLE {entry}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
+    def _install(self, entry: str) -> None:
+        """Swap a complete entry in, so that SQL never sees the partitions of two versions."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name}")
+        self.spark.sql(f"ALTER TABLE {entry} RENAME TO {self.sql_name}")
+
+    def _number_in_catalog(self) -> str | None:
+        if not self.spark.catalog.tableExists(self.sql_name):
+            return None
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect()
+        return dict(properties).get("table_version")
+
+
+class KeyedTable(CatalogTable):
+    """A declared table with one row per key, which takes upserts.
+
+    It is bucketed by the key, and each bucket is a partition with a folder of its own. An upsert
+    shuffles only the changes, and reads and rewrites only the partitions that they fall in. The
+    number of `buckets` is fixed when the table is created.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        database: str,
+        name: str,
+        definition: Definition,
+        buckets: int,
+    ):
+        super().__init__(spark, path, database, name, definition)
+        self.key = definition.key
+        self.buckets = len(self.current().folders) or buckets
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        paths = self._partition_paths(version or self.current()).values()
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def matching(self, changes: DataFrame, *columns: str) -> DataFrame:
+        """The stored rows, or some of their columns, that have the key of one of `changes`."""
+        with self._touched_by(changes, "semi") as (held, _):
+            return scratch.checkpoint(held.select(*columns or "*"))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert or replace rows by key. `changes` are read twice."""
+        with self._touched_by(changes, "anti") as (unchanged, buckets):
+            if not buckets:
+                return
+            version = Table.draft(self, unchanged.unionByName(self._arrange(changes)))
+        choices = enumerate(zip(self.current().folders, version.folders))
+        folders = [new if bucket in buckets else old for bucket, (old, new) in choices]
+        self.publish(replace(version, folders=folders))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(self.buckets))
+
+    @contextmanager
+    def _touched_by(self, changes: DataFrame, how: str) -> Iterator[tuple[DataFrame, set[int]]]:
+        """The partitions of the changes' keys, joined with those keys, and their numbers."""
+        keys, (buckets,) = scratch.measured(
+            lambda rows: Lookup.of(rows, self.key),
+            changes.select(self.key),
+            F.collect_set(self._bucket()),
+        )
+        listed = ", ".join(map(str, [-1, *buckets]))
+        # Spark knows buckets only through the catalog.
+        with self._entry_for(self.current()) as entry:
+            stored = self.spark.table(entry).where(f"{BUCKET} IN ({listed})").drop(BUCKET)
+            yield keys.attach(stored, how, unique=True), set(buckets)
+
+    def _partition_paths(self, version: Version) -> dict[str, str]:
+        """The path of each partition that has rows."""
+        written = {name: {*self.folder.names(f"{name}/{BUCKET}=*")} for name in {*version.folders}}
+        return {
+            partition: self.folder.path_of(f"{name}/{partition}")
+            for bucket, name in enumerate(version.folders)
+            if (partition := f"{BUCKET}={bucket}") in written[name]
+        }
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return super()._arrange(rows).repartition(self.buckets, self.key)
+
+    def _folders_of(self, name: str) -> list[str]:
+        return [name] * self.buckets
+
+    def _write_files(self, rows: DataFrame, name: str) -> None:
+        with self._entry_for(Version(folders=[name])) as entry:
+            rows.select(*self.schema.names, self._bucket()).write.insertInto(entry)
+
+    def _create_entry(self, entry: str, version: Version, layout: str = "") -> None:
+        key = quoted(self.key)
+        bucketing = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS"
+        super()._create_entry(entry, version, f"PARTITIONED BY ({BUCKET} INT) {bucketing}")
+        partitions = [
+            f"PARTITION ({partition}) LOCATION {sql_text(path)}"
+            for partition, path in self._partition_paths(version).items()
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {entry} ADD {' '.join(partitions)}")

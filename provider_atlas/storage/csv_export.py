@@ -1,89 +1,131 @@
-"""CSV exports: a folder of UTF-8 files, each with the header, whose name order is the row order."""
+"""CSV exports: a folder of UTF-8 files, each with the header, whose name order is the row order.
+
+With `quote_all`, every field is quoted and null looks like empty text. Otherwise only fields that
+need it are, and null is nothing at all. Values are never trimmed.
+"""
 
 import logging
 import posixpath
+import re
 import uuid
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from provider_atlas import scratch
 from provider_atlas.files import Folder
-from provider_atlas.operators.lookup import Lookup
-from provider_atlas.sources.literals import small_frame
+from provider_atlas.operators.ordering import with_row_position
+from provider_atlas.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 RECORDS_PER_FILE = 50_000
 REPLACED_FOLDER = "_replaced"
-# Spark pads task numbers to five digits and a task's file numbers to three.
-_FIRST_UNSORTABLE_NAMES = "{part-100000-*,*-c1000.csv}"
+# Spark pads task numbers to five digits and a task's file numbers to three. These are longer.
+_OVERFLOWING_NAMES = "{part-?????[0-9]*.csv,*-c???[0-9]*.csv}"
+_OVERFLOWING_NUMBER = re.compile(r"(?<=^part-)\d{6,}|(?<=-c)\d{4,}(?=\.csv$)")
 _RECORD = r'\G((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
+class Export(Table):
+    """An export with a folder for each version, so nothing is moved and any store will do.
+
+    Consumers find the complete, current folder in the newest file of `_versions`, or as `path`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        quote_all: bool = False,
+        records_per_file: int = RECORDS_PER_FILE,
+    ):
+        super().__init__(spark, path)
+        self._dialect = quote_all, records_per_file
+
+    @property
+    def path(self) -> str:
+        """The folder of the current files."""
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been exported to {self.folder.path}")
+        return self.folder.path_of(self.current().folders[0])
+
+    def _write_files(self, rows: DataFrame, name: str) -> None:
+        _write_csv(rows, Folder(self.spark, self.folder.path_of(name)), *self._dialect)
+
+
 def publish_csv(
     rows: DataFrame, path: str, quote_all: bool = False, records_per_file: int = RECORDS_PER_FILE
 ) -> int:
-    """Write rows as the export at `path` and return their number.
-
-    With `quote_all`, every field is quoted and null looks like empty text. Otherwise only fields
-    that need it are, and null is nothing at all. Values are never trimmed.
+    """Write rows as the export at exactly `path`, and return their number.
 
     The files are written beside `path` and moved there when complete, so a failure leaves the
-    previous export in place. On success that one is kept in the sibling folder `_replaced`.
+    previous export in place. On success that one is kept in the sibling folder `_replaced`. If the
+    job is killed between moving the old export out and the new one in, the next read or export of
+    the path puts the old one back.
     """
-    parent_path, name = posixpath.split(Folder(rows.sparkSession, path).path)
-    parent = Folder(rows.sparkSession, parent_path)
+    parent, name = _restore(rows.sparkSession, path)
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("records")).write.options(
-        header=True,
-        encoding="UTF-8",
-        lineSep="\n",
-        escape='"',
-        quoteAll=quote_all,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=records_per_file,
-    )
     with parent.draft("_pending") as draft:
-        writer.csv(parent.path_of(draft), mode="append")
-        if parent.last_name(f"{draft}/{_FIRST_UNSORTABLE_NAMES}"):
-            raise ValueError("The export has too many files for their names to keep the row order")
-        _swap_in(parent, draft, name)
+        target = Folder(rows.sparkSession, parent.path_of(draft))
+        counted = rows.observe(written, F.count("*").alias("records"))
+        _write_csv(counted, target, quote_all, records_per_file)
+        try:
+            if parent.has(name):
+                parent.move(name, _outgoing(name))
+            parent.move(draft, name)
+        finally:
+            _restore(rows.sparkSession, path)
     log.info("Exported %d records to %s", written.get["records"], path)
     return written.get["records"]
 
 
-def _swap_in(parent: Folder, draft: str, name: str) -> None:
-    if not parent.has(name):
-        parent.move(draft, name)
-        return
-    kept = f"{REPLACED_FOLDER}/{name}-{uuid.uuid4().hex}"
-    parent.move(name, kept)
-    try:
-        parent.move(draft, name)
-    except Exception:
-        parent.move(kept, name)
-        raise
+def opened(spark: SparkSession, path: str) -> str:
+    """The path of an export, made ready to be read even if its replacement was cut short."""
+    parent, name = _restore(spark, path)
+    return parent.path_of(name)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The exact text of every data record of an export, as `row_position` and `csv_record`.
 
-    Records may hold line breaks, so a file is split as a whole; `publish_csv` bounds its size.
-    Only the number of records per file is collected.
+    Records may hold line breaks, so a file is split as a whole; the writer bounds its size.
     """
-    files = spark.read.text(path, wholetext=True)
-    records = scratch.checkpoint(
-        files.select(
-            F.col("_metadata.file_name"),
-            F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("line", "csv_record"),
-        ).where(F.col("line") > 0)
-    )
-    sizes = dict(sorted(records.groupBy("file_name").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=0))
-    earlier = Lookup.of(small_frame(spark, starts, "file_name string, earlier bigint"), "file_name")
-    return earlier.attach(records).select(
-        (F.col("earlier") + F.col("line")).alias("row_position"), "csv_record"
+    lines = spark.read.text(opened(spark, path), wholetext=True).select(
+        F.col("_metadata.file_name"),
+        F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD))).alias("line", "csv_record"),
     )
+    records = scratch.checkpoint(lines.where(F.col("line") > 0))
+    return with_row_position(records, ["file_name", "line"]).select("row_position", "csv_record")
+
+
+def _write_csv(rows: DataFrame, folder: Folder, quote_all: bool, records_per_file: int) -> None:
+    rows.write.options(
+        header=True,
+        encoding="UTF-8",
+        lineSep="\n",
+        escape='"',
+        quoteAll=quote_all,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxRecordsPerFile=records_per_file,
+    ).csv(folder.path, mode="append")
+    # A letter sorts after every digit, so these files follow those with shorter numbers.
+    for name in set(folder.names(_OVERFLOWING_NAMES)):
+        sortable = _OVERFLOWING_NUMBER.sub(lambda number: f"x{int(number[0]):010d}", name)
+        if sortable != name:
+            folder.move(name, sortable)
+
+
+def _outgoing(name: str) -> str:
+    return f"{REPLACED_FOLDER}/{name}-outgoing"
+
+
+def _restore(spark: SparkSession, path: str) -> tuple[Folder, str]:
+    """Put an outgoing export back if nothing took its place, or else file it away."""
+    parent_path, name = posixpath.split(Folder(spark, path).path)
+    parent = Folder(spark, parent_path)
+    if parent.has(_outgoing(name)):
+        filed = f"{REPLACED_FOLDER}/{name}-{uuid.uuid4().hex}"
+        parent.move(_outgoing(name), filed if parent.has(name) else name)
+    return parent, name

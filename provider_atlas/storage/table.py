@@ -1,8 +1,8 @@
 """Parquet tables whose writes take effect whole or not at all.
 
 Spark's overwrite mode removes the old files before the new ones exist. So every write goes to a
-fresh folder, and a small version file, written last, names the folders that now make up the
-table. A table has one writer at a time. Superseded folders stay, so running readers are safe.
+fresh folder, and a small version file, written last, says that it is now the table. A table has
+one writer at a time. Superseded folders stay, so running readers are safe.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,195 +13,111 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from provider_atlas import scratch
 from provider_atlas.files import Folder
-from provider_atlas.operators.lookup import having_keys_of, overlay
-from provider_atlas.operators.ordering import first_per_key
 
-MAX_PATCHES = 16
-MAX_PATCH_SHARE = 0.25
 INITIAL_FOLDER = "data-initial"
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of after a write. `patches` are folders with their numbers of rows."""
+    """What a table consists of after a write: one folder, or one for each of its partitions.
+
+    `appends` has the number of rows that each tagged append has added so far.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
-    folder_rows: int = 0
-    patches: dict[str, int] = field(default_factory=dict)
+    schema: dict | None = None
     rows_written: int = 0
     tag: str | None = None
-    key: list[str] = field(default_factory=list)
-    buckets: int | None = None
-    schema: dict | None = None
+    appends: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
-    """A table at `path`. Its `key` is remembered once written; `options` go to the writer."""
-
-    buckets: int | None = None
+    """A table at `path`. `partition_by` and `options` go to the writer."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self._versions = Folder(spark, self.folder.path_of("_versions"))
-        self.key = list(key) or self.current().key
         self._partition_by = list(partition_by)
         self._options = dict(options or {})
+        self._newest_seen = 0
 
     def current(self) -> Version:
-        """The newest version, or version 0 of a table that was never written."""
-        name = self._versions.last_name("*.json")
-        return Version(**self._versions.read_json(name)) if name else Version()
+        """The newest version, or version 0 of a table that was never written.
+
+        Numbers have no gaps, so it is found by doubling and halving steps, without a listing.
+        """
+        newest, step = self._newest_seen, 1
+        while step:
+            if self._versions.has(_file_name(newest + step)):
+                newest, step = newest + step, 2 * step
+            else:
+                step //= 2
+        self._newest_seen = newest
+        return Version(**self._versions.read_json(_file_name(newest))) if newest else Version()
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
         return self.current().number > 0
 
-    def tagged(self, tag: str) -> Version | None:
-        """The version that was written under this tag, if any."""
-        names = reversed(self._versions.names("*.json"))
-        versions = (Version(**self._versions.read_json(name)) for name in names)
-        return next((version for version in versions if version.tag == tag), None)
-
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
-        return self._read(self.current())
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows as of now, or of a draft. Later writes do not change the returned DataFrame."""
+        version = version or self.current()
+        if not version.number:
+            raise FileNotFoundError(f"No table has been written at {self.folder.path}")
+        schema = T.StructType.fromJson(version.schema)
+        return self.spark.read.schema(schema).parquet(self.folder.path_of(version.folders[0]))
 
     def create(self, schema: T.StructType) -> None:
         """Start the table empty, unless it exists."""
         if not self.exists():
             self.folder.make(INITIAL_FOLDER)
-            self._publish(Version(), schema, folders=[INITIAL_FOLDER])
+            self.publish(Version(1, self._folders_of(INITIAL_FOLDER), _described(schema)))
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Make `rows` the whole contents, and return their number."""
-        return self._rewrite(self.current(), self._arrange(rows), tag)
-
-    def append(self, rows: DataFrame, tag: str | None = None) -> int:
-        """Add rows and return their number. A second append under one tag adds nothing."""
-        if tag and (done := self.tagged(tag)):
-            return done.rows_written
-        return self._append(self.current(), self._arrange(rows), tag)
+    def draft(self, rows: DataFrame, tag: str | None = None) -> Version:
+        """Write `rows` as the next version. Readers see nothing of it until it is published."""
+        number, written = self.current().number + 1, Observation()
+        with self.folder.draft("data") as name:
+            self._write_files(rows.observe(written, F.count("*").alias("rows")), name)
+        schema = _described(rows.schema)
+        return Version(number, self._folders_of(name), schema, written.get["rows"], tag)
 
-    def append_unseen(self, rows: DataFrame) -> int:
-        """Append one copy of each row whose key is new. Doing it again adds nothing.
+    def publish(self, version: Version) -> int:
+        """Make a draft the table, and return the number of rows that it wrote."""
+        self._versions.write_json(_file_name(version.number), asdict(version))
+        return version.rows_written
 
-        Only stored keys within the range of the new ones are read, which for serial numbers
-        skips nearly all of the table.
-        """
-        if not self.current().folder_rows:
-            return self.append(rows.distinct())
-        leading = F.col(self.key[0])
-        rows, (low, high) = scratch.measured(
-            scratch.checkpoint, rows.distinct(), F.min(leading), F.max(leading)
-        )
-        in_range = self.read().where(leading.between(low, high)).select(self.key)
-        unseen = rows.join(having_keys_of(in_range, rows, *self.key), self.key, "anti")
-        return self.append(unseen.select(rows.columns))
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows by key, writing a new copy of the table."""
-        before = self.current()
-        self._rewrite(before, overlay(self._read(before), self._arrange(changes), *self.key))
-
-    def patch(self, changes: DataFrame) -> None:
-        """Upsert by writing only the changes, for those that come often and are small.
-
-        `read` lays the patches over the rest. They are merged into one after `MAX_PATCHES`, and
-        folded into the table once they hold more than `MAX_PATCH_SHARE` of it.
-        """
-        before = self.current()
-        changes = self._arrange(changes).select(T.StructType.fromJson(before.schema).names)
-        patches = before.patches
-        if len(patches) >= MAX_PATCHES:
-            changes, patches = overlay(self._patched_rows(before), changes, *self.key), {}
-        name, count = self._write(changes)
-        patches = patches | {name: count}
-        bulk = {"folders": before.folders, "folder_rows": before.folder_rows}
-        self._publish(before, changes.schema, **bulk, patches=patches, rows_written=count)
-        if sum(patches.values()) > MAX_PATCH_SHARE * before.folder_rows:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold appended folders and the patch into one folder. The rows stay the same."""
-        before = self.current()
-        if before.patches or len(before.folders) > 1:
-            self._rewrite(before, self._read(before))
+    def replace(self, rows: DataFrame, tag: str | None = None) -> int:
+        """Make `rows` the whole contents, and return their number."""
+        return self.publish(self.draft(rows, tag))
 
     def superseded_paths(self) -> list[str]:
         """Folders that the table does not use. While no job writes it, they can be expired."""
-        version = self.current()
-        unused = set(self.folder.names("data-*")) - {*version.folders, *version.patches}
+        unused = set(self.folder.names("data-*")) - set(self.current().folders)
         return [self.folder.path_of(name) for name in sorted(unused)]
 
-    def _read(self, version: Version) -> DataFrame:
-        if not version.number:
-            raise FileNotFoundError(f"No table has been written at {self.folder.path}")
-        rows = self._scan(version, version.folders)
-        return overlay(rows, self._patched_rows(version), *version.key) if version.patches else rows
-
-    def _patched_rows(self, version: Version) -> DataFrame:
-        scans = [self._scan(version, [name]) for name in version.patches]
-        if len(scans) == 1:
-            return scans[0]
-        numbered = [rows.withColumn("_patch", F.lit(number)) for number, rows in enumerate(scans)]
-        newest = first_per_key(reduce(DataFrame.union, numbered), version.key, [F.desc("_patch")])
-        return newest.drop("_patch")
-
-    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
-        schema = T.StructType.fromJson(version.schema)
-        return self.spark.read.schema(schema).parquet(*map(self.folder.path_of, folders))
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring incoming rows into the form in which the table stores them."""
-        return rows
-
-    def _rewrite(
-        self, before: Version, rows: DataFrame, tag: str | None = None, old_rows: int = 0
-    ) -> int:
-        name, count = self._write(rows)
-        contents = {"folders": [name], "folder_rows": count, "rows_written": count - old_rows}
-        self._publish(before, rows.schema, **contents, tag=tag)
-        return count - old_rows
-
-    def _append(self, before: Version, rows: DataFrame, tag: str | None) -> int:
-        name, count = self._write(rows)
-        self._publish(
-            before,
-            rows.schema,
-            folders=[*before.folders, name] if count or not before.folders else before.folders,
-            folder_rows=before.folder_rows + count,
-            patches=before.patches,
-            rows_written=count,
-            tag=tag,
-        )
-        return count
-
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
-        written = Observation()
-        with self.folder.draft("data") as name:
-            self._write_files(rows.observe(written, F.count("*").alias("rows")), name)
-        return name, written.get["rows"]
+    def _folders_of(self, name: str) -> list[str]:
+        return [name]
 
     def _write_files(self, rows: DataFrame, name: str) -> None:
         writer = rows.write.options(**self._options)
         writer.parquet(self.folder.path_of(name), "append", self._partition_by or None)
 
-    def _publish(self, before: Version, schema: T.StructType, **contents) -> None:
-        layout = {"key": self.key, "buckets": self.buckets}
-        described = schema.toNullable().jsonValue()
-        version = Version(before.number + 1, **contents, **layout, schema=described)
-        self._versions.write_json(f"{version.number:010d}.json", asdict(version))
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _described(schema: T.StructType) -> dict:
+    return schema.toNullable().jsonValue()
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The warehouse: one folder, and one catalog database, holding everything the jobs store."""
 
 import uuid
-from dataclasses import replace
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -9,18 +9,36 @@ from pyspark.sql import SparkSession
 from provider_atlas import schemas, scratch
 from provider_atlas.files import Folder
 from provider_atlas.functions.text import quoted
-from provider_atlas.storage.catalog import CatalogTable, Definition, sql_text
+from provider_atlas.operators.partitioning import shuffle_partitions
+from provider_atlas.storage.catalog import CatalogTable, Definition, KeyedTable, sql_text
+from provider_atlas.storage.csv_export import Export
+from provider_atlas.storage.journal import Journal
+from provider_atlas.storage.paging import PagedTable
 from provider_atlas.storage.table import Table
 
 DEFAULT_DATABASE = "provider_atlas"
 
 DECLARED_TABLES = {
-    "staged_providers": Definition(schemas.STAGED_PROVIDERS, "Records as delivered", ["npi"]),
-    "staged_taxonomy_codes": Definition(schemas.STAGED_TAXONOMY_CODES, "Specialties", ["code"]),
+    "staged_providers": Definition(schemas.STAGED_PROVIDERS, "Records as delivered", "npi"),
+    "staged_taxonomy_codes": Definition(schemas.STAGED_TAXONOMY_CODES, "Specialties", "code"),
     "staged_zip_county": Definition(schemas.STAGED_ZIP_COUNTY, "Counties that each ZIP touches"),
     "staged_county_names": Definition(schemas.COUNTY_NAMES, "County, state and metro area names"),
     "staged_county_population": Definition(schemas.STAGED_COUNTY_POPULATION, "All census loads"),
-    "providers_clean": Definition(schemas.PROVIDERS_CLEAN, "Valid providers, scored", ["npi"]),
+    "providers_clean": Definition(schemas.PROVIDERS_CLEAN, "Valid providers, scored", "npi"),
+}
+
+# The tables that only grow: the key of each, and the column that dates its rows.
+JOURNALS = {
+    "accepted_updates": (["update_id"], "file_date"),
+    "accepted_notices": (["npi", "latest_date", "first_received"], "first_received"),
+    "update_intake": (["update_id"], "received_at"),
+    "feed_scores": (["update_id"], "received_at"),
+    "feed_updates": (["update_id"], "received_at"),
+    "feed_notices": (["npi", "deactivation_date", "received_at"], "received_at"),
+    "deactivation_conflicts": (["update_id", "deactivation_date"], "file_date"),
+    "quarantine/provider_updates": (["update_id"], "received_at"),
+    "quarantine/update_intake": (["update_id"], "received_at"),
+    "quarantine/deactivations": (["notice_digest"], "received_at"),
 }
 
 
@@ -31,8 +49,8 @@ def _declared(name: str) -> property:
 class Warehouse:
     """The tables, quarantines, exports and run records below `root`.
 
-    The database and each declared table are created, if absent, when they are first used.
-    If the clean table is created with `buckets`, merges into it do not shuffle it.
+    The database and each declared table are created, if absent, when they are first used. A table
+    that takes upserts is created with `buckets` partitions, by default as many as a shuffle has.
     """
 
     providers = _declared("staged_providers")
@@ -52,8 +70,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.database = database
-        clean = replace(DECLARED_TABLES["providers_clean"], buckets=buckets)
-        self._definitions = DECLARED_TABLES | {"providers_clean": clean}
+        self._buckets = buckets or shuffle_partitions(spark)
         self._tables: dict[str, CatalogTable] = {}
 
     @classmethod
@@ -62,12 +79,9 @@ class Warehouse:
         database = f"{DEFAULT_DATABASE}_{uuid.uuid4().hex}"
         return cls(spark, scratch.new_path(spark, "warehouse"), database)
 
-    def sql_name(self, name: str) -> str:
-        """The full, quoted name of a table, view or function in this warehouse's database."""
-        return f"{quoted(self.database)}.{quoted(name)}"
-
-    def declare(self, *names: str) -> None:
-        """Create the named tables, by default all six, where they are absent."""
+    @cached_property
+    def _own_database(self) -> str:
+        """The database's name, once it is known to exist and to belong to this folder."""
         database = quoted(self.database)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.folder.path)}"
@@ -75,9 +89,20 @@ class Warehouse:
         location = unquote(self.spark.catalog.getDatabase(database).locationUri)
         if Folder(self.spark, location).path != self.folder.path:
             raise ValueError(f"Database {database} belongs to the warehouse at {location}")
+        return self.database
+
+    def sql_name(self, name: str) -> str:
+        """The full, quoted name of a table, view or function in this warehouse's database."""
+        return f"{quoted(self._own_database)}.{quoted(name)}"
+
+    def declare(self, *names: str) -> None:
+        """Create the named tables, by default all six, where they are absent."""
         for name in names or DECLARED_TABLES:
-            path, definition = self.folder.path_of(name), self._definitions[name]
-            table = CatalogTable(self.spark, path, self.database, name, definition)
+            place = self.spark, self.folder.path_of(name), self._own_database, name
+            if name == "providers_clean":
+                table = PagedTable(*place, DECLARED_TABLES[name], self._buckets)
+            else:
+                table = CatalogTable(*place, DECLARED_TABLES[name])
             table.declare()
             self._tables[name] = table
 
@@ -89,16 +114,25 @@ class Warehouse:
             self.declare(name)
         return self._tables[name]
 
+    def keyed(self, name: str, definition: Definition) -> KeyedTable:
+        """A table that one job keeps current by upserts. It is declared when it is written."""
+        path = self.folder.path_of(name)
+        return KeyedTable(self.spark, path, self._own_database, name, definition, self._buckets)
+
     def table(self, name: str, **layout) -> Table:
         """A table that belongs to one job and takes its schema from what is written."""
         return Table(self.spark, self.folder.path_of(name), **layout)
 
-    def quarantine(self, name: str, **layout) -> Table:
-        """Where a job keeps the rows it refused, each with its `reason`."""
-        return self.table(f"quarantine/{name}", **layout)
+    def quarantine(self, name: str) -> Table:
+        """Where a job keeps the rows that its last run refused, each with its `reason`."""
+        return self.table(f"quarantine/{name}")
+
+    def journal(self, name: str) -> Journal:
+        """One of the `JOURNALS`."""
+        return Journal(self.spark, self.folder.path_of(name), *JOURNALS[name])
 
-    def export_path(self, name: str) -> str:
-        """The folder in which the export of this name is published."""
+    def export(self, name: str, **dialect) -> Export:
+        """The CSV export of this name."""
         if not name or "/" in name or name[0] in "._":
             raise ValueError(f"An export needs a plain name, not {name!r}")
-        return self.folder.path_of(f"exports/{name}")
+        return Export(self.spark, self.folder.path_of(f"exports/{name}"), **dialect)

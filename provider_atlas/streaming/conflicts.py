@@ -8,10 +8,14 @@ from provider_atlas.changes.deactivations import valid_notices
 from provider_atlas.cleaning.validation import is_accepted
 from provider_atlas.operators.lookup import Lookup
 from provider_atlas.schemas import DEACTIVATIONS, PROVIDER_UPDATES
+from provider_atlas.storage.journal import PERIOD_DAYS, period_of
 from provider_atlas.storage.warehouse import Warehouse
 from provider_atlas.streaming.feed import Feed, run_stream
+from provider_atlas.threads import side_by_side
 
-MAX_DAYS_APART = 30
+MAX_DAYS_APART = PERIOD_DAYS
+UPDATE_COLUMNS = ["npi", "received_at", "update_id", "file_date"]
+NOTICE_COLUMNS = ["npi", "received_at", "deactivation_date"]
 ALERT_COLUMNS = ["update_id", "deactivation_date", "npi", "file_date"]
 
 
@@ -21,32 +25,28 @@ def _max_gap() -> Column:
 
 def as_events(updates: DataFrame, notices: DataFrame) -> DataFrame:
     """The valid lines of both feeds as one table. Only updates have an `update_id`."""
-    changes = updates.where(is_accepted()).select("npi", "received_at", "update_id", "file_date")
-    withdrawals = valid_notices(notices).select("npi", "received_at", "deactivation_date")
+    changes = updates.where(is_accepted()).select(UPDATE_COLUMNS)
+    withdrawals = valid_notices(notices).select(NOTICE_COLUMNS)
     return changes.unionByName(withdrawals, allowMissingColumns=True)
 
 
-def find_conflicts(events: DataFrame) -> DataFrame:
+def find_conflicts(updates: DataFrame, notices: DataFrame) -> DataFrame:
     """Updates dated after a deactivation whose notice arrived within 30 days of them.
 
     Notices are reduced to their first and last arrival per provider, date and 30-day period. An
     update meets only the periods around its own, however often a notice was repeated.
     """
-    period = F.floor(F.unix_date(F.col("received_at").cast("date")) / MAX_DAYS_APART)
-    events = events.withColumn("period", period)
-    notices = (
-        events.dropna(subset="deactivation_date")
-        .groupBy("npi", "deactivation_date", "period")
+    spans = (
+        notices.groupBy("npi", "deactivation_date", period_of("received_at").alias("period"))
         .agg(
             (F.min("received_at") - _max_gap()).alias("opens"),
             (F.max("received_at") + _max_gap()).alias("closes"),
         )
         .withColumn("period", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
     )
-    updates = events.dropna(subset="update_id").drop("deactivation_date")
     return (
-        Lookup.of(notices, "npi", "period")
-        .attach(updates, "inner")
+        Lookup.of(spans, "npi", "period")
+        .attach(updates.withColumn("period", period_of("received_at")), "inner")
         .where("file_date > deactivation_date AND received_at BETWEEN opens AND closes")
         .select(ALERT_COLUMNS)
     )
@@ -56,32 +56,44 @@ class DeactivationConflicts:
     """Matches the two feeds as they arrive and appends each conflict once to `alerts`.
 
     Either side may come arbitrarily late, so a stream-to-stream join could never drop its state.
-    Past events are kept in the narrow `history` table instead, and a batch reads back only those
-    of its own providers from around its own time.
+    Past events are kept in two narrow journals instead. A batch reads back only its own providers
+    from the periods around its own, and past events never meet each other again.
     """
 
     name = "deactivation_conflicts"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.alerts = warehouse.table(self.name, key=["update_id", "deactivation_date"])
-        self.history = warehouse.table("feed_events")
+        self.alerts = warehouse.journal(self.name)
+        self.updates = warehouse.journal("feed_updates")
+        self.notices = warehouse.journal("feed_notices")
 
     def follow(self, updates: Feed, notices: Feed, every: str | None = None) -> None:
         """Process the files of both feeds that are new since the last run."""
         spark = self.warehouse.spark
         lines = updates.read(spark, PROVIDER_UPDATES)
         events = as_events(lines, notices.read(spark, DEACTIVATIONS))
-        self.history.create(events.schema)
+        self.updates.create(events.select(UPDATE_COLUMNS).schema)
+        self.notices.create(events.select(NOTICE_COLUMNS).schema)
         self.alerts.create(events.select(ALERT_COLUMNS).schema)
         run_stream(self.warehouse, self.name, events, self.match, every)
 
     def match(self, events: DataFrame) -> None:
-        """Match one batch of events with itself and with the history."""
-        new = scratch.checkpoint(events.distinct())
-        earliest = new.agg(F.min("received_at") - _max_gap()).scalar()
-        latest = new.agg(F.max("received_at") + _max_gap()).scalar()
-        recent = self.history.read().where(F.col("received_at").between(earliest, latest))
-        related = Lookup.of(new.select("npi").distinct(), "npi").attach(recent, "semi")
-        self.alerts.append_unseen(find_conflicts(scratch.checkpoint(new.unionByName(related))))
-        self.history.append(new)
+        """Match a batch's updates with all notices, and its notices with the past updates."""
+        new, (periods,) = scratch.measured(
+            scratch.checkpoint, events.distinct(), F.collect_set(period_of("received_at"))
+        )
+        updates = new.dropna(subset="update_id").select(UPDATE_COLUMNS)
+        notices = new.dropna(subset="deactivation_date").select(NOTICE_COLUMNS)
+        nearby = {period + step for period in periods for step in (-1, 0, 1)}
+        updated = Lookup.of(updates.select("npi").distinct(), "npi")
+        all_notices = notices.unionByName(updated.attach(self.notices.read(nearby), "semi"))
+        conflicts = find_conflicts(updates, all_notices).union(
+            find_conflicts(self.updates.read(nearby), notices)
+        )
+        side_by_side(
+            self.warehouse.spark,
+            lambda: self.alerts.append_unseen(conflicts),
+            lambda: self.updates.append_unseen(updates),
+            lambda: self.notices.append_unseen(notices),
+        )

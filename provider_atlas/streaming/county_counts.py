@@ -7,12 +7,13 @@ from provider_atlas import scratch
 from provider_atlas.changes.versions import VERSION, is_newer_than, newest_updates
 from provider_atlas.cleaning.registry import Registry
 from provider_atlas.functions.measures import provider_count
-from provider_atlas.operators.lookup import having_keys_of
-from provider_atlas.schemas import PROVIDER_UPDATES
+from provider_atlas.schemas import COUNTY_PLACEMENTS, PROVIDER_UPDATES
+from provider_atlas.storage.catalog import Definition
 from provider_atlas.storage.warehouse import Warehouse
 from provider_atlas.streaming.feed import Feed, run_stream
 
 GROUP = ["county_fips", "entity_type"]
+PLACEMENTS = Definition(COUNTY_PLACEMENTS, "Where each provider is counted", "npi")
 
 
 class CountyCounts:
@@ -28,13 +29,12 @@ class CountyCounts:
         self.warehouse = warehouse
         self.registry = registry or Registry.staged_in(warehouse)
         self.counts = warehouse.table(self.name)
-        self.placements = warehouse.table("county_placements", key=["npi"])
+        self.placements = warehouse.keyed("county_placements", PLACEMENTS)
 
     def follow(self, feed: Feed, every: str | None = None) -> None:
         """Process the files of the feed that are new since the last run."""
         if not self.placements.exists():
-            oldest = ["date(NULL) AS file_date", "bigint(NULL) AS update_id"]
-            self.placements.replace(self.registry.scored().selectExpr("npi", *GROUP, *oldest))
+            self.placements.replace(self.registry.scored().select("npi", *GROUP))
         if not self.counts.exists():
             self.counts.replace(self.placements.read().groupBy(GROUP).agg(provider_count()))
         lines = feed.read(self.warehouse.spark, PROVIDER_UPDATES)
@@ -48,7 +48,7 @@ class CountyCounts:
         """
         placed = self.registry.scored(newest_updates(lines)).select("npi", *GROUP, *VERSION)
         placed = scratch.checkpoint(placed)
-        held = having_keys_of(self.placements.read(), placed, "npi")
+        held = self.placements.matching(placed)
         before = held.select("npi", F.struct(*GROUP, *VERSION).alias("before"))
         moves, (first_line,) = scratch.measured(
             scratch.checkpoint,
@@ -62,7 +62,7 @@ class CountyCounts:
         tag = f"with-update-{first_line}"
         if self.counts.current().tag != tag:
             self.counts.replace(_counts_after(self.counts.read(), moves), tag)
-        self.placements.patch(moves.drop("before"))
+        self.placements.upsert(moves.drop("before"))
 
 
 def _counts_after(counts: DataFrame, moves: DataFrame) -> DataFrame:

@@ -6,42 +6,53 @@ from pyspark.sql import functions as F
 from provider_atlas import scratch
 from provider_atlas.cleaning import validation
 from provider_atlas.cleaning.registry import Registry
-from provider_atlas.operators.kernels import drop_copies
 from provider_atlas.schemas import PROVIDER_UPDATES
+from provider_atlas.sources.literals import small_frame
+from provider_atlas.storage.journal import period_of
 from provider_atlas.storage.warehouse import Warehouse
 from provider_atlas.streaming.feed import Feed, run_stream
 
+WINDOW_DAYS = 7
 
-def quality_by_window(lines: DataFrame, registry: Registry) -> DataFrame:
-    """Lines, rejects, lines without a county and mean score in sliding seven-day windows.
 
-    Lines are scored first, so only a few narrow columns are shuffled to remove the repeats.
-    Spark does not combine rows before that shuffle in a stream, so each task drops its own
-    copies first, and a line that is delivered endlessly cannot swamp one task.
-    """
+def line_scores(lines: DataFrame, registry: Registry) -> DataFrame:
+    """Each line's arrival, with its county flag and score unless it is rejected."""
     arrival = ["update_id", "received_at"]
     valid = registry.scored(lines).select(*arrival, "has_county_info", "data_quality_score")
-    scores = valid.unionByName(validation.rejected(lines).select(arrival), allowMissingColumns=True)
+    return valid.unionByName(validation.rejected(lines).select(arrival), allowMissingColumns=True)
+
+
+def daily_totals(scores: DataFrame) -> DataFrame:
+    """The sums of each `day` of arrival."""
+    return scores.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count("*").alias("lines"),
+        F.count("data_quality_score").alias("scored"),
+        F.count_if(~F.col("has_county_info")).alias("unplaced"),
+        F.sum("data_quality_score").alias("points"),
+    )
+
+
+def sliding_windows(days: DataFrame) -> DataFrame:
+    """Lines, rejects, lines without a county and mean score in seven-day windows."""
+    starts = F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day")
     return (
-        scores.mapInArrow(drop_copies, scores.schema)
-        .dropDuplicates(["update_id"])
-        .groupBy(F.window("received_at", "7 days", "1 day"))
+        days.withColumn("window_start", F.explode(starts))
+        .groupBy("window_start")
         .agg(
-            F.count("*").alias("update_count"),
-            F.count_if(F.isnull("data_quality_score")).alias("rejected_count"),
-            F.count_if(~F.col("has_county_info")).alias("no_county_count"),
-            F.avg("data_quality_score").alias("mean_score"),
+            F.sum("lines").alias("update_count"),
+            (F.sum("lines") - F.sum("scored")).alias("rejected_count"),
+            F.sum("unplaced").alias("no_county_count"),
+            F.try_divide(F.sum("points"), F.sum("scored")).alias("mean_score"),
         )
-        .select(F.col("window.start").cast("date").alias("window_start"), "*")
-        .drop("window")
     )
 
 
 class FeedQuality:
-    """Keeps the `windows` table, to which each batch publishes the windows it changed.
+    """Keeps the `windows` table current after each batch.
 
-    The stream's state holds one number per line ever seen and one row per day. Give a long-lived
-    job the RocksDB state store, as `session.build_session` does, to keep that on disk.
+    Unseen lines are added to a narrow journal of `scores`, so the stream has no state to grow and
+    no line is too late. The `days` of the periods that a batch touches are then added up again,
+    which a replay can do any number of times.
     """
 
     name = "feed_quality"
@@ -49,14 +60,27 @@ class FeedQuality:
     def __init__(self, warehouse: Warehouse, registry: Registry | None = None):
         self.warehouse = warehouse
         self.registry = registry or Registry.staged_in(warehouse)
-        self.windows = warehouse.table(self.name, key=["window_start"])
+        self.scores = warehouse.journal("feed_scores")
+        self.days = warehouse.table("feed_days")
+        self.windows = warehouse.table(self.name)
 
     def follow(self, feed: Feed, every: str | None = None) -> None:
         """Process the files of the feed that are new since the last run."""
-        lines = feed.read(self.warehouse.spark, PROVIDER_UPDATES)
-        windows = quality_by_window(lines, self.registry)
-        self.windows.create(windows.schema)
-        run_stream(self.warehouse, self.name, windows, self._publish, every, "update")
+        spark = self.warehouse.spark
+        no_lines = small_frame(spark, [], PROVIDER_UPDATES.toDDL())
+        no_days = daily_totals(line_scores(no_lines, self.registry))
+        self.days.create(no_days.schema)
+        self.windows.create(sliding_windows(no_days).schema)
+        run_stream(self.warehouse, self.name, feed.read(spark, PROVIDER_UPDATES), self.count, every)
 
-    def _publish(self, changed: DataFrame) -> None:
-        self.windows.upsert(scratch.checkpoint(changed))
+    def count(self, lines: DataFrame) -> None:
+        """Count one batch."""
+        scores, (periods,) = scratch.measured(
+            scratch.checkpoint,
+            line_scores(lines, self.registry),
+            F.collect_set(period_of("received_at")),
+        )
+        self.scores.append_unseen(scores)
+        other_days = self.days.read().where(~period_of("day").isin(periods))
+        self.days.replace(other_days.union(daily_totals(self.scores.read(periods))))
+        self.windows.replace(sliding_windows(self.days.read()))

@@ -20,8 +20,8 @@ class UpdateIntake:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.intake = warehouse.table(self.name, key=["update_id"])
-        self.quarantine = warehouse.quarantine(self.name, key=["update_id"])
+        self.intake = warehouse.journal(self.name)
+        self.quarantine = warehouse.journal(f"quarantine/{self.name}")
 
     def follow(self, feed: Feed, every: str | None = None) -> None:
         """Process the files of the feed that are new since the last run."""

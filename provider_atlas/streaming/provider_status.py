@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from provider_atlas.changes.deactivations import match_notices
 from provider_atlas.cleaning.registry import Registry
-from provider_atlas.schemas import DEACTIVATIONS
+from provider_atlas.schemas import DEACTIVATIONS, PROVIDER_STATUS
+from provider_atlas.storage.catalog import Definition
 from provider_atlas.storage.warehouse import Warehouse
 from provider_atlas.streaming.feed import Feed, run_stream
 
+STATUS = Definition(PROVIDER_STATUS, "Whether each provider is active", "npi")
+
 
 class ProviderStatus:
     """Keeps the `status` table: one row per valid provider, active until it is notified.
@@ -22,26 +25,19 @@ class ProviderStatus:
     def __init__(self, warehouse: Warehouse, registry: Registry | None = None):
         self.warehouse = warehouse
         self.registry = registry or Registry.staged_in(warehouse)
-        self.status = warehouse.table(self.name, key=["npi"])
+        self.status = warehouse.keyed(self.name, STATUS)
 
     def follow(self, feed: Feed, every: str | None = None) -> None:
         """Process the files of the feed that are new since the last run."""
         if not self.status.exists():
-            self.status.replace(
-                self.registry.standardized().selectExpr(
-                    "npi",
-                    "true AS is_active",
-                    "CAST(NULL AS DATE) AS deactivation_date",
-                    "CAST(NULL AS TIMESTAMP_NTZ) AS first_notice_at",
-                )
-            )
+            self.status.replace(self.registry.standardized().select("npi"))
         notices = feed.read(self.warehouse.spark, DEACTIVATIONS)
         run_stream(self.warehouse, self.name, notices, self.apply, every)
 
     def apply(self, notices: DataFrame) -> None:
         """Apply one batch, and set its invalid and unmatched notices aside."""
-        self.status.patch(
-            match_notices(self.warehouse, notices, self.status.read()).select(
+        self.status.upsert(
+            match_notices(self.warehouse, notices, self.status).select(
                 "npi",
                 F.lit(False).alias("is_active"),
                 F.greatest("deactivation_date", "latest_date").alias("deactivation_date"),

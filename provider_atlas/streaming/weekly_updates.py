@@ -12,8 +12,8 @@ from provider_atlas.streaming.feed import Feed, run_stream
 class WeeklyUpdates:
     """Merges each batch into the warehouse's clean table, with the staged lookups by default.
 
-    A batch writes only changed rows, as a patch that readers see whole. The table is rewritten
-    when the patch has grown large and once at the end of a run.
+    A batch rewrites only the partitions that it changes. Readers, those of SQL included, see it
+    whole and at once.
     """
 
     name = "weekly_updates"
@@ -26,8 +26,7 @@ class WeeklyUpdates:
         """Process the files of the feed that are new since the last run."""
         lines = feed.read(self.warehouse.spark, PROVIDER_UPDATES)
         run_stream(self.warehouse, self.name, lines, self.merge, every)
-        self.warehouse.clean.compact()
 
     def merge(self, lines: DataFrame) -> None:
         """Merge one batch. Lines that are not newer than the stored version change nothing."""
-        merge_updates(self.warehouse, lines, self.registry, as_patch=True)
+        merge_updates(self.warehouse, lines, self.registry)

@@ -98,11 +98,14 @@ def test_census_rows_are_appended_once_per_run(warehouse, tmp_path):
     # An error page in place of a response, made up for the test.
     (tmp_path / "8.json").write_text("<html>busy</html>")
     for run_id in ("monday", "monday", "tuesday"):
+        if run_id == "tuesday":
+            (tmp_path / "8.json").write_bytes(b"")
         assert loads.load_census(warehouse, str(tmp_path), run_id=run_id) == RowCounts(1, 1)
     stored = warehouse.county_population.read().drop("created_at", "updated_at")
     assert_rows(stored, [(7, "Test County", 12345, "47", "001")] * 2)
-    skipped = warehouse.quarantine("census_responses").read()
-    assert_rows(skipped.select("payload_id", "reason"), [(8, "not_a_json_matrix")])
+    for run_id, reason in [("monday", "not_a_json_matrix"), ("tuesday", "empty_body")]:
+        skipped = warehouse.quarantine(f"census_responses/{run_id}").read()
+        assert_rows(skipped.select("payload_id", "reason"), [(8, reason)])
 
 
 def test_the_preflight_foretells_what_a_load_refuses(spark, warehouse, odd_dir, tmp_path):

@@ -1,21 +1,25 @@
 """Tables, the catalog, CSV exports and database loads, above all when a write fails."""
 
 import random
-from pathlib import Path
+from datetime import date
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from provider_atlas import scratch
 from provider_atlas.files import Folder
+from provider_atlas.plans import relational
+from provider_atlas.plans.loads import RowCounts
+from provider_atlas.plans.rebuild import store_clean
 from provider_atlas.sources.delivered import read_csv
 from provider_atlas.sources.literals import small_frame
 from provider_atlas.storage import csv_export
-from provider_atlas.storage.database import embedded_database, leading_digit_predicates
-from provider_atlas.storage.table import Table
+from provider_atlas.storage.catalog import Definition
+from provider_atlas.storage.database import embedded_database
+from provider_atlas.storage.journal import Journal
+from provider_atlas.storage.table import Table, Version
 from provider_atlas.storage.warehouse import Warehouse
 from tests import samples
 from tests.support import assert_rows, failing
@@ -28,7 +32,7 @@ def pairs(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, str(tmp_path / "a table"), key=["id"])
+    return Table(spark, str(tmp_path / "a table"))
 
 
 def test_a_reader_keeps_its_version_when_the_table_is_replaced(table, pairs):
@@ -40,8 +44,9 @@ def test_a_reader_keeps_its_version_when_the_table_is_replaced(table, pairs):
     assert len(table.superseded_paths()) == 1
 
 
-@pytest.mark.parametrize("write", ["replace", "append", "upsert", "patch"])
-def test_a_failed_write_leaves_nothing_behind(table, pairs, write):
+@pytest.mark.parametrize("write", ["replace", "append", "upsert"])
+def test_a_failed_write_leaves_nothing_behind(warehouse, pairs, write):
+    table = warehouse.keyed("pairs", Definition(pairs().schema, "Values by id", "id"))
     table.replace(pairs((1, "old")))
     with pytest.raises(Exception, match="made to fail"):
         getattr(table, write)(failing(pairs((1, "new"))))
@@ -63,32 +68,34 @@ def test_a_retried_task_neither_doubles_rows_nor_counts(spark, table, setting):
     assert_rows(table.read(), [(number,) for number in range(50)])
 
 
-def test_an_append_happens_once_per_tag(table, pairs):
-    counts = [table.append(pairs((1, "a")), tag) for tag in ("first", "second", "first")]
+def test_an_append_happens_once_per_tag(warehouse, pairs):
+    table = warehouse.keyed("pairs", Definition(pairs().schema, "Values by id", "id"))
+    counts = [table.append(pairs((len(tag), "a")), tag) for tag in ("first", "second", "first")]
     assert counts == [1, 1, 1]
-    table.compact()
-    assert len(table.current().folders) == 1
-    assert_rows(table.read(), [(1, "a"), (1, "a")])
+    assert_rows(table.read(), [(5, "a"), (6, "a")])
 
 
-def test_only_unseen_keys_are_appended(table, pairs):
-    assert table.append_unseen(pairs((1, "a"), (1, "a"))) == 1
-    assert table.append_unseen(pairs((1, "a"), (2, "b"))) == 1
-    assert_rows(table.read(), [(1, "a"), (2, "b")])
+def test_a_journal_adds_unseen_keys_and_reads_only_their_periods(spark, tmp_path):
+    def append(*rows):
+        return journal.append_unseen(small_frame(spark, rows, "id int, day date"))
 
+    journal = Journal(spark, str(tmp_path), ["id"], "day")
+    old, recent, undated = (1, date(1999, 1, 1)), (2, date(2025, 5, 1)), (3, None)
+    assert (append(), journal.read().count()) == (0, 0)
+    assert append(old, old) == 1
+    (old_file,) = tmp_path.rglob("*.parquet")
+    assert append(old, recent, undated) == 2
+    assert_rows(journal.read(), [old, recent, undated])
+    old_file.write_bytes(b"made unreadable for the test")
+    assert append(recent, undated) == 0
 
-def test_patches_leave_the_bulk_in_place_until_they_grow(table, pairs, monkeypatch):
-    monkeypatch.setattr("provider_atlas.storage.table.MAX_PATCHES", 2)
-    expected = dict.fromkeys(range(20), "old")
-    table.replace(pairs(*expected.items()))
-    bulk = table.current().folders
-    steps = [{1: None, 50: "new"}, {1: "again", 2: "b"}, {2: "c"}, dict.fromkeys(range(5, 9), "d")]
-    for changes, patches in zip(steps, [1, 2, 1, 0]):
-        assert table.current().folders == bulk
-        table.patch(pairs(*changes.items()))
-        expected |= changes
-        assert_rows(Table(table.spark, table.folder.path).read(), expected.items())
-        assert len(table.current().patches) == patches
+
+def test_the_newest_version_is_found_without_a_listing(spark, table, monkeypatch):
+    for number in range(1, 38):
+        table.publish(Version(number))
+    monkeypatch.delattr(Folder, "names")
+    monkeypatch.delattr(Folder, "last_name")
+    assert Table(spark, table.folder.path).current().number == 37
 
 
 def test_of_two_racing_writers_the_second_fails(spark, table, pairs, monkeypatch):
@@ -166,14 +173,27 @@ def test_any_text_survives_an_export(spark, tmp_path, quote_all):
     assert_rows(read_csv(spark, path).drop("id"), rows)
 
 
-def test_an_export_whose_file_names_would_not_sort_is_refused(spark, tmp_path, monkeypatch):
-    def write_thousandth_file(_, path, **options):
-        Path(urlparse(path).path, "part-00000-job-c1000.csv").touch()
+def test_more_than_a_thousand_files_of_one_task_keep_their_order(spark, tmp_path):
+    rows = spark.range(1_002, numPartitions=1)
+    csv_export.publish_csv(rows, str(tmp_path / "export"), records_per_file=1)
+    texts = [file.read_text() for file in sorted(tmp_path.glob("export/*.csv"))]
+    assert texts == [f"id\n{number}\n" for number in range(1_002)]
 
-    monkeypatch.setattr(DataFrameWriter, "csv", write_thousandth_file)
-    with pytest.raises(ValueError, match="row order"):
-        csv_export.publish_csv(spark.range(1), str(tmp_path / "export"))
-    assert list(tmp_path.iterdir()) == []
+
+def test_an_export_comes_back_after_a_stop_between_the_moves(spark, tmp_path, pairs, monkeypatch):
+    path = str(tmp_path / "export")
+    csv_export.publish_csv(pairs((1, "first")), path)
+
+    def move_out_and_die(folder, name, new_name, move=Folder.move):
+        if name != "export":
+            raise SystemExit
+        move(folder, name, new_name)
+
+    with monkeypatch.context() as patched, pytest.raises(SystemExit):
+        patched.setattr(Folder, "move", move_out_and_die)
+        csv_export.publish_csv(pairs((2, "stranded")), path)
+    assert not (tmp_path / "export").exists()
+    assert_rows(csv_export.read_records(spark, path), [(1, "1,first")])
 
 
 def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path, pairs, monkeypatch):
@@ -198,18 +218,12 @@ def test_an_export_is_replaced_only_by_a_complete_one(spark, tmp_path, pairs, mo
     assert_rows(csv_export.read_records(spark, str(kept)), [(1, "1,first")])
 
 
-def _execute(spark, database, statement):
-    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
-    connection.createStatement().execute(statement)
-    connection.close()
-
-
 def test_a_database_table_keeps_its_definition_and_rolls_back(spark, pairs):
     with embedded_database(spark, connections=1) as database:
-        _execute(spark, database, 'CREATE TABLE t ("value" CLOB, "id" INT CHECK ("id" < 100))')
+        database.execute(spark, 'CREATE TABLE t ("value" CLOB, "id" INT CHECK ("id" < 100))')
 
         def stored():
-            return database.read(spark, "t", leading_digit_predicates('CAST("id" AS CHAR(9))'))
+            return database.read(spark, "t", 'CAST("id" AS CHAR(9))', ["3", "6"])
 
         rows = [*enumerate(samples.AWKWARD), (None, "no id")]
         database.replace(pairs((50, "earlier load")), "t")
@@ -223,6 +237,39 @@ def test_a_database_table_keeps_its_definition_and_rolls_back(spark, pairs):
         assert stored().isEmpty()
 
 
+def test_a_load_goes_in_waves_and_comes_back_in_even_ranges(spark):
+    rows = spark.range(60).selectExpr("string(1000000000 + id * id) AS npi")
+    with embedded_database(spark, connections=2, rows_per_share=10) as database:
+        assert database.replace(rows, "t") == 60
+        cuts = database.even_cuts(rows, "npi")
+        stored = database.read(spark, "t", 'CAST("npi" AS CHAR(10))', cuts)
+        assert_rows(stored, rows.collect())
+        assert_rows(stored.groupBy(F.spark_partition_id()).count(), enumerate([10] * 6))
+
+
+def test_the_database_enforces_the_rules_of_a_published_table(spark, warehouse):
+    records = [samples.provider(1, city="🌿" * 100), samples.provider(2, code1="X" * 21)]
+    store_clean(warehouse, samples.registry(spark, providers=records))
+    with embedded_database(spark, connections=1) as database:
+        counts = [relational.publish_table(warehouse, name, database) for name in relational.RULES]
+        assert counts[-1] == RowCounts(1, 1)
+        refused = warehouse.quarantine("database/providers_clean").read()
+        assert_rows(refused.select("reason"), [("primary_taxonomy_code_too_long",)])
+
+        warehouse.clean.replace(warehouse.clean.read().withColumn("entity_type_code", F.lit(3)))
+        with pytest.raises(Exception, match="check constraint"):
+            relational.publish_table(warehouse, "providers_clean", database)
+        cities = database.query(spark, 'SELECT "provider_city" FROM providers_clean')
+        assert_rows(cities, [("🌿" * 100,)])
+        columns = relational.describe_tables(spark, database).collect()
+    described = {row[:2]: row[2:] for row in columns}
+    assert len(described) == 45 + 4 + 8 + 8 + 4 + 32
+    assert described["providers_clean", "npi"] == (True, True, 20, 1, 0)
+    assert described["providers_clean", "provider_middle_name"] == (False, False, 200, 1, 1)
+    assert described["staged_providers", "npi"] == (True, True, 20, 0, 0)
+    assert described["staged_county_population", "area_name"] == (False, False, None, 0, 0)
+
+
 def _session_on(master, named, in_use=None):
     chosen = [in_use]
     context = SimpleNamespace(

@@ -7,6 +7,7 @@ from statistics import fmean
 import pytest
 
 from provider_atlas.cleaning.registry import Registry
+from provider_atlas.plans import sql_surface
 from provider_atlas.plans.rebuild import store_clean
 from provider_atlas.schemas import CLEAN_COLUMNS, DEACTIVATIONS, VERSION_COLUMNS
 from provider_atlas.streaming.conflicts import DeactivationConflicts
@@ -69,7 +70,7 @@ def _update_lines(data_dir, name):
 
 def test_intake_stores_each_line_once(warehouse, odd_dir, updates, follow_with_a_stop):
     job = UpdateIntake(warehouse)
-    follow_with_a_stop(job, job.intake, "append", updates)
+    follow_with_a_stop(job, job.intake, "append_unseen", updates)
     assert_rows(
         job.ledger(),
         [
@@ -87,11 +88,27 @@ def test_streamed_updates_equal_the_batch_merge(
     spark, warehouse, odd_dir, registry, updates, follow_with_a_stop
 ):
     store_clean(warehouse, registry)
-    follow_with_a_stop(WeeklyUpdates(warehouse, registry), warehouse.clean, "patch", updates)
+    follow_with_a_stop(WeeklyUpdates(warehouse, registry), warehouse.clean, "upsert", updates)
     stored = spark.table(warehouse.clean.sql_name).select(*CLEAN_COLUMNS, *VERSION_COLUMNS)
     assert_rows(stored, [row.values() for row in specified(odd_dir, "apply_weekly_updates")])
 
 
+def test_sql_sees_each_small_batch_at_once(spark, warehouse, registry):
+    count = store_clean(warehouse, registry)
+    sql_surface.register_in_warehouse(warehouse)
+    for batch in (1, 2):
+        line = samples.update(batch, batch, 7_000_000_000 + batch)
+        WeeklyUpdates(warehouse, registry).merge(samples.frame(spark, "provider_updates", [line]))
+        stored = warehouse.clean.read()
+        assert_rows(
+            spark.table(warehouse.clean.sql_name).select(stored.columns),
+            [row.values() for row in stored.toArrow().to_pylist()],
+        )
+        assert spark.table(warehouse.sql_name("provider_export")).count() == count + batch
+        last = f"SELECT row_position, npi FROM export_page(5, {count + batch - 1})"
+        assert_rows(sql_surface.query_warehouse(warehouse, last), [(count + batch, line["npi"])])
+
+
 def test_county_counts_follow_moves(warehouse, odd_dir, registry, updates, follow_with_a_stop):
     job = CountyCounts(warehouse, registry)
     follow_with_a_stop(job, job.counts, "replace", updates)
@@ -102,7 +119,7 @@ def test_county_counts_follow_moves(warehouse, odd_dir, registry, updates, follo
 
 def test_status_keeps_the_latest_date(warehouse, odd_dir, registry, notices, follow_with_a_stop):
     job = ProviderStatus(warehouse, registry)
-    follow_with_a_stop(job, job.status, "patch", notices)
+    follow_with_a_stop(job, job.status, "upsert", notices)
     valid = specified(odd_dir, "valid_notices")
     expected = []
     for provider in specified(odd_dir, "standard_rows"):
@@ -111,14 +128,14 @@ def test_status_keeps_the_latest_date(warehouse, odd_dir, registry, notices, fol
         first = min((notice["received_at"] for notice in own), default=None)
         expected.append((provider["npi"], not own, latest, first))
     assert_rows(job.status.read(), expected)
-    set_aside = warehouse.quarantine("deactivations").read().collect()
+    set_aside = warehouse.journal("quarantine/deactivations").read().collect()
     assert len(set_aside) == len(set(set_aside))
     assert {row.reason for row in set_aside} == {"bad_npi", "bad_date", "unknown_npi"}
 
 
 def test_feed_quality_counts_late_lines(warehouse, odd_dir, registry, updates, follow_with_a_stop):
     job = FeedQuality(warehouse, registry)
-    follow_with_a_stop(job, job.windows, "upsert", updates)
+    follow_with_a_stop(job, job.scores, "append_unseen", updates)
     cleaned = {line["update_id"]: line for line in _update_lines(odd_dir, "clean_versions")}
     windows = defaultdict(list)
     for line in _update_lines(odd_dir, "validated_records"):
@@ -135,7 +152,7 @@ def test_feed_quality_counts_late_lines(warehouse, odd_dir, registry, updates, f
 
 def test_conflicts_span_batches(warehouse, odd_dir, updates, notices, follow_with_a_stop):
     job = DeactivationConflicts(warehouse)
-    follow_with_a_stop(job, job.alerts, "append", updates, notices)
+    follow_with_a_stop(job, job.alerts, "append_unseen", updates, notices)
     valid = specified(odd_dir, "valid_notices")
     expected = {
         (line["update_id"], notice["notified_date"], line["npi"], line["file_date"])

@@ -37,6 +37,30 @@ def practice_networks(providers: DataFrame) -> DataFrame:
     )
 
 
+def market_shares(clean: DataFrame, networks: DataFrame) -> DataFrame:
+    """For each county and specialty grouping: its networks, the largest, and their concentration.
+
+    The index is Herfindahl and Hirschman's, 10,000 times the sum of the squared shares. Of equally
+    large networks, the one with the smallest identifier is the top one.
+    """
+    market, size = ["county_fips", "taxonomy_grouping"], F.col("count")
+    return (
+        clean.dropna(subset=market)
+        .select("npi", *market)
+        .join(networks, "npi")
+        .groupBy(*market, "network_npi")
+        .count()
+        .groupBy(market)
+        .agg(
+            F.sum(size).alias("provider_count"),
+            F.count("*").alias("network_count"),
+            F.min_by("network_npi", F.struct(-size, "network_npi")).alias("top_network_npi"),
+            (F.max(size) / F.sum(size)).alias("top_share"),
+            (10_000 * F.sum(size**2) / F.sum(size) ** 2).alias("concentration_index"),
+        )
+    )
+
+
 def duplicate_individuals(providers: DataFrame) -> DataFrame:
     """People at one site with one first name whose last names are linked by single typos."""
     named = is_filled("provider_first_name") & is_filled("provider_last_name")

@@ -1,10 +1,12 @@
 """Link and merge the identifiers of one real provider, across moves and changes of name.
 
 `versions` are the standardized rows of the full file and of all update lines together.
+
+Agreement is weighed by how rare the shared values are. Both records of a pair have those values,
+so each can tell on its own whether agreeing on them would be a match, and no pairs are formed.
 """
 
-from collections.abc import Mapping
-from itertools import product
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,28 +18,47 @@ from provider_atlas.functions.identity import TABLE_LABELS, is_individual
 from provider_atlas.functions.places import has_site, phone_key, site_key
 from provider_atlas.functions.text import match_key, null_if_empty
 from provider_atlas.matching.groups import linked_providers
-from provider_atlas.matching.match_model import MatchModel, count_patterns
+from provider_atlas.matching.match_model import (
+    ATTRIBUTES,
+    PATTERNS,
+    MatchModel,
+    count_patterns,
+)
 from provider_atlas.operators.lookup import Lookup
 from provider_atlas.operators.ordering import first_per_key
 from provider_atlas.operators.partitioning import shuffle_partitions
 from provider_atlas.sources.literals import small_frame
 
 NAME_END_LETTERS = 4
-MAX_NAMES = 10
-# Sharing a site or phone with thousands says far less than sharing it with a few, so such
-# records get their own model. A stratum is an entity type, and whether the place is crowded.
-CROWD = 1_000
-STRATA = list(product(TABLE_LABELS.values(), [False, True]))
+# Each entity type is a stratum, with a model of its own.
+STRATA = list(TABLE_LABELS.values())
 # Words for the legal form, which say nothing about which organization is meant.
 LEGAL_FORMS = ["CO", "CORP", "INC", "LLC", "LLP", "LTD", "PA", "PC", "PLLC"]
 _MERGED = ["name", "address", "phone", "specialty"]
 
+_MAIN_NAME = frozenset(["name_start", "name_end", "main_name"])
+_OTHER_NAME, _PLACE, _SPECIALTY = map(frozenset, [["other_name"], ["site", "phone"], ["specialty"]])
+_FULL_NAME = _MAIN_NAME | _OTHER_NAME
+# The sets of attributes whose values are counted together, in the order of the column `holders`.
+_COUNTED = sorted(
+    {
+        pattern & part
+        for pattern in PATTERNS
+        for part in (_MAIN_NAME, _FULL_NAME, _PLACE, _SPECIALTY)
+    }
+    - {frozenset()},
+    key=sorted,
+)
+
 
 def describe(versions: DataFrame) -> DataFrame:
     """The attributes by which versions are compared, computed once.
 
     A person's main and other name are the last and first name. An organization's are the first
     word of its name and the remaining words. A typo leaves one end of the main name intact.
+
+    `holders` says how many identifiers of the `stratum` have had the same values, and `population`
+    how many identifiers the stratum has.
     """
 
     def words(column: str) -> Column:
@@ -45,40 +66,58 @@ def describe(versions: DataFrame) -> DataFrame:
 
     legal_form = rf"( ({'|'.join(LEGAL_FORMS)}))+\z"
     trade_name = F.regexp_replace(words("provider_organization_name"), legal_form, "")
-    business = F.split(trade_name, " ", 2)
-    person = F.array(words("provider_last_name"), words("provider_first_name"))
+    business = F.array_append(F.split(trade_name, " ", 2), F.when(trade_name != "", ""))
+    person = F.array(words("provider_last_name"), null_if_empty(words("provider_first_name")))
     main_name = null_if_empty(F.get("names", 0))
     described = scratch.checkpoint(
         versions.withColumn("names", F.when(is_individual(), person).otherwise(business)).select(
             "npi",
             *VERSION,
-            "entity_type_code",
+            (F.col("entity_type_code") - 1).alias("stratum"),
             "last_update_date",
             F.when(main_name.isNotNull(), F.col("entity_name")).alias("name"),
             F.when(has_site(), F.struct("provider_location_address_1", ZIP)).alias("address"),
             main_name.alias("main_name"),
             F.left(main_name, F.lit(NAME_END_LETTERS)).alias("name_start"),
             F.right(main_name, F.lit(NAME_END_LETTERS)).alias("name_end"),
-            null_if_empty(F.get("names", 1)).alias("other_name"),
+            F.get("names", 1).alias("other_name"),
             site_key().alias("site"),
             phone_key("provider_phone").alias("phone"),
             null_if_empty("primary_taxonomy_code").alias("specialty"),
         )
     )
-    return _with_stratum(described)
+    return scratch.checkpoint(_with_holders(described.distinct()))
+
 
+def _value_sql(attributes: frozenset) -> str:
+    """The values of some attributes as one text, which is null if any of them is."""
+    parts = [f"'|{name}=', {name}" for name in sorted(attributes)]
+    return f"concat(string(stratum), {', '.join(parts)})"
 
-def _with_stratum(described: DataFrame) -> DataFrame:
-    crowds = scratch.checkpoint(
-        described.select("npi", F.explode(F.array("site", "phone")).alias("place"))
-        .groupBy("place")
-        .agg(F.count_distinct("npi").alias("providers"))
-        .where(F.col("providers") > CROWD)
+
+def _holders_sql(attributes: frozenset) -> str:
+    return f"coalesce(holders[{_COUNTED.index(attributes)}], 1)"
+
+
+def _with_holders(described: DataFrame) -> DataFrame:
+    version = ["npi", F.coalesce(F.col("update_id").cast("string"), F.lit("")).alias("line")]
+    listed = F.expr(f"posexplode(array({', '.join(map(_value_sql, _COUNTED))}))")
+    values = scratch.save(
+        described.select(*version, listed).dropna().withColumn("col", F.xxhash64("col"))
+    )
+    shared = values.groupBy("col").agg(F.count_distinct("npi").alias("count")).where("count > 1")
+    counts = [F.max(F.when(F.col("pos") == at, F.col("count"))) for at in range(len(_COUNTED))]
+    holders = (
+        Lookup.of(shared, "col")
+        .attach(values, "inner")
+        .groupBy("npi", "line")
+        .agg(F.array(*counts).alias("holders"))
+    )
+    sizes = dict(described.groupBy("stratum").agg(F.count_distinct("npi")).collect())
+    population = F.get(F.lit([sizes.get(stratum, 0) for stratum in range(len(STRATA))]), "stratum")
+    return described.select("*", version[1], population.alias("population")).join(
+        holders, ["npi", "line"], "left"
     )
-    for place in ("site", "phone"):
-        described = Lookup.of(crowds.toDF(place, f"{place}_crowd"), place).attach(described)
-    crowded = F.coalesce("site_crowd", "phone_crowd").isNotNull().cast("int")
-    return described.withColumn("stratum", 2 * (F.col("entity_type_code") - 1) + crowded)
 
 
 def current_records(described: DataFrame) -> DataFrame:
@@ -89,7 +128,10 @@ def current_records(described: DataFrame) -> DataFrame:
 
 def learn(current: DataFrame) -> dict[int, MatchModel]:
     """One match model for each stratum that has a pair of records."""
-    counts = count_patterns(current, len(STRATA))
+    # A value with one holder agrees with nothing, so it need not be grouped on.
+    counted = {name: frozenset([name]) for name in ATTRIBUTES} | {"main_name": _MAIN_NAME}
+    shared = [f"if({_holders_sql(counted[name])} > 1, {name}, NULL) AS {name}" for name in counted]
+    counts = count_patterns(current.selectExpr("stratum", *shared), len(STRATA))
     return {stratum: MatchModel.fit(pairs) for stratum, pairs in enumerate(counts) if pairs.any()}
 
 
@@ -97,48 +139,86 @@ def weight_table(spark: SparkSession, models: Mapping[int, MatchModel]) -> DataF
     """What each level of agreement says for or against a match, in bits."""
     return small_frame(
         spark,
-        [(*STRATA[stratum], *weight) for stratum in models for weight in models[stratum].weights()],
-        "entity_type string, crowded_place boolean, comparison string, agreement string,"
+        [(STRATA[stratum], *weight) for stratum in models for weight in models[stratum].weights()],
+        "entity_type string, comparison string, agreement string,"
         " share_of_matches double, share_of_others double, match_weight double",
     )
 
 
-def credible_versions(described: DataFrame, current: DataFrame) -> DataFrame:
-    """The versions that are evidence of who an identifier's provider is.
+def with_misfiled(described: DataFrame, current: DataFrame, threshold: float) -> DataFrame:
+    """Add `misfiled`: whether a version seems to be a stranger's record under this identifier.
 
-    An identifier that has carried more than `MAX_NAMES` names was used as a placeholder. Its past
-    would chain strangers together, so only its current record speaks for it.
+    A version with another name is the provider's own if what it shares with the current record is
+    too rare for any of the identifier's other names to share it by chance.
     """
-    placeholders = (
-        described.dropna(subset="update_id")
-        .groupBy("npi")
-        .agg(F.count_distinct("main_name").alias("names"))
-        .where(F.col("names") > MAX_NAMES)
+    names = described.groupBy("npi").agg(
+        F.count_distinct(F.struct("main_name", "other_name")).alias("names")
+    )
+    renamed = current.join(names.where("names > 1"), "npi").select(
+        "npi", "names", F.struct(*ATTRIBUTES).alias("now")
     )
-    listed = Lookup.of(placeholders.select("npi"), "npi")
-    return listed.attach(described, "anti").unionByName(listed.attach(current, "semi", unique=True))
-
 
-def link(described: DataFrame, models: Mapping[int, MatchModel], threshold: float) -> DataFrame:
-    """Group the identifiers of which any two versions match with at least this probability."""
-    keys = [
-        F.when(F.col("stratum") == stratum, F.concat(F.lit(f"{stratum} {number}"), *_parts(rule)))
-        for stratum, model in models.items()
-        for number, rule in enumerate(model.rules(threshold))
+    def share(*levels: frozenset) -> str:
+        cases = [
+            f"WHEN {' AND '.join(f'{name} = now.{name}' for name in level)}"
+            f" THEN {_holders_sql(level)} / population"
+            for level in levels
+        ]
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
+    shares = [
+        share(*sorted((level for level in _COUNTED if level <= part), key=len, reverse=True))
+        for part in (_MAIN_NAME, _OTHER_NAME, _PLACE)
     ]
-    key = F.explode(F.array(keys).cast("array<string>"))
-    return linked_providers(described.select("npi", key.alias("key")))
+    by_chance = f"(names - 1) * {' * '.join(shares)}"
+    same_name = "main_name <=> now.main_name AND other_name <=> now.other_name"
+    misfiled = F.expr(f"names IS NOT NULL AND NOT ({same_name}) AND {by_chance} > {1 - threshold}")
+    return scratch.checkpoint(
+        Lookup.of(renamed, "npi").attach(described).withColumn("misfiled", misfiled).drop("now")
+    )
 
 
-def _parts(rule: frozenset) -> list[Column]:
-    return [part for attribute in sorted(rule) for part in (F.lit("|"), F.col(attribute))]
+def link(described: DataFrame, models: Mapping[int, MatchModel], threshold: float) -> DataFrame:
+    """Group the identifiers of which any two own versions match with at least this probability.
 
+    A version gets a key for each pattern whose expected matches outweigh by that much the
+    strangers who would share its values by chance. Relatives, and the departments of one
+    organization, differ only in their other name, so that has to agree.
+    """
 
-def merge_records(current: DataFrame, groups: DataFrame) -> DataFrame:
+    def others(attributes: frozenset) -> str:
+        """The share of the identifiers besides a pair's two that have the values."""
+        return f"({_holders_sql(attributes)} - 1.5) / population" if attributes else "1"
+
+    def by_stratum(value: Callable[[MatchModel], float]) -> str:
+        values = [value(models[each]) if each in models else 0 for each in range(len(STRATA))]
+        return f"array({', '.join(f'{each:e}' for each in values)})[stratum]"
+
+    def key(number: int, pattern: frozenset) -> str:
+        name, place, specialty = pattern & _FULL_NAME, pattern & _PLACE, pattern & _SPECIALTY
+        # Namesakes are those that were seen, and those to expect from the two names' shares.
+        unseen = f"population * {others(name - _OTHER_NAME)} * {others(_OTHER_NAME)}"
+        namesakes = f"({_holders_sql(name)} - 2 + {unseen})"
+        alike = others(specialty)
+        if place:
+            alike = f"greatest({alike}, {by_stratum(MatchModel.colleagues_alike)})"
+        matches = f"2 * {by_stratum(lambda model: model.matches[number])} / population"
+        tests = [f"{_holders_sql(part)} > 1" for part in (name, place, specialty) if part]
+        strangers = f"{namesakes} * {others(place)} * {alike}"
+        tests.append(f"{1 - threshold} * {matches} >= {threshold} * {strangers}")
+        return f"if({' AND '.join(tests)}, {_value_sql(pattern)}, NULL)"
+
+    keys = [key(*numbered) for numbered in enumerate(PATTERNS) if _OTHER_NAME <= numbered[1]]
+    keyed = f"explode(array_compact(array({', '.join(keys)}))) AS key"
+    return linked_providers(described.where("NOT misfiled").selectExpr("npi", keyed))
+
+
+def merge_records(described: DataFrame, current: DataFrame, groups: DataFrame) -> DataFrame:
     """Each identifier with the provider it belongs to and that provider's merged record.
 
     `provider_npi` is the provider's smallest identifier. Name, address, phone and specialty each
-    come from the most recently updated record that has one.
+    come from the most recently updated record that has one. `misfiled_versions` counts the
+    strangers' records under the identifier; many of them mark it as a placeholder.
     """
 
     def freshest(name: str) -> Column:
@@ -146,7 +226,9 @@ def merge_records(current: DataFrame, groups: DataFrame) -> DataFrame:
         return F.max(dated)[name].alias(name)
 
     members = scratch.checkpoint(
-        current.select("npi", "last_update_date", *_MERGED).join(groups, "npi", "left")
+        current.select("npi", "last_update_date", *_MERGED)
+        .join(groups, "npi", "left")
+        .join(described.where("misfiled").groupBy("npi").count(), "npi", "left")
     )
     linked = members.dropna(subset="group_npi")
     merged = Lookup.of(linked.groupBy("group_npi").agg(*map(freshest, _MERGED)), "group_npi")
@@ -161,5 +243,6 @@ def merge_records(current: DataFrame, groups: DataFrame) -> DataFrame:
             "address.*",
             F.col("phone").alias("provider_phone"),
             F.col("specialty").alias("primary_taxonomy_code"),
+            F.coalesce("count", F.lit(0)).alias("misfiled_versions"),
         )
     )

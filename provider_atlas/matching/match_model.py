@@ -3,6 +3,8 @@
 A pair is described by its pattern, the set of attributes on which the two records agree. The
 pairs that agree on at least a given set can be counted by grouping on it, and the pairs with each
 exact pattern follow by subtraction. So the model is fitted to all pairs without forming any.
+It says how many matches to expect with each pattern. How many agree by mere chance depends on how
+rare the shared values are, and is worked out for each record in `linkage`.
 """
 
 from dataclasses import dataclass
@@ -12,8 +14,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from provider_atlas.operators.tally import repeated_hashes
-
 # Each comparison's levels of agreement: the attributes that agree at the level, and the share of
 # true matches assumed to be at that level before any data is seen.
 COMPARISONS = {
@@ -26,14 +26,16 @@ COMPARISONS = {
     },
     "other_name": {"different": ((), 0.1), "same": (("other_name",), 0.9)},
     "place": {
-        "different": ((), 0.01),
+        "different": ((), 0.1),
         "same_site": (("site",), 0.2),
         "same_phone": (("phone",), 0.2),
-        "same": (("site", "phone"), 0.59),
+        "same": (("site", "phone"), 0.5),
     },
     "specialty": {"different": ((), 0.25), "same": (("specialty",), 0.75)},
 }
 PRIOR_PAIRS = 20
+PRIOR_MATCHES = 1
+MOVED_SHARE = COMPARISONS["place"]["different"][1]
 EM_STEPS = 200
 
 _LEVELS = [list(levels.values()) for levels in COMPARISONS.values()]
@@ -66,13 +68,11 @@ def count_patterns(records: DataFrame, strata: int) -> np.ndarray:
         rows = rows.select("*", F.posexplode(comparison)).where("col IS NOT NULL")
         rows = rows.withColumns(numbered).drop(comparison, "pos", "col")
 
-    # The lowest bits of a hash carry its cell: the stratum and the pattern.
     at_least = np.zeros((strata, len(PATTERNS)))
-    bits = at_least.size.bit_length()
-    signatures = rows.selectExpr(f"shiftleft(signature, {bits}) | cell")
     totals = (
-        repeated_hashes(signatures, records.count() * len(PATTERNS))
-        .groupBy(F.pmod("hash", F.lit(1 << bits)))
+        rows.groupBy("cell", "signature")
+        .count()
+        .groupBy("cell")
         .agg(F.expr("sum(count / 2 * (count - 1))"))
     )
     for cell, pairs in totals.collect():
@@ -89,26 +89,28 @@ def _level_shares(pairs: np.ndarray, prior_pairs: float) -> list[np.ndarray]:
     return [tally / tally.sum() for tally in tallies]
 
 
-def _expected(pairs: np.ndarray) -> np.ndarray:
+def _expected(pairs: np.ndarray, more: float = 0) -> np.ndarray:
     """How matching pairs would spread over the patterns if the comparisons were independent."""
     shares = _level_shares(pairs, PRIOR_PAIRS)
-    return pairs.sum() * np.prod([share[chosen] for share, chosen in zip(shares, _CHOICES.T)], 0)
+    spread = np.prod([share[chosen] for share, chosen in zip(shares, _CHOICES.T)], axis=0)
+    return (pairs.sum() + more) * spread
 
 
 @dataclass(frozen=True)
 class MatchModel:
-    """The number of `pairs` with each pattern, and the `probability` that one is a match."""
+    """The number of `pairs` with each pattern, and how many `matches` to expect among them."""
 
     pairs: np.ndarray
-    probability: np.ndarray
+    matches: np.ndarray
 
     @classmethod
     def fit(cls, pairs: np.ndarray) -> "MatchModel":
         """Fit by expectation maximization, starting from the pairs that agree on name and place.
 
         Among different providers, names and specialty may go together in any way, as they do in
-        a chain of clinics; only the place is taken to be independent of the names. Records that
-        share neither site nor phone are therefore namesakes and never a match.
+        a chain of clinics; only the place is taken to be independent of the names. Counts alone
+        cannot tell a move from a namesake, so the moves are taken to be `MOVED_SHARE` of the
+        matches, with names and specialties that agree as often as those of the others.
         """
         chosen = dict(zip(COMPARISONS, _CHOICES.T))
 
@@ -124,23 +126,24 @@ class MatchModel:
             place_share = alike(others, "place", "specialty") / alike(others, "specialty")
             chance = alike(others, "main_name", "other_name", "specialty") * place_share
             probability = matches / (matches + chance)
-        return cls(pairs, probability)
+        staying = _expected(pairs * probability, PRIOR_MATCHES) * near
+        moved = alike(staying, "main_name", "other_name", "specialty") * ~near
+        return cls(pairs, staying + moved * MOVED_SHARE / (1 - MOVED_SHARE))
 
     def weights(self) -> list[tuple[str, str, float, float, float]]:
         """Per comparison and level: its share of matches, of other pairs, and log2 of the ratio."""
-        of_matches = _level_shares(self.pairs * self.probability, PRIOR_PAIRS)
-        of_others = _level_shares(self.pairs * (1 - self.probability), 1)
+        of_matches = _level_shares(self.matches, PRIOR_PAIRS)
+        of_others = _level_shares((self.pairs - self.matches).clip(min=0), 1)
         return [
             (comparison, level, float(m), float(u), float(np.log2(m / u)))
             for (comparison, levels), ms, us in zip(COMPARISONS.items(), of_matches, of_others)
             for level, m, u in zip(levels, ms, us)
         ]
 
-    def rules(self, threshold: float) -> list[frozenset]:
-        """The smallest sets of attributes whose agreement makes a match at least this probable."""
-        sufficient = [
-            pattern
-            for pattern, wider in zip(PATTERNS, _IS_WITHIN)
-            if pattern and self.probability[wider].min() >= threshold
-        ]
-        return [rule for rule in sufficient if not any(other < rule for other in sufficient)]
+    def colleagues_alike(self) -> float:
+        """The share of the pairs at one site that have the same specialty."""
+        at_site, alike = (
+            self.pairs @ _IS_WITHIN[PATTERNS.index(frozenset(attributes))]
+            for attributes in (["site"], ["site", "specialty"])
+        )
+        return float((alike + 1) / (at_site + 1))

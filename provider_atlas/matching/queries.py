@@ -14,6 +14,12 @@ def practice_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.practice_networks(Registry.at(spark, data_dir).standardized())
 
 
+def network_market_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a few practice networks dominate each county's providers of each grouping."""
+    registry = Registry.at(spark, data_dir)
+    return groups.market_shares(registry.clean(), groups.practice_networks(registry.standardized()))
+
+
 def duplicate_individuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """People probably registered under several identifiers, allowing for misspelt last names."""
     return groups.duplicate_individuals(Registry.at(spark, data_dir).standardized())
@@ -41,9 +47,9 @@ def probabilistic_record_linkage(
     """Each identifier with the real provider behind it, found with learned match weights."""
     described = _described_versions(spark, data_dir)
     current = linkage.current_records(described)
-    evidence = linkage.credible_versions(described, current)
-    linked = linkage.link(evidence, linkage.learn(current), threshold)
-    return linkage.merge_records(current, linked)
+    described = linkage.with_misfiled(described, current, threshold)
+    linked = linkage.link(described, linkage.learn(current), threshold)
+    return linkage.merge_records(described, current, linked)
 
 
 def linkage_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:

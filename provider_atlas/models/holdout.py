@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import asdict, dataclass
+from typing import Protocol, Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, SparkSession
@@ -27,19 +28,28 @@ class Evaluation:
     baseline: float | None
 
 
+class Storable(Protocol):
+    """A model that is saved and loaded the way Spark's are."""
+
+    def save(self, path: str) -> None: ...
+
+    @classmethod
+    def load(cls, path: str) -> Self: ...
+
+
 class SavedModel:
-    """A folder that holds one fitted pipeline and its evaluation. Neither is ever overwritten."""
+    """A folder that holds one fitted model and its evaluation. Neither is ever overwritten."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def save(self, model: PipelineModel) -> None:
-        """Store the pipeline."""
-        model.save(self._folder.path_of("pipeline"))
+    def save(self, model: Storable) -> None:
+        """Store the model."""
+        model.save(self._folder.path_of("model"))
 
-    def load(self) -> PipelineModel:
-        """The stored pipeline, ready to score later files."""
-        return PipelineModel.load(self._folder.path_of("pipeline"))
+    def load[Model: Storable](self, kind: type[Model] = PipelineModel) -> Model:
+        """The stored model, ready to score later files."""
+        return kind.load(self._folder.path_of("model"))
 
     def report(self, evaluation: Evaluation) -> None:
         """Log the evaluation and keep it with the model."""

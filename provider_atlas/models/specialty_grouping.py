@@ -1,22 +1,20 @@
 """Suggest a provider's specialty grouping from its credentials and organization names."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from provider_atlas import scratch
-from provider_atlas.functions.identity import credential_key
+from provider_atlas.functions.identity import TABLE_LABELS, credential_key
 from provider_atlas.functions.text import match_key
 from provider_atlas.models.holdout import Evaluation, data_split
 from provider_atlas.operators.lookup import Lookup
+from provider_atlas.operators.projection import with_columns_once
 
 LABEL = "taxonomy_grouping"
-VOCABULARY_SIZE = 20_000
-MIN_PROVIDERS_PER_WORD = 8
-SMOOTHING = 0.05
+# So many imagined providers with the usual labels are added to each word's own.
+SMOOTHING = 2.0
 
 
 def with_split(providers: DataFrame) -> DataFrame:
@@ -26,42 +24,93 @@ def with_split(providers: DataFrame) -> DataFrame:
 
 
 def _words() -> Column:
-    """The entity type joined with the credential, then each word of the organization names."""
+    """The entity type, and within that type the credential and each word of the names."""
     names = F.concat_ws(" ", "provider_organization_name", "provider_other_organization_name")
-    name_words = F.array_remove(F.split(match_key(names), " "), "")
-    return F.array_prepend(name_words, F.concat_ws(":", "entity_type", credential_key()))
-
-
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes, which needs only word counts. None if there is nothing to learn from."""
-    rows, count = scratch.counted(scratch.save, examples.select(LABEL, _words().alias("words")))
-    if not count:
-        return None
-    stages = [
-        StringIndexer(inputCol=LABEL, outputCol="label"),
-        CountVectorizer(
-            inputCol="words",
-            outputCol="features",
-            binary=True,
-            vocabSize=VOCABULARY_SIZE,
-            minDF=min(MIN_PROVIDERS_PER_WORD, 1 + count // 1_000),
-        ),
-        NaiveBayes(smoothing=SMOOTHING),
-    ]
-    return Pipeline(stages=stages).fit(rows)
-
-
-def predict(model: PipelineModel | None, providers: DataFrame) -> DataFrame:
-    """Add `predicted_grouping` and its probability, `confidence`, to standardized providers."""
+    name_words = F.array_distinct(F.array_remove(F.split(match_key(names), " "), ""))
+    credential = F.concat_ws(":", F.lit("credential"), credential_key())
+    words = F.array_append(name_words, credential)
+    typed = F.transform(words, lambda word: F.concat_ws(" ", "entity_type", word))
+    return F.array_prepend(typed, F.col("entity_type"))
+
+
+@dataclass(frozen=True)
+class WordCounts:
+    """A naive Bayes model as a table: the `providers` with each `word` and label.
+
+    Every word is in it, however rare, so it is joined and never collected.
+    """
+
+    counts: DataFrame
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder."""
+        self.counts.write.parquet(path)
+
+    @classmethod
+    def load(cls, path: str) -> "WordCounts":
+        """A saved model."""
+        return cls(SparkSession.active().read.parquet(path))
+
+
+def train(examples: DataFrame) -> WordCounts | None:
+    """Count the words of each label. None if there is nothing to learn from."""
+    words = examples.select(LABEL, F.explode(_words()).alias("word"))
+    counts = words.groupBy("word", LABEL).agg(F.count("*").alias("providers"))
+    counts, size = scratch.counted(scratch.save, counts)
+    return WordCounts(counts) if size else None
+
+
+def predict(model: WordCounts | None, providers: DataFrame) -> DataFrame:
+    """Add `predicted_grouping` and its probability, `confidence`, to standardized providers.
+
+    A provider starts from the labels' shares in its entity type, and each known word multiplies
+    them by how much it shifts them. A rare word shifts them little. Ties go to the first label.
+    """
     if model is None:
         nothing = ["string(NULL) AS predicted_grouping", "double(NULL) AS confidence"]
         return providers.selectExpr("*", *nothing)
-    indexer, *scoring = model.stages
-    scored = PipelineModel(scoring).transform(providers.withColumn("words", _words()))
-    return scored.select(
+    types = list(TABLE_LABELS.values())
+    by_type = {row[:2]: row[2] for row in model.counts.where(F.col("word").isin(types)).collect()}
+    labels = sorted({label for _, label in by_type})
+
+    def shares(entity_type: str) -> Column:
+        counts = [by_type.get((entity_type, label), 0) + 1 / len(labels) for label in labels]
+        return F.lit([count / sum(counts) for count in counts])
+
+    usual = F.create_map(*(part for each in types for part in (F.lit(each), shares(each))))
+
+    def shift(label: Column, share: Column) -> Column:
+        seen = F.coalesce(F.try_element_at("seen", label), F.lit(0))
+        return F.log((seen / share + SMOOTHING) / (F.col("total") + SMOOTHING))
+
+    shifts = (
+        model.counts.where(~F.col("word").isin(types))
+        .groupBy("word")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(LABEL, "providers"))).alias("seen"),
+            F.sum("providers").alias("total"),
+        )
+        .withColumn("usual", usual[F.substring_index("word", " ", 1)])
+        .select("word", F.zip_with(F.lit(labels), "usual", shift).alias("shift"))
+    )
+    evidence = (
+        Lookup.of(shifts, "word")
+        .attach(providers.select("npi", F.explode(_words()).alias("word")), "inner")
+        .groupBy("npi")
+        .agg(F.array(*(F.sum(F.col("shift")[at]) for at in range(len(labels)))).alias("evidence"))
+    )
+    odds = F.zip_with(
+        usual[F.col("entity_type")],
+        F.coalesce("evidence", F.array_repeat(F.lit(0.0), len(labels))),
+        lambda share, shifted: share * F.exp(shifted),
+    )
+    best = F.array_max("odds")
+    total = F.aggregate("odds", F.lit(0.0), lambda so_far, own: so_far + own)
+    label = F.element_at(F.lit(labels), F.array_position("odds", best).cast("int"))
+    return with_columns_once(providers.join(evidence, "npi", "left"), {"odds": odds}).select(
         *providers.columns,
-        F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted_grouping"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+        label.alias("predicted_grouping"),
+        (best / total).alias("confidence"),
     )
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from provider_atlas import scratch
-from provider_atlas.operators.kernels import search_from_sources
-from provider_atlas.operators.lookup import Lookup
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -16,28 +14,15 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     Nodes are one step apart if `memberships` (`node`, `hub`) puts them in the same hub. Searches
     pass through the hubs, so their members are never paired. `sources` holds distinct (`node`,
     `kind`). A node from which no source of a kind can be reached has no row for it.
-
-    A graph that is small enough to broadcast is searched in memory, one task per kind. A larger
-    one is searched by joins, one pass per step.
+    All kinds are searched at once, with one pass of joins per step.
     """
     shared = memberships.groupBy("hub").agg((F.min("node") < F.max("node")).alias("shared"))
-    graph = Lookup.of(memberships.distinct().join(shared.where("shared"), "hub", "semi"), "node")
-    start = sources.selectExpr("node", "kind", "0 AS steps", "node AS source")
-    search = _search_in_tasks if graph.is_small else _search_by_joins
-    return reduce(DataFrame.unionByName, [start, *search(graph.rows, start)])
-
-
-def _search_in_tasks(graph: DataFrame, start: DataFrame) -> list[DataFrame]:
-    copy = graph.sparkSession.sparkContext.broadcast(graph.toArrow().to_pandas())
-    by_kind = start.join(graph, "node", "semi").groupBy("kind")
-    return [by_kind.applyInPandas(lambda own: search_from_sources(copy.value, own), start.schema)]
-
+    graph = scratch.save(memberships.distinct().join(shared.where("shared"), "hub", "semi"))
 
-def _search_by_joins(graph: DataFrame, start: DataFrame) -> list[DataFrame]:
     def spread(rows: DataFrame, here: str, there: str) -> DataFrame:
         return rows.join(graph, here).groupBy(there, "kind").agg(F.min("source").alias("source"))
 
-    rings = [scratch.save(start)]
+    rings = [scratch.save(sources.selectExpr("node", "kind", "0 AS steps", "node AS source"))]
     while True:
         # The neighbours of a ring lie in the ring before it, in itself, or in the next.
         seen = reduce(DataFrame.unionByName, rings[-2:])
@@ -45,5 +30,5 @@ def _search_by_joins(graph: DataFrame, start: DataFrame) -> list[DataFrame]:
         ring = beyond.join(seen, ["node", "kind"], "anti").withColumn("steps", F.lit(len(rings)))
         ring, size = scratch.counted(scratch.save, ring)
         if not size:
-            return rings[1:]
+            return reduce(DataFrame.unionByName, rings)
         rings.append(ring)

@@ -1,52 +1,17 @@
-"""The few array routines that operators run inside tasks.
+"""The array routine that connected components run inside their tasks.
 
-They are sent along with the tasks, so executors do not need this package installed.
+It is sent along with the tasks, so executors do not need this package installed.
 """
 
 import sys
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BATCHES_PER_CHUNK = 400
-
-
-def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the exact copies among a task's narrow rows, a few million at a time."""
-    for chunk in batched(batches, BATCHES_PER_CHUNK):
-        rows = pa.Table.from_batches(chunk)
-        distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
-        yield from distinct.to_batches()
-
-
-def tally_by_slice(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Count a task's hashes, a few million at a time, into one row per slice of their range."""
-    for chunk in batched(batches, BATCHES_PER_CHUNK):
-        values = np.concatenate([batch.column(0).to_numpy() for batch in chunk])
-        hashes, counts = np.unique(values, return_counts=True)
-        slices = hashes // width
-        starts = np.flatnonzero(np.diff(slices, prepend=slices[:1] - 1))
-        packed = {
-            name: [part.tobytes() for part in np.split(column, starts[1:])]
-            for name, column in [("hashes", hashes), ("counts", counts.astype("int32"))]
-        }
-        yield pa.record_batch({"slice": slices[starts], **packed})
-
-
-def merge_tallies(tallies: pa.Table) -> pa.Table:
-    """Add up the tallies of one slice, and keep the hashes that occur more than once."""
-    values = np.frombuffer(b"".join(tallies["hashes"].to_pylist()), "int64")
-    counts = np.frombuffer(b"".join(tallies["counts"].to_pylist()), "int32")
-    hashes, position = np.unique(values, return_inverse=True)
-    totals = np.bincount(position, counts).astype("int64")
-    return pa.table({"hash": hashes[totals > 1], "count": totals[totals > 1]})
-
 
 def label_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Name every node of one task's edges after the lowest-ranked node it is connected to there."""
@@ -69,24 +34,3 @@ def label_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
     yield pd.DataFrame({"node": nodes, "piece": nodes[root]})
-
-
-def search_from_sources(memberships: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
-    """Breadth-first search from all `sources` of one kind. The sources get no row themselves."""
-    member, nodes = pd.factorize(memberships.node, sort=True)
-    hub, hubs = pd.factorize(memberships.hub)
-    nobody = len(nodes)
-    nearest = np.where(nodes.isin(sources.node), np.arange(nobody), nobody)
-    steps = np.zeros(nobody, dtype="int32")
-    while True:
-        at_hub, offered = np.full(len(hubs), nobody), np.full(nobody, nobody)
-        np.minimum.at(at_hub, hub, nearest[member])
-        np.minimum.at(offered, member, at_hub[hub])
-        new = (nearest == nobody) & (offered != nobody)
-        if not new.any():
-            break
-        nearest[new], steps[new] = offered[new], steps.max() + 1
-    found = steps > 0
-    return pd.DataFrame(
-        {"node": nodes[found], "steps": steps[found], "source": nodes[nearest[found]]}
-    ).assign(kind=sources.kind.iloc[0])

@@ -1,8 +1,10 @@
 """How far the residents of a county are from each kind of care."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from provider_atlas import scratch
+from provider_atlas.functions.measures import per_10k, sum_if
 from provider_atlas.operators.distances import nearest_sources
 from provider_atlas.reports.specialty_mix import grouping_counts
 
@@ -30,3 +32,40 @@ def steps_to_specialty(
             "source AS nearest_county_fips",
         )
     )
+
+
+def catchment_access(clean: DataFrame, zip_county: DataFrame, counties: DataFrame) -> DataFrame:
+    """Each inhabited county's access to each grouping, by two-step floating catchment areas.
+
+    A county's catchment is itself and the inhabited counties that share a ZIP with it. Its
+    providers are divided among the people of its catchment, and its own people get a share from
+    every county in theirs. Providers are counted first, so only the county graph is joined.
+    """
+    inhabited = scratch.checkpoint(counties.where("population > 0"))
+    touching = zip_county.selectExpr("zip", "county AS county_fips").distinct()
+    touching = touching.join(inhabited, "county_fips", "semi")
+    catchments = scratch.checkpoint(
+        touching.join(touching.selectExpr("zip", "county_fips AS member"), "zip")
+        .select("county_fips", "member")
+        .union(inhabited.select("county_fips", "county_fips"))
+        .distinct()
+    )
+
+    def over_catchments(rows: DataFrame, *keys: str) -> GroupedData:
+        members = rows.withColumnRenamed("county_fips", "member")
+        return catchments.join(members, "member").groupBy("county_fips", *keys)
+
+    people = over_catchments(inhabited).agg(F.sum("population").alias("catchment_population"))
+    supply = scratch.checkpoint(grouping_counts(clean).join(people, "county_fips"))
+    reachable = over_catchments(supply, "taxonomy_grouping").agg(
+        sum_if(F.col("member") == F.col("county_fips"), "provider_count").alias("provider_count"),
+        F.sum("provider_count").alias("reachable_providers"),
+        F.sum(per_10k("provider_count", "catchment_population")).alias("access_per_10k"),
+    )
+    groupings = supply.agg(F.collect_set("taxonomy_grouping")).scalar()
+    return (
+        people.withColumn("taxonomy_grouping", F.explode(groupings))
+        .join(reachable, ["county_fips", "taxonomy_grouping"], "left")
+        .fillna(0)
+        .select(*reachable.columns[:-1], "catchment_population", "access_per_10k")
+    )

@@ -87,6 +87,12 @@ def steps_to_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.steps_to_specialty(registry.clean(), registry.zip_county, registry.county_names)
 
 
+def catchment_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's access to each grouping when it shares providers with its neighbours."""
+    registry = Registry.at(spark, data_dir)
+    return access.catchment_access(registry.clean(), registry.zip_county, registry.counties)
+
+
 def practice_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Providers grouped into sites by street address and ZIP."""
     return sites.practice_sites(Registry.at(spark, data_dir).scored())

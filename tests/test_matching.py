@@ -29,6 +29,27 @@ def test_practice_networks(spark, odd_dir):
     assert_rows(QUERIES["practice_networks"](spark, odd_dir), expected)
 
 
+def test_market_shares_follow_links_through_other_markets(spark, tmp_path):
+    records = [
+        provider(1, street="A", phone="2025550101"),
+        provider(2, street="B", phone="2025550101", code1="T2"),
+        provider(3, street="B"),
+        *(provider(number, street="C") for number in (4, 5)),
+        provider(6, street=None),
+        provider(7, postal=None),
+        provider(8, code1=None),
+    ]
+    lookups = samples.LOOKUPS | {"zip_county": samples.LOOKUPS["zip_county"] * 2}
+    data_dir = samples.write_tables(tmp_path, providers=records, **lookups)
+    assert_rows(
+        QUERIES["network_market_shares"](spark, data_dir),
+        [
+            ("25025", "Medicine", 5, 3, npi(1), 0.4, 3_600.0),
+            ("25025", "Dental", 1, 1, npi(1), 1.0, 10_000.0),
+        ],
+    )
+
+
 def test_duplicate_individuals(spark, odd_dir):
     people = [
         {
@@ -97,6 +118,21 @@ def test_linkage_finds_planted_duplicates_but_no_colleagues_chains_or_crowds(spa
         provider(8_000 + number, first=rng.choice(first_names), last=word(), **place(500))
         for number in range(1_200)
     ]
+    # Copies that list a switchboard, which 1,000 or 1,001 identifiers hold in all.
+    for start, phone, holders in [(100, "3035550100", 1_000), (120, "3035550200", 1_001)]:
+        copied = range(start, start + 20)
+        records += [provider(5_000 + at, **people[at] | {"phone": phone}) for at in copied]
+        records += [
+            provider(200 * start + number, first=word(), last=word(), street=None, phone=phone)
+            for number in range(holders - len(copied))
+        ]
+    # People with a rare name who have moved, and strangers with a common one.
+    for number in range(20):
+        rare = {"first": word(), "last": word(), "code1": "T3"}
+        pair = 2 * number, 2 * number + 1
+        records += [provider(30_000 + at, **rare, **place(600 + at)) for at in pair]
+        common = rare | {"first": "JO", "last": "SMITH"}
+        records.append(provider(31_000 + number, **common, **place(700 + number)))
     remarried = people[0] | {"last": "NEWNAME", "last_update_date": samples.week(0)} | place(999)
     misfiled = [update(line, 0, 899, **people[line]) for line in range(880, 900)]
     lines = [update(1, 0, 0, **remarried), *misfiled]
@@ -107,11 +143,16 @@ def test_linkage_finds_planted_duplicates_but_no_colleagues_chains_or_crowds(spa
     assert len(linked) == len(records)
     found = {(row.provider_npi, row.npi) for row in linked.values() if row.npi != row.provider_npi}
     planted = {(npi(number), npi(5_000 + number)) for number in range(80)}
-    assert len(found & planted) >= 76 and len(found - planted) <= 2
+    behind_switchboards = {(npi(number), npi(5_000 + number)) for number in range(100, 140)}
+    moved = {(npi(30_000 + number), npi(30_001 + number)) for number in range(0, 40, 2)}
+    assert behind_switchboards <= found and moved <= found
+    assert len(found & planted) >= 76 and len(found - planted - behind_switchboards - moved) <= 2
+    assert [number for number, row in linked.items() if row.misfiled_versions] == [npi(899)]
     merged = linked[npi(5_000)]
     assert merged.entity_name.endswith("NEWNAME")
     assert (merged.record_count, merged.provider_location_address_1) == (2, "999 MAIN ST")
 
-    weights = QUERIES["linkage_match_weights"](spark, data_dir)
-    for row in weights.where("entity_type = 'Individual' AND NOT crowded_place").collect():
+    without_crowds = samples.write_tables(tmp_path / "quiet", providers=records[: 900 + 80 + 90])
+    weights = QUERIES["linkage_match_weights"](spark, without_crowds)
+    for row in weights.where("entity_type = 'Individual'").collect():
         assert (row.match_weight < 0) == (row.agreement == "different")

@@ -47,10 +47,24 @@ def test_specialty_suggestions_beat_the_credential_rule(spark, medium_dir, small
     reported = saved.evaluation()
     assert (reported.model, reported.baseline) == pytest.approx((accuracy, baseline))
     later_file = Registry.at(spark, small_dir).standardized()
-    scored = specialty_grouping.predict(saved.load(), later_file)
+    scored = specialty_grouping.predict(saved.load(specialty_grouping.WordCounts), later_file)
     assert scored.where("predicted_grouping IS NULL").isEmpty()
 
 
+def test_a_single_word_counts_and_an_unseen_credential_falls_back_on_the_type(spark):
+    def standardized(records):
+        registry = samples.registry(spark, providers=records)
+        return registry.specialty_lookup.attach(registry.standardized())
+
+    people = [provider(number, credential="DDS", code1="T2") for number in range(3)]
+    clinics = [provider(number, type="2", org="ELM CLINIC") for number in range(10, 15)]
+    known = [*people, *clinics, provider(20, type="2", org="MOLAR MAGIC", code1="T2")]
+    new = [provider(1, credential="UNSEEN"), provider(2, type="2", org="MAGIC MOLAR TWO")]
+    model = specialty_grouping.train(standardized(known))
+    predicted = specialty_grouping.predict(model, standardized(new))
+    assert [row.predicted_grouping for row in predicted.collect()] == ["Dental", "Dental"]
+
+
 def _area_under_roc(scores, labels):
     positives, negatives = labels.sum(), (~labels).sum()
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / negatives

@@ -16,7 +16,6 @@ from provider_atlas.operators.components import connected_components
 from provider_atlas.operators.distances import nearest_sources
 from provider_atlas.operators.lookup import Lookup
 from provider_atlas.operators.similarity import similar_pairs, with_edit_keys
-from provider_atlas.operators.tally import repeated_hashes
 from provider_atlas.sources.literals import small_frame
 from tests import brute_force
 from tests.support import assert_rows, plan_of
@@ -26,7 +25,9 @@ pytestmark = pytest.mark.usefixtures("several_partitions")
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_a_large_lookup_joins_like_a_plain_join(spark, monkeypatch, how):
+@pytest.mark.parametrize("hot_bytes", [1_000, 0], ids=["hot rows broadcast", "hot rows salted"])
+def test_a_large_lookup_joins_like_a_plain_join(spark, monkeypatch, how, hot_bytes):
+    monkeypatch.setattr(lookup, "HOT_ROWS_BYTES", hot_bytes)
     monkeypatch.setattr(lookup, "HOT_KEYS", 8)
     keys = ["hot"] * 40 + [None] * 20 + ["unlisted"] * 10 + ["a", "a", "a", "b", "c"]
     facts = small_frame(spark, enumerate(keys), "id int, key string")
@@ -92,13 +93,6 @@ def test_only_an_input_of_few_row_groups_is_spread(spark, tmp_path, monkeypatch)
     assert partitioning.spread(several, "id") is several
 
 
-def test_repeated_hashes_are_counted_exactly(spark):
-    extremes = small_frame(spark, [(-(2**63),), (2**63 - 1,), (0,)] * 2, "hash bigint")
-    hashes = spark.range(9_000).selectExpr("xxhash64(if(id % 3 = 0, 0, id % 7000))").union(extremes)
-    expected = hashes.toDF("hash").groupBy("hash").count().where("count > 1").collect()
-    assert_rows(repeated_hashes(hashes, at_most=10_000_000), expected)
-
-
 def test_chains_end_merge_and_loop(spark):
     links = {node: node + 1 for node in range(40)}
     links |= {node: 20 for node in range(100, 130)}
@@ -126,9 +120,7 @@ def test_a_task_labels_exactly_the_connected_nodes_alike(edges):
     assert sorted(groups) == brute_force.components(edges)
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"], ids=["in tasks", "by joins"])
-def test_nearest_sources(spark, setting, broadcast_limit):
-    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+def test_nearest_sources(spark):
     rng = random.Random(4)
     memberships = [(f"n{rng.randrange(30)}", f"h{rng.randrange(22)}") for _ in range(50)]
     sources = {(f"n{rng.randrange(34)}", rng.choice("xy")) for _ in range(9)}

@@ -72,7 +72,9 @@ def fit_forest(
         while pending:
             node, rows, level, bounds = pending.pop()
             own = residual[rows], curvature[rows]
-            split = level < depth and _best_split(bins[np.ix_(tried, rows)], signs[tried], *own, bounds)
+            split = None
+            if level < depth:
+                split = _best_split(bins[np.ix_(tried, rows)], signs[tried], *own, bounds)
             if not split:
                 value = learning_rate * _step(own[0].sum(), own[1].sum(), bounds)[0]
                 nodes[node] = (0, np.inf, node, value)

@@ -75,7 +75,9 @@ def find_contamination(
     )
     index, (windows, widths) = scratch.measured(
         stage,
-        _windows(templates, window).distinct().withColumnsRenamed({"at": "item_at", "values": "asked"}),
+        _windows(templates, window)
+        .distinct()
+        .withColumnsRenamed({"at": "item_at", "values": "asked"}),
         F.count("*"),
         F.bit_or(F.expr("shiftleft(1L, width)")),
     )

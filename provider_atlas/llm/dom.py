@@ -30,7 +30,7 @@ ROLES = {
     "invisible": ("template svg select button object canvas audio video", ""),
 }
 BIT = {role: 1 << place for place, role in enumerate(ROLES)}
-FURNITURE = sum(BIT[role] for role in "menu footer sidebar notice advert teaser form comment".split())
+FURNITURE = sum(map(BIT.get, "menu footer sidebar notice advert teaser form comment".split()))
 
 _TAG_ROLES = dict.fromkeys("div section center address details summary hgroup".split(), 0) | {
     tag: BIT[role] for role, (tags, _) in ROLES.items() for tag in tags.split()
@@ -40,7 +40,7 @@ _WORD_ROLES = {word: BIT[role] for role, (_, words) in ROLES.items() for word in
 _BREAKS = {"br", "hr", "html", "head", "body"}
 _VOID = set("area base col embed img input link meta param source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_ENDS = {tag: kin for kin in [{"li"}, {"dt", "dd"}, {"td", "th"}] for tag in kin}
 _ENDS["tr"] = {"tr", "td", "th"}
 
 _MARKUP = re.compile(
@@ -138,7 +138,8 @@ class _Builder:
         node, parent = len(self.rows), self._open[-1][1]
         page, _, _, depth, parent_roles, above, *_ = self.rows[parent]
         inline = [min(self._link_chars, len(text)), self._inline_tags]
-        self.rows.append([page, parent, node + 1, depth + 1, roles, above | parent_roles, 0, *inline])
+        above |= parent_roles
+        self.rows.append([page, parent, node + 1, depth + 1, roles, above, 0, *inline])
         self.texts.append(text)
         return node
 
@@ -217,7 +218,8 @@ def features(nodes: Nodes) -> np.ndarray:
     has_title = nodes.below & BIT["title"] > 0
     in_furniture = within(nodes, (nodes.roles & FURNITURE > 0) & ~has_title)
     # The likeliest holders of the article: most text in direct children, or nearest above a title.
-    direct = np.bincount(parent, (chars - linked) * (is_child & (blocks == 1) & ~in_furniture), len(index))
+    is_lone_block = is_child & (blocks == 1) & ~in_furniture
+    direct = np.bincount(parent, (chars - linked) * is_lone_block, len(index))
     most_direct = np.maximum.reduceat(direct, np.flatnonzero(~is_child))[nodes.page]
     titled = has_title & (blocks > 1)
     titled &= np.bincount(parent, titled & is_child, len(index)) == 0

@@ -1,4 +1,4 @@
-"""Extract the main text of web pages: boosted trees judge the nodes, and decoding reconciles them."""
+"""Extract the main text of web pages: boosted trees judge nodes, and decoding reconciles them."""
 
 from collections.abc import Sequence
 from functools import cache
@@ -19,7 +19,9 @@ def fit_extractor(examples: Sequence[tuple[str, str]], max_pages: int = 2_000) -
     pages, main_texts = zip(*examples[:max_pages])
     nodes = dom.parse(pages)
     padded = [f" {text} " for text in main_texts]
-    is_main = [bool(text) and f" {text} " in padded[page] for text, page in zip(nodes.text, nodes.page)]
+    is_main = [
+        bool(text) and f" {text} " in padded[page] for text, page in zip(nodes.text, nodes.page)
+    ]
     holds_main = dom.subtree_sums(nodes, is_main) > 0
     return fit_forest(
         dom.features(nodes), holds_main, trees=50, depth=5, learning_rate=0.3, feature_share=0.4

@@ -23,7 +23,9 @@ FAMILIES = [UNKNOWN, *sorted(license_notices.NAMES | license_notices.SENTENCES)]
 # A paragraph ends at a blank line, or with a line that ends a sentence.
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)|[ \t\r]*\n)"
 # Words that notices use or leave out freely.
-FILLERS = "a an and are as at be by for from in is it of on or terms that the this to was with".split()
+FILLERS = """
+    a an and are as at be by for from in is it of on or terms that the this to was with
+""".split()
 
 _TEMPERATURES = [0.4, 0.5, 0.6, 0.8, 1.0, 1.25, 1.6, 2.0]
 _UNKNOWN_SHIFTS = [-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0]
@@ -58,7 +60,8 @@ def find_notices(
     known = ", ".join(f"'{gram}'" for gram in vocabulary)
     paragraphs = stage(
         one_row_per_id(docs.select("doc_id", "text"))
-        .select("doc_id", F.posexplode(F.split(text_of(), PARAGRAPH_BREAK)).alias("paragraph", "text"))
+        .select("doc_id", F.posexplode(F.split(text_of(), PARAGRAPH_BREAK)))
+        .toDF("doc_id", "paragraph", "text")
         .withColumn("grams", _ngrams(F.col("text")))
         .withColumn("grams", F.expr(f"array_distinct(filter(grams, gram -> gram IN ({known})))"))
         .select("doc_id", "paragraph", F.explode(F.array("grams")).alias("grams"))

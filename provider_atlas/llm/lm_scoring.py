@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from provider_atlas import scratch
 from provider_atlas.llm import arrays
 from provider_atlas.llm.frames import one_row_per_id, stage, text_of
-from provider_atlas.operators.lookup import Lookup
 from provider_atlas.operators.partitioning import shuffle_partitions
 
 PUNCTUATION = ".,;:()'\""

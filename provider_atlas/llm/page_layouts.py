@@ -40,8 +40,11 @@ class _Page:
         article = self._article() if self._maybe(0.97) else ""
         if self._maybe(0.08):
             return article, " ".join(self._main)
-        column = self._some("advert", share=0.3) + article + self._some("teaser", "comments", "form")
-        columns = [self._wrap("column", column) if self._maybe(0.5) else column, self._some("sidebar")]
+        column = self._some("advert", share=0.3) + article
+        column += self._some("teaser", "comments", "form")
+        if self._maybe(0.5):
+            column = self._wrap("column", column)
+        columns = [column, self._some("sidebar")]
         self._chance.shuffle(columns)
         if self._maybe(0.1):
             columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
@@ -107,7 +110,8 @@ class _Page:
             case 0:
                 return f"<p>{self._kept(1, longest)}</p>"
             case 1:
-                return f"<p>{self._kept(1, 30)} <a>{self._kept(1, 8)}</a> <b>{self._kept(1, 9)}</b></p>"
+                plain, linked, bold = self._kept(1, 30), self._kept(1, 8), self._kept(1, 9)
+                return f"<p>{plain} <a>{linked}</a> <b>{bold}</b></p>"
             case 2:
                 return f"<h2>{self._kept(1, 7)}</h2>"
             case 3:
@@ -124,7 +128,8 @@ class _Page:
     def _article(self) -> str:
         title = ""
         if self._maybe(0.85):
-            shape = self._chance.choice(4 * ["<h1>{}</h1>"] + ["<h2>{}</h2>", "<header><h1>{}</h1></header>"])
+            shapes = 4 * ["<h1>{}</h1>"] + ["<h2>{}</h2>", "<header><h1>{}</h1></header>"]
+            shape = self._chance.choice(shapes)
             title = shape.format(self._kept(2, 12))
         longest = self._chance.choice([8, 40, 90, 200])
         body = ""

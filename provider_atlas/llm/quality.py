@@ -56,7 +56,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
     verdicts = (
         labels.dropna(subset=["doc_id", "quality"])
         .groupBy("doc_id")
-        .agg((F.min("quality") > 0).alias("good"), (F.count_if(F.col("toxic") > 0) > 0).alias("toxic"))
+        .agg(F.expr("min(quality) > 0 AS good"), F.expr("count_if(toxic > 0) > 0 AS toxic"))
     )
     sample = stage(
         one_row_per_id(docs.select("doc_id", "text"))
@@ -99,7 +99,8 @@ def verdict(model: QualityModel, column: str = "text") -> Column:
         failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
         quality = 1 / (1 + np.exp(-forest.log_odds(_matrix(measured))))
         outcome = {"base_failed": failed, "kept": ~failed & (quality >= 0.5), "quality": quality}
-        return pa.record_batch({name: measured[name] for name in COUNTS} | outcome).to_struct_array()
+        columns = {name: measured[name] for name in COUNTS} | outcome
+        return pa.record_batch(columns).to_struct_array()
 
     return judge(text_of(column))
 
@@ -166,7 +167,7 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owners = lists.value_parent_indices().filter(has_word).to_numpy()
     codes = lists.flatten().filter(has_word).dictionary_encode().indices.to_numpy()
     again = pd.Index(owners * len(codes) + codes).duplicated()
-    return np.bincount(owners, minlength=len(texts)), np.bincount(owners[again], minlength=len(texts))
+    return tuple(np.bincount(lines, minlength=len(texts)) for lines in (owners, owners[again]))
 
 
 def _in_repeated_windows(entries: np.ndarray) -> np.ndarray:

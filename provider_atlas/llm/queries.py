@@ -46,7 +46,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, word for word or with other values, and which."""
+    """The benchmark items that each document holds, word for word or with other values."""
     docs = read_table(spark, data_dir, "documents")
     leaks = (
         decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark"))

@@ -72,13 +72,14 @@ def write_archives(
         schema=to_arrow_schema(T.StructType.fromDDL(_RUNS)),
         records_per_archive=records_per_archive,
     )
-    marked = Lookup.of(_revisits(captures, min_revisit_bytes), "page_id").attach(captures, unique=True)
+    revisits = Lookup.of(_revisits(captures, min_revisit_bytes), "page_id")
+    marked = revisits.attach(captures, unique=True)
     runs, count = scratch.counted(stage, marked.mapInArrow(write, _RUNS))
     capture_index.merge_runs(runs, count, captures_per_task).write.parquet(target.path_of("index"))
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Each capture's place in the archives, its `position` in the index and its `capture_number`."""
+    """Each capture's place in the archives, its `position` in the index and `capture_number`."""
     merged = spark.read.schema(capture_index.MERGED).parquet(Folder(spark, folder).path_of("index"))
     return capture_index.number_globally(merged)
 

@@ -28,7 +28,8 @@ class Capture(NamedTuple):
     @property
     def record_id(self) -> str:
         """An id that any task can work out, so that a revisit can name a record in another file."""
-        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{self.page_id} {self.timestamp} {self.url}').urn}>"
+        name = f"{self.page_id} {self.timestamp} {self.url}"
+        return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 
 
 def payload_digest(payload: bytes) -> str:

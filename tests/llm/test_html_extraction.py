@@ -20,16 +20,17 @@ LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}"
     f"</article><section class=comments><h2>Comments</h2><article><p>{OTHER}</article></section>"
     f"</main><aside><p>{OTHER}</aside><footer>&copy; Site",
-    "class names": f"<div id=cookieBanner>{prose(6, 25)}</div><div class='site-nav'><ul>{LINKS}</ul>"
-    f"</div><div class=wrapper><div class='post-body'>{STORY}<div class='ad-slot'>{prose(7, 20)}"
-    f"</div></div><div class=sidebar_right><p>{OTHER}</p></div></div><div id=footer>Contact</div>",
+    "class names": f"<div id=cookieBanner>{prose(6, 25)}</div><div class='site-nav'><ul>{LINKS}"
+    f"</ul></div><div class=wrapper><div class='post-body'>{STORY}<div class='ad-slot'>"
+    f"{prose(7, 20)}</div></div><div class=sidebar_right><p>{OTHER}</p></div></div>"
+    "<div id=footer>Contact</div>",
     "no hints": f"<div class=x1><ul>{LINKS}</ul></div><div class=x2><div class=x3>{STORY}</div>"
-    f"<div class=x4><h3>More</h3><ul>{LINKS}</ul></div></div><div class=x5>&copy; <a>Site</a></div>",
+    f"<div class=x4><h3>More</h3><ul>{LINKS}</ul></div></div><div class=x5>&copy; <a>Site</a>",
     "table": f"<TABLE><TR><TD><UL>{LINKS}</UL><TD>{STORY}<TR><TD><A>Home</A> | <A>Top</A></TABLE>",
-    "form around all": f"<form><nav><ul>{LINKS}</ul></nav><div class='layout with-sidebar'><article>"
-    f"{STORY}</article><div class=newsletter><p>{prose(8, 15)}<input></div></div></form>",
-    "hidden parts": f"<title>{OTHER}</title><article>{STORY}<script>let a = '</p><p>{OTHER}'</script>"
-    f"<p hidden>{OTHER}</p><div style='display: none'><p>{OTHER}</div><!-- <p>{OTHER} --></article>",
+    "form around all": f"<form><nav><ul>{LINKS}</ul></nav><div class='layout with-sidebar'>"
+    f"<article>{STORY}</article><div class=newsletter><p>{prose(8, 15)}<input></div></div></form>",
+    "hidden parts": f"<title>{OTHER}</title><article>{STORY}<script>a = '</p><p>{OTHER}'</script>"
+    f"<p hidden>{OTHER}</p><div style='display: none'><p>{OTHER}</div><!-- <p>{OTHER} -->",
 }
 
 

@@ -17,7 +17,8 @@ def test_the_banding_reaches_its_recall():
     values = np.random.default_rng(1).integers(0, 2**63, (4_000, 100), dtype="uint64")
     for shared, tolerance in [(80, 0.005), (40, 0.02)]:
         size = (100 + shared) // 2
-        sides = [minhash.band_hashes(list(own), banding) for own in (values[:, :size], values[:, -size:])]
+        sets = values[:, :size], values[:, -size:]
+        sides = [minhash.band_hashes(list(own), banding) for own in sets]
         found = (sides[0] == sides[1]).any(axis=1).mean()
         assert found == pytest.approx(banding.recall(shared / 100), abs=tolerance)
     with pytest.raises(ValueError, match="cannot reach"):

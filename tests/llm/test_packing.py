@@ -31,7 +31,8 @@ def _fewest_bins_of_two(lengths, capacity):
     if not lengths:
         return 0
     first, rest = lengths[0], lengths[1:]
-    paired = [rest[:at] + rest[at + 1 :] for at, other in enumerate(rest) if first + other <= capacity]
+    fitting = [at for at, other in enumerate(rest) if first + other <= capacity]
+    paired = [rest[:at] + rest[at + 1 :] for at in fitting]
     return 1 + min(_fewest_bins_of_two(left, capacity) for left in [rest, *paired])
 
 

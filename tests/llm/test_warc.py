@@ -61,7 +61,7 @@ def test_pages_come_back_whole_and_in_capture_order(spark, tmp_path):
 
 
 def test_small_payloads_are_stored_again_and_damage_is_noticed(spark, tmp_path):
-    pages = [(at, "http://a.example", html, None) for at, html in enumerate(["ab", "ab", "abc", "abc"])]
+    pages = [(at, None, html, None) for at, html in enumerate(["ab", "ab", "abc", "abc"])]
     warc.write_archives(small_frame(spark, pages, PAGES), str(tmp_path), min_revisit_bytes=3)
     archives = list(tmp_path.rglob("*.warc.gz"))
     (tmp_path / "archives" / "left-by-a-lost-executor.warc.gz").write_bytes(b"half")

@@ -216,13 +216,21 @@ def features(nodes: Nodes) -> np.ndarray:
     previous_chars[nodes.end[has_next]] = chars[has_next]
 
     has_title = nodes.below & BIT["title"] > 0
-    in_furniture = within(nodes, (nodes.roles & FURNITURE > 0) & ~has_title)
+    # A form, or a class like "with-sidebar", may wrap the whole page and then says nothing.
+    may_wrap = nodes.roles & (BIT["form"] | BIT["sidebar"]) > 0
+    is_wrapper = (has_title & (page_share > 0.5)) | (may_wrap & (chars == chars[root]))
+    in_furniture = within(nodes, (nodes.roles & FURNITURE > 0) & ~is_wrapper)
     # The likeliest holders of the article: most text in direct children, or nearest above a title.
     is_lone_block = is_child & (blocks == 1) & ~in_furniture
     direct = np.bincount(parent, (chars - linked) * is_lone_block, len(index))
     most_direct = np.maximum.reduceat(direct, np.flatnonzero(~is_child))[nodes.page]
     titled = has_title & (blocks > 1)
     titled &= np.bincount(parent, titled & is_child, len(index)) == 0
+    titled_share = np.maximum.reduceat(page_share * titled, np.flatnonzero(~is_child))[nodes.page]
+    # Comments and side boxes open with a short line, an author or a caption, and have no title.
+    first_leaf = np.minimum.accumulate(np.where(own_chars > 0, index, index[-1])[::-1])[::-1]
+    opening = own_chars[first_leaf]
+    is_box = (opening < 20) & (blocks > 1) & ~has_title & (nodes.roles == 0) & is_child
 
     landmarks = [BIT["title"], BIT["article"], BIT["content"]]
     grandparent = parent[parent]
@@ -233,7 +241,7 @@ def features(nodes: Nodes) -> np.ndarray:
         sentences / np.maximum(blocks, 1),
         *(
             measure[kin]
-            for measure in (link_share, page_share, block_length)
+            for measure in (link_share, page_share, block_length, opening)
             for kin in (index, parent, grandparent)
         ),
         nodes.depth,
@@ -252,8 +260,9 @@ def features(nodes: Nodes) -> np.ndarray:
         within(nodes, (nodes.below & BIT["form"] > 0) & (blocks < 6) & ~has_title),
         *(
             within(nodes, holder) & ~in_furniture
-            for holder in (direct == most_direct, titled, titled & (page_share > 0.2))
+            for holder in (direct == most_direct, titled & (page_share == titled_share), is_box)
         ),
+        titled_share,
     ]
     return np.array(columns, dtype="float32").T
 

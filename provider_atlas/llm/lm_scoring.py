@@ -76,9 +76,9 @@ def cross_entropy_difference(
 
     The background model counts all of `docs`, and the target model those whose `doc_id` is in
     `target_ids`. A document's own word and pair counts are left out when it is scored, so neither
-    model gains by having seen it. Returns `doc_id`, `n_tokens`, `target_loss` and `background_loss`
-    in bits per token, and their difference. Each of the `passes` handles a share of the words and
-    releases its shuffle before the next.
+    model gains by having seen it. Its copies do count, so remove those first. Returns `doc_id`,
+    `n_tokens`, `target_loss` and `background_loss` in bits per token, and their difference. Each of
+    the `passes` handles a share of the words and releases its shuffle before the next.
 
     Words are split at white space and lose outer `PUNCTUATION`, but not their case. A null or empty
     text is the boundary alone. With no target documents the target model is uniform. Rows without

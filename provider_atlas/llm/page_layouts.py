@@ -35,9 +35,12 @@ class _Page:
     def __init__(self, chance: random.Random):
         self._chance, self._main = chance, []
         self._unmarked_share = chance.choice([0, 0, 0, 0.3, 1])
+        self._sentence_share = chance.choice([0.1, 0.8, 0.8, 1])
+        self._paragraph = chance.choice(6 * ["<p>{}</p>"] + ["<div>{}</div>", "{}<br><br>"])
+        self._paragraph_weight = chance.choice([10, 20, 1_000])
 
     def compose(self) -> tuple[str, str]:
-        article = self._article() if self._maybe(0.97) else ""
+        article = self._article() if self._maybe(0.94) else self._wrap("article", "")
         if self._maybe(0.08):
             return article, " ".join(self._main)
         column = self._some("advert", share=0.3) + article
@@ -60,7 +63,7 @@ class _Page:
 
     def _words(self, least: int, most: int) -> str:
         count = self._chance.randint(least, most)
-        ending = "." if count > 3 and self._maybe(0.8) else ""
+        ending = "." if count > 3 and self._maybe(self._sentence_share) else ""
         return f"{self._chance.getrandbits(20):x}" + " lorem" * (count - 1) + ending
 
     def _wrap(self, part: str, inner: str) -> str:
@@ -95,8 +98,9 @@ class _Page:
             case "form":
                 return f"{heading}{self._prose(25)}<label>name</label><input><button>go</button>"
             case "comments":
+                author = self._chance.choice(["<b>{}</b> ", "<div><a>{}</a></div>", "<h4>{}</h4>"])
                 return heading + "".join(
-                    self._wrap("comment", f"<b>{self._words(1, 3)}</b> {self._prose(120)}")
+                    self._wrap("comment", author.format(self._words(1, 3)) + self._prose(100))
                     for _ in range(self._chance.randint(1, 6))
                 )
         return self._prose(50)
@@ -106,9 +110,9 @@ class _Page:
         return self._main[-1]
 
     def _block(self, longest: int) -> str:
-        match self._chance.choices(range(8), [20, 3, 2, 1, 1, 1, 1, 1])[0]:
+        match self._chance.choices(range(8), [self._paragraph_weight, 3, 2, 1, 1, 1, 1, 1])[0]:
             case 0:
-                return f"<p>{self._kept(1, longest)}</p>"
+                return self._paragraph.format(self._kept(1, 4 if self._maybe(0.15) else longest))
             case 1:
                 plain, linked, bold = self._kept(1, 30), self._kept(1, 8), self._kept(1, 9)
                 return f"<p>{plain} <a>{linked}</a> <b>{bold}</b></p>"

@@ -14,7 +14,8 @@ from provider_atlas.operators.lookup import Lookup
 
 MAX_BROADCAST_WINDOWS = 4_000_000
 
-WORD, NUMBER, NAME, UNIT = range(4)
+# The placeholders. Any other token stands in a template as the hash of its lower case.
+SLOTS = NUMBER, NAME, UNIT = [1, 2, 3]
 TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,:/][0-9]+){0,6}|[%$€£¥°]"
 
 # Numbers that are written as words.
@@ -75,7 +76,7 @@ def find_contamination(
     )
     index, (windows, widths) = scratch.measured(
         stage,
-        _windows(templates, window)
+        _with_key(_windows(templates))
         .distinct()
         .withColumnsRenamed({"at": "item_at", "values": "asked"}),
         F.count("*"),
@@ -84,11 +85,10 @@ def find_contamination(
     widths = [width for width in range(window + 1) if (widths or 0) >> width & 1] or [window]
 
     texts = one_row_per_id(docs.select("doc_id", "text")).withColumn("text", text_of())
-    probes = _windows(
-        _tokenized(texts, "doc_id").withColumn("width", F.explode(F.lit(widths))), window
-    ).select("doc_id", "at", "key", "values")
+    probes = _windows(_tokenized(texts, "doc_id").withColumn("width", F.explode(F.lit(widths))))
     if windows <= MAX_BROADCAST_WINDOWS:
-        probes = stage(probes.join(F.broadcast(index.select("key")), "key", "semi"))
+        probes = stage(probes.join(F.broadcast(index.select("hash")), "hash", "semi"))
+    probes = _with_key(probes).select("doc_id", "at", "key", "values")
     matches = Lookup.of(index, "key").attach(probes, "inner")
     return _consistent_coverage(matches, min_consistency).where(
         f"matched_tokens >= least({min_tokens}, {min_share} * item_tokens)"
@@ -96,23 +96,22 @@ def find_contamination(
 
 
 def _tokenized(rows: DataFrame, *keep: str) -> DataFrame:
-    """The `kinds` of the tokens of each `text`, and their `values`: hashes of the lower case."""
+    """The tokens of each `text` as their lower-case `values`, and as a `template`."""
 
-    def kind(token: Column, lower: Column) -> Column:
+    def canonical(token: Column, lower: Column) -> Column:
         is_name = (token != lower) & ~lower.isin(SENTENCE_OPENERS) & (token != F.upper(token))
         return (
             F.when(lower.between("0", ":") | lower.isin(NUMBER_WORDS), NUMBER)
             .when(lower.isin(UNITS), UNIT)
             .when(is_name, NAME)
-            .otherwise(WORD)
+            .otherwise(F.xxhash64(lower))
         )
 
     def describe(tokens: Column) -> Column:
         return let(
             F.transform(tokens, lambda token: F.lower(token)),
-            lambda lowers: F.struct(
-                F.zip_with(tokens, lowers, kind).alias("kinds"),
-                F.transform(lowers, lambda lower: F.xxhash64(lower)).alias("values"),
+            lambda values: F.struct(
+                values.alias("values"), F.zip_with(tokens, values, canonical).alias("template")
             ),
         )
 
@@ -120,23 +119,22 @@ def _tokenized(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.select(*keep, F.inline(F.transform(F.array(tokens), describe)))
 
 
-def _windows(templates: DataFrame, window: int) -> DataFrame:
-    """One row for each `width` tokens in a row: where they are `at`, their `key`, and themselves.
+def _windows(texts: DataFrame) -> DataFrame:
+    """One row for each `width` tokens in a row: where they are `at`, and their template's `hash`.
 
-    A window that is mostly slots would match any table or list. Its key holds the slots' values.
+    This runs once per token of the corpus, and has to stay small enough for the JVM to compile it.
     """
-    offsets = range(window)
-    kinds, values = (
-        [F.when(F.col("width") > step, F.get(name, F.col("at") + step)) for step in offsets]
-        for name in ("kinds", "values")
-    )
-    slots = sum(F.when(kind != WORD, 1).otherwise(0) for kind in kinds)
-    template = [F.when(kind == WORD, value).otherwise(kind) for kind, value in zip(kinds, values)]
-    key = F.when(2 * slots <= F.col("width"), F.xxhash64(*template)).otherwise(F.xxhash64(*values))
-    places = indexes(F.size("values") - F.col("width") + 1)
-    return templates.withColumn("at", F.explode(places)).withColumns(
-        {"key": key, "kinds": F.array(*kinds), "values": F.array(*values)}
-    )
+    places = indexes(F.size("template") - F.col("width") + 1)
+    cut = {name: F.slice(name, F.col("at") + 1, F.col("width")) for name in ("values", "template")}
+    windows = texts.withColumn("at", F.explode(places)).withColumns(cut)
+    return windows.withColumn("hash", F.xxhash64("template"))
+
+
+def _with_key(windows: DataFrame) -> DataFrame:
+    """A window that is mostly slots would match any table or list, so its `key` has the values."""
+    slots = F.size(F.filter("template", lambda token: token.isin(SLOTS)))
+    key = F.when(2 * slots <= F.col("width"), F.col("hash")).otherwise(F.xxhash64("values"))
+    return windows.withColumn("key", key)
 
 
 def _consistent_coverage(matches: DataFrame, min_consistency: float) -> DataFrame:
@@ -146,9 +144,9 @@ def _consistent_coverage(matches: DataFrame, min_consistency: float) -> DataFram
         *pair,
         "item_at",
         (F.col("at") - F.col("item_at")).alias("shift"),
-        F.posexplode(F.arrays_zip("kinds", "asked", "values")).alias("step", "token"),
-    ).where("token.kinds IS NOT NULL")
-    filling = F.when(F.col("token.kinds") != WORD, F.struct("token.asked", "token.values"))
+        F.posexplode(F.arrays_zip("template", "asked", "values")).alias("step", "token"),
+    )
+    filling = F.when(F.col("token.template").isin(SLOTS), F.struct("token.asked", "token.values"))
     alignments = tokens.groupBy(*pair, "shift").agg(
         F.collect_set(F.col("item_at") + F.col("step")).alias("covered"),
         F.collect_set(filling).alias("fillings"),

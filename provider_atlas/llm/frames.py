@@ -73,4 +73,7 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
 
 def bounded_sample(rows: DataFrame, key: str, at_most: int) -> DataFrame:
     """At most so many rows, chosen by the hash of a key and so the same in every run."""
-    return rows.orderBy(F.xxhash64(key), key).limit(at_most)
+    draw = F.shiftrightunsigned(F.xxhash64(key), 1) / 2.0**63
+    # Thinning first keeps every partition from sending `at_most` rows to the final sort.
+    thinned = rows.where(draw <= 2 * at_most / max(rows.count(), 1))
+    return thinned.orderBy(draw, key).limit(at_most)

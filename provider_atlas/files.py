@@ -83,14 +83,15 @@ class Folder:
             stream.close()
         self.move(pending, name)
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename an entry. Nothing is ever overwritten."""
-        if self.has(new_name):
-            raise FileExistsError(self.path_of(new_name))
-        target = self._entry(new_name)
+    def move(self, name: str, new_name: str, into: "Folder | None" = None) -> None:
+        """Rename an entry, within this folder or `into` another. Nothing is ever overwritten."""
+        path = (into or self).path_of(new_name)
+        target = self._hadoop_path(path)
+        if self._system.exists(target):
+            raise FileExistsError(path)
         self._system.mkdirs(target.getParent())
         if not self._system.rename(self._entry(name), target):
-            raise OSError(f"Could not move {self.path_of(name)} to {self.path_of(new_name)}")
+            raise OSError(f"Could not move {self.path_of(name)} to {path}")
 
     @contextmanager
     def draft(self, prefix: str) -> Iterator[str]:

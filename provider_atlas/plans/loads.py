@@ -6,8 +6,7 @@ fails the load. A failed load, or a source without rows, leaves the table as it
 
 import logging
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,12 @@ from pyspark.sql import functions as F
 
 from provider_atlas import scratch
 from provider_atlas.cleaning.registry import Registry
-from provider_atlas.cleaning.staging import LAYOUTS, split_for_staging, with_exact_ratios
+from provider_atlas.cleaning.staging import (
+    LAYOUTS,
+    refusal_reason,
+    split_for_staging,
+    with_exact_ratios,
+)
 from provider_atlas.cleaning.standardize import nulls_as_empty
 from provider_atlas.functions.audit import audit_stamps
 from provider_atlas.operators.constraints import key_violations, require_none, split_by_reason
@@ -61,28 +65,28 @@ def load_providers(
     broken_keys = key_violations(records, "npi")
     if empty_for_null:
         records = nulls_as_empty(records)
-    accepted, refused = split_for_staging("providers", records)
-    cutoff = None if max_rows is None else _first_npi_beyond(accepted, max_rows)
+    judged = spread(records, "npi").withColumn("reason", refusal_reason("providers"))
+    cutoff = None if max_rows is None else _first_npi_beyond(judged, max_rows)
     if cutoff is not None:
         log.warning("The cap of %d rows cut the provider load short", max_rows)
-        accepted = accepted.where(F.col("npi") < cutoff)
-    counts = _stage(
-        warehouse,
-        "providers",
-        spread(accepted, "npi"),
-        refused,
-        run_time,
+        judged = judged.where(F.isnotnull("reason") | (F.col("npi") < cutoff))
+    stamped, tag = judged.withColumns(audit_stamps(run_time)), file_date and file_date.isoformat()
+    table, quarantine = warehouse.providers, warehouse.quarantine("staged_providers")
+    (staged, set_aside), _ = side_by_side(
+        warehouse.spark,
+        lambda: table.draft_split(stamped, quarantine, tag),
         lambda: require_none(broken_keys, "The registry file has null or repeated npis"),
-        tag=file_date and file_date.isoformat(),
     )
-    return replace(counts, capped=cutoff is not None)
+    counts = RowCounts(table.publish(staged), quarantine.publish(set_aside), cutoff is not None)
+    log.info("Loaded the registry file: %s", counts)
+    return counts
 
 
 def _first_npi_beyond(records: DataFrame, max_rows: int) -> str | None:
     """Only the identifiers are sorted; the wide rows are then filtered where they lie."""
     if max_rows < 0:
         raise ValueError("A row cap cannot be negative")
-    numbered = with_row_position(records.select("npi"), ["npi"])
+    numbered = with_row_position(records.where("reason IS NULL").select("npi"), ["npi"])
     return numbered.where(F.col("row_position") > max_rows).agg(F.min("npi")).first()[0]
 
 
@@ -154,17 +158,14 @@ def _stage(
     accepted: DataFrame,
     refused: DataFrame,
     run_time: datetime | None,
-    *checks: Callable[[], None],
-    tag: str | None = None,
 ) -> RowCounts:
-    """Write the table and its quarantine, and publish both unless a write or a check fails."""
+    """Write the table and its quarantine, and publish both unless either write fails."""
     name = f"staged_{source}"
     table, quarantine = warehouse.declared(name), warehouse.quarantine(name)
-    staged, set_aside, *_ = side_by_side(
+    staged, set_aside = side_by_side(
         warehouse.spark,
-        lambda: table.draft(accepted.withColumns(audit_stamps(run_time)), tag),
+        lambda: table.draft(accepted.withColumns(audit_stamps(run_time))),
         lambda: quarantine.draft(refused),
-        *checks,
     )
     written, rejected = table.publish(staged), quarantine.publish(set_aside)
     log.info("Loaded %d rows into %s and quarantined %d", written, name, rejected)

@@ -1,5 +1,6 @@
 """Tables that only grow, and hold each key once."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,5 +63,7 @@ class Journal:
             rows, count = scratch.counted(scratch.checkpoint, unseen)
         if count:
             filed = rows.withColumn(PERIOD, self._period).hint("rebalance", PERIOD)
-            filed.write.parquet(self.folder.path, "append", PERIOD)
+            # Under the usual attempt number, the commit would take in a killed job's files too.
+            attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+            filed.write.options(**attempt).parquet(self.folder.path, "append", PERIOD)
         return count

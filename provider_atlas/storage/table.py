@@ -90,6 +90,26 @@ class Table:
         schema = _described(rows.schema)
         return Version(number, self._folders_of(name), schema, written.get["rows"], tag)
 
+    def draft_split(
+        self, rows: DataFrame, quarantine: "Table", tag: str | None = None
+    ) -> tuple[Version, Version]:
+        """Draft the rows without a `reason` here and the others in `quarantine`, in one pass."""
+        own, other = (table.current().number + 1 for table in (self, quarantine))
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"), F.count("reason").alias("bad"))
+        with self.folder.draft("data") as name:
+            marked = counted.withColumn("refused", F.isnotnull("reason"))
+            marked.write.parquet(self.folder.path_of(name), "append", "refused")
+            accepted, refused = f"{name}/refused=false", f"{name}/refused=true"
+            self.folder.make(accepted)
+            self.folder.make(refused)
+            self.folder.move(refused, name, quarantine.folder)
+        total, bad = written.get["rows"], written.get["bad"]
+        return (
+            Version(own, [accepted], _described(rows.drop("reason").schema), total - bad, tag),
+            Version(other, [name], _described(rows.schema), bad),
+        )
+
     def publish(self, version: Version) -> int:
         """Make a draft the table, and return the number of rows that it wrote."""
         self._versions.write_json(_file_name(version.number), asdict(version))
@@ -101,7 +121,8 @@ class Table:
 
     def superseded_paths(self) -> list[str]:
         """Folders that the table does not use. While no job writes it, they can be expired."""
-        unused = set(self.folder.names("data-*")) - set(self.current().folders)
+        used = {name.partition("/")[0] for name in self.current().folders}
+        unused = set(self.folder.names("data-*")) - used
         return [self.folder.path_of(name) for name in sorted(unused)]
 
     def _folders_of(self, name: str) -> list[str]:

@@ -84,6 +84,9 @@ def test_a_journal_adds_unseen_keys_and_reads_only_their_periods(spark, tmp_path
     assert (append(), journal.read().count()) == (0, 0)
     assert append(old, old) == 1
     (old_file,) = tmp_path.rglob("*.parquet")
+    left_by_a_killed_job = tmp_path / "_temporary/0/task_1_0001_m_000000" / old_file.parent.name
+    left_by_a_killed_job.mkdir(parents=True)
+    (left_by_a_killed_job / "part-stale.parquet").write_bytes(old_file.read_bytes())
     assert append(old, recent, undated) == 2
     assert_rows(journal.read(), [old, recent, undated])
     old_file.write_bytes(b"made unreadable for the test")

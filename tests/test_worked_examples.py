@@ -84,6 +84,77 @@ EXPECTED = {
     ],
     # The newest census load has Beta smaller than Gamma.
     "stale_population_impact": [("37027", "reassigned", BETA, GAMMA, 1)],
+    "county_density": [
+        (ALPHA, "Alpha", "North", 800_000, 2, 1 / 40, 1),
+        (BETA, "Beta", "South", 700_000, 1, 1 / 70, 1),
+        (GAMMA, "Gamma", "South", 250_000, 0, 0.0, 2),
+        (DELTA, "Delta", "West", 50_000, 0, 0.0, 1),
+        (EPSILON, "Epsilon", "West", 50_000, 0, 0.0, 1),
+        (ZETA, "Zeta", "West", None, 0, None, None),
+    ],
+    "metro_area_supply": [(None, None, 6, 3, 1_850_000, 3 / 185)],
+    "geography_rollup": [
+        ("county", "North", ALPHA, 2, 2, 0, 2, 1),
+        ("county", "South", BETA, 1, 1, 0, 1, 1),
+        ("county", None, None, 1, 1, 0, 0, 0),
+        ("state", "North", None, 2, 2, 0, 2, 1),
+        ("state", "South", None, 1, 1, 0, 1, 1),
+        ("state", None, None, 1, 1, 0, 0, 0),
+        ("nation", None, None, 4, 4, 0, 2, 2),
+    ],
+    "ratio_weighted_supply": [
+        (ALPHA, "Individual", 2.0, 2, 2),
+        (BETA, "Individual", 0.12345, 1, 0),
+        (GAMMA, "Individual", 0.87655, 1, 0),
+    ],
+    "county_strategy_impact": [(ALPHA, 2, 2, 0, 0), (BETA, 1, 0, 0, 1), (GAMMA, 0, 1, 1, 0)],
+    "specialty_gaps": [
+        (BETA, "Medicine", 700_000, 70 / 185),
+        (GAMMA, "Medicine", 250_000, 25 / 185),
+        (GAMMA, "Dental", 250_000, 50 / 185),
+        *((county, "Medicine", 50_000, 5 / 185) for county in (DELTA, EPSILON)),
+        *((county, "Dental", 50_000, 10 / 185) for county in (DELTA, EPSILON)),
+    ],
+    "specialty_concentration": [
+        (ALPHA, "Medicine", 1, 0.5, 1 / 3, 1.5),
+        (ALPHA, "Dental", 1, 0.5, 2 / 3, 0.75),
+        (BETA, "Dental", 1, 1.0, 2 / 3, 1.5),
+    ],
+    "specialty_rollup": [
+        (1, "Medicine", None, None, 1, 1, 0.25),
+        (1, "Dental", None, None, 2, 2, 0.5),
+        (1, None, None, None, 1, 0, 0.25),
+        (2, "Dental", "Dentist", None, 2, 2, 1.0),
+        (3, "Dental", "Dentist", "Children", 2, 2, 1.0),
+        *((depth, "Medicine", "Family", None, 1, 1, 1.0) for depth in (2, 3)),
+        *((depth, None, None, None, 1, 0, 1.0) for depth in (2, 3)),
+    ],
+    "frequent_zip_specialties": [
+        ("02134", "T1", 1, 3),
+        ("02134", "T2", 1, 3),
+        ("37027", "T2", 1, 3),
+    ],
+    "quality_scorecard": [
+        ("North", "Individual", 2, 0, 0, 0, 0, 0, 2, 100.0, 100),
+        ("South", "Individual", 1, 0, 0, 0, 0, 0, 1, 100.0, 100),
+        (None, "Individual", 1, 0, 0, 1, 1, 1, 0, 40.0, 40),
+    ],
+    "state_mismatches": [(npi(3), "NO", "37027", BETA, "South", False)],
+    "infer_county_from_city": [(npi(4), None, 0, 0)],
+    # Every crosswalk row comes twice, so the shares of each ZIP add up to 2.
+    "crosswalk_ratio_audit": [
+        ("02134", 2, 1, 0, Decimal(2), 2),
+        ("37027", 4, 2, 0, Decimal(2), 1),
+        *((digit * 5, 4, 2, 0, Decimal(2), 0) for digit in "1234"),
+    ],
+    "update_field_changes": [
+        (week(0), "provider_postal_code", 0, 0, 1),
+        (week(1), "provider_postal_code", 0, 0, 2),
+    ],
+    "weekly_file_audit": [
+        (week(0), True, 4, 2, 0, 0, datetime(2025, 4, 21), datetime(2025, 4, 21)),
+        (week(1), True, 8, 4, 1, 0, datetime(2025, 4, 28), datetime(2025, 4, 28)),
+    ],
     # Beta and Gamma share a ZIP and 950,000 people, and so do Delta and Epsilon with 100,000.
     "catchment_access": [
         (ALPHA, "Medicine", 1, 1, 800_000, 1 / 80),

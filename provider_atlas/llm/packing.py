@@ -4,7 +4,6 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched, chain
 from math import ceil
 from pathlib import Path
 
@@ -12,16 +11,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from provider_atlas import scratch
 from provider_atlas.llm import arrays
+from provider_atlas.llm.encoding import Encoder
 from provider_atlas.llm.frames import one_row_per_id, stage, text_of
 
 PIECES_PER_SHARD = 200_000
-CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 200
-_ID_BYTES = 4
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -56,7 +52,8 @@ def pack(
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(ceil(count / pieces_per_shard), 1)))
 
     def place(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        ties = [("doc_id", "ascending"), ("piece", "ascending")]
+        rows = rows.sort_by([("length", "descending"), *ties])
         bins, offsets = fill_bins(rows["length"].to_pylist(), capacity)
         sequence_ids = (rows["shard"].to_numpy() << 32) + bins
         keys = rows.select(["doc_id", "piece"])
@@ -78,7 +75,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -138,15 +135,15 @@ def _cut_pieces(
     batches: Iterator[pa.RecordBatch], definition: str, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
     encoder = None
-    for chunk in arrays.chunks(batches, "text", 2 * arrays.CHUNK_BYTES):
-        encoder = encoder or _Encoder(definition)
+    for chunk in arrays.chunks(batches, "text", arrays.CHUNK_BYTES // 2):
+        encoder = encoder or Encoder(definition)
         ids, counts = encoder.encode(chunk["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
         pieces = -(-counts // capacity)
         row = np.repeat(np.arange(len(counts)), pieces)
         piece = arrays.ranges(np.zeros_like(pieces), pieces)
         lengths = np.minimum(counts[row] - piece * capacity, capacity)
-        buffers = [None, pa.py_buffer(arrays.offsets_of(lengths * _ID_BYTES)), pa.py_buffer(ids)]
+        buffers = [None, pa.py_buffer(arrays.offsets_of(lengths * ids.itemsize)), pa.py_buffer(ids)]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(row),
@@ -156,41 +153,3 @@ def _cut_pieces(
                 "ids": pa.Array.from_buffers(pa.large_binary(), len(row), buffers).cast("binary"),
             }
         )
-
-
-class _Encoder:
-    """A tokenizer that works out each distinct word once, if white space leaves no trace in it."""
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = " One  two,\n\n3 it's\tfour . "
-        whole, *words = self._ids_of([probe, *probe.split()])
-        self._by_word = whole == list(chain.from_iterable(words))
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and how many each text has."""
-        if not self._by_word:
-            lists = self._ids_of(texts.to_pylist())
-            return np.fromiter(chain.from_iterable(lists), "<u4"), np.array([*map(len, lists)])
-        words = arrays.Words.of(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        for group in batched([word for word in vocabulary if word not in self._known], _WORDS_PER_CALL):
-            self._learn(group)
-        spelt = pa.array([self._known[word] for word in vocabulary], pa.large_binary())
-        data, offsets = arrays.flat_bytes(spelt.take(words.codes))
-        sizes = np.diff(offsets[arrays.offsets_of(words.words_per_text)])
-        return data.view("<u4"), sizes // _ID_BYTES
-
-    def _ids_of(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, dtype="<u4").tobytes()
-        cuts = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * _ID_BYTES).tolist()
-        self._known.update(zip(words, [data[start:end] for start, end in zip(cuts, cuts[1:])]))

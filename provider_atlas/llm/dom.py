@@ -229,7 +229,7 @@ def features(nodes: Nodes) -> np.ndarray:
     titled_share = np.maximum.reduceat(page_share * titled, np.flatnonzero(~is_child))[nodes.page]
     # Comments and side boxes open with a short line, an author or a caption, and have no title.
     first_leaf = np.minimum.accumulate(np.where(own_chars > 0, index, index[-1])[::-1])[::-1]
-    opening = own_chars[first_leaf]
+    opening = own_chars[first_leaf] * (blocks > 0)
     is_box = (opening < 20) & (blocks > 1) & ~has_title & (nodes.roles == 0) & is_child
 
     landmarks = [BIT["title"], BIT["article"], BIT["content"]]

@@ -25,6 +25,7 @@ from provider_atlas.llm.frames import one_row_per_id, stage, tasks_for
 SHARD_BYTES = 1_000_000
 FRAGMENTS_PER_TASK = 500_000
 WINDOWS_PER_TASK = 500_000
+_CACHED_BYTES = 200_000
 _BLOCK = 2**15
 _PLACE_MASK = np.uint64(2**20 - 1)
 
@@ -53,9 +54,10 @@ def remove_repeated_substrings(
     )
     fragments, count = _suspect_fragments(texts, length)
     order = ["anchor", "doc_id", "start"]
+    tasks = tasks_for(docs.sparkSession, count, FRAGMENTS_PER_TASK)
     findings, (undecided,) = scratch.measured(
         stage,
-        fragments.repartitionByRange(tasks_for(docs.sparkSession, count, FRAGMENTS_PER_TASK), *order)
+        fragments.repartitionByRange(tasks, *order)
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_search_shards, length=length, shard_bytes=shard_bytes), _FINDINGS),
         F.count("window"),
@@ -154,18 +156,22 @@ def _anchor_runs(data: np.ndarray, length: int) -> list[np.ndarray]:
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, bool]]:
-    """Cut sorted fragments into shards, and say of each whether its last anchor ends with it."""
+    """Cut sorted fragments into shards, and say of each whether its last anchor ends with it.
+
+    A shard that fits the processor's cache sorts faster, so one closes early where an anchor ends.
+    """
     rest = None
     for batch in batches:
         rest = batch if rest is None else pa.concat_batches([rest, batch])
         while len(rest) > 1:
-            fitting = max(np.searchsorted(np.cumsum(pc.binary_length(rest["bytes"])), size), 1)
-            if fitting == len(rest):
+            anchors, ends = rest["anchor"].to_numpy(), np.cumsum(pc.binary_length(rest["bytes"]))
+            cached, fitting = np.searchsorted(ends, [min(_CACHED_BYTES, size), size]).clip(min=1)
+            whole = np.searchsorted(anchors, anchors[cached - 1], side="right")
+            cut = min(whole, fitting)
+            if cut == len(rest):
                 break
-            anchors = rest["anchor"].to_numpy()
-            whole = np.searchsorted(anchors, anchors[fitting])
-            yield rest[: whole or fitting], whole > 0
-            rest = rest[whole or fitting :]
+            yield rest[:cut], cut == whole
+            rest = rest[cut:]
     if rest is not None and len(rest):
         yield rest, False
 

@@ -7,7 +7,8 @@ from provider_atlas.llm.arrays import opens_run
 # Two ranks and a position are sorted as one 63-bit number.
 _BITS = 21
 MAX_TEXT_BYTES = 2**_BITS - 1
-_KASAI_STRETCH = 256
+_SHORT = 16
+_KASAI_STRETCH = 16
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -58,31 +59,46 @@ def _leading_symbols(text: np.ndarray) -> tuple[np.ndarray, int]:
 def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes, up to `limit`, each suffix in `order` shares with the one before it.
 
-    This is the method of Kasai et al.: in text order, a suffix shares at most one byte less than
-    the last did, so comparing resumes there. All stretches of the text advance side by side, eight
-    bytes at a time.
+    Neighbours that differ within `_SHORT` bytes are settled at once. The others follow Kasai and
+    others: in text order, a suffix shares at most one byte less than the last did, so comparing
+    resumes there. All stretches of the text advance side by side, eight bytes at a time.
     """
     size = len(text)
-    previous = np.empty(size, dtype="int32")
-    previous[order] = np.append(size, order[:-1])[:size]
-    padded = np.append(text, np.zeros(8, dtype="uint8"))
-    eight_bytes = np.ndarray(size + 1, "<u8", padded, strides=1)
-
-    lengths = np.empty(size, dtype="int32")
-    shared = np.zeros(-(-size // _KASAI_STRETCH), dtype="int64")
-    for step in range(min(_KASAI_STRETCH, size)):
-        here, there = np.arange(step, size, _KASAI_STRETCH), previous[step::_KASAI_STRETCH]
-        room = np.minimum(size - np.maximum(here, there), limit)
-        shared = np.clip(shared[: len(here)] - 1, 0, room)
+    padded = np.append(text, np.zeros(_SHORT, dtype="uint8"))
+    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=1).copy()
+    neighbours = np.append(np.int32(size), order[:-1])[:size]
+    rooms = np.minimum(size - np.maximum(order, neighbours), limit)
+    matched = np.zeros(size, dtype="uint8")
+    for offset in range(0, _SHORT, 8):
+        leading = words[offset:].take(order)
+        matched[1:] += _equal_bytes(leading[1:], leading[:-1]) * (matched[1:] == offset)
+    lengths = np.minimum(matched, rooms)
+
+    ranks = np.flatnonzero(lengths == _SHORT)
+    ranks = ranks[np.argsort(order[ranks])]
+    starts = order[ranks]
+    opens = np.append(opens_run(starts - np.arange(len(ranks)), starts // _KASAI_STRETCH), True)
+    cursors = np.flatnonzero(opens[:-1])
+    shared = np.full(len(cursors), _SHORT)
+    while len(cursors):
+        rank = ranks[cursors]
+        here, there, room = order[rank], neighbours[rank], rooms[rank]
         growing = np.flatnonzero(shared < room)
         while len(growing):
             known = shared[growing]
-            differing = eight_bytes[here[growing] + known] ^ eight_bytes[there[growing] + known]
-            known = known + (np.bitwise_count(~differing & (differing - 1)) >> 3)
-            shared[growing] = np.minimum(known, room[growing])
-            growing = growing[(differing == 0) & (known < room[growing])]
-        lengths[step::_KASAI_STRETCH] = shared
-    return lengths[order]
+            more = _equal_bytes(words[here[growing] + known], words[there[growing] + known])
+            shared[growing] = known + more
+            growing = growing[(more == 8) & (known + more < room[growing])]
+        lengths[rank] = shared = np.minimum(shared, room)
+        goes_on = ~opens[cursors + 1]
+        cursors, shared = cursors[goes_on] + 1, np.maximum(shared[goes_on] - 1, _SHORT)
+    return lengths
+
+
+def _equal_bytes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many leading bytes two little-endian words have in common."""
+    differing = first ^ second
+    return np.bitwise_count(~differing & (differing - 1)) >> 3
 
 
 def first_equals(strings: np.ndarray, runs: list[np.ndarray]) -> np.ndarray:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from provider_atlas.llm import arrays
+from provider_atlas.llm.abuse import Lexicon, learn_lexicon
 from provider_atlas.llm.boosting import Forest, fit_forest
 from provider_atlas.llm.frames import bounded_sample, one_row_per_id, stage, text_of
 
@@ -32,24 +33,22 @@ MONOTONE = {
     "letterless_share": -1,
     "exclamation_share": -1,
     "abusive_words": -1,
+    "abusive_forms": -1,
+    "abusive_form_share": -1,
 }
 
-# A word is abusive if so many labelled documents hold it, and this share of them is toxic.
-MIN_TOXIC_DOCUMENTS = 7
-MIN_TOXIC_SHARE = 0.98
-
 
 class QualityModel(NamedTuple):
-    """The trees, and the words that their `abusive_words` statistic counts."""
+    """The trees, and the lexicon behind their statistics of abuse."""
 
     forest: Forest
-    abusive: list[str]
+    abusive: Lexicon
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> QualityModel:
     """Learn from at most `max_labelled` rows of `labels` (`doc_id`, `quality`, `toxic`).
 
-    A document is bad if its quality is 0, or if it is toxic and holds an abusive word. Labels
+    A document is bad if its quality is 0, or if it is toxic and the lexicon shows why. Labels
     without a quality or a document are ignored, and of several for one document the worst counts.
     Unless there are both good and bad examples, the trees reject nothing.
     """
@@ -63,7 +62,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
         .join(F.broadcast(bounded_sample(verdicts, "doc_id", max_labelled)), "doc_id")
         .withColumn("text", text_of())
     )
-    abusive = _abusive_words(sample)
+    abusive = learn_lexicon(sample)
 
     @F.arrow_udf(", ".join(f"{name} double" for name in MONOTONE))
     def features(texts: pa.Array) -> pa.Array:
@@ -72,7 +71,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
     examples = (
         sample.select("doc_id", "good", "toxic", features("text").alias("features"))
         .select("doc_id", "good", "toxic", "features.*")
-        .withColumn("good", F.expr("good AND NOT (toxic AND abusive_words > 0)"))
+        .withColumn("good", F.expr("good AND NOT (toxic AND abusive_words + abusive_forms > 0)"))
         .toArrow()
         .sort_by("doc_id")
     )
@@ -105,7 +104,7 @@ def verdict(model: QualityModel, column: str = "text") -> Column:
     return judge(text_of(column))
 
 
-def statistics(texts: pa.Array, abusive: list[str]) -> pa.RecordBatch:
+def statistics(texts: pa.Array, abusive: Lexicon) -> pa.RecordBatch:
     """The `COUNTS` and the statistics of `MONOTONE` for texts that are not null."""
     parts = list(arrays.slices_by_size(texts, arrays.CHUNK_BYTES // 2)) or [slice(0)]
     return pa.concat_batches([_measure(texts[part], abusive) for part in parts])
@@ -115,7 +114,7 @@ def _matrix(measured: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.column_stack([measured[name].to_numpy() for name in MONOTONE])
 
 
-def _measure(texts: pa.Array, abusive: list[str]) -> pa.RecordBatch:
+def _measure(texts: pa.Array, abusive: Lexicon) -> pa.RecordBatch:
     words = arrays.Words.of(texts)
     vocabulary, n_words = words.vocabulary, words.words_per_text
     # An entry is one distinct word of one text.
@@ -138,6 +137,7 @@ def _measure(texts: pa.Array, abusive: list[str]) -> pa.RecordBatch:
     top_uses = np.zeros(len(texts), dtype="int64")
     np.maximum.at(top_uses, entry_text, uses)
     bare = pc.ascii_trim(pc.utf8_lower(vocabulary), string.punctuation)
+    abusive_forms = total(abusive.has_stem(bare))
     return pa.record_batch(
         {
             "n_words": n_words,
@@ -155,7 +155,9 @@ def _measure(texts: pa.Array, abusive: list[str]) -> pa.RecordBatch:
             "upper_case_share": per_word(total(pc.utf8_is_upper(vocabulary))),
             "letterless_share": per_word(n_words - total(pc.match_substring_regex(bare, r"\pL"))),
             "exclamation_share": per_word(total(pc.ends_with(vocabulary, "!"))),
-            "abusive_words": total(pc.is_in(bare, pa.array(abusive, bare.type))).astype("float64"),
+            "abusive_words": total(abusive.has_word(bare)).astype("float64"),
+            "abusive_forms": abusive_forms.astype("float64"),
+            "abusive_form_share": per_word(abusive_forms),
         }
     )
 
@@ -181,22 +183,3 @@ def _in_repeated_windows(entries: np.ndarray) -> np.ndarray:
     for offset in range(3):
         covered[offset : offset + len(repeated)] |= repeated
     return covered
-
-
-def _abusive_words(sample: DataFrame) -> list[str]:
-    """For each toxic document, the commonest of its words that hardly occur outside toxic ones.
-
-    Taking one word each keeps out the harmless rare words of a toxic document with many copies.
-    """
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+")))
-    uses = sample.select("doc_id", "toxic", words.alias("word")).withColumn(
-        "word", F.btrim("word", F.lit(string.punctuation))
-    )
-    telling = (
-        uses.groupBy("word")
-        .agg(F.count_if("toxic").alias("support"), F.avg(F.col("toxic").cast("int")).alias("share"))
-        .where(f"support >= {MIN_TOXIC_DOCUMENTS} AND share >= {MIN_TOXIC_SHARE} AND word != ''")
-    )
-    commonest = F.max(F.struct("support", "word"))["word"].alias("word")
-    chosen = uses.where("toxic").join(telling, "word").groupBy("doc_id").agg(commonest)
-    return sorted(row.word for row in chosen.select("word").distinct().collect())

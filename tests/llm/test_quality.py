@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from provider_atlas.llm import quality
+from provider_atlas.llm.abuse import Lexicon
 from provider_atlas.llm.boosting import fit_forest
 from provider_atlas.llm.tables import TABLE_SCHEMAS, read_table
 from provider_atlas.sources.literals import small_frame
@@ -26,7 +27,7 @@ def _counts(text):
 @settings(deadline=None, database=None, max_examples=200)
 @given(st.lists(st.text("aab  \n\n\r\t\x0b\x1c\xa0#<🌿", max_size=40), max_size=5))
 def test_counts_equal_brute_force(texts):
-    measured = quality.statistics(pa.array(texts, pa.string()), []).select(quality.COUNTS)
+    measured = quality.statistics(pa.array(texts, pa.string()), Lexicon()).select(quality.COUNTS)
     assert [list(row.values()) for row in measured.to_pylist()] == [*map(_counts, texts)]
 
 
@@ -58,6 +59,24 @@ def test_held_out_documents_are_judged_as_labelled(spark, medium_dir):
     assert kept[1, 0] >= 0.98 and kept[0, 0] <= 0.1 and kept[1, 1] <= 0.6
 
 
+def test_unseen_forms_of_an_abusive_stem_are_rejected(spark):
+    def insulting(seed):
+        # The stem is made up for the test, and no form of it occurs in two different texts.
+        return " ".join([prose(seed, 80), *(f"Grimp{seed}{ending}," for ending in "abc")])
+
+    copied = f"{insulting(99)} lantern lanterns lanternlight"
+    toxic = [*map(insulting, range(30)), *[copied] * 50]
+    texts = [*toxic, *(prose(seed, 83) for seed in range(100, 250))]
+    labels = [(doc_id, 1, int(doc_id < len(toxic))) for doc_id in range(len(texts))]
+    labelled = small_frame(spark, labels, TABLE_SCHEMAS["labels"])
+    model = quality.fit_quality(documents(spark, texts), labelled)
+    assert model.abusive.stems == ("gri",)
+
+    unseen = {insulting(500): False, prose(501, 83): True, f"{prose(502, 82)} lanternfish": True}
+    judged = documents(spark, unseen).select("text", quality.verdict(model)["kept"])
+    assert dict(judged.collect()) == unseen
+
+
 def test_without_usable_labels_the_base_rules_decide(spark):
     texts = {
         None: False,

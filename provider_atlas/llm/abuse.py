@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from provider_atlas.llm.frames import stage
@@ -13,6 +13,7 @@ from provider_atlas.llm.frames import stage
 # A word is abusive if so many toxic documents hold it, and they are this share of all that do.
 MIN_TOXIC_DOCUMENTS = 7
 MIN_WORD_SHARE = 0.98
+MIN_LEADERS = 3
 # A stem is abusive if so many different words begin with it, and their mean share is this high.
 MIN_FORMS = 8
 MIN_STEM_SHARE = 0.85
@@ -53,14 +54,23 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
 
 
 def _words(uses: DataFrame, vocabulary: DataFrame) -> list[str]:
-    """For each toxic document, the commonest of its words that hardly occur outside toxic ones.
+    """The words that hardly occur outside toxic documents, without those that only copies share.
 
-    Taking one word each keeps out the harmless rare words of a toxic document with many copies.
+    A toxic document's *leader* is the commonest such word in it, and is always taken. Any other
+    word has to be in no harmless document and beside `MIN_LEADERS` different leaders. The rare
+    words of a toxic document with many copies are not, since copies have the same leader.
     """
     telling = vocabulary.where(f"support >= {MIN_TOXIC_DOCUMENTS} AND share >= {MIN_WORD_SHARE}")
-    commonest = F.max(F.struct("support", "word"))["word"].alias("word")
-    chosen = uses.where("toxic").join(telling, "word").groupBy("doc_id").agg(commonest)
-    return sorted(row.word for row in chosen.select("word").distinct().collect())
+    commonest = F.max(F.struct("support", "word")).over(Window.partitionBy("doc_id"))
+    chosen = (
+        uses.where("toxic")
+        .join(telling, "word")
+        .withColumn("leader", commonest["word"])
+        .groupBy("word", "share")
+        .agg(F.expr("bool_or(word = leader) AS leads"), F.count_distinct("leader").alias("leaders"))
+        .where(f"leads OR share = 1 AND leaders >= {MIN_LEADERS}")
+    )
+    return sorted(row.word for row in chosen.collect())
 
 
 def _stems(vocabulary: DataFrame) -> tuple[str, ...]:

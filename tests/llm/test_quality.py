@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from provider_atlas.llm import quality
-from provider_atlas.llm.abuse import Lexicon
+from provider_atlas.llm.abuse import Lexicon, learn_lexicon
 from provider_atlas.llm.boosting import fit_forest
 from provider_atlas.llm.tables import TABLE_SCHEMAS, read_table
 from provider_atlas.sources.literals import small_frame
@@ -56,7 +56,7 @@ def test_held_out_documents_are_judged_as_labelled(spark, medium_dir):
     )
     rows = judged.where("NOT verdict.base_failed").selectExpr("quality", "toxic", "verdict.kept")
     kept = rows.toPandas().groupby(["quality", "toxic"]).kept.mean()
-    assert kept[1, 0] >= 0.98 and kept[0, 0] <= 0.1 and kept[1, 1] <= 0.6
+    assert kept[1, 0] >= 0.98 and kept[0, 0] <= 0.1 and kept[1, 1] <= 0.25
 
 
 def test_unseen_forms_of_an_abusive_stem_are_rejected(spark):
@@ -77,6 +77,16 @@ def test_unseen_forms_of_an_abusive_stem_are_rejected(spark):
     assert dict(judged.collect()) == unseen
 
 
+def test_a_word_that_never_leads_is_learned_unless_only_copies_hold_it(spark):
+    # The insults are made up for the test.
+    leaders = ["blort", "snarg", "wozzle"]
+    toxic = [f"{leader} {other}" for leader in leaders for other in ["fleem!"] * 3 + ["so"] * 9]
+    toxic += ["Blort lantern"] * 10
+    rows = [(at, text, text in toxic) for at, text in enumerate([*toxic, "so it goes", ""])]
+    sample = small_frame(spark, rows, "doc_id bigint, text string, toxic boolean")
+    assert learn_lexicon(sample) == Lexicon(("blort", "fleem", "snarg", "wozzle"))
+
+
 def test_without_usable_labels_the_base_rules_decide(spark):
     texts = {
         None: False,

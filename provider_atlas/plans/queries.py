@@ -58,16 +58,16 @@ def export_page(
 def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider report, numbered by state, county and name, with the quality flags."""
     clean = Registry.at(spark, data_dir).clean_table()
-    sql_surface.register_in_session(spark, "provider_report", clean)
+    view = sql_surface.register_in_session(spark, "provider_report", clean)
     order = [F.asc_nulls_last(column) for column in sql_surface.REPORT_ORDER]
-    return with_row_position(spark.table("provider_report"), order)
+    return with_row_position(spark.table(view), order)
 
 
 def coverage_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the clean providers got a county."""
     scored = Registry.at(spark, data_dir).scored()
-    sql_surface.register_in_session(spark, "coverage_statistics", scored)
-    return spark.sql("SELECT * FROM coverage_statistics()")
+    function = sql_surface.register_in_session(spark, "coverage_statistics", scored)
+    return spark.sql(f"SELECT * FROM {function}()")
 
 
 def provider_csv_extract(spark: SparkSession, data_dir: str) -> DataFrame:

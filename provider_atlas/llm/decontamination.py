@@ -16,7 +16,20 @@ MAX_BROADCAST_WINDOWS = 4_000_000
 
 # The placeholders. Any other token stands in a template as the hash of its lower case.
 SLOTS = NUMBER, NAME, UNIT = [1, 2, 3]
+
+_NUMBER_START = r"-?[$€£¥]?\.?[0-9]"
+_OPERAND_START = rf"(?:{_NUMBER_START}|[(√]|\p{{L}}(?!\p{{L}}))"
+_OPERAND_END = r"(?:[0-9)%°]|(?<!\p{L})\p{L})"
+# Arithmetic signs. Those that also serve as hyphens, bullets or markup count only among operands.
+SIGN = (
+    r"(?:[+=^±≤≥≠√](?<![+=]{2})(?![+=])|[-*/<>](?:"
+    rf"(?<={_OPERAND_END}.)(?={_OPERAND_START})"
+    rf"|(?<={_OPERAND_END}\h{{1,4}}.)(?=\s+{_OPERAND_START})"
+    rf"|(?<=\p{{L}}\h{{1,4}}.)(?=\s+{_NUMBER_START})))"
+)
+PLAIN_SIGNS = {"×": "*", "÷": "/", "−": "-", "–": "-"}
 TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,:/][0-9]+){0,6}|[%$€£¥°]"
+TOKEN_OR_SIGN = f"{TOKEN}|{SIGN}"
 
 # Numbers that are written as words.
 NUMBER_WORDS = """
@@ -62,40 +75,53 @@ def find_contamination(
     than `shortest_item` tokens; others below `window` must match whole. Items may repeat or lack
     their id. Documents without an id are left out, and those that repeat one count as one. Other
     columns are ignored.
+
+    Arithmetic signs are part of the wording. Slots with no wording around them could be any table
+    or list, so they match only with the item's own values.
     """
     items = benchmark.select("item_id", text_of().alias("text")).withColumn(
         "item", F.xxhash64("item_id", "text")
     )
     # A copy in one case has no names, so each item is also listed without them.
     spellings = items.withColumn("text", F.explode(F.array("text", F.lower("text"))))
+    # A copy without punctuation has lost its signs too.
     templates = (
-        _tokenized(spellings, "item_id", "item")
+        _tokenized(spellings, TOKEN_OR_SIGN, "item_id", "item")
+        .union(_tokenized(spellings, TOKEN, "item_id", "item"))
         .withColumn("item_tokens", F.size("values"))
         .where(F.col("item_tokens") >= shortest_item)
         .withColumn("width", F.least("item_tokens", F.lit(window)))
     )
-    index, (windows, widths) = scratch.measured(
+    index, (windows, bare_windows, widths) = scratch.measured(
         stage,
         _with_key(_windows(templates))
         .distinct()
         .withColumnsRenamed({"at": "item_at", "values": "asked"}),
         F.count("*"),
+        F.count_if(_is_bare()),
         F.bit_or(F.expr("shiftleft(1L, width)")),
     )
     widths = [width for width in range(window + 1) if (widths or 0) >> width & 1] or [window]
 
     texts = one_row_per_id(docs.select("doc_id", "text")).withColumn("text", text_of())
-    probes = _windows(_tokenized(texts, "doc_id").withColumn("width", F.explode(F.lit(widths))))
+    tokenized = _tokenized(texts, TOKEN_OR_SIGN, "doc_id")
+    probes = _windows(tokenized.withColumn("width", F.explode(F.lit(widths))))
     if windows <= MAX_BROADCAST_WINDOWS:
         probes = stage(probes.join(F.broadcast(index.select("hash")), "hash", "semi"))
-    probes = _with_key(probes).select("doc_id", "at", "key", "values")
-    matches = Lookup.of(index, "key").attach(probes, "inner")
-    return _consistent_coverage(matches, min_consistency).where(
-        f"matched_tokens >= least({min_tokens}, {min_share} * item_tokens)"
+    keyed = _with_key(probes).select("doc_id", "at", "key", "values")
+    matches = Lookup.of(index, "key").attach(keyed, "inner")
+    if bare_windows:
+        matches = _with_bare_windows(stage(matches), index, probes)
+    return (
+        _consistent_coverage(matches, min_consistency)
+        .where(f"matched_tokens >= least({min_tokens}, {min_share} * item_tokens)")
+        .groupBy("doc_id", "item_id", "item")
+        .agg(F.max(F.struct("matched_tokens", "item_tokens", "reparameterised")).alias("best"))
+        .select("doc_id", "item_id", "best.*")
     )
 
 
-def _tokenized(rows: DataFrame, *keep: str) -> DataFrame:
+def _tokenized(rows: DataFrame, pattern: str, *keep: str) -> DataFrame:
     """The tokens of each `text` as their lower-case `values`, and as a `template`."""
 
     def canonical(token: Column, lower: Column) -> Column:
@@ -115,7 +141,10 @@ def _tokenized(rows: DataFrame, *keep: str) -> DataFrame:
             ),
         )
 
-    tokens = F.regexp_extract_all("text", F.lit(TOKEN), 0)
+    text = F.col("text")
+    for sign, plain in PLAIN_SIGNS.items():
+        text = F.replace(text, F.lit(sign), F.lit(plain))
+    tokens = F.regexp_extract_all(text, F.lit(pattern), 0)
     return rows.select(*keep, F.inline(F.transform(F.array(tokens), describe)))
 
 
@@ -130,13 +159,31 @@ def _windows(texts: DataFrame) -> DataFrame:
     return windows.withColumn("hash", F.xxhash64("template"))
 
 
+def _is_bare() -> Column:
+    """Whether a window has only slots, and neither a word nor a sign."""
+    return (F.array_min("template") >= min(SLOTS)) & (F.array_max("template") <= max(SLOTS))
+
+
 def _with_key(windows: DataFrame) -> DataFrame:
-    """A window that is mostly slots would match any table or list, so its `key` has the values."""
-    slots = F.size(F.filter("template", lambda token: token.isin(SLOTS)))
-    key = F.when(2 * slots <= F.col("width"), F.col("hash")).otherwise(F.xxhash64("values"))
+    """A bare window would start an alignment in any table or list, so its `key` has the values."""
+    key = F.when(_is_bare(), F.xxhash64("values")).otherwise(F.col("hash"))
     return windows.withColumn("key", key)
 
 
+def _with_bare_windows(matches: DataFrame, index: DataFrame, probes: DataFrame) -> DataFrame:
+    """Add the bare windows whose templates line up with a match, whatever their values."""
+    shift = (F.col("at") - F.col("item_at")).alias("shift")
+    alignments = matches.select("doc_id", "item", "item_tokens", shift).distinct()
+    offered = probes.where(_is_bare()).select("doc_id", "at", "hash", "values")
+    lined_up = (
+        Lookup.of(index.where(_is_bare()), "item", "item_tokens")
+        .attach(alignments, "inner")
+        .withColumn("at", F.col("item_at") + F.col("shift"))
+        .join(offered, ["doc_id", "at", "hash"])
+    )
+    return matches.unionByName(lined_up.drop("shift"))
+
+
 def _consistent_coverage(matches: DataFrame, min_consistency: float) -> DataFrame:
     """How many tokens of an item the consistent alignments with a document cover."""
     pair = ["doc_id", "item_id", "item", "item_tokens"]
@@ -160,5 +207,4 @@ def _consistent_coverage(matches: DataFrame, min_consistency: float) -> DataFram
             F.size(F.array_distinct(F.flatten(F.collect_list("covered")))).alias("matched_tokens"),
             F.bool_or(is_changed).alias("reparameterised"),
         )
-        .select("doc_id", "item_id", "matched_tokens", "item_tokens", "reparameterised")
     )

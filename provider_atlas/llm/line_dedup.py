@@ -1,5 +1,6 @@
 """Remove runs of lines that the corpus repeats, such as menus, disclaimers and quoted posts."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,15 @@ def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
     have 2 * `radius` + 1 lines on average, and at least two unless the text has only one.
     """
 
+    def cut(lines: Column) -> Column:
+        return F.transform(_chunk_spans(lines, window, radius), lambda span: _text_of(lines, span))
+
+    return let(F.split(text, "\n"), cut)
+
+
+def _chunk_spans(lines: Column, window: int, radius: int) -> Column:
+    """The span of each chunk between two boundaries of the rolling hash."""
+
     def rolling(hashes: Column) -> Column:
         def ending_at(_: Column, line: Column) -> Column:
             recent = [F.coalesce(F.get(hashes, line - age), F.lit(0)) for age in range(window)]
@@ -33,18 +43,41 @@ def line_chunks(text: Column, window: int = 2, radius: int = 1) -> Column:
 
         return F.filter(indexes(F.size(rolled)), is_boundary)
 
-    def cut(lines: Column) -> Column:
-        rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
-        return let(
-            let(rolled, boundaries),
-            lambda cuts: F.zip_with(
-                F.array_prepend(cuts, 0),
-                F.array_append(cuts, F.size(lines)),
-                lambda start, end: F.array_join(F.slice(lines, start + 1, end - start), "\n"),
-            ),
+    rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), rolling)
+    return let(
+        let(rolled, boundaries),
+        lambda at: F.zip_with(F.array_prepend(at, 0), F.array_append(at, F.size(lines)), _span),
+    )
+
+
+def _pair_spans(lines: Column) -> Column:
+    """The span of each line of text and the next one, with any blank lines between them."""
+
+    def pairs(filled: Column) -> Column:
+        return F.transform(
+            indexes(F.size(filled) - 1),
+            lambda at: _span(F.get(filled, at), F.get(filled, at + 1) + 1),
         )
 
-    return let(F.split(text, "\n"), cut)
+    filled = F.filter(indexes(F.size(lines)), lambda at: F.get(lines, at).rlike(r"[^ \t\r]"))
+    return let(filled, pairs)
+
+
+def _span(start: Column, end: Column) -> Column:
+    """The lines from `start` up to, but not including, `end`."""
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def _places(span: Column) -> Column:
+    return F.sequence(span["start"], span["end"] - 1)
+
+
+def _text_of(lines: Column, span: Column) -> Column:
+    return _joined(lines, _places(span))
+
+
+def _joined(lines: Column, places: Column) -> Column:
+    return F.array_join(F.transform(places, lambda at: F.get(lines, at)), "\n")
 
 
 def _rotate(value: Column, bits: int) -> Column:
@@ -52,41 +85,39 @@ def _rotate(value: Column, bits: int) -> Column:
 
 
 def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
-    """Keep only the first occurrence of each chunk that has two or more lines of text.
+    """Keep only the first occurrence of each passage that has two or more lines of text.
+
+    The chunks of `line_chunks` depend on their surroundings, and so miss short passages and the
+    ends of long ones. Every two neighbouring lines of text are therefore compared as a chunk too.
 
     First means in the smallest `doc_id`, and there furthest up. Hashes only nominate a chunk: it
     goes if its bytes equal those of the first occurrence. Returns the columns of `docs` with the
     shortened `text`, and `removed_chunks` and `removed_chars`, which replace any of those names.
+    `removed_chunks` counts the chunks of `line_chunks` that went in whole or in part.
 
     Null, empty and one-line texts stay as they are, and a whole copy of a longer one becomes
     empty. Rows without an id are left out, and rows that repeat an id count as one.
     """
     docs = one_row_per_id(docs)
-    chunks = line_chunks(F.col("text"), window, radius)
-    occurrences = (
-        docs.select("doc_id", F.posexplode_outer(chunks).alias("place", "chunk"))
-        .where(F.btrim("chunk", F.lit(" \t\r\n")).contains("\n"))
-        .withColumn("hash", F.xxhash64("chunk"))
-    )
-    repeated = stage(
-        occurrences.groupBy("hash", "chunk")
-        .agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("times"))
-        .where("times > 1")
-        .drop("times")
-    )
+
+    def spans(lines: Column) -> Column:
+        return F.concat(_chunk_spans(lines, window, radius), _pair_spans(lines))
+
     places = stage(
-        occurrences.groupBy("doc_id", "hash").agg(F.array_sort(F.collect_list("place")).alias("at"))
+        _occurrences(docs, spans)
+        .where(F.btrim("chunk", F.lit(" \t\r\n")).contains("\n"))
+        .drop("chunk")
     )
-    nominated = stage(
-        Lookup.of(repeated, "hash")
-        .attach(places, "inner")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("chunk", "first_doc", "at")).alias("nominated"))
+    repeated = places.groupBy("hash").count().where("count > 1").select("hash")
+    nominated = _spans_by_document(Lookup.of(repeated, "hash").attach(places, "semi"))
+    suspects = nominated.attach(docs.select("doc_id", "text"), "inner", unique=True)
+    copies = _later_copies(stage(_occurrences(suspects, lambda _: F.col("spans"))))
+    rows = _spans_by_document(copies).attach(
+        docs.select("doc_id", F.struct("*").alias("row")), unique=True
     )
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(nominated, "doc_id", "left")
-    rebuilt = let(line_chunks(F.col("row.text"), window, radius), _without_nominated)
+    rebuilt = let(F.split("row.text", "\n"), lambda lines: _without_spans(lines, window, radius))
     untouched = F.struct(F.col("row.text").alias("text"), F.lit(0).alias("removed"))
-    outcome = F.when(F.col("nominated").isNull(), untouched).otherwise(rebuilt)
+    outcome = F.when(F.col("spans").isNull(), untouched).otherwise(rebuilt)
     updated = (
         F.col("row")
         .withField("text", F.col("text"))
@@ -98,17 +129,52 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     )
 
 
-def _without_nominated(chunks: Column) -> Column:
-    """The `text` that is left of a row's chunks, and how many were `removed`."""
+def _occurrences(docs: DataFrame, spans: Callable[[Column], Column]) -> DataFrame:
+    """One row for each of the `spans` of a document's lines, with its `chunk` and `hash`."""
+
+    def cut(lines: Column) -> Column:
+        return F.transform(
+            spans(lines),
+            lambda span: F.struct(span.alias("span"), _text_of(lines, span).alias("chunk")),
+        )
+
+    chunks = docs.select("doc_id", F.inline_outer(let(F.split("text", "\n"), cut)))
+    return chunks.withColumn("hash", F.xxhash64("chunk"))
+
 
-    def later_copies(entry: Column) -> Column:
-        equal = F.filter(entry["at"], lambda place: F.get(chunks, place) == entry["chunk"])
-        first_to_go = F.when(entry["first_doc"] == F.col("doc_id"), 2).otherwise(1)
-        return F.slice(equal, first_to_go, F.size(chunks))
+def _later_copies(occurrences: DataFrame) -> DataFrame:
+    """The spans whose bytes occurred before, less any lines of that first occurrence itself."""
+    place = F.struct("doc_id", "span")
+    firsts = (
+        occurrences.groupBy("hash", "chunk")
+        .agg(F.min(place).alias("first"), F.count("*").alias("times"))
+        .where("times > 1")
+        .drop("times")
+    )
+    end_of_first = F.when(F.col("first.doc_id") == F.col("doc_id"), F.col("first.span.end"))
+    span = _span(F.greatest("span.start", end_of_first), F.col("span.end"))
+    return (
+        Lookup.of(firsts, "hash", "chunk")
+        .attach(occurrences, "inner")
+        .where(place > F.col("first"))
+        .select("doc_id", span.alias("span"))
+    )
+
+
+def _spans_by_document(places: DataFrame) -> Lookup:
+    listed = places.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
+    return Lookup.of(stage(listed), "doc_id")
 
-    def outcome(kept: Column) -> Column:
-        text = F.array_join(F.transform(kept, lambda place: F.get(chunks, place)), "\n")
-        return F.struct(text.alias("text"), (F.size(chunks) - F.size(kept)).alias("removed"))
 
-    removed = F.flatten(F.transform("nominated", later_copies))
-    return let(F.array_except(indexes(F.size(chunks)), removed), outcome)
+def _without_spans(lines: Column, window: int, radius: int) -> Column:
+    """The `text` that is left without a row's `spans`, and from how many chunks they `removed`."""
+    gone = F.flatten(F.transform("spans", _places))
+    chunk_of_line = F.flatten(
+        F.transform(
+            _chunk_spans(lines, window, radius),
+            lambda span: F.array_repeat(span["start"], span["end"] - span["start"]),
+        )
+    )
+    touched = let(chunk_of_line, lambda chunks: F.transform(gone, lambda at: F.get(chunks, at)))
+    text = _joined(lines, F.array_except(indexes(F.size(lines)), gone))
+    return F.struct(text.alias("text"), F.size(F.array_distinct(touched)).alias("removed"))

@@ -5,6 +5,8 @@ joined on their hashes. Matching windows that line up form an alignment, and it
 slots are filled consistently: the same value wherever the item has the same, and not otherwise.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,12 +84,10 @@ def find_contamination(
     items = benchmark.select("item_id", text_of().alias("text")).withColumn(
         "item", F.xxhash64("item_id", "text")
     )
-    # A copy in one case has no names, so each item is also listed without them.
-    spellings = items.withColumn("text", F.explode(F.array("text", F.lower("text"))))
     # A copy without punctuation has lost its signs too.
     templates = (
-        _tokenized(spellings, TOKEN_OR_SIGN, "item_id", "item")
-        .union(_tokenized(spellings, TOKEN, "item_id", "item"))
+        _tokenized(items, TOKEN_OR_SIGN, "item_id", "item")
+        .union(_tokenized(items, TOKEN, "item_id", "item"))
         .withColumn("item_tokens", F.size("values"))
         .where(F.col("item_tokens") >= shortest_item)
         .withColumn("width", F.least("item_tokens", F.lit(window)))
@@ -106,10 +106,11 @@ def find_contamination(
     texts = one_row_per_id(docs.select("doc_id", "text")).withColumn("text", text_of())
     tokenized = _tokenized(texts, TOKEN_OR_SIGN, "doc_id")
     probes = _windows(tokenized.withColumn("width", F.explode(F.lit(widths))))
+    # Probes are always joined on `hash`, so this filter drops none that could match.
     if windows <= MAX_BROADCAST_WINDOWS:
         probes = stage(probes.join(F.broadcast(index.select("hash")), "hash", "semi"))
-    keyed = _with_key(probes).select("doc_id", "at", "key", "values")
-    matches = Lookup.of(index, "key").attach(keyed, "inner")
+    keyed = _with_key(probes).select("doc_id", "at", "hash", "key", "values")
+    matches = Lookup.of(index, "hash", "key").attach(keyed, "inner")
     if bare_windows:
         matches = _with_bare_windows(stage(matches), index, probes)
     return (
@@ -122,30 +123,41 @@ def find_contamination(
 
 
 def _tokenized(rows: DataFrame, pattern: str, *keep: str) -> DataFrame:
-    """The tokens of each `text` as their lower-case `values`, and as a `template`."""
+    """The tokens of each `text` as their lower-case `values`, and as a `template`.
+
+    Capitals mark names only in ordinary spelling, so a text that seems to have names gets a second
+    row, in whose template they are plain words.
+    """
 
-    def canonical(token: Column, lower: Column) -> Column:
-        is_name = (token != lower) & ~lower.isin(SENTENCE_OPENERS) & (token != F.upper(token))
+    def canonical(lower: Column) -> Column:
         return (
             F.when(lower.between("0", ":") | lower.isin(NUMBER_WORDS), NUMBER)
             .when(lower.isin(UNITS), UNIT)
-            .when(is_name, NAME)
             .otherwise(F.xxhash64(lower))
         )
 
     def describe(tokens: Column) -> Column:
+        def readings(values: Column, caseless: Column) -> Column:
+            def named(word: Column, at: Column) -> Column:
+                token, lower = F.get(tokens, at), F.get(values, at)
+                is_capitalised = (token != lower) & (token != F.upper(token))
+                is_name = is_capitalised & ~lower.isin(SENTENCE_OPENERS) & ~word.isin(SLOTS)
+                return F.when(is_name, NAME).otherwise(word)
+
+            templates = F.array_distinct(F.array(F.transform(caseless, named), caseless))
+            return F.struct(values.alias("values"), templates.alias("templates"))
+
         return let(
             F.transform(tokens, lambda token: F.lower(token)),
-            lambda values: F.struct(
-                values.alias("values"), F.zip_with(tokens, values, canonical).alias("template")
-            ),
+            lambda values: let(F.transform(values, canonical), partial(readings, values)),
         )
 
     text = F.col("text")
     for sign, plain in PLAIN_SIGNS.items():
         text = F.replace(text, F.lit(sign), F.lit(plain))
     tokens = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return rows.select(*keep, F.inline(F.transform(F.array(tokens), describe)))
+    described = rows.select(*keep, F.inline(F.transform(F.array(tokens), describe)))
+    return described.select(*keep, "values", F.explode("templates").alias("template"))
 
 
 def _windows(texts: DataFrame) -> DataFrame:

@@ -93,6 +93,13 @@ class Folder:
         if not self._system.rename(self._entry(name), target):
             raise OSError(f"Could not move {self.path_of(name)} to {path}")
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a fresh name, and remove it again when the block ends."""
+        with self.draft(prefix) as name:
+            yield name
+        self._system.delete(self._entry(name), True)
+
     @contextmanager
     def draft(self, prefix: str) -> Iterator[str]:
         """Make a subfolder with a fresh name, and remove it again if the block fails."""

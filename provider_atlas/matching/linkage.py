@@ -6,9 +6,9 @@ Agreement is weighed by how rare the shared values are. Both records of a pair h
 so each can tell on its own whether agreeing on them would be a match, and no pairs are formed.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from provider_atlas import scratch
@@ -26,7 +26,6 @@ from provider_atlas.matching.match_model import (
 )
 from provider_atlas.operators.lookup import Lookup
 from provider_atlas.operators.ordering import first_per_key
-from provider_atlas.operators.partitioning import shuffle_partitions
 from provider_atlas.sources.literals import small_frame
 
 NAME_END_LETTERS = 4
@@ -39,7 +38,7 @@ _MERGED = ["name", "address", "phone", "specialty"]
 _MAIN_NAME = frozenset(["name_start", "name_end", "main_name"])
 _OTHER_NAME, _PLACE, _SPECIALTY = map(frozenset, [["other_name"], ["site", "phone"], ["specialty"]])
 _FULL_NAME = _MAIN_NAME | _OTHER_NAME
-# The sets of attributes whose values are counted together, in the order of the column `holders`.
+# The sets of attributes whose values are counted together.
 _COUNTED = sorted(
     {
         pattern & part
@@ -49,16 +48,22 @@ _COUNTED = sorted(
     - {frozenset()},
     key=sorted,
 )
+_HOLDERS = {attributes: f"holders_{at}" for at, attributes in enumerate(_COUNTED)}
+# Every counted set lies within one of these parts, and has one of the attributes listed for it.
+_PARTS = {
+    _FULL_NAME: ["name_start", "name_end", "other_name"],
+    _PLACE: ["site", "phone"],
+    _SPECIALTY: ["specialty"],
+}
+_STORED = frozenset(ATTRIBUTES) - {"name_start", "name_end"}
+_PROFILE = ["npi", "stratum", *sorted(_STORED)]
 
 
 def describe(versions: DataFrame) -> DataFrame:
-    """The attributes by which versions are compared, computed once.
+    """The attributes by which versions are compared, and the values that a merged record shows.
 
     A person's main and other name are the last and first name. An organization's are the first
     word of its name and the remaining words. A typo leaves one end of the main name intact.
-
-    `holders` says how many identifiers of the `stratum` have had the same values, and `population`
-    how many identifiers the stratum has.
     """
 
     def words(column: str) -> Column:
@@ -69,65 +74,119 @@ def describe(versions: DataFrame) -> DataFrame:
     business = F.array_append(F.split(trade_name, " ", 2), F.when(trade_name != "", ""))
     person = F.array(words("provider_last_name"), null_if_empty(words("provider_first_name")))
     main_name = null_if_empty(F.get("names", 0))
-    described = scratch.checkpoint(
-        versions.withColumn("names", F.when(is_individual(), person).otherwise(business)).select(
-            "npi",
-            *VERSION,
-            (F.col("entity_type_code") - 1).alias("stratum"),
-            "last_update_date",
-            F.when(main_name.isNotNull(), F.col("entity_name")).alias("name"),
-            F.when(has_site(), F.struct("provider_location_address_1", ZIP)).alias("address"),
-            main_name.alias("main_name"),
-            F.left(main_name, F.lit(NAME_END_LETTERS)).alias("name_start"),
-            F.right(main_name, F.lit(NAME_END_LETTERS)).alias("name_end"),
-            F.get("names", 1).alias("other_name"),
-            site_key().alias("site"),
-            phone_key("provider_phone").alias("phone"),
-            null_if_empty("primary_taxonomy_code").alias("specialty"),
-        )
+    return versions.withColumn("names", F.when(is_individual(), person).otherwise(business)).select(
+        "npi",
+        *VERSION,
+        (F.col("entity_type_code") - 1).alias("stratum"),
+        "last_update_date",
+        F.when(main_name.isNotNull(), F.col("entity_name")).alias("name"),
+        F.when(has_site(), F.struct("provider_location_address_1", ZIP)).alias("address"),
+        main_name.alias("main_name"),
+        F.get("names", 1).alias("other_name"),
+        F.when(has_site(), F.xxhash64(site_key())).alias("site"),
+        phone_key("provider_phone").alias("phone"),
+        null_if_empty("primary_taxonomy_code").alias("specialty"),
+    )
+
+
+def _with_name_ends(rows: DataFrame) -> DataFrame:
+    """Add the two attributes that are cheaper to derive again than to store and shuffle."""
+    letters = F.lit(NAME_END_LETTERS)
+    return rows.withColumns(
+        {"name_start": F.left("main_name", letters), "name_end": F.right("main_name", letters)}
     )
-    return scratch.checkpoint(_with_holders(described.distinct()))
 
 
-def _value_sql(attributes: frozenset) -> str:
-    """The values of some attributes as one text, which is null if any of them is."""
-    parts = [f"'|{name}=', {name}" for name in sorted(attributes)]
-    return f"concat(string(stratum), {', '.join(parts)})"
+def _value_sql(attributes: Iterable[str], prefix: str = "") -> str:
+    """A hash of the stratum and the values of some attributes, in which null is a value too."""
+    parts = [f"{ATTRIBUTES.index(name)}, {prefix}{name}" for name in sorted(attributes)]
+    return f"xxhash64({prefix}stratum, {', '.join(parts)})"
 
 
 def _holders_sql(attributes: frozenset) -> str:
-    return f"coalesce(holders[{_COUNTED.index(attributes)}], 1)"
+    return f"coalesce({_HOLDERS[attributes]}, 1)"
 
 
-def _with_holders(described: DataFrame) -> DataFrame:
-    version = ["npi", F.coalesce(F.col("update_id").cast("string"), F.lit("")).alias("line")]
-    listed = F.expr(f"posexplode(array({', '.join(map(_value_sql, _COUNTED))}))")
-    values = scratch.save(
-        described.select(*version, listed).dropna().withColumn("col", F.xxhash64("col"))
-    )
-    shared = values.groupBy("col").agg(F.count_distinct("npi").alias("count")).where("count > 1")
-    counts = [F.max(F.when(F.col("pos") == at, F.col("count"))) for at in range(len(_COUNTED))]
-    holders = (
-        Lookup.of(shared, "col")
-        .attach(values, "inner")
-        .groupBy("npi", "line")
-        .agg(F.array(*counts).alias("holders"))
-    )
+def split_versions(described: DataFrame, store: scratch.Store) -> tuple[DataFrame, DataFrame]:
+    """The newest version of each identifier, and the past versions that compare otherwise.
+
+    A past version has the attributes of the newest one in `now`.
+    """
+
+    def profiled(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("profile", F.expr(_value_sql(_STORED)))
+
+    with scratch.workspace(described.sparkSession) as briefly:
+        described = briefly(described)
+        current = store(first_per_key(described, ["npi"], newest_first()))
+        differing = profiled(described).join(profiled(current), ["npi", "profile"], "anti")
+        past = briefly(differing.select(*_PROFILE, *VERSION).distinct())
+        now = _with_name_ends(current).select("npi", F.struct("stratum", *ATTRIBUTES).alias("now"))
+        return current, store(past.join(now.hint("merge"), "npi"))
+
+
+def with_holders(current: DataFrame, past: DataFrame, store: scratch.Store) -> DataFrame:
+    """The attributes of the current and the past versions, with how common they are.
+
+    For each counted set of attributes, a column says how many identifiers of the `stratum` have
+    had the same values; it is null unless there are several. `population` is the number of
+    identifiers in the stratum. `now` is null for the current versions.
+    """
+    described = current.select(_PROFILE).unionByName(past.drop(*VERSION), allowMissingColumns=True)
     sizes = dict(described.groupBy("stratum").agg(F.count_distinct("npi")).collect())
     population = F.get(F.lit([sizes.get(stratum, 0) for stratum in range(len(STRATA))]), "stratum")
-    return described.select("*", version[1], population.alias("population")).join(
-        holders, ["npi", "line"], "left"
-    )
+    with scratch.workspace(current.sparkSession) as briefly:
+        ones = dict.fromkeys(_HOLDERS.values(), F.lit(1))
+        held = current.select(_PROFILE).withColumns(ones).unionByName(briefly(_once_held(past)))
+
+        def attach(rows: DataFrame, part: frozenset) -> DataFrame:
+            holders = briefly(_count_holders(held, part))
+            value = F.expr(_value_sql(part & _STORED))
+            return rows.join(holders, value == F.col("value"), "left").drop("value")
+
+        named = briefly(attach(attach(described, _SPECIALTY), _FULL_NAME))
+        return store(attach(named, _PLACE).withColumn("population", population))
 
 
-def current_records(described: DataFrame) -> DataFrame:
-    """The newest version of each identifier, spread over all shuffle partitions."""
-    newest = first_per_key(described, ["npi"], newest_first())
-    return scratch.checkpoint(newest.repartition(shuffle_partitions(newest.sparkSession), "npi"))
+def _once_held(past: DataFrame) -> DataFrame:
+    """A version for each value that an identifier no longer has, with a 1 in its set's column."""
+    values = [f"nullif({_value_sql(each)}, {_value_sql(each, 'now.')})" for each in _COUNTED]
+    listed = _with_name_ends(past).selectExpr(*_PROFILE, f"posexplode(array({', '.join(values)}))")
+    ones = {name: (F.col("pos") == at).cast("int") for at, name in enumerate(_HOLDERS.values())}
+    once = first_per_key(listed.dropna(subset="col"), ["npi", "col"], ["pos"])
+    return once.withColumns(ones).drop("pos", "col")
 
 
-def learn(current: DataFrame) -> dict[int, MatchModel]:
-    """One match model for each stratum that has a pair of records."""
+def _count_holders(held: DataFrame, part: frozenset) -> DataFrame:
+    """For each distinct `value` of a part, the holders of the counted sets within that part.
+
+    The windows run over distinct values, so they do not grow with the holders of a value.
+    """
+    columns = {attributes: name for attributes, name in _HOLDERS.items() if attributes <= part}
+    value = F.expr(_value_sql(part & _STORED))
+    sums = [F.sum(name).alias(name) for name in columns.values()]
+    rows = held.groupBy("stratum", *sorted(part & _STORED)).agg(*sums)
+    if "main_name" in part:
+        rows = _with_name_ends(rows)
+    pending = sorted((attributes for attributes in columns if attributes != part), key=len)
+    for anchor in _PARTS[part]:
+        # Values that lack the anchor agree with nothing, and must not gather in one window.
+        rows = rows.withColumn("apart", F.when(F.isnull(anchor), value))
+        for attributes in [each for each in pending if anchor in each]:
+            alike = Window.partitionBy(anchor, "stratum", "apart", *sorted(attributes - {anchor}))
+            rows = rows.withColumn(columns[attributes], F.sum(columns[attributes]).over(alike))
+            pending.remove(attributes)
+
+    def if_shared(attributes: frozenset, name: str) -> Column:
+        tests = [f"{name} > 1", *(f"{each} IS NOT NULL" for each in sorted(attributes))]
+        return F.expr(f"if({' AND '.join(tests)}, {name}, NULL) AS {name}")
+
+    return rows.select(value.alias("value"), *(if_shared(*each) for each in columns.items()))
+
+
+def learn(described: DataFrame) -> dict[int, MatchModel]:
+    """One match model for each stratum that has a pair of current records."""
+    current = _with_name_ends(described.where("now.stratum IS NULL"))
     # A value with one holder agrees with nothing, so it need not be grouped on.
     counted = {name: frozenset([name]) for name in ATTRIBUTES} | {"main_name": _MAIN_NAME}
     shared = [f"if({_holders_sql(counted[name])} > 1, {name}, NULL) AS {name}" for name in counted]
@@ -145,17 +204,17 @@ def weight_table(spark: SparkSession, models: Mapping[int, MatchModel]) -> DataF
     )
 
 
-def with_misfiled(described: DataFrame, current: DataFrame, threshold: float) -> DataFrame:
+def with_misfiled(described: DataFrame, threshold: float, store: scratch.Store) -> DataFrame:
     """Add `misfiled`: whether a version seems to be a stranger's record under this identifier.
 
     A version with another name is the provider's own if what it shares with the current record is
     too rare for any of the identifier's other names to share it by chance.
     """
-    names = described.groupBy("npi").agg(
-        F.count_distinct(F.struct("main_name", "other_name")).alias("names")
-    )
-    renamed = current.join(names.where("names > 1"), "npi").select(
-        "npi", "names", F.struct(*ATTRIBUTES).alias("now")
+    same_name = "main_name <=> now.main_name AND other_name <=> now.other_name"
+    is_renamed = F.expr(f"now.stratum IS NOT NULL AND NOT ({same_name})")
+    renamed = described.where(is_renamed)
+    names = renamed.groupBy("npi").agg(
+        F.count_distinct(F.struct("main_name", "other_name")).alias("other_names")
     )
 
     def share(*levels: frozenset) -> str:
@@ -170,12 +229,11 @@ def with_misfiled(described: DataFrame, current: DataFrame, threshold: float) ->
         share(*sorted((level for level in _COUNTED if level <= part), key=len, reverse=True))
         for part in (_MAIN_NAME, _OTHER_NAME, _PLACE)
     ]
-    by_chance = f"(names - 1) * {' * '.join(shares)}"
-    same_name = "main_name <=> now.main_name AND other_name <=> now.other_name"
-    misfiled = F.expr(f"names IS NOT NULL AND NOT ({same_name}) AND {by_chance} > {1 - threshold}")
-    return scratch.checkpoint(
-        Lookup.of(renamed, "npi").attach(described).withColumn("misfiled", misfiled).drop("now")
-    )
+    misfiled = F.expr(f"other_names * {' * '.join(shares)} > {1 - threshold}").alias("misfiled")
+    judged = _with_name_ends(Lookup.of(names, "npi", store=store).attach(renamed))
+    own = described.where(~is_renamed).drop("now")
+    judged = store(judged.select(*own.columns, misfiled))
+    return own.withColumn("misfiled", F.lit(False)).unionByName(judged)
 
 
 def link(described: DataFrame, models: Mapping[int, MatchModel], threshold: float) -> DataFrame:
@@ -184,36 +242,63 @@ def link(described: DataFrame, models: Mapping[int, MatchModel], threshold: floa
     A version gets a key for each pattern whose expected matches outweigh by that much the
     strangers who would share its values by chance. Relatives, and the departments of one
     organization, differ only in their other name, so that has to agree.
+
+    Versions that agree on a pattern also agree on every narrower one, and judge it alike. So only
+    the narrowest of a version's patterns need a key, and no link is lost by leaving out the others.
     """
 
+    def times(count: str, factor: str | float) -> str:
+        """A product rounded to a whole number. Fixed-point doubles cost far less than decimals."""
+        return f"floor(double({count}) * {factor} + 0.5D)"
+
     def others(attributes: frozenset) -> str:
         """The share of the identifiers besides a pair's two that have the values."""
-        return f"({_holders_sql(attributes)} - 1.5) / population" if attributes else "1"
+        if not attributes:
+            return "1"
+        return f"({times(f'({_HOLDERS[attributes]} - 1.5D)', '1e12 / population')} / 1e12)"
 
     def by_stratum(value: Callable[[MatchModel], float]) -> str:
         values = [value(models[each]) if each in models else 0 for each in range(len(STRATA))]
         return f"array({', '.join(f'{each:e}' for each in values)})[stratum]"
 
-    def key(number: int, pattern: frozenset) -> str:
+    def bit(number: int, pattern: frozenset) -> str:
+        """The pattern's bit if it convinces. Unshared values have null holders, and never do."""
         name, place, specialty = pattern & _FULL_NAME, pattern & _PLACE, pattern & _SPECIALTY
         # Namesakes are those that were seen, and those to expect from the two names' shares.
-        unseen = f"population * {others(name - _OTHER_NAME)} * {others(_OTHER_NAME)}"
-        namesakes = f"({_holders_sql(name)} - 2 + {unseen})"
-        alike = others(specialty)
+        # They and the strangers are counted in millionths.
+        unseen = times(times("population * 1e6", others(name - _OTHER_NAME)), others(_OTHER_NAME))
+        namesakes = times(f"({_HOLDERS[name]} - 2) * 1e6 + {unseen}", threshold)
+        strangers = times(namesakes, others(place or specialty))
         if place:
-            alike = f"greatest({alike}, {by_stratum(MatchModel.colleagues_alike)})"
+            colleagues = by_stratum(MatchModel.colleagues_alike)
+            strangers += f" * greatest({others(specialty)}, {colleagues})"
         matches = f"2 * {by_stratum(lambda model: model.matches[number])} / population"
-        tests = [f"{_holders_sql(part)} > 1" for part in (name, place, specialty) if part]
-        strangers = f"{namesakes} * {others(place)} * {alike}"
-        tests.append(f"{1 - threshold} * {matches} >= {threshold} * {strangers}")
-        return f"if({' AND '.join(tests)}, {_value_sql(pattern)}, NULL)"
+        return f"if({1 - threshold} * {matches} >= {strangers} / 1e6, {bits[pattern]}L, 0)"
+
+    def key(pattern: frozenset) -> str:
+        within = sum(bits[each] for each in bits if each <= pattern)
+        return f"if((convincing & {within}L) = {bits[pattern]}L, {_value_sql(pattern)}, NULL)"
+
+    linking = [pattern for pattern in PATTERNS if _OTHER_NAME <= pattern]
+    bits = {pattern: 1 << at for at, pattern in enumerate(linking)}
+    convincing = " | ".join(bit(PATTERNS.index(pattern), pattern) for pattern in linking)
+    own = _with_name_ends(described.where("NOT misfiled"))
+    keyed = own.withColumn("convincing", F.expr(convincing)).selectExpr(
+        "npi", f"explode(array({', '.join(map(key, linking))})) AS key"
+    )
+    return linked_providers(keyed)
 
-    keys = [key(*numbered) for numbered in enumerate(PATTERNS) if _OTHER_NAME <= numbered[1]]
-    keyed = f"explode(array_compact(array({', '.join(keys)}))) AS key"
-    return linked_providers(described.where("NOT misfiled").selectExpr("npi", keyed))
+
+def with_groups(described: DataFrame, current: DataFrame, groups: DataFrame) -> DataFrame:
+    """The current records, each with its group, if any, and a `count` of misfiled versions."""
+    return (
+        current.select("npi", "last_update_date", *_MERGED)
+        .join(groups, "npi", "left")
+        .join(described.where("misfiled").groupBy("npi").count(), "npi", "left")
+    )
 
 
-def merge_records(described: DataFrame, current: DataFrame, groups: DataFrame) -> DataFrame:
+def merge_records(members: DataFrame) -> DataFrame:
     """Each identifier with the provider it belongs to and that provider's merged record.
 
     `provider_npi` is the provider's smallest identifier. Name, address, phone and specialty each
@@ -225,13 +310,9 @@ def merge_records(described: DataFrame, current: DataFrame, groups: DataFrame) -
         dated = F.when(F.isnotnull(name), F.struct("last_update_date", "npi", name))
         return F.max(dated)[name].alias(name)
 
-    members = scratch.checkpoint(
-        current.select("npi", "last_update_date", *_MERGED)
-        .join(groups, "npi", "left")
-        .join(described.where("misfiled").groupBy("npi").count(), "npi", "left")
-    )
     linked = members.dropna(subset="group_npi")
-    merged = Lookup.of(linked.groupBy("group_npi").agg(*map(freshest, _MERGED)), "group_npi")
+    freshest_values = linked.groupBy("group_npi").agg(*map(freshest, _MERGED))
+    merged = Lookup.of(freshest_values, "group_npi", store=scratch.save)
     return (
         merged.attach(linked.drop(*_MERGED))
         .unionByName(members.where(F.isnull("group_npi")))

@@ -9,11 +9,14 @@ rare the shared values are, and is worked out for each record in `linkage`.
 
 from dataclasses import dataclass
 from itertools import product
+from math import ceil
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from provider_atlas.operators.lookup import Lookup
+
 # Each comparison's levels of agreement: the attributes that agree at the level, and the share of
 # true matches assumed to be at that level before any data is seen.
 COMPARISONS = {
@@ -37,6 +40,9 @@ PRIOR_PAIRS = 20
 PRIOR_MATCHES = 1
 MOVED_SHARE = COMPARISONS["place"]["different"][1]
 EM_STEPS = 200
+RECORDS_PER_TASK = 50_000
+# A pattern is counted among the records that share the first of these attributes that it has.
+_ANCHORS = ["site", "phone", "name_start", "name_end"]
 
 _LEVELS = [list(levels.values()) for levels in COMPARISONS.values()]
 _CHOICES = np.array(list(product(*(range(len(levels)) for levels in _LEVELS))))
@@ -48,36 +54,67 @@ ATTRIBUTES = sorted(frozenset().union(*PATTERNS))
 _IS_WITHIN = np.array([[narrow <= wide for wide in PATTERNS] for narrow in PATTERNS])
 
 
-def count_patterns(records: DataFrame, strata: int) -> np.ndarray:
+def count_patterns(
+    records: DataFrame, strata: int, records_per_task: int = RECORDS_PER_TASK
+) -> np.ndarray:
     """Per `stratum`, a number below `strata`, how many pairs of its records have each pattern.
 
     A null agrees with nothing. Only one number per stratum and pattern is collected.
+
+    Records are shuffled once per anchor and not once per pattern: when those that share the
+    anchor's value lie together, all of its patterns can be grouped in place. A value with more
+    than `records_per_task` records is counted where they lie, and the counts are shuffled.
     """
+    tasks = ceil(records.count() / records_per_task)
+    tasks = max(tasks, records.sparkSession.sparkContext.defaultParallelism)
+    totals, remaining = [], np.ones(len(PATTERNS), bool)
+    for anchor in _ANCHORS:
+        anchored = remaining & [anchor in pattern for pattern in PATTERNS]
+        remaining &= ~anchored
+        rows = records.dropna(subset=anchor)
+        crowds = rows.groupBy(anchor).count().where(F.col("count") > records_per_task)
+        crowded = Lookup.of(crowds.select(anchor), anchor)
+        parts = [crowded.attach(rows, "anti").repartition(tasks, anchor)]
+        if crowded.size_in_bytes:
+            parts.append(crowded.attach(rows, "semi"))
+        for part in parts:
+            totals += _agreeing_pairs(part, _CHOICES[anchored], anchor).collect()
+    totals += _agreeing_pairs(records, _CHOICES[remaining]).collect()
+
+    at_least = np.zeros((strata, len(PATTERNS)))
+    for cell, pairs in totals:
+        at_least.flat[cell] += pairs
+    return np.linalg.solve(_IS_WITHIN, at_least.T).T.clip(min=0)
+
+
+def _agreeing_pairs(records: DataFrame, choices: np.ndarray, *shared: str) -> DataFrame:
+    """Per stratum and combination of the levels in `choices`, the pairs that agree at least so."""
 
     def level_hash(attributes: tuple[str, ...]) -> str:
         missing = " OR ".join(["false", *(f"{name} IS NULL" for name in attributes)])
         return f"if({missing}, NULL, xxhash64({', '.join(['0', *attributes])}))"
 
-    hashes = [f"array({', '.join(level_hash(names) for names, _ in each)})" for each in _LEVELS]
-    rows = records.selectExpr("stratum", "0L", *hashes).toDF("cell", "signature", *COMPARISONS)
-    for comparison, levels in COMPARISONS.items():
+    def hashes(levels: list, chosen: np.ndarray) -> Column:
+        each = [level_hash(level[0]) if at in chosen else "NULL" for at, level in enumerate(levels)]
+        return F.expr(f"array({', '.join(each)})")
+
+    columns = {f"{name}_levels": hashes(*of) for name, *of in zip(COMPARISONS, _LEVELS, choices.T)}
+    rows = records.withColumns(columns)
+    rows = rows.selectExpr(*shared, "stratum AS cell", "0L AS signature", *columns)
+    for column, levels in zip(columns, _LEVELS):
         numbered = {
             "cell": F.expr(f"cell * {len(levels)} + pos"),
             "signature": F.xxhash64("signature", "col"),
         }
-        rows = rows.select("*", F.posexplode(comparison)).where("col IS NOT NULL")
-        rows = rows.withColumns(numbered).drop(comparison, "pos", "col")
-
-    at_least = np.zeros((strata, len(PATTERNS)))
-    totals = (
-        rows.groupBy("cell", "signature")
+        rows = rows.select("*", F.posexplode(column)).where("col IS NOT NULL")
+        rows = rows.withColumns(numbered).drop(column, "pos", "col")
+    return (
+        rows.groupBy(*shared, "cell", "signature")
         .count()
+        .where("count > 1")
         .groupBy("cell")
         .agg(F.expr("sum(count / 2 * (count - 1))"))
     )
-    for cell, pairs in totals.collect():
-        at_least.flat[cell] = pairs
-    return np.linalg.solve(_IS_WITHIN, at_least.T).T.clip(min=0)
 
 
 def _level_shares(pairs: np.ndarray, prior_pairs: float) -> list[np.ndarray]:

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from provider_atlas import scratch
 from provider_atlas.cleaning.registry import Registry
 from provider_atlas.matching import groups, linkage
 from provider_atlas.operators.partitioning import spread
@@ -45,14 +46,19 @@ def probabilistic_record_linkage(
     spark: SparkSession, data_dir: str, threshold: float = 0.9
 ) -> DataFrame:
     """Each identifier with the real provider behind it, found with learned match weights."""
-    described = _described_versions(spark, data_dir)
-    current = linkage.current_records(described)
-    described = linkage.with_misfiled(described, current, threshold)
-    linked = linkage.link(described, linkage.learn(current), threshold)
-    return linkage.merge_records(described, current, linked)
+    with scratch.workspace(spark) as store:
+        current, past = linkage.split_versions(_described_versions(spark, data_dir), store)
+        described = linkage.with_holders(current, past, store)
+        models = linkage.learn(described)
+        described = linkage.with_misfiled(described, threshold, store)
+        linked = linkage.link(described, models, threshold)
+        members = scratch.save(linkage.with_groups(described, current, linked))
+    return linkage.merge_records(members)
 
 
 def linkage_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned evidence, in bits, that agreement in name, place or specialty gives."""
-    current = linkage.current_records(_described_versions(spark, data_dir))
-    return linkage.weight_table(spark, linkage.learn(current))
+    with scratch.workspace(spark) as store:
+        current, past = linkage.split_versions(_described_versions(spark, data_dir), store)
+        models = linkage.learn(linkage.with_holders(current, past, store))
+    return linkage.weight_table(spark, models)

@@ -63,17 +63,18 @@ def linked_groups(keyed: DataFrame) -> DataFrame:
     Returns `member`, `first_member` and `group_size` for the groups of two or more. Each member
     is linked only to the smallest holder of each of its keys, so a key never yields pairs.
     """
-    keyed = scratch.checkpoint(keyed.dropna(subset="key").select("member", "key"))
-    shared = (
-        keyed.groupBy("key")
-        .agg(F.min("member").alias("a"), F.max("member").alias("largest"))
-        .where("a != largest")
-    )
-    linked = Lookup.of(shared.select("key", "a"), "key").attach(keyed, "inner")
-    edges = linked.selectExpr("a", "member AS b").where("a != b").distinct()
-    labels = scratch.checkpoint(connected_components(edges))
+    with scratch.workspace(keyed.sparkSession) as store:
+        keyed = store(keyed.dropna(subset="key").select("member", "key"))
+        shared = (
+            keyed.groupBy("key")
+            .agg(F.min("member").alias("a"), F.max("member").alias("largest"))
+            .where("a != largest")
+        )
+        linked = Lookup.of(shared.select("key", "a"), "key", store=store).attach(keyed, "inner")
+        edges = linked.selectExpr("a", "member AS b").where("a != b").distinct()
+        labels = scratch.save(connected_components(edges))
     groups = labels.groupBy("component").agg(
         F.min("node").alias("first_member"), F.count("*").alias("group_size")
     )
-    labelled = Lookup.of(groups, "component").attach(labels)
+    labelled = Lookup.of(groups, "component", store=scratch.save).attach(labels)
     return labelled.select(F.col("node").alias("member"), "first_member", "group_size")

@@ -52,9 +52,9 @@ class Lookup:
     size_in_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, *keys: str) -> "Lookup":
-        """Checkpoint `rows`, to be joined on the columns named `keys`."""
-        saved, (size,) = scratch.measured(scratch.checkpoint, rows, total_bytes(rows.schema))
+    def of(cls, rows: DataFrame, *keys: str, store: scratch.Store = scratch.checkpoint) -> "Lookup":
+        """Store `rows`, to be joined on the columns named `keys`."""
+        saved, (size,) = scratch.measured(store, rows, total_bytes(rows.schema))
         return cls(saved, list(keys), size)
 
     @property

@@ -5,13 +5,26 @@ import posixpath
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from provider_atlas.files import Folder
+from provider_atlas.session import changed_settings
+
 SETTING = "spark.checkpoint.dir"
+WORKSPACE_SETTINGS = {
+    # Otherwise shuffle files stay until the application happens to collect its garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+    # The JVM only interprets a longer method, so Spark is to generate several short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,11 +63,26 @@ def save(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, it can be read column by column, and Spark plans with its true size
     instead of an estimate that compounds with every pass of a loop.
     """
-    path = new_path(rows.sparkSession, "rows")
+    return _save_at(rows, new_path(rows.sparkSession, "rows"))
+
+
+def _save_at(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A `save` for tables that only this block reads. They are removed when it ends.
+
+    Within the block, each action's shuffle files go as soon as it ends, so a job of many steps
+    needs the disk of its largest step and not that of all together.
+    """
+    shared = Folder(spark, shared_folder(spark))
+    with changed_settings(spark, WORKSPACE_SETTINGS), shared.temporary("workspace") as name:
+        yield lambda rows: _save_at(rows, shared.path_of(f"{name}/{uuid.uuid4().hex}"))
+
+
 def measured(
     store: Callable[[DataFrame], DataFrame], rows: DataFrame, *measures: Column
 ) -> tuple[DataFrame, list]:

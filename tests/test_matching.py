@@ -2,10 +2,14 @@ import random
 import re
 import string
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
+import pytest
 
-from provider_atlas.matching import match_model
+from provider_atlas import scratch
+from provider_atlas.matching import linkage, match_model
 from provider_atlas.queries import QUERIES
 from provider_atlas.sources.literals import small_frame
 from tests import brute_force, samples
@@ -86,6 +90,70 @@ def test_pattern_counts_equal_a_comparison_of_all_pairs(spark):
     rows = small_frame(spark, [record.values() for record in records], columns)
     counts = match_model.count_patterns(rows.selectExpr("*", "1 AS stratum"), strata=2)
     assert counts.tolist() == [[0] * len(expected), expected.tolist()]
+    with_crowds = match_model.count_patterns(rows.selectExpr("*", "1 AS stratum"), 2, 19)
+    assert with_crowds.tolist() == counts.tolist()
+
+
+def test_an_identifier_holds_a_value_once_however_many_versions_have_it(spark):
+    """The names are made up for the test."""
+    providers = [provider(1, first="AL", last="MARSH"), provider(2, first="BO", last="MARSDEN")]
+    names = [("AL", "MARSDEN"), ("BO", "MARSDEN"), ("BO", "MARSDEN"), ("CY", "STONE")]
+    lines = [update(at, 0, 1, first=first, last=last) for at, (first, last) in enumerate(names)]
+    registry = samples.registry(spark, providers=providers, provider_updates=lines * 2)
+    records = registry.provider_updates.unionByName(registry.providers, allowMissingColumns=True)
+    counted = [frozenset(["name_start"]), linkage._MAIN_NAME, linkage._FULL_NAME]
+    with scratch.workspace(spark) as store:
+        versions = linkage.split_versions(linkage.describe(registry.standardized(records)), store)
+        described = linkage.with_holders(*versions, store)
+        assert_rows(
+            described.select("npi", "other_name", "main_name", *map(linkage._HOLDERS.get, counted)),
+            [
+                (npi(1), "AL", "MARSH", 2, None, None),
+                (npi(1), "AL", "MARSDEN", 2, 2, None),
+                (npi(1), "BO", "MARSDEN", 2, 2, 2),
+                (npi(1), "BO", "MARSDEN", 2, 2, 2),
+                (npi(1), "CY", "STONE", None, None, None),
+                (npi(2), "BO", "MARSDEN", 2, 2, 2),
+            ],
+        )
+
+
+def _scratch_files(spark):
+    folder = Path(urlparse(scratch.shared_folder(spark)).path)
+    return {path for path in folder.rglob("*") if path.is_file()}
+
+
+def test_a_workspace_removes_only_its_own_tables_and_restores_the_settings(spark):
+    def settings():
+        return [spark.conf.get(name) for name in scratch.WORKSPACE_SETTINGS]
+
+    kept, earlier_settings = scratch.save(spark.range(3)), settings()
+    before = _scratch_files(spark)
+    with pytest.raises(InterruptedError), scratch.workspace(spark) as outer:
+        stored = outer(kept)
+        with scratch.workspace(spark) as inner:
+            files = inner(stored).inputFiles()
+        assert files and not any(Path(urlparse(file).path).exists() for file in files)
+        assert stored.count() == 3
+        raise InterruptedError
+    assert _scratch_files(spark) <= before and kept.count() == 3
+    assert settings() == earlier_settings
+
+
+def test_linkage_keeps_little_scratch_data_per_record(spark, tmp_path):
+    """All names and phone numbers are random, made up for the test."""
+    rng, records = random.Random(3), []
+    for number in range(0, 2_000, 2):
+        first, last = ("".join(rng.choices(string.ascii_uppercase, k=9)) for _ in range(2))
+        place = {"street": f"{number} MAIN ST", "phone": f"20255{number:05d}"}
+        records += [provider(at, first=first, last=last, **place) for at in (number, number + 1)]
+    data_dir = samples.write_tables(tmp_path, providers=records)
+
+    before = _scratch_files(spark)
+    result = QUERIES["probabilistic_record_linkage"](spark, data_dir)
+    assert sum(path.stat().st_size for path in _scratch_files(spark) - before) < 200 * len(records)
+    expected = [(npi(number), npi(number - number % 2)) for number in range(len(records))]
+    assert_rows(result.select("npi", "provider_npi"), expected)
 
 
 def test_linkage_finds_planted_duplicates_but_no_colleagues_chains_or_crowds(spark, tmp_path):
